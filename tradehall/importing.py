@@ -1,0 +1,19 @@
+"""Taking over the tables of an existing installation."""
+
+from collections.abc import Sequence
+
+from tradehall.schemas import SESSIONS, STORED_PRODUCTS, STORED_PURCHASES, STORED_USERS, VISITS
+from tradehall.sources.extract import TableSource
+from tradehall.sources.warehouse import Warehouse
+
+_TABLES = {table.name: table for table in (STORED_USERS, SESSIONS, VISITS, STORED_PRODUCTS, STORED_PURCHASES)}
+
+# These come from overlapping extracts and redeliveries, so a repeated row is the same row.
+_WITH_COPIES = (VISITS, STORED_PURCHASES)
+
+
+def import_tables(warehouse: Warehouse, source: TableSource, names: Sequence[str] = tuple(_TABLES)) -> None:
+    """Replace the named tables with those of an extract, without checking any constraint."""
+    for table in [_TABLES[name] for name in names]:
+        rows = source.read(table)
+        warehouse.replace(table, rows.distinct() if table in _WITH_COPIES else rows)

@@ -1,0 +1,124 @@
+"""The account jobs and checks, run on an extract."""
+
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tradehall.accounts import authorization, integrity, migration, registration, sessions
+from tradehall.boot import boot
+from tradehall.plans.trial import new_warehouse, read
+from tradehall.schemas import (
+    INITIAL_PRODUCTS,
+    LOGIN_ATTEMPTS,
+    PRODUCT_SUBMISSIONS,
+    PRODUCTS,
+    PURCHASE_REQUESTS,
+    REGISTRATIONS,
+    SESSION_REQUESTS,
+    SESSIONS,
+    USERS,
+    VISITS,
+)
+from tradehall.sources.extract import Extract
+
+PRESENT = datetime(2025, 7, 1)
+
+
+def boot_marketplace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row counts of an existing installation before, between and after two starts."""
+    tables = (USERS, SESSIONS, VISITS, PRODUCTS)
+    warehouse = new_warehouse(spark, data_dir, *tables)
+
+    def contents(moment: str) -> list[DataFrame]:
+        return [
+            warehouse.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias(moment))
+            for table in tables
+        ]
+
+    counts = contents("rows_before")
+    for moment in ("rows_after_first", "rows_after_second"):
+        boot(warehouse, *read(spark, data_dir, INITIAL_PRODUCTS))
+        counts += contents(moment)
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    return stacked.groupBy("table_name").agg(*(F.max(moment).alias(moment) for moment in stacked.columns[1:]))
+
+
+def migrate_account_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each extract's rows when the account tables were created, dropped, created and loaded."""
+    warehouse = new_warehouse(spark, data_dir)
+    migration.upgrade(warehouse)
+    migration.downgrade(warehouse)
+    migration.upgrade(warehouse)
+    return migration.load_accounts(warehouse, Extract(spark, data_dir))
+
+
+def seed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts after the default ones were seeded twice, the new ones marked as ``added``."""
+    warehouse = new_warehouse(spark, data_dir, USERS)
+    before = warehouse.read(USERS).select("user_id", F.lit(False).alias("added"))
+    registration.seed_users(warehouse)
+    registration.seed_users(warehouse)
+    return warehouse.read(USERS).drop("user_password").join(before, "user_id", "left").fillna({"added": True})
+
+
+def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every registration, with the id of the account that an accepted one opened."""
+    warehouse = new_warehouse(spark, data_dir, USERS)
+    registration.register_users(warehouse, *read(spark, data_dir, REGISTRATIONS))
+    return registration.registration_outcomes(warehouse)
+
+
+def open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every login attempt, with the session that a successful one opened."""
+    warehouse = new_warehouse(spark, data_dir, SESSIONS)
+    return sessions.open_sessions(warehouse, *read(spark, data_dir, LOGIN_ATTEMPTS, USERS))
+
+
+def replay_registrations_and_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every login attempt, given the accounts that registrations had opened by then."""
+    warehouse = new_warehouse(spark, data_dir, USERS, SESSIONS)
+    return sessions.replay_registrations_and_logins(warehouse, *read(spark, data_dir, REGISTRATIONS, LOGIN_ATTEMPTS))
+
+
+def close_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions after all logout calls were applied."""
+    warehouse = new_warehouse(spark, data_dir, SESSIONS)
+    sessions.close_sessions(warehouse, *read(spark, data_dir, SESSION_REQUESTS))
+    return warehouse.read(SESSIONS)
+
+
+def expire_sessions(spark: SparkSession, data_dir: str, present: datetime = PRESENT) -> DataFrame:
+    """The sessions after those whose cookie had run out by ``present`` were ended."""
+    return sessions.expire_sessions(new_warehouse(spark, data_dir, SESSIONS), present)
+
+
+def check_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every session check."""
+    return authorization.check_sessions(*read(spark, data_dir, SESSION_REQUESTS, SESSIONS))
+
+
+def resolve_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every role look-up."""
+    return authorization.resolve_roles(*read(spark, data_dir, SESSION_REQUESTS, SESSIONS, USERS))
+
+
+def gate_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls and accounts that each endpoint's role check admits or turns away."""
+    return authorization.gate_by_role(*read(spark, data_dir, PURCHASE_REQUESTS, PRODUCT_SUBMISSIONS, SESSIONS, USERS))
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that are repeated in a key column."""
+    return integrity.check_unique_keys(*read(spark, data_dir, USERS, SESSIONS, VISITS, PRODUCTS))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account ids in sessions and visits that no account has."""
+    return integrity.check_foreign_keys(*read(spark, data_dir, USERS, SESSIONS, VISITS))
+
+
+def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null and overlong fields of accounts, registrations and submissions."""
+    return integrity.check_required_fields(*read(spark, data_dir, USERS, REGISTRATIONS, PRODUCT_SUBMISSIONS))

@@ -1,0 +1,120 @@
+"""The reports across accounts, catalog and purchases, run on an extract."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tradehall.analytics import activity, affinity, sales, security, sketches
+from tradehall.plans.trial import new_warehouse, read
+from tradehall.schemas import LOGIN_ATTEMPTS, PRODUCTS, PURCHASE_REQUESTS, PURCHASES, SESSIONS, USERS, VISITS
+
+
+def seller_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's units, buyers and exact revenue per month."""
+    return sales.seller_monthly_statements(*read(spark, data_dir, PURCHASES))
+
+
+def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, buyers and revenue per category and day, with totals."""
+    return sales.category_revenue_rollup(*read(spark, data_dir, PURCHASES, PRODUCTS))
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling products of every category."""
+    return sales.top_products_per_category(*read(spark, data_dir, PURCHASES, PRODUCTS))
+
+
+def category_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's range ever sold, and how soon."""
+    return sales.category_sell_through(*read(spark, data_dir, PRODUCTS, PURCHASES))
+
+
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's purchases, spending and favourite category."""
+    return sales.customer_profiles(*read(spark, data_dir, USERS, PURCHASES, PRODUCTS))
+
+
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each week's new buyers who come back in later weeks."""
+    return sales.buyer_cohort_retention(*read(spark, data_dir, PURCHASES))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account with each of its sessions, or once if it has none."""
+    return activity.user_sessions(*read(spark, data_dir, USERS, SESSIONS))
+
+
+def peak_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's highest number of sessions open at once."""
+    return activity.peak_open_sessions(*read(spark, data_dir, SESSIONS))
+
+
+def purchase_session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with its buyer's most recent login."""
+    return activity.purchase_session_attribution(*read(spark, data_dir, PURCHASES, SESSIONS))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily, weekly and monthly active accounts of each day."""
+    return activity.daily_active_users(*read(spark, data_dir, VISITS, SESSIONS, PURCHASES))
+
+
+def visit_login_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's visitors, and how many of them log in and buy."""
+    return activity.visit_login_purchase_funnel(*read(spark, data_dir, VISITS, SESSIONS, PURCHASES))
+
+
+def lookalike_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose login looks like another's."""
+    return security.lookalike_logins(*read(spark, data_dir, USERS))
+
+
+def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logins that came under password guessing."""
+    return security.failed_login_bursts(*read(spark, data_dir, LOGIN_ATTEMPTS, USERS))
+
+
+def score_suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All accounts, ranked by how unusual their activity is."""
+    inputs = read(spark, data_dir, USERS, SESSIONS, VISITS, LOGIN_ATTEMPTS, PURCHASE_REQUESTS)
+    return security.score_suspicious_accounts(*inputs)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that customers buy on the same day."""
+    return affinity.products_bought_together(*read(spark, data_dir, PURCHASES))
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of products, of any size, that are often bought together."""
+    return affinity.frequent_product_sets(*read(spark, data_dir, PURCHASES))
+
+
+def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sold product with its family of products bought together."""
+    return affinity.copurchase_groups(*read(spark, data_dir, PURCHASES))
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that have largely the same buyers."""
+    return affinity.similar_products(*read(spark, data_dir, PURCHASES))
+
+
+def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sold product with its PageRank in the graph of purchase sequences."""
+    return affinity.product_pagerank(*read(spark, data_dir, PURCHASES))
+
+
+def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quantiles of the prices paid in each category."""
+    return sketches.price_quantiles(*read(spark, data_dir, PURCHASES, PRODUCTS))
+
+
+def hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product ids that take a large share of all purchase traffic."""
+    return sketches.hot_products(*read(spark, data_dir, PURCHASE_REQUESTS))
+
+
+def seller_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's estimated distinct buyers per month and to date, answered from stored summaries."""
+    warehouse = new_warehouse(spark, data_dir)
+    sketches.sketch_seller_buyers(warehouse, *read(spark, data_dir, PURCHASES))
+    return sketches.seller_buyers_by_month(warehouse)

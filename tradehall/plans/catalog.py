@@ -1,0 +1,107 @@
+"""The catalog's jobs and reports, run on an extract."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tradehall.catalog import documents, export, listings, loading, maintenance, reports, submissions
+from tradehall.plans.trial import new_warehouse, read
+from tradehall.schemas import (
+    INITIAL_PRODUCTS,
+    PRODUCT_DOCUMENTS,
+    PRODUCT_SUBMISSIONS,
+    PRODUCTS,
+    PURCHASE_REQUESTS,
+    SESSIONS,
+    USERS,
+)
+from tradehall.sources.scratch import scratch_path
+
+LOAD_TIME = datetime(2025, 7, 1)
+
+
+def init_products_table(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """The catalog after it was created anew from the extract's products, all stamped with one time."""
+    warehouse = new_warehouse(spark, data_dir)
+    loading.init_products(warehouse, *read(spark, data_dir, INITIAL_PRODUCTS), load_time)
+    return listings.scan_products(warehouse)
+
+
+def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after the valid product documents were appended to it."""
+    warehouse = new_warehouse(spark, data_dir, PRODUCTS)
+    loading.ingest_products(warehouse, *read(spark, data_dir, PRODUCT_DOCUMENTS))
+    return listings.scan_products(warehouse)
+
+
+def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after the valid product documents were merged into it by product id."""
+    warehouse = new_warehouse(spark, data_dir, PRODUCTS)
+    loading.upsert_products(warehouse, *read(spark, data_dir, PRODUCT_DOCUMENTS))
+    return listings.scan_products(warehouse)
+
+
+def submit_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every add-product call, with the catalog row that an accepted one became."""
+    warehouse = new_warehouse(spark, data_dir, PRODUCTS)
+    submissions.submit_products(warehouse, *read(spark, data_dir, PRODUCT_SUBMISSIONS, SESSIONS, USERS))
+    return submissions.submission_outcomes(warehouse)
+
+
+def decode_product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product document as the typed row that it would append, or with its first fault."""
+    return documents.decode_documents(*read(spark, data_dir, PRODUCT_DOCUMENTS)).drop("payload")
+
+
+def product_document_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict that the sender of each product document gets."""
+    warehouse = new_warehouse(spark, data_dir)
+    documents.check_documents(warehouse, *read(spark, data_dir, PRODUCT_DOCUMENTS))
+    return documents.document_outcomes(warehouse)
+
+
+def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog entry of every product that buyers asked for."""
+    return listings.lookup_products(*read(spark, data_dir, PURCHASE_REQUESTS, PRODUCTS))
+
+
+def export_products_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's JSON export, read back and decoded."""
+    folder = scratch_path(spark)
+    export.export_products(*read(spark, data_dir, PRODUCTS), folder)
+    return export.read_exported_products(spark, folder)
+
+
+def export_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's export in numbered pages per category, read back."""
+    return export.export_pages(*read(spark, data_dir, PRODUCTS), scratch_path(spark))
+
+
+def deduplicate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after its shadowed rows were removed, with what each product lost."""
+    return maintenance.deduplicate_catalog(new_warehouse(spark, data_dir, PRODUCTS))
+
+
+def repair_catalog_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog price before and after its migration to exact cents."""
+    return maintenance.repair_prices(new_warehouse(spark, data_dir), *read(spark, data_dir, PRODUCTS))
+
+
+def merge_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a category, with its rows before and after the stray ones were merged."""
+    return maintenance.merge_category_spellings(new_warehouse(spark, data_dir, PRODUCTS))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods during which each listed price of a product was its newest."""
+    return reports.price_history(*read(spark, data_dir, PRODUCTS))
+
+
+def repeated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that repeat an earlier offer of their seller."""
+    return reports.repeated_listings(*read(spark, data_dir, PRODUCTS))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose price is impossible or far from their category's."""
+    return reports.price_outliers(*read(spark, data_dir, PRODUCTS))

@@ -1,0 +1,44 @@
+"""The models, trained and scored on an extract."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tradehall.models import jobs, segments
+from tradehall.plans.trial import new_warehouse, read
+from tradehall.schemas import PRODUCT_SUBMISSIONS, PRODUCTS, PURCHASES
+from tradehall.sources.scratch import scratch_path
+
+HISTORY_END = date(2025, 4, 1)
+FORECAST_START = date(2025, 4, 17)
+
+
+def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_END) -> DataFrame:
+    """Ten products to offer next to everyone who bought before ``cutoff``."""
+    return jobs.learn_recommendations(new_warehouse(spark, data_dir), *read(spark, data_dir, PURCHASES), cutoff)
+
+
+def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested category for every submitted product."""
+    return jobs.learn_categories(new_warehouse(spark, data_dir), *read(spark, data_dir, PRODUCTS, PRODUCT_SUBMISSIONS))
+
+
+def suggest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested price for every submitted product."""
+    inputs = read(spark, data_dir, PRODUCTS, PRODUCT_SUBMISSIONS)
+    return jobs.learn_prices(new_warehouse(spark, data_dir), *inputs, scratch_path(spark))
+
+
+def predict_repeat_purchase(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_END) -> DataFrame:
+    """Each buyer's chance of buying again in the 30 days from ``cutoff``."""
+    return jobs.learn_repeat_purchases(new_warehouse(spark, data_dir), *read(spark, data_dir, PURCHASES), cutoff)
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer's recency, frequency and spending, and which of five segments these fall into."""
+    return segments.segment_customers(*read(spark, data_dir, PURCHASES))
+
+
+def forecast_category_demand(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_START) -> DataFrame:
+    """Each category's forecast units for the two weeks from ``cutoff``."""
+    return jobs.learn_demand(new_warehouse(spark, data_dir), *read(spark, data_dir, PURCHASES, PRODUCTS), cutoff)

@@ -1,0 +1,99 @@
+"""The purchase jobs and reports, run on an extract."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tradehall.plans.trial import new_topic, new_warehouse, read
+from tradehall.purchases import archive, audit, checkout, messages, reconciliation, requests
+from tradehall.schemas import (
+    MESSAGE_FIELDS,
+    PRODUCT_DOCUMENTS,
+    PRODUCTS,
+    PURCHASE_MESSAGES,
+    PURCHASE_REQUESTS,
+    PURCHASES,
+    SESSIONS,
+    STORED_PURCHASES,
+    USERS,
+)
+
+_CHECKOUT = (PURCHASE_REQUESTS, SESSIONS, USERS, PRODUCTS)
+
+
+def resolve_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every purchase request, priced from the catalog."""
+    return checkout.resolve_purchases(*read(spark, data_dir, *_CHECKOUT))
+
+
+def resolve_purchases_in_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every purchase request if ended and expired sessions no longer authorised."""
+    return checkout.resolve_purchases(*read(spark, data_dir, *_CHECKOUT), require_open=True)
+
+
+def publish_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the accepted purchase requests put on the topic, read back and decoded."""
+    topic = new_topic(spark)
+    checkout.publish_purchases(new_warehouse(spark, data_dir), topic, *read(spark, data_dir, *_CHECKOUT))
+    decoded = topic.sent().withColumn("message", F.from_json("payload", StructType(list(MESSAGE_FIELDS))))
+    return decoded.select("message.*", "payload")
+
+
+def find_unpublished_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted requests that have no message among the topic's records, after they were sent again."""
+    inputs = read(spark, data_dir, PURCHASE_REQUESTS, PURCHASE_MESSAGES, SESSIONS, USERS, PRODUCTS)
+    return reconciliation.resend_unpublished_purchases(new_topic(spark), *inputs)
+
+
+def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product ids that customers asked for in vain."""
+    return requests.unmatched_requests(*read(spark, data_dir, *_CHECKOUT))
+
+
+def stale_session_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases made with an ended or expired session."""
+    return requests.stale_session_requests(*read(spark, data_dir, *_CHECKOUT))
+
+
+def purchase_outcomes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase calls of each hour by status."""
+    return requests.purchase_outcomes_hourly(*read(spark, data_dir, *_CHECKOUT))
+
+
+def replay_catalog_and_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase request against the catalog as it stood at the time."""
+    return requests.replay_catalog_and_purchases(*read(spark, data_dir, PRODUCTS, PRODUCT_DOCUMENTS, PURCHASE_REQUESTS))
+
+
+def decode_purchase_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the topic as a typed row, marked as valid or not."""
+    return messages.sort_out_messages(new_warehouse(spark, data_dir), *read(spark, data_dir, PURCHASE_MESSAGES))
+
+
+def topic_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lost, repeated and late records of each topic partition."""
+    return messages.topic_delivery_health(*read(spark, data_dir, PURCHASE_MESSAGES))
+
+
+def merge_purchase_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after the topic's records were merged into it, the new sales marked as ``inserted``."""
+    warehouse = new_warehouse(spark, data_dir, PURCHASES)
+    archive.merge_purchase_messages(warehouse, *read(spark, data_dir, PURCHASE_MESSAGES))
+    return warehouse.read(STORED_PURCHASES).select(*PURCHASES.columns, F.isnotnull("topic_offset").alias("inserted"))
+
+
+def build_purchase_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting table of purchases with product, buyer and seller details."""
+    warehouse = new_warehouse(spark, data_dir)
+    archive.build_purchase_facts(warehouse, *read(spark, data_dir, PURCHASES, PRODUCTS, USERS))
+    return warehouse.read(archive.PURCHASE_FACTS)
+
+
+def audit_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which archived purchases disagree with the catalog or the accounts."""
+    return audit.audit_purchases(*read(spark, data_dir, PURCHASES, PRODUCTS, USERS))
+
+
+def double_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that repeat another within seconds."""
+    return audit.double_purchases(*read(spark, data_dir, PURCHASES))

@@ -1,0 +1,38 @@
+"""The results of the plans, stated in plain DuckDB SQL with no regard for scale.
+
+Each file is named after its plan. ``shared/`` holds the relations that several of them use.
+"""
+
+import re
+from pathlib import Path
+
+from tradehall.functions.ids import NAMESPACE
+
+_HERE = Path(__file__).parent
+
+# Stands in for derived_uuid('kind', number): the version 5 UUID of the text "kind:number".
+_DIGEST = rf"sha1(unhex('{NAMESPACE.hex}') || encode('\1:' || \2))"
+_DERIVED_UUID = (
+    f"CAST(CAST({_DIGEST}[1:12] || '5' || {_DIGEST}[14:16]"
+    f" || '89ab'[CAST('0x' || {_DIGEST}[17] AS INTEGER) % 4 + 1] || {_DIGEST}[18:32] AS UUID) AS VARCHAR)"
+)
+
+
+def names() -> list[str]:
+    return sorted(file.stem for file in _HERE.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    """The named query, complete with the shared relations that it uses."""
+    return complete((_HERE / f"{name}.sql").read_text())
+
+
+def complete(query: str) -> str:
+    """Put the definitions of the shared relations that ``query`` uses in front of it."""
+    relations = [
+        f"{file.stem} AS (\n{complete(file.read_text())})"
+        for file in sorted(_HERE.glob("shared/*.sql"))
+        if re.search(rf"(FROM|JOIN) {file.stem}\b", query)
+    ]
+    query = re.sub(r"derived_uuid\('(\w+)', (\w+)\)", _DERIVED_UUID, query)
+    return f"WITH {', '.join(relations)}\nSELECT * FROM (\n{query})\n" if relations else query

@@ -1,0 +1 @@
+SELECT * FROM ingested_catalog

@@ -1,0 +1,3 @@
+SELECT *, false AS inserted FROM sales
+UNION ALL
+SELECT *, true FROM unarchived

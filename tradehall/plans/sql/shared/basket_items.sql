@@ -1,0 +1 @@
+SELECT DISTINCT customer_id, CAST(record_time AS DATE) AS sale_date, product_id FROM purchases

@@ -1,0 +1,6 @@
+SELECT *
+FROM products
+QUALIFY row_number() OVER (
+    PARTITION BY product_id
+    ORDER BY created_at, product_name, product_description NULLS FIRST, category, price, seller_id, updated_at
+) = 1

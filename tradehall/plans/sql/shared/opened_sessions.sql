@@ -1,0 +1,3 @@
+SELECT DISTINCT request_id, derived_uuid('session', request_id) AS session_token, user_id, received_at AS session_start
+FROM login_attempts JOIN users USING (user_login)
+WHERE verified

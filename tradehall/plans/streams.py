@@ -1,0 +1,115 @@
+"""The streams, run over an extract until all of it is worked off."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tradehall.accounts.registration import contested_logins
+from tradehall.accounts.sessions import logged_out_sessions
+from tradehall.catalog.submissions import submitted_products
+from tradehall.plans.trial import new_runner, new_topic, new_warehouse, stream
+from tradehall.purchases.checkout import purchase_outcomes
+from tradehall.schemas import (
+    LOGIN_ATTEMPTS,
+    PRODUCT_DOCUMENTS,
+    PRODUCT_SUBMISSIONS,
+    PRODUCTS,
+    PURCHASE_MESSAGES,
+    PURCHASE_REQUESTS,
+    PURCHASES,
+    REGISTRATIONS,
+    SESSION_REQUESTS,
+    SESSIONS,
+    STORED_PURCHASES,
+    USERS,
+    VISITS,
+)
+from tradehall.sources.extract import Extract
+from tradehall.streaming import aggregates, alerts, services, spells
+
+
+def stream_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored answer to every streamed purchase request."""
+    warehouse, extract = new_warehouse(spark, data_dir), Extract(spark, data_dir)
+    requests = extract.stream(PURCHASE_REQUESTS)
+    services.stream_purchases(new_runner(spark), warehouse, new_topic(spark), requests, extract).awaitTermination()
+    return purchase_outcomes(warehouse)
+
+
+def stream_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog rows that the streamed submissions appended."""
+    warehouse, extract = new_warehouse(spark, data_dir, PRODUCTS), Extract(spark, data_dir)
+    submissions = extract.stream(PRODUCT_SUBMISSIONS)
+    services.stream_products(new_runner(spark), warehouse, submissions, extract).awaitTermination()
+    return submitted_products(warehouse).drop("request_id")
+
+
+def stream_product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after the streamed product documents were appended to it."""
+    warehouse = new_warehouse(spark, data_dir, PRODUCTS)
+    inputs = stream(spark, data_dir, PRODUCT_DOCUMENTS)
+    services.stream_product_documents(new_runner(spark), warehouse, *inputs).awaitTermination()
+    return warehouse.read(PRODUCTS)
+
+
+def stream_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that the streamed registrations opened, and how many requests wanted each login."""
+    warehouse = new_warehouse(spark, data_dir, USERS)
+    inputs = stream(spark, data_dir, REGISTRATIONS)
+    services.stream_registrations(new_runner(spark), warehouse, *inputs).awaitTermination()
+    return contested_logins(warehouse)
+
+
+def stream_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions after the streamed login attempts opened theirs."""
+    warehouse, extract = new_warehouse(spark, data_dir, SESSIONS), Extract(spark, data_dir)
+    attempts = extract.stream(LOGIN_ATTEMPTS)
+    services.stream_logins(new_runner(spark), warehouse, attempts, extract).awaitTermination()
+    return warehouse.read(SESSIONS)
+
+
+def stream_logouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that the streamed calls logged out, with their stored ends."""
+    warehouse = new_warehouse(spark, data_dir, SESSIONS)
+    inputs = stream(spark, data_dir, SESSION_REQUESTS)
+    services.stream_logouts(new_runner(spark), warehouse, *inputs).awaitTermination()
+    return logged_out_sessions(warehouse)
+
+
+def stream_purchase_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the streamed topic added to the archive."""
+    warehouse = new_warehouse(spark, data_dir, PURCHASES)
+    inputs = stream(spark, data_dir, PURCHASE_MESSAGES)
+    services.stream_purchase_archive(new_runner(spark), warehouse, *inputs).awaitTermination()
+    return warehouse.read(STORED_PURCHASES).where(F.isnotnull("topic_offset")).select(*PURCHASES.columns)
+
+
+def stream_seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's daily totals over the streamed purchases."""
+    warehouse = new_warehouse(spark, data_dir)
+    inputs = stream(spark, data_dir, PURCHASES)
+    aggregates.stream_seller_revenue(new_runner(spark), warehouse, *inputs).awaitTermination()
+    return warehouse.read(aggregates.SELLER_REVENUE)
+
+
+def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most requested products of every sliding day."""
+    warehouse = new_warehouse(spark, data_dir)
+    inputs = stream(spark, data_dir, PURCHASE_REQUESTS)
+    aggregates.stream_trending_products(new_runner(spark), warehouse, *inputs).awaitTermination()
+    return warehouse.read(aggregates.TRENDING_PRODUCTS)
+
+
+def stream_visit_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of activity that the streamed visits form, the open ones included."""
+    warehouse = new_warehouse(spark, data_dir)
+    inputs = stream(spark, data_dir, VISITS)
+    spells.stream_visit_spells(new_runner(spark), warehouse, *inputs).awaitTermination()
+    return warehouse.read(spells.VISIT_SPELLS).select(*spells.SPELL_COLUMNS)
+
+
+def stream_requests_after_logout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts for purchase requests that followed a logout of their token."""
+    warehouse = new_warehouse(spark, data_dir)
+    inputs = stream(spark, data_dir, PURCHASE_REQUESTS, SESSION_REQUESTS)
+    alerts.stream_requests_after_logout(new_runner(spark), warehouse, *inputs).awaitTermination()
+    return warehouse.read(alerts.LOGOUT_ALERTS)

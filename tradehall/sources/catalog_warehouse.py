@@ -1,0 +1,80 @@
+"""Tables in a Spark catalog, typically Iceberg tables on an object store."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from tradehall.sources.scratch import materialize
+from tradehall.sources.warehouse import Warehouse
+from tradehall.table import Table
+
+
+def _partition_column(table: Table) -> str | None:
+    return "week" if table.weekly else table.partition_by
+
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    rows = table.conform(rows)
+    partition = _partition_column(table)
+    if partition is None:
+        return rows
+    return rows.withColumn(partition, table.partition_value()).hint("rebalance", partition)
+
+
+class CatalogWarehouse(Warehouse):
+    """The tables of ``namespace``, such as ``lake.db``. Atomic writes are the ``provider``'s to give."""
+
+    def __init__(self, spark: SparkSession, namespace: str, provider: str = "iceberg"):
+        super().__init__(spark)
+        self.namespace = namespace
+        self.provider = provider
+
+    def exists(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self._name(table))
+
+    def create(self, table: Table) -> None:
+        if not self.exists(table):
+            self._writer(table, table.empty(self.spark)).saveAsTable(self._name(table))
+            return
+        # A table made by another program lacks the columns that name a row's origin.
+        stored = self.spark.table(self._name(table)).columns
+        for field in table.fields:
+            if field.nullable and field.name not in stored:
+                column = f"{field.name} {field.dataType.simpleString()}"
+                self.spark.sql(f"ALTER TABLE {self._name(table)} ADD COLUMNS ({column})")
+
+    def drop(self, table: Table) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
+
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+        self.require(table)
+        self.spark.catalog.refreshTable(self._name(table))
+        rows = self.spark.table(self._name(table))
+        if partitions is not None:
+            rows = rows.where(F.col(_partition_column(table)).isin(list(partitions)))
+        return table.conform(rows)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self.create(table)
+        self._writer(table, rows).mode("append").saveAsTable(self._name(table))
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        # The rows may be derived from the table that they replace.
+        self._writer(table, materialize(rows)).mode("overwrite").saveAsTable(self._name(table))
+
+    def replace_partitions(self, table: Table, partitions: Collection, rows: DataFrame) -> None:
+        if not partitions:
+            self.append(table, rows)
+            return
+        self.create(table)
+        replaced = F.col(_partition_column(table)).isin(list(partitions))
+        _laid_out(table, rows).writeTo(self._name(table)).overwrite(replaced)
+
+    def _name(self, table: Table) -> str:
+        return f"{self.namespace}.{table.name}"
+
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
+        writer = _laid_out(table, rows).write.format(self.provider)
+        return writer.partitionBy(_partition_column(table)) if table.partition_by else writer

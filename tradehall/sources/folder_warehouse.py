@@ -1,0 +1,171 @@
+"""Tables as plain Parquet folders, for installations without a table format such as Iceberg.
+
+Overwriting a folder loses rows if the job stops half way, and appending to one can double them. So every
+write goes to a new folder, and only afterwards a small file lists the folders that now form the table::
+
+    products/load=5f0c.../category_key=Garden-2b4e.../part-00000.parquet
+    products/_versions/0000000002.json
+
+Nothing is overwritten or deleted, so a running reader is never disturbed. ``unused_folders`` tells a
+retention job what may go.
+"""
+
+import hashlib
+import json
+import re
+import uuid
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tradehall.schemas import TEXT
+from tradehall.session import overridden
+from tradehall.sources.folder import Folder
+from tradehall.sources.warehouse import MissingTableError, Warehouse
+from tradehall.table import Table
+
+# Free text cannot name a folder: it may be empty, too long, or differ from other text only in case.
+# Its folder is named by a readable stem and its hash, and the text itself stays in the files.
+_NOT_IN_STEM = "[^A-Za-z0-9]+"
+_STEM_LENGTH = 40
+
+# A small write costs by its number of files, not its bytes, so it should not be left to a single task.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
+
+def _by_text(table: Table) -> bool:
+    return table.schema[table.partition_by].dataType == TEXT
+
+
+def _folder_column(table: Table) -> str:
+    if _by_text(table):
+        return f"{table.partition_by}_key"
+    return "week" if table.weekly else table.partition_by
+
+
+def _folder_value(table: Table) -> Column:
+    value = table.partition_value()
+    if not _by_text(table):
+        return value
+    stem = F.substring(F.regexp_replace(value, _NOT_IN_STEM, "_"), 1, _STEM_LENGTH)
+    return F.concat(stem, F.lit("-"), F.md5(value))
+
+
+def _folder_name(table: Table, value: object) -> str:
+    """The folder into which ``_folder_value`` puts the rows of a partition."""
+    if _by_text(table):
+        digest = hashlib.md5(value.encode(), usedforsecurity=False).hexdigest()
+        value = f"{re.sub(_NOT_IN_STEM, '_', value)[:_STEM_LENGTH]}-{digest}"
+    return f"{_folder_column(table)}={value}"
+
+
+def _folders_of(table: Table, folders: list[str], partitions: Collection) -> list[str]:
+    names = {_folder_name(table, value) for value in partitions}
+    return [folder for folder in folders if folder.rpartition("/")[2] in names]
+
+
+class FolderWarehouse(Warehouse):
+    """A warehouse under ``root``, on any file system that Spark can write to."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark)
+        self.root = Folder(spark, root)
+
+    def exists(self, table: Table) -> bool:
+        return self._current(table)[1] is not None
+
+    def create(self, table: Table) -> None:
+        version, folders = self._current(table)
+        if folders is None:
+            self._publish(table, version + 1, [])
+
+    def drop(self, table: Table) -> None:
+        version, folders = self._current(table)
+        if folders is not None:
+            self._publish(table, version + 1, None)
+
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+        _, folders = self._current(table)
+        if folders is None:
+            raise MissingTableError(f"table {table.name} does not exist")
+        return self._scan(table, folders if partitions is None else _folders_of(table, folders, partitions))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self.replace_partitions(table, [], rows)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        version, _ = self._current(table)
+        self._publish(table, version + 1, self._write(table, rows))
+
+    def replace_partitions(
+        self,
+        table: Table,
+        partitions: Collection,
+        rows: DataFrame,
+        *,
+        rebalance: bool = True,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """As in ``Warehouse``. ``verify`` sees the written rows and may raise to keep the table as it is."""
+        version, folders = self._current(table)
+        written = self._write(table, rows, rebalance)
+        if verify:
+            verify(self._scan(table, written))
+        kept = set(folders or []) - set(_folders_of(table, folders or [], partitions))
+        updated = sorted(kept.union(written))
+        if updated != folders:
+            self._publish(table, version + 1, updated)
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """Paths left by replaced versions and interrupted writes. Ask while no job writes the table."""
+        home = self.root / table.name
+        used = set(self._current(table)[1] or [])
+        used_loads = {folder.partition("/")[0] for folder in used}
+        unused = []
+        for load in (name for name in home.names() if name.startswith("load=")):
+            folders = self._folders_in(table, load) if load in used_loads else [load]
+            unused += [f"{home.path}/{folder}" for folder in folders if folder not in used]
+        return unused
+
+    def _current(self, table: Table) -> tuple[int, list[str] | None]:
+        """The newest version and its folders; none if the table is dropped or was never created."""
+        versions = self.root / f"{table.name}/_versions"
+        names = [name for name in versions.names() if name.endswith(".json")]
+        if not names:
+            return 0, None
+        return int(names[-1].removesuffix(".json")), json.loads(versions.read_text(names[-1]))
+
+    def _publish(self, table: Table, version: int, folders: list[str] | None) -> None:
+        """Fails if another writer has published this version in the meantime."""
+        (self.root / f"{table.name}/_versions").create_text(f"{version:010d}.json", json.dumps(folders))
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return table.empty(self.spark)
+        home = f"{self.root.path}/{table.name}"
+        paths = [f"{home}/{folder}" for folder in folders]
+        schema = table.schema.add("load", TEXT)
+        return self.spark.read.load(paths, table.format, schema, basePath=home).select(*table.columns)
+
+    def _write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[str]:
+        load = f"load={uuid.uuid4().hex}"
+        path = f"{self.root.path}/{table.name}/{load}"
+        rows = table.conform(rows)
+        if table.partition_by is None:
+            rows.write.save(path, table.format)
+            return [load]
+        folder = _folder_column(table)
+        rows = rows.withColumn(folder, _folder_value(table))
+        if rebalance:
+            # Gathers a small partition into one file, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", folder)
+        with overridden(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            rows.write.partitionBy(folder).save(path, table.format)
+        return self._folders_in(table, load)
+
+    def _folders_in(self, table: Table, load: str) -> list[str]:
+        if table.partition_by is None:
+            return [load]
+        names = (self.root / f"{table.name}/{load}").names()
+        return [f"{load}/{name}" for name in names if name.startswith(f"{_folder_column(table)}=")]
