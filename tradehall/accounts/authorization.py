@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradehall import status
 from tradehall.accounts.rules import BUYING_ROLES, COOKIE_LIFETIME, LISTING_ROLES
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 
 CHECK_SESSION, GET_USER_ROLE, LOGOUT = "check_session", "get_user_role", "logout"
 
@@ -30,13 +30,14 @@ def calls_to(session_requests: DataFrame, endpoint: str) -> DataFrame:
     return calls.select("request_id", "received_at", "session_token").distinct()
 
 
-def with_caller(requests: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
+def with_caller(requests: DataFrame, sessions: DataFrame, users: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Add the columns of the caller's session, null without one, and ``user_role``, null without an account.
 
     Sessions meet their accounts first, so the far more numerous requests are joined only once.
     """
-    callers = lookup(sessions.where(has_token()), users.select("user_id", "user_role"), "user_id")
-    return lookup(requests, callers, "session_token")
+    roles = users.select("user_id", "user_role")
+    callers = lookup(sessions.where(has_token()), roles, "user_id", skew=Skew(sessions, "session_token"))
+    return lookup(requests, callers, "session_token", skew=skew)
 
 
 def refusal(roles: Sequence[str] | None = None) -> Column:
@@ -49,7 +50,8 @@ def check_sessions(session_requests: DataFrame, sessions: DataFrame) -> DataFram
     """Answer session checks with the id of the user whom the token belongs to."""
     owners = sessions.where(has_token()).select("session_token", "user_id")
     verdict = F.when(F.isnull("user_id"), status.UNAUTHORIZED).otherwise(status.OK)
-    checks = lookup(calls_to(session_requests, CHECK_SESSION), owners, "session_token")
+    calls = calls_to(session_requests, CHECK_SESSION)
+    checks = lookup(calls, owners, "session_token", skew=Skew(session_requests, "request_id"))
     return checks.select("request_id", verdict.alias("status"), "user_id")
 
 
@@ -61,7 +63,8 @@ def resolve_roles(session_requests: DataFrame, sessions: DataFrame, users: DataF
         .when(F.isnull("user_role"), "no_user")
         .otherwise("ok")
     )
-    return with_caller(calls_to(session_requests, GET_USER_ROLE), sessions, users).select(
+    calls = calls_to(session_requests, GET_USER_ROLE)
+    return with_caller(calls, sessions, users, Skew(session_requests, "request_id")).select(
         "request_id",
         F.coalesce(refusal(), F.lit(status.OK)).alias("status"),
         outcome.alias("outcome"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tradehall.accounts.rules import ACCOUNT_FORM, CONSTRAINTS
 from tradehall.catalog.submissions import OFFER_COLUMNS
 from tradehall.operators.constraints import Rules, field_violations, repeated_values
-from tradehall.operators.joins import lookup
 from tradehall.schemas import PRODUCT_SUBMISSIONS, PRODUCTS, REGISTRATIONS, SESSIONS, USERS, VISITS
 
 
@@ -35,14 +34,15 @@ def check_foreign_keys(users: DataFrame, sessions: DataFrame, visits: DataFrame)
 
     def orphans(table_name: str, rows: DataFrame, time: str) -> DataFrame:
         return (
-            lookup(rows, users.select("user_id"), "user_id", "left_anti")
-            .distinct()
-            .groupBy(F.lit(table_name).alias("table_name"), "user_id")
+            rows.distinct()
+            .groupBy("user_id")
             .agg(
                 F.count("*").alias("orphan_rows"),
                 F.min(time).alias("first_seen"),
                 F.max(time).alias("last_seen"),
             )
+            .join(users.select("user_id"), "user_id", "left_anti")
+            .select(F.lit(table_name).alias("table_name"), "*")
         )
 
     return orphans(SESSIONS.name, sessions, "session_start").union(orphans(VISITS.name, visits, "visit_time"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.accounts.rules import CONSTRAINTS
-from tradehall.operators.constraints import with_broken_rule
+from tradehall.operators.constraints import judge_rows
 from tradehall.schemas import TEXT
 from tradehall.sources.extract import TableSource
 from tradehall.sources.scratch import materialize
@@ -44,8 +44,7 @@ def load_accounts(warehouse: Warehouse, source: TableSource) -> DataFrame:
 def _load(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     rules = CONSTRAINTS[table]
     parents = {name: warehouse.read(parent) for name, parent in rules.parents.items()}
-    distinct = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    judged = materialize(with_broken_rule(distinct, rules, parents))
+    judged = materialize(judge_rows(rows, rules, parents))
     refused = F.isnotnull("broken_rule")
     warehouse.replace(refused_rows(table), judged.where(refused))
     warehouse.replace(table, judged.where(~refused))

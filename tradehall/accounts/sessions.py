@@ -10,7 +10,7 @@ from tradehall.accounts.authorization import LOGOUT, calls_to, has_token
 from tradehall.accounts.registration import register_users
 from tradehall.accounts.rules import COOKIE_LIFETIME
 from tradehall.functions import ids, times
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.schemas import INT, SESSIONS, STORED_USERS, TEXT, request_log
 from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import Warehouse
@@ -37,7 +37,7 @@ def resolve_logins(login_attempts: DataFrame, users: DataFrame, usable: Column |
         "session_start": F.col("received_at"),
         **{name: F.col(name) for name in accounts.columns},
     }
-    return lookup(login_attempts.distinct(), accounts, "user_login").select(
+    return lookup(login_attempts.distinct(), accounts, "user_login", skew=Skew(login_attempts, "request_id")).select(
         "request_id",
         verdict.alias("status"),
         *(F.when(admitted, value).alias(name) for name, value in on_success.items()),
@@ -80,7 +80,7 @@ def close_sessions(warehouse: Warehouse, session_requests: DataFrame) -> None:
     latest = logouts.where(has_token()).groupBy("session_token").agg(F.max("received_at").alias("logout"))
     moved = F.isnull("session_end") | (F.col("logout") > F.col("session_end"))
     ended = warehouse.read(SESSIONS).join(latest, "session_token").where(moved)
-    warehouse.upsert(SESSIONS, ended.withColumn("session_end", F.col("logout")))
+    warehouse.upsert(SESSIONS, materialize(ended.drop("session_end").withColumnRenamed("logout", "session_end")))
 
     verdict = F.when(has_token(), status.OK).otherwise(status.BAD_REQUEST)
     warehouse.append_new(LOGOUTS, logouts.withColumn("status", verdict))

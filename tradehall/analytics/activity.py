@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradehall.accounts.authorization import session_deadline
 from tradehall.functions import times
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import with_previous
 from tradehall.operators.ranking import first_per_key
 from tradehall.purchases.archive import distinct_sales
@@ -24,7 +24,7 @@ def user_sessions(users: DataFrame, sessions: DataFrame) -> DataFrame:
     Spark cannot split the many side of an outer join, so the accounts without a session are added apart.
     """
     accounts = users.select("user_id", "user_login", "user_role")
-    active = lookup(sessions, accounts, "user_id", "inner")
+    active = lookup(sessions, accounts, "user_id", "inner", Skew(sessions, "session_token"))
     dormant = accounts.join(sessions.select("user_id").distinct(), "user_id", "left_anti")
     listing = active.unionByName(dormant, allowMissingColumns=True)
     return listing.select(*accounts.columns, "session_token", "session_start", "session_end")
@@ -164,9 +164,10 @@ def _next_step(entries: DataFrame, moments: DataFrame) -> DataFrame:
     A moment can only serve the entry of its own day or of the day before, which makes this an equi-join.
     """
     entry = ["user_id", "visit_date"]
-    served = moments.withColumn("visit_date", F.explode(F.array(times.day("at"), F.date_sub(times.day("at"), 1))))
+    days = F.explode(F.array(times.day("at"), F.date_sub(times.day("at"), 1)))
+    served = moments.distinct().withColumn("visit_date", days)
     return (
-        lookup(served, entries, entry, "inner")
+        lookup(served, entries, entry, "inner", Skew(moments.withColumn("visit_date", days), "at"))
         .where(F.col("at").between(F.col("reached"), F.col("entered") + F.lit(times.DAY)))
         .groupBy(*entry, "entered")
         .agg(F.min("at").alias("reached"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradehall.functions import times
 from tradehall.operators.graphs import connected_components, pagerank
 from tradehall.operators.itemsets import frequent_sets
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import with_previous
 from tradehall.operators.overlap import overlapping_pairs
 from tradehall.purchases.archive import distinct_sales
@@ -65,9 +65,9 @@ def copurchase_groups(
     """Group products into families that chains of strong bought-together links connect."""
     links = overlapping_pairs(basket_items(purchases), min_baskets, min_similarity)
     edges = links.select(F.col("item").alias("source"), F.col("other").alias("target"))
-    grouped = connected_components(_sold_products(purchases), edges).toDF("product_id", "group_id")
+    grouped = materialize(connected_components(_sold_products(purchases), edges).toDF("product_id", "group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(grouped, sizes, "group_id").select("product_id", "group_id", "group_size")
+    return lookup(grouped, sizes, "group_id", skew=Skew(grouped, "product_id")).select(*grouped.columns, "group_size")
 
 
 def similar_products(
@@ -76,7 +76,7 @@ def similar_products(
     """Find the pairs of products that are bought by largely the same people, by Jaccard similarity."""
     buyers = purchases.select(F.col("product_id").alias("item"), F.col("customer_id").alias("group")).distinct()
     either = F.col("item_groups") + F.col("other_groups") - F.col("shared")
-    return overlapping_pairs(buyers, min_similarity=min_similarity, min_groups=min_buyers).select(
+    return overlapping_pairs(materialize(buyers), min_similarity=min_similarity, min_groups=min_buyers).select(
         F.col("item").alias("product_id"),
         F.col("other").alias("other_product_id"),
         F.col("shared").alias("shared_buyers"),

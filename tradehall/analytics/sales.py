@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from tradehall.accounts.rules import CUSTOMER
 from tradehall.catalog.listings import first_listings
 from tradehall.functions import money, times
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ranking import middle_values, top_per_key
 from tradehall.purchases.archive import distinct_sales
 from tradehall.sources.scratch import materialize
 
 
-def with_category(rows: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
-    """Add the ``category`` of each row's product."""
-    return lookup(rows, first_listings(products).select("product_id", "category"), "product_id", how)
+def sales_by_category(purchases: DataFrame, products: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+    """Each sale once, with the given columns and the ``category`` of its product."""
+    categories = first_listings(products).select("product_id", "category")
+    sales = distinct_sales(purchases, "product_id", *columns)
+    return lookup(sales, categories, "product_id", how, Skew(purchases, "sell_id"))
 
 
 def seller_monthly_statements(purchases: DataFrame) -> DataFrame:
@@ -39,9 +41,8 @@ def category_revenue_rollup(purchases: DataFrame, products: DataFrame) -> DataFr
 
     Purchases of unknown products count under a null category.
     """
-    sales = distinct_sales(purchases, "product_id", "customer_id", "price", "record_time")
     per_buyer = (
-        with_category(sales, products)
+        sales_by_category(purchases, products, "customer_id", "price", "record_time")
         .groupBy("category", times.day("record_time").alias("sale_date"), "customer_id")
         .agg(F.count("*").alias("units"), money.finite_sum("price").alias("revenue"))
     )
@@ -75,7 +76,8 @@ def top_products_per_category(purchases: DataFrame, products: DataFrame, count:
 def category_sell_through(products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Show per category how large the range is, how much of it ever sold, and how soon."""
     listed = materialize(first_listings(products).select("product_id", "category", "seller_id", "created_at"))
-    sales = lookup(purchases.select("product_id", "record_time"), listed.drop("seller_id"), "product_id", "inner")
+    sold_at = purchases.select("product_id", "record_time").distinct()
+    sales = lookup(sold_at, listed, "product_id", "inner", Skew(purchases, "record_time"))
     waits = materialize(
         sales.where(F.col("record_time") >= F.col("created_at"))
         .groupBy("product_id", "category")
@@ -101,10 +103,9 @@ def category_sell_through(products: DataFrame, purchases: DataFrame) -> DataFram
 
 def customer_profiles(users: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Summarise each customer's purchases, spending and favourite category, also if there are none."""
-    sales = distinct_sales(purchases, "customer_id", "product_id", "price", "record_time")
     preference = F.when(F.isnotnull("category"), F.struct(-F.col("units"), "category"))
     profiles = (
-        with_category(sales, products)
+        sales_by_category(purchases, products, "customer_id", "price", "record_time")
         .groupBy("customer_id", "category")
         .agg(
             F.count("*").alias("units"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradehall.accounts.authorization import has_token, session_deadline
 from tradehall.functions import text, times
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import total, with_position, with_preceding
 from tradehall.sources.scratch import materialize
 
@@ -23,7 +23,8 @@ def lookalike_logins(users: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("first_user_id"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    return lookup(accounts, clashes, "folded_login", "inner").select(*accounts.columns, "first_user_id", "accounts")
+    alike = lookup(accounts, clashes, "folded_login", "inner", Skew(accounts, "user_id"))
+    return alike.select(*accounts.columns, "first_user_id", "accounts")
 
 
 def failed_login_bursts(
@@ -36,7 +37,8 @@ def failed_login_bursts(
     """
     attempts = login_attempts.dropna(subset=["user_login", "verified"]).distinct()
     succeeded = F.col("verified") & F.isnotnull("known")
-    judged = lookup(attempts, users.select("user_login", F.lit(True).alias("known")), "user_login")
+    known = users.select("user_login", F.lit(True).alias("known"))
+    judged = lookup(attempts, known, "user_login", skew=Skew(login_attempts, "request_id"))
 
     at = F.col("received_at")
     attempt = F.struct(at.alias("at"), F.when(succeeded, "success").otherwise("failure").alias("event"))
@@ -76,7 +78,7 @@ def account_signals(
     by_id = [
         sessions.groupBy("user_id").agg(F.count("*").alias("sessions")),
         hours.groupBy("user_id").agg(F.sum("count").alias("visits"), F.count("hour").alias("hours_on_site")),
-        lookup(calls, sessions, "session_token", "inner")
+        lookup(calls, sessions, "session_token", "inner", Skew(purchase_requests, "request_id"))
         .groupBy("user_id")
         .agg(F.count("*").alias("purchase_calls"), F.count_if(stale).alias("stale_calls")),
     ]
@@ -104,7 +106,7 @@ def score_suspicious_accounts(
     surprise = F.log10(accounts.count() / at_least)
     surprises = readings.groupBy("signal", "value").count().select("signal", "value", surprise.alias("surprise"))
     scores = (
-        lookup(readings, surprises, ["signal", "value"])
+        lookup(readings, surprises, ["signal", "value"], skew=Skew(readings, "user_id"))
         .groupBy("user_id")
         .agg(
             # Summed as decimals, so that equal activity gets equal scores in any order of addition.

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradehall.analytics.sales import with_category
+from tradehall.analytics.sales import sales_by_category
 from tradehall.functions import money, times
-from tradehall.purchases.archive import distinct_sales
 from tradehall.schemas import BINARY, DATE, LONG
 from tradehall.sources.warehouse import Warehouse
 from tradehall.table import Table, required
@@ -65,10 +64,9 @@ def seller_buyers_between(warehouse: Warehouse, first_month: date, last_month: d
 
 def price_quantiles(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Estimate the spread of the prices paid in each category."""
-    sales = distinct_sales(purchases.where(money.is_finite("price")), "product_id", "price")
     quantiles = F.percentile_approx("price", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
     return (
-        with_category(sales, products, "inner")
+        sales_by_category(purchases.where(money.is_finite("price")), products, "price", how="inner")
         .groupBy("category")
         .agg(F.count("*").alias("units"), F.lit(list(PERCENTS)).alias("percent"), quantiles.alias("price"))
         .select("category", "units", F.inline(F.arrays_zip("percent", "price")))
@@ -84,7 +82,7 @@ def hot_products(purchase_requests: DataFrame, share: float = 0.005) -> DataFram
     threshold = 0.9 * share
     most = int(1 / threshold) + 1
     summary = purchase_requests.where(F.isnotnull("product_id")).agg(
-        F.call_function("approx_top_k", F.col("product_id"), F.lit(most), F.lit(most * COUNTERS_PER_HOT_ID)).alias("top"),
+        F.expr(f"approx_top_k(product_id, {most}, {most * COUNTERS_PER_HOT_ID})").alias("top"),
         F.count("*").alias("total_rows"),
     )
     counted = summary.select(F.inline("top").alias("product_id", "estimated_rows"), "total_rows")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradehall.catalog.listings import first_listings
 from tradehall.functions import money, text
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.schemas import BOOLEAN, DOUBLE, LONG, PRODUCTS, STORED_PRODUCTS
 from tradehall.sources import compaction
 from tradehall.sources.folder_warehouse import FolderWarehouse
@@ -40,16 +40,18 @@ def deduplicate_catalog(warehouse: Warehouse) -> DataFrame:
     replaced, so a stop loses none. Returns the new catalog with what this run removed for each id.
     """
     columns = STORED_PRODUCTS.columns
-    variants = materialize(warehouse.read(STORED_PRODUCTS).groupBy(*columns).agg(F.count("*").alias("copies")))
-    kept = first_listings(variants.drop("copies"))
+    variants = warehouse.read(STORED_PRODUCTS).groupBy(*columns).agg(F.count("*").alias("copies"))
+    row_hash = F.xxhash64(*variants.columns, F.isnull("product_description"))
+    variants = materialize(variants.withColumn("row_hash", row_hash))
+    kept = first_listings(variants.select(*columns))
 
     first = F.col("first")
+    firsts = kept.select("product_id", F.struct(*columns).alias("first"))
     shadowed = materialize(
-        lookup(variants, kept.select("product_id", F.struct(*columns).alias("first")), "product_id")
+        lookup(variants, firsts, "product_id", skew=Skew(variants, "row_hash"))
         .withColumn("copies", F.col("copies") - (F.struct(*columns) == first).cast("int"))
         .where(F.col("copies") > 0)
         .withColumn("conflicting", (first.price != F.col("price")) | (first.seller_id != F.col("seller_id")))
-        .withColumn("row_hash", F.xxhash64(*columns, F.isnull("product_description"), "copies"))
         .drop("first")
     )
     warehouse.append_new(SHADOWED_PRODUCTS, shadowed)

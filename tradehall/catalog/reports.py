@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradehall.catalog.listings import first_listings
 from tradehall.functions import money, text
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import with_position, with_previous
 from tradehall.operators.ranking import middle_values
 from tradehall.sources.scratch import materialize
@@ -47,10 +47,11 @@ def repeated_listings(products: DataFrame) -> DataFrame:
         text.folded("product_name").alias("name"),
         text.folded("category").alias("shelf"),
     )
+    listed = materialize(listed)
     original = F.min_by("product_id", F.struct("created_at", "product_id"))
     offers = listed.groupBy(*offer).agg(original.alias("original_id"), F.count("*").alias("listings"))
     return (
-        lookup(listed, offers.where(F.col("listings") > 1), offer, "inner")
+        lookup(listed, offers.where(F.col("listings") > 1), offer, "inner", Skew(listed, "product_id"))
         .where(F.col("product_id") != F.col("original_id"))
         .select("product_id", "seller_id", "original_id", "listings")
     )
@@ -68,7 +69,7 @@ def price_outliers(products: DataFrame, factor: float = 20.0) -> DataFrame:
         .when(factor * price < median, "low")
     )
     return (
-        lookup(listed, medians, "category")
+        lookup(listed, medians, "category", skew=Skew(listed, "product_id"))
         .select(*listed.columns, median.alias("category_median"), reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )

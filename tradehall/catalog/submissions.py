@@ -7,6 +7,7 @@ from tradehall import status
 from tradehall.accounts.authorization import refusal, with_caller
 from tradehall.accounts.rules import LISTING_ROLES
 from tradehall.functions import ids, money
+from tradehall.operators.joins import Skew
 from tradehall.schemas import INT, PRODUCT_SUBMISSIONS, PRODUCTS, STORED_PRODUCTS, request_log
 from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import Warehouse
@@ -23,13 +24,13 @@ REFUSED_SUBMISSIONS = request_log(
 )
 
 
-def answer_submissions(submissions: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
+def _answer(submissions: DataFrame, sessions: DataFrame, users: DataFrame, skew: Skew) -> DataFrame:
     """Add ``status`` and the caller as ``seller_id``. The form is checked before the caller is."""
     malformed = ~money.is_finite(money.narrowed("price"))
     for name in OFFER_COLUMNS:
         malformed |= F.isnull(name)
     verdict = F.coalesce(F.when(malformed, status.UNPROCESSABLE), refusal(LISTING_ROLES), F.lit(status.OK))
-    return with_caller(submissions, sessions, users).select(
+    return with_caller(submissions, sessions, users, skew).select(
         *submissions.columns, verdict.alias("status"), F.col("user_id").alias("seller_id")
     )
 
@@ -44,7 +45,8 @@ def submit_products(
     warehouse.require(STORED_PRODUCTS)
     calls = product_submissions.distinct().withColumn("origin", ids.label(ORIGIN, "request_id"))
     waiting = warehouse.absent(STORED_PRODUCTS, warehouse.absent(REFUSED_SUBMISSIONS, calls))
-    answers = materialize(answer_submissions(waiting, sessions, users).drop("session_token"))
+    answers = _answer(waiting, sessions, users, Skew(product_submissions, "request_id"))
+    answers = materialize(answers.drop("session_token"))
 
     accepted = F.col("status") == status.OK
     listed = answers.where(accepted).withColumns(

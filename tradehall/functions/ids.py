@@ -23,5 +23,7 @@ def derived_uuid(kind: str, number: ColumnOrName) -> Column:
     """
     digest = F.sha1(F.concat(F.lit(NAMESPACE.bytes), label(kind, number).cast("binary")))
     variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab" * 4)
-    grouped = F.regexp_replace(digest, "^(.{8})(.{4}).(.{3})(.{4})(.{12}).*", "$1-$2-5$3-$4-$5")
-    return F.overlay(grouped, variant, 20)
+    text = F.overlay(F.overlay(F.substring(digest, 1, 32), F.lit("5"), 13), variant, 17)
+    for position in (9, 14, 19, 24):
+        text = F.overlay(text, F.lit("-"), position, 0)
+    return text

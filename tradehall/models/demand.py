@@ -10,10 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehall.analytics.sales import with_category
+from tradehall.analytics.sales import sales_by_category
 from tradehall.functions import times
-from tradehall.purchases.archive import distinct_sales
-from tradehall.sources.scratch import materialize
 
 FIT_DAYS = 112
 BASELINE_DAYS = 28
@@ -27,12 +25,8 @@ WEEKDAY_EVIDENCE = 2_000
 
 def daily_units(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """The ``units`` sold per ``category`` and ``day``. Unknown products are left out."""
-    per_product = (
-        distinct_sales(purchases, "product_id", "record_time")
-        .groupBy("product_id", times.day("record_time").alias("day"))
-        .count()
-    )
-    return with_category(per_product, products, "inner").groupBy("category", "day").agg(F.sum("count").alias("units"))
+    sales = sales_by_category(purchases, products, "record_time", how="inner")
+    return sales.groupBy("category", times.day("record_time").alias("day")).agg(F.count("*").alias("units"))
 
 
 def market_curve(units: np.ndarray, weights: np.ndarray, days_ahead: int) -> np.ndarray:

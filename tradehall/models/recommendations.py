@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.functions import times
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import with_position
 from tradehall.operators.ranking import top_per_key
+from tradehall.session import shuffle_partitions
 from tradehall.sources.scratch import materialize
 
 OFFERS = 10
@@ -71,8 +72,9 @@ def most_bought(history: DataFrame, popular: DataFrame, count: int = OFFERS) ->
     depths = history.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
     starts = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "depth"))
-    wanted = starts.repartition("customer_id", "start").select("customer_id", F.explode(ranks).alias("rank"))
-    new = lookup(wanted, popular, "rank", "inner").join(history, ["customer_id", "product_id"], "left_anti")
+    spread = starts.repartition(shuffle_partitions(history.sparkSession), "customer_id", "start")
+    wanted = spread.select("customer_id", F.explode(ranks).alias("rank"))
+    new = lookup(wanted, popular, "rank", "inner").join(history, _OFFER, "left_anti")
     return top_per_key(new, ["customer_id"], ["rank"], count).select("customer_id", "place", "product_id")
 
 
@@ -86,7 +88,7 @@ def recommend_products(purchases: DataFrame, cutoff: date, count: int = OFFERS)
     popular = popularity(history)
     baseline = materialize(most_bought(history, popular, count))
     related = (
-        lookup(history, nearest_neighbours(history, popular), "product_id", "inner")
+        lookup(history, nearest_neighbours(history, popular), "product_id", "inner", Skew(history, "customer_id"))
         .groupBy("customer_id", F.col("neighbour").alias("product_id"))
         # Summed as decimals, so that ties do not depend on the order of addition.
         .agg(F.sum(F.col("similarity").cast("decimal(8,7)")).cast("double").alias("score"))

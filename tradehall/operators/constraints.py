@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
+from tradehall.sources.scratch import materialize
 from tradehall.table import Table
 
 
@@ -51,26 +52,26 @@ def repeated_values(rows: DataFrame, name: str) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
-def with_broken_rule(rows: DataFrame, rules: Rules, parent_rows: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``broken_rule``, null for the rows that together satisfy ``rules``. ``rows`` must be distinct.
+def judge_rows(rows: DataFrame, rules: Rules, parent_rows: Mapping[str, DataFrame]) -> DataFrame:
+    """Each distinct row with its ``copies`` and its first ``broken_rule``. Rows without one keep all rules.
 
-    ``parent_rows`` holds the parent table of each referring column. Of the otherwise sound rows that share
-    a unique value, the first in column order is admitted.
+    ``parent_rows`` holds the parent table of each referring column. Of different rows that share a unique
+    value, only the first in column order keeps that rule.
     """
-    breach = F.get(field_violations(rules), 0)
-    judged = rows.withColumn("broken_rule", F.concat(breach.column_name, F.lit(": "), breach.violation))
-    sound = F.isnull("broken_rule")
-
-    def refuse(candidates: DataFrame, broken: Column, rule: str) -> DataFrame:
-        verdict = F.coalesce("broken_rule", F.when(broken, rule))
-        return candidates.select(*rows.columns, verdict.alias("broken_rule"))
-
-    for name in rules.parents:
-        known = parent_rows[name].select(name, F.lit(True).alias("_known"))
-        judged = refuse(lookup(judged, known, name), F.isnull("_known"), f"{name}: no_parent")
     whole_row = F.struct(*rows.columns)
+    judged = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    skew = Skew(rows, rows.columns[0])
+    breach = F.get(field_violations(rules), 0)
+    verdicts = [F.concat(breach.column_name, F.lit(": "), breach.violation)]
     for name in rules.unique:
-        values = judged.where(sound).groupBy(name).agg(F.min(whole_row).alias("_first"), F.count("*").alias("_n"))
-        contested = lookup(judged, values.where(F.col("_n") > 1), name)
-        judged = refuse(contested, whole_row != F.col("_first"), f"{name}: not_unique")
-    return judged
+        first = F.col(f"_first_{name}")
+        holders = rows.groupBy(name).agg(F.min(whole_row).alias(f"_first_{name}"), F.max(whole_row).alias("_last"))
+        # Stored first, so that Spark knows how few values are contested and need not shuffle the rows.
+        contested = materialize(holders.where(first != F.col("_last")).drop("_last"))
+        judged = lookup(judged, contested, name)
+        verdicts.append(F.when(whole_row != first, f"{name}: not_unique"))
+    for name in rules.parents:
+        known = parent_rows[name].select(name, F.lit(True).alias(f"_known_{name}"))
+        judged = lookup(judged, known, name, skew=skew)
+        verdicts.append(F.when(F.isnull(f"_known_{name}"), f"{name}: no_parent"))
+    return judged.select(*rows.columns, "copies", F.coalesce(*verdicts).alias("broken_rule"))

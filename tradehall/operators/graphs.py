@@ -4,7 +4,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.sources.scratch import materialize
 
 # A node's outgoing edges are spread over shards of about this many.
@@ -27,7 +27,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that end's own lowest neighbour."""
     onward = links.groupBy(F.col("node").alias("lower")).agg(F.min("lower").alias("lowest"))
-    return lookup(links, onward, "lower").select("node", F.coalesce("lowest", "lower").alias("lower")).distinct()
+    moved = lookup(links, onward, "lower", skew=Skew(links, "node"))
+    return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.overlap import overlapping_pairs
 from tradehall.sources.scratch import materialize
 
@@ -17,7 +17,7 @@ from tradehall.sources.scratch import materialize
 def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
     """Every sorted set of two or more ``items`` that at least ``min_groups`` ``groups`` hold whole.
 
-    ``members`` holds distinct ``item`` and ``group`` pairs.
+    ``members`` is a stored table of distinct ``item`` and ``group`` pairs.
     """
     pairs = materialize(overlapping_pairs(members, min_shared=min_groups))
     found = pairs.select(F.array("item", "other").alias("items"), F.col("shared").alias("groups"))
@@ -45,7 +45,7 @@ def _first_level(members: DataFrame, pairs: DataFrame) -> DataFrame:
         F.when(item_is_rarer, item).otherwise(other).alias("item"),
         F.when(item_is_rarer, other).otherwise(item).alias("partner"),
     )
-    sought = lookup(members, links, "item", "inner")
+    sought = lookup(members, links, "item", "inner", Skew(members, "group"))
     present = lookup(sought, members.withColumnRenamed("item", "partner"), ["group", "partner"], "left_semi")
     held = present.groupBy("group", "item").agg(F.sort_array(F.collect_list("partner")).alias("rest"))
     level = held.where(F.size("rest") > 1).select(F.array("item").alias("prefix"), "rest", F.lit(1).alias("weight"))

@@ -1,29 +1,68 @@
 """The many-to-one join behind every look-up by token, login, account or product."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from tradehall.session import is_small, shuffle_partitions
 
+# Keys with less than this share of the rows are never salted, so at most 1,000 are.
+MIN_HOT_SHARE = 0.001
+SALTS_PER_PARTITION = 4
+SAMPLE_FRACTION = 0.05
 
-def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+_SALT = "_salt"
+
+
+@dataclass(frozen=True)
+class Skew:
+    """How to spread the hot keys of a look-up.
+
+    They are found in ``source``, the stored table that the rows derive from, so that finding them repeats
+    none of the work in between. The rows of a hot key are then dealt out by their ``spread_by`` column.
+    """
+
+    source: DataFrame
+    spread_by: str
+
+    def hot_hashes(self, keys: Sequence[str], min_share: float) -> list[int]:
+        """The hashes of the keys on at least ``min_share`` of a sample. A small table needs no spreading."""
+        if is_small(self.source):
+            return []
+        most = int(1 / min_share)
+        sample = self.source.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
+        top, size = sample.selectExpr(f"approx_top_k(hash, {most}, {10 * most})", "count(*)").first()
+        return [key_hash for key_hash, count in top if count >= min_share * size]
+
+
+def lookup(
+    rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left", skew: Skew | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, with ``details``, which holds few rows per key.
 
-    Spark broadcasts ``details`` when it measures it to be small. Otherwise adaptive execution splits the
-    hot partitions of ``rows`` over many tasks, but only if both sides come straight from a shuffle and no
-    later step counts on the join's partitioning. An aggregation by the same key, before or after the join,
-    silently turns that off. Joining on the key's hash as well gives the join shuffles of its own, so the
-    split always applies. Key columns must have the same type on both sides.
+    Spark broadcasts ``details`` only when it measures it to be small. Beyond that, two things keep a hot
+    key from landing in one task:
+
+    * Given ``skew``, hot keys are salted over all partitions, and only their details are repeated.
+    * Adaptive execution splits any partition that is still too large. It does so only if both sides come
+      straight from a shuffle and no later step counts on the join's partitioning, which an aggregation by
+      the same key would undo. The salt is therefore always a join key, which gives the join its own shuffles.
+
+    ``how`` is inner or one of the left joins. Key columns must have the same type on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
         if rows.schema[key].dataType.simpleString() != details.schema[key].dataType.simpleString():
             raise TypeError(f"the two sides of a look-up differ in the type of {key}")
-    key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn(_KEY_HASH, key_hash)
-        .join(details.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
-        .drop(_KEY_HASH)
-    )
+
+    row_salt = detail_salt = key_hash = F.xxhash64(*keys)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hot_hashes = skew.hot_hashes(keys, max(1 / salts, MIN_HOT_SHARE)) if skew else []
+    if hot_hashes:
+        is_hot = key_hash.isin(hot_hashes)
+        row_salt = F.when(is_hot, F.pmod(F.xxhash64(skew.spread_by), F.lit(salts))).otherwise(key_hash)
+        detail_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(key_hash)))
+    salted = rows.withColumn(_SALT, row_salt)
+    return salted.join(details.withColumn(_SALT, detail_salt), [*keys, _SALT], how).drop(_SALT)

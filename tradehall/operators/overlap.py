@@ -11,7 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
+from tradehall.session import shuffle_partitions
 from tradehall.sources.scratch import materialize
 
 # Up to this size a group gives each member so few partners that sitting out costs more than it saves.
@@ -26,9 +27,9 @@ def overlapping_pairs(
 ) -> DataFrame:
     """The pairs ``item`` < ``other`` with their ``shared``, ``item_groups`` and ``other_groups`` counts.
 
-    ``members`` holds distinct ``item`` and ``group`` pairs. A pair qualifies if both items are in at least
-    ``min_groups`` groups and they share at least ``min_shared`` of them, and at least ``min_similarity`` of
-    the groups that hold either.
+    ``members`` is a stored table of distinct ``item`` and ``group`` pairs. A pair qualifies if both items are
+    in at least ``min_groups`` groups and they share at least ``min_shared`` of them, and at least
+    ``min_similarity`` of the groups that hold either.
     """
     min_groups = max(min_groups, min_shared)
     p, q = min_similarity.as_integer_ratio()
@@ -58,9 +59,9 @@ def overlapping_pairs(
 def _with_sizes(members: DataFrame, min_groups: int) -> DataFrame:
     """The memberships that can matter, with the item's number of ``groups`` and the group's ``size``."""
     items = members.groupBy("item").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_groups)
-    eligible = lookup(members, items, "item", "inner")
+    eligible = lookup(members, items, "item", "inner", Skew(members, "group"))
     groups = eligible.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialize(lookup(eligible, groups, "group", "inner"))
+    return materialize(lookup(eligible, groups, "group", "inner", Skew(members, "item")))
 
 
 def _meetings(left: DataFrame, right: DataFrame, place: list[str]) -> DataFrame:
@@ -76,7 +77,7 @@ def _count(meetings: DataFrame, qualifies) -> DataFrame:
 
 def _count_around_large_groups(sized: DataFrame, large: Column, needed: Column, qualifies) -> DataFrame:
     """Exact ``shared`` counts for a superset of the qualifying pairs. An item must share ``needed`` groups."""
-    limited = lookup(sized, _size_limits(sized.where(large), needed), "item")
+    limited = lookup(sized, _size_limits(sized.where(large), needed), "item", skew=Skew(sized, "group"))
     limited = materialize(limited.fillna({"limit": SMALL_GROUP, "skipped": 0}))
     attended = F.col("size") <= F.col("limit")
     sides = limited.where(attended).withColumn("side", F.struct("item", "groups", "limit", "skipped"))
@@ -126,5 +127,5 @@ def _tiled_meetings(sides: DataFrame) -> DataFrame:
     rows = placed.select("group", "side", own.alias("row"), every.alias("column"))
     columns = placed.select("group", "side", every.alias("row"), own.alias("column"))
     # Tiles are small to read and large to work, so Spark must not merge their partitions by size.
-    tasks = int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(sides.sparkSession)
     return _meetings(rows.repartition(tasks, *place), columns.repartition(tasks, *place), place)

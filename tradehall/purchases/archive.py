@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradehall.catalog.listings import first_listings
 from tradehall.functions import times
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ranking import first_per_key
 from tradehall.purchases.messages import sort_out_messages
 from tradehall.schemas import DATE, PURCHASES, STORED_PURCHASES, TEXT
@@ -54,16 +54,20 @@ def follow_purchase_messages(warehouse: Warehouse, purchase_messages: DataFrame)
     stored = warehouse.matching(STORED_PURCHASES, offered).select("sell_id", F.struct(*RECORD_ORDER).alias("held"))
     held = F.col("held")
     earlier = held.topic_offset.isNotNull() & (F.struct(*RECORD_ORDER) < held)
-    warehouse.upsert(STORED_PURCHASES, offered.join(stored, "sell_id", "left").where(held.isNull() | earlier))
+    changes = materialize(offered.join(stored, "sell_id", "left").where(held.isNull() | earlier))
+    superseded = changes.where(held.isNotNull()).select("held.record_time")
+    warehouse.upsert(STORED_PURCHASES, changes, STORED_PURCHASES.partitions_of(superseded))
 
 
 def with_details(purchases: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Each sale once, with its month and the names of its product, buyer and seller where they are known."""
     facts = purchases.select(*PURCHASES.columns).distinct().withColumn("sale_month", times.month("record_time"))
-    facts = lookup(facts, first_listings(products).select("product_id", "product_name", "category"), "product_id")
+    skew = Skew(purchases, "sell_id")
+    names = first_listings(products).select("product_id", "product_name", "category")
+    facts = lookup(facts, names, "product_id", skew=skew)
     for party in ("customer", "seller"):
         logins = users.select(F.col("user_id").alias(f"{party}_id"), F.col("user_login").alias(f"{party}_login"))
-        facts = lookup(facts, logins, f"{party}_id")
+        facts = lookup(facts, logins, f"{party}_id", skew=skew)
     return facts.select(*PURCHASE_FACTS.columns)
 
 

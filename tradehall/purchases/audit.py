@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradehall.accounts.rules import BUYING_ROLES
 from tradehall.catalog.listings import first_listings
 from tradehall.functions import times
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import with_previous
 from tradehall.purchases.archive import distinct_sales
 
@@ -21,7 +21,7 @@ def audit_purchases(purchases: DataFrame, products: DataFrame, users: DataFrame)
 
     sales = distinct_sales(purchases, "customer_id", "product_id", "price", "seller_id")
     for details, key in ((offers, "product_id"), (buyers, "customer_id"), (sellers, "seller_id")):
-        sales = lookup(sales, details, key)
+        sales = lookup(sales, details, key, skew=Skew(purchases, "sell_id"))
 
     offer = F.col("offer")
     checks = {

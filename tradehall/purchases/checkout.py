@@ -8,7 +8,7 @@ from tradehall.accounts.authorization import refusal, session_deadline, with_cal
 from tradehall.accounts.rules import BUYING_ROLES
 from tradehall.catalog.listings import first_listings, listed_ids
 from tradehall.functions import ids
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.schemas import INT, MESSAGE_FIELDS, TEXT, request_log
 from tradehall.sources.scratch import materialize
 from tradehall.sources.topic import Topic
@@ -26,7 +26,7 @@ def is_accepted() -> Column:
 
 
 def _decide(
-    requests: DataFrame, sessions: DataFrame, users: DataFrame, offers: DataFrame, require_open: bool = False
+    requests: DataFrame, sessions: DataFrame, users: DataFrame, offers: DataFrame, skew: Skew, require_open: bool
 ) -> DataFrame:
     """Join caller and offer to each request. The form is checked first, then the caller, then the product."""
     lapsed = F.lit(require_open) & (F.col("received_at") >= session_deadline())
@@ -35,21 +35,34 @@ def _decide(
         refusal(BUYING_ROLES),
         F.when(F.col("listed"), status.OK).otherwise(status.BAD_REQUEST),
     )
-    offers = offers.withColumn("listed", F.lit(True))
-    return lookup(with_caller(requests, sessions, users), offers, "product_id").withColumn("status", verdict)
+    called = with_caller(requests, sessions, users, skew)
+    matched = lookup(called, offers.withColumn("listed", F.lit(True)), "product_id", skew=skew)
+    return matched.withColumn("status", verdict)
 
 
 def with_status(
     purchase_requests: DataFrame, sessions: DataFrame, users: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Each request once, with its caller and ``status`` but unpriced, which needs only the catalog's ids."""
-    return _decide(purchase_requests.distinct(), sessions, users, listed_ids(products))
+    skew = Skew(purchase_requests, "request_id")
+    return _decide(purchase_requests.distinct(), sessions, users, listed_ids(products), skew, require_open=False)
 
 
 def answer(
-    requests: DataFrame, sessions: DataFrame, users: DataFrame, products: DataFrame, require_open: bool = False
+    purchase_requests: DataFrame,
+    sessions: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    require_open: bool = False,
+    skip: DataFrame | None = None,
 ) -> DataFrame:
-    """The answers to distinct ``requests``. Price and seller come from the catalog, never from the buyer."""
+    """The answer to each request whose id is not in ``skip``, with the time at which it was received.
+
+    Price and seller come from the catalog, never from the buyer.
+    """
+    requests = purchase_requests.distinct()
+    if skip is not None:
+        requests = requests.join(skip, "request_id", "left_anti")
     offers = first_listings(products).select("product_id", "price", "seller_id")
     sale = {
         "customer_id": F.col("user_id"),
@@ -58,7 +71,7 @@ def answer(
         "seller_id": F.col("seller_id"),
     }
     return (
-        _decide(requests, sessions, users, offers, require_open)
+        _decide(requests, sessions, users, offers, Skew(purchase_requests, "request_id"), require_open)
         .withColumns({name: F.when(is_accepted(), value) for name, value in sale.items()})
         .select(*ANSWER_COLUMNS, "received_at")
     )
@@ -75,7 +88,7 @@ def resolve_purchases(
 
     Nothing is stored. With ``require_open``, a session that had ended or expired is refused.
     """
-    return answer(purchase_requests.distinct(), sessions, users, products, require_open).drop("received_at")
+    return answer(purchase_requests, sessions, users, products, require_open).drop("received_at")
 
 
 def publish_purchases(
@@ -89,15 +102,20 @@ def publish_purchases(
 ) -> None:
     """Send a message to the topic for each accepted purchase request, and set the refused ones aside.
 
-    A sale is stored before it is sent, and sent from what was stored. So a rerun after a stop neither
-    answers a request anew nor leaves a sale unsent.
+    A sale is stored before it is sent, and the topic is also offered the sales that an earlier run stored
+    for these requests. So a rerun after a stop neither answers a request anew nor leaves a sale unsent.
     """
-    requests = purchase_requests.distinct()
-    waiting = warehouse.absent(SALES, warehouse.absent(REFUSED_PURCHASES, requests))
-    answers = materialize(answer(waiting, sessions, users, products, require_open))
+    keys = purchase_requests.select(*SALES.key).distinct()
+    sold_before = warehouse.matching(SALES, keys)
+    answered = sold_before.select("request_id").union(warehouse.matching(REFUSED_PURCHASES, keys).select("request_id"))
+    answers = materialize(answer(purchase_requests, sessions, users, products, require_open, skip=answered))
+    sold = SALES.conform(answers.where(is_accepted()))
+
+    if warehouse.exists(SALES):
+        topic.send(sold_before)
     warehouse.append(REFUSED_PURCHASES, answers.where(~is_accepted()))
-    warehouse.append(SALES, answers.where(is_accepted()))
-    topic.send(warehouse.matching(SALES, requests))
+    warehouse.append(SALES, sold)
+    topic.send(sold)
 
 
 def purchase_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.functions import times
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import highest, total, with_preceding
 from tradehall.operators.ranking import first_per_key
 from tradehall.purchases.checkout import SALES, answer, is_accepted
@@ -33,7 +33,8 @@ def unpublished_sales(sales: DataFrame, purchase_messages: DataFrame, clock_skew
     unmatched = sales.join(delivered.select("sell_id"), "sell_id", "left_anti")
     spare = delivered.join(sales.select("sell_id"), "sell_id", "left_anti")
 
-    in_doubt = lookup(unmatched, spare.select(*_ORDERED_BY).distinct(), _ORDERED_BY, "left_semi")
+    with_spare = spare.select(*_ORDERED_BY).distinct()
+    in_doubt = lookup(unmatched, with_spare, _ORDERED_BY, "left_semi", Skew(sales, "sell_id"))
     settled = _settled(in_doubt, spare.withColumn("record_time", F.col("record_time") + F.lit(clock_skew)))
     return unmatched.join(settled, "sell_id", "left_anti").select(*sales.columns)
 
@@ -69,7 +70,7 @@ def resend_unpublished_purchases(
     The messages must cover the time of the requests. A resent sale keeps its ``sell_id``, so the archive
     stores it once even if the first message still arrives.
     """
-    answers = answer(purchase_requests.distinct(), sessions, users, products)
+    answers = answer(purchase_requests, sessions, users, products)
     sales = materialize(SALES.conform(answers.where(is_accepted())))
     lost = materialize(unpublished_sales(sales, purchase_messages))
     topic.send(lost, again=True)

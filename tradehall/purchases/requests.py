@@ -8,7 +8,7 @@ from tradehall.accounts.authorization import has_token, session_deadline
 from tradehall.catalog.documents import as_products, decode_documents
 from tradehall.catalog.listings import listed_ids
 from tradehall.functions import text, times
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ranking import first_per_key
 from tradehall.purchases.checkout import is_accepted, with_status
 
@@ -80,7 +80,8 @@ def replay_catalog_and_purchases(
 
     listed = F.col("created_at") <= F.col("received_at")
     outcome = F.when(F.isnull("created_at"), "unknown").when(listed, "listed").otherwise("not_yet_listed")
-    return lookup(requests, first_per_key(catalog, ["product_id"], terms), "product_id").select(
+    earliest = first_per_key(catalog, ["product_id"], terms)
+    return lookup(requests, earliest, "product_id", skew=Skew(purchase_requests, "request_id")).select(
         "request_id",
         outcome.alias("outcome"),
         F.col("created_at").alias("listed_at"),

@@ -35,7 +35,7 @@ _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def _by_text(table: Table) -> bool:
-    return table.schema[table.partition_by].dataType == TEXT
+    return table.partition_by is not None and table.schema[table.partition_by].dataType == TEXT
 
 
 def _folder_column(table: Table) -> str:
@@ -92,7 +92,8 @@ class FolderWarehouse(Warehouse):
         return self._scan(table, folders if partitions is None else _folders_of(table, folders, partitions))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace_partitions(table, [], rows)
+        # New rows fall into a few weeks, so each task writes few files and a shuffle would not pay.
+        self.replace_partitions(table, [], rows, rebalance=_by_text(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         version, _ = self._current(table)
@@ -160,7 +161,7 @@ class FolderWarehouse(Warehouse):
         if rebalance:
             # Gathers a small partition into one file, and splits a large one over many tasks.
             rows = rows.hint("rebalance", folder)
-        with overridden(rows.sparkSession, _SPREAD_SMALL_WRITES):
+        with overridden(rows.sparkSession, _SPREAD_SMALL_WRITES if rebalance else {}):
             rows.write.partitionBy(folder).save(path, table.format)
         return self._folders_in(table, load)
 

@@ -5,8 +5,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradehall.operators.joins import lookup
-from tradehall.sources.scratch import materialize
 from tradehall.table import Table
 
 
@@ -61,25 +59,24 @@ class Warehouse(ABC):
         Against a small batch this is a scan with no shuffle. If the key decides the partition, only the
         batch's partitions are scanned.
         """
+        if not self.exists(table):
+            return table.empty(self.spark)
         partitions = table.partitions_of(rows) if table.partition_by in table.key else None
-        return lookup(self.read(table, partitions), rows.select(*table.key), table.key, "left_semi")
+        return self.read(table, partitions).join(rows.select(*table.key), list(table.key), "left_semi")
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
-        if not self.exists(table):
-            return rows
         return rows.join(self.matching(table, rows).select(*table.key), list(table.key), "left_anti")
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add those of ``rows`` whose key is not stored."""
         self.append(table, self.absent(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` in place of stored rows with their keys, rewriting only the partitions of those."""
-        if not self.exists(table):
-            self.append(table, rows)
-            return
-        rows = materialize(table.conform(rows))
-        touched = table.partitions_of(self.matching(table, rows))
-        kept = lookup(self.read(table, touched), rows.select(*table.key), table.key, "left_anti")
-        self.replace_partitions(table, touched, kept.unionByName(rows))
+    def upsert(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
+        """Add ``rows`` in place of the stored rows with their keys.
+
+        Only the ``partitions`` that hold those are rewritten; by default a row keeps its partition.
+        """
+        partitions = table.partitions_of(rows) if partitions is None else partitions
+        kept = self.read(table, partitions).join(rows.select(*table.key), list(table.key), "left_anti")
+        self.replace_partitions(table, partitions, kept.unionByName(table.conform(rows)))

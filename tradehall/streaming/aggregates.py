@@ -56,13 +56,7 @@ def stream_seller_revenue(
         )
         .withColumn("sale_date", times.day("last_sale"))
     )
-
-    def handle(changed: DataFrame, _: int) -> None:
-        weeks = SELLER_REVENUE.partitions_of(changed)
-        unchanged = warehouse.read(SELLER_REVENUE, weeks).join(changed, list(SELLER_REVENUE.key), "left_anti")
-        warehouse.replace_partitions(SELLER_REVENUE, weeks, unchanged.unionByName(changed))
-
-    return runner.start(SELLER_REVENUE.conform(totals), handle, "update")
+    return runner.start(totals.drop("window"), lambda changed, _: warehouse.upsert(SELLER_REVENUE, changed), "update")
 
 
 def stream_trending_products(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradehall.accounts.authorization import LOGOUT, has_token
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import with_previous
 from tradehall.schemas import BOOLEAN, LONG, PURCHASE_REQUESTS, TEXT, TIME
 from tradehall.sources.warehouse import Warehouse
@@ -41,9 +41,8 @@ LOGOUT_ALERTS = Table(
 def requests_after_logout(uses: DataFrame) -> DataFrame:
     """The purchase requests among distinct ``uses`` that follow a logout of their token within the period."""
     is_logout = F.col("is_logout")
-    watched = lookup(uses, uses.where(is_logout).select("session_token").distinct(), "session_token", "left_semi")
     # A request sorts before a logout of the same instant, and so does not follow it.
-    matched = with_previous(watched, ["session_token"], ["received_at", "is_logout", "request_id"], among=is_logout)
+    matched = with_previous(uses, ["session_token"], ["received_at", "is_logout", "request_id"], among=is_logout)
     alerts = matched.withColumn("logged_out_at", F.col("previous.received_at"))
     in_period = F.col("received_at") <= F.col("logged_out_at") + F.lit(WATCH_PERIOD)
     return alerts.where(~is_logout & in_period).select(*LOGOUT_ALERTS.columns)
@@ -56,10 +55,13 @@ def add_token_uses(warehouse: Warehouse, batch: DataFrame) -> None:
     # A logout affects the requests of the period after it, and a request needs the logouts of the one before.
     reach = F.array(F.col("received_at") - F.lit(WATCH_PERIOD), F.col("received_at") + F.lit(WATCH_PERIOD))
     weeks = TOKEN_USES.partitions_of(batch.select(F.explode(reach).alias("received_at")))
-    uses = lookup(warehouse.read(TOKEN_USES, weeks), batch.select("session_token").distinct(), "session_token", "left_semi")
-    alerts = requests_after_logout(uses)
-    known = warehouse.read(LOGOUT_ALERTS, weeks)
-    warehouse.upsert(LOGOUT_ALERTS, alerts.join(known, ["request_id", "logged_out_at"], "left_anti"))
+    nearby = warehouse.read(TOKEN_USES, weeks)
+    logged_out = nearby.where(F.col("is_logout")).select("session_token").distinct()
+    watched = materialize(logged_out.join(batch.select("session_token").distinct(), "session_token"))
+
+    alerts = requests_after_logout(lookup(nearby, watched, "session_token", "left_semi", Skew(nearby, "request_id")))
+    changed = alerts.join(warehouse.read(LOGOUT_ALERTS, weeks), ["request_id", "logged_out_at"], "left_anti")
+    warehouse.upsert(LOGOUT_ALERTS, materialize(changed))
 
 
 def stream_requests_after_logout(

@@ -12,11 +12,13 @@ from tradehall.session import overridden
 from tradehall.sources.scratch import materialize, scratch_scope
 
 # State lives on the executors' disks instead of in their heaps, and each batch uploads only its changes.
+# Counting its rows would cost a read for every write.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
