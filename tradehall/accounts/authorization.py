@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradehall import status
 from tradehall.accounts.rules import BUYING_ROLES, COOKIE_LIFETIME, LISTING_ROLES
-from tradehall.operators.joins import Skew, lookup
+from tradehall.operators.joins import Skew, lookup, relevant_to
 
 CHECK_SESSION, GET_USER_ROLE, LOGOUT = "check_session", "get_user_role", "logout"
 
@@ -35,7 +35,8 @@ def with_caller(requests: DataFrame, sessions: DataFrame, users: DataFrame, skew
 
     Sessions meet their accounts first, so the far more numerous requests are joined only once.
     """
-    roles = users.select("user_id", "user_role")
+    sessions = relevant_to(skew.source if skew else requests, sessions, "session_token")
+    roles = relevant_to(sessions, users.select("user_id", "user_role"), "user_id")
     callers = lookup(sessions.where(has_token()), roles, "user_id", skew=Skew(sessions, "session_token"))
     return lookup(requests, callers, "session_token", skew=skew)
 
@@ -48,9 +49,9 @@ def refusal(roles: Sequence[str] | None = None) -> Column:
 
 def check_sessions(session_requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """Answer session checks with the id of the user whom the token belongs to."""
-    owners = sessions.where(has_token()).select("session_token", "user_id")
-    verdict = F.when(F.isnull("user_id"), status.UNAUTHORIZED).otherwise(status.OK)
     calls = calls_to(session_requests, CHECK_SESSION)
+    owners = relevant_to(calls, sessions.where(has_token()).select("session_token", "user_id"), "session_token")
+    verdict = F.when(F.isnull("user_id"), status.UNAUTHORIZED).otherwise(status.OK)
     checks = lookup(calls, owners, "session_token", skew=Skew(session_requests, "request_id"))
     return checks.select("request_id", verdict.alias("status"), "user_id")
 

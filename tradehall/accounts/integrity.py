@@ -56,10 +56,12 @@ def check_required_fields(users: DataFrame, registrations: DataFrame, product_su
         (PRODUCT_SUBMISSIONS, product_submissions, Rules(not_null=OFFER_COLUMNS)),
     ]
     breaches = [
-        rows.select(
+        field_violations(rows, rules).select(
             F.lit(table.name).alias("table_name"),
             F.col(table.key[0]).alias("row_id"),
-            F.inline(field_violations(rules)),
+            "column_name",
+            "violation",
+            "value_length",
         )
         for table, rows, rules in checks
     ]

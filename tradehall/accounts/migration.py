@@ -9,7 +9,6 @@ from tradehall.accounts.rules import CONSTRAINTS
 from tradehall.operators.constraints import judge_rows
 from tradehall.schemas import TEXT
 from tradehall.sources.extract import TableSource
-from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import Warehouse
 from tradehall.table import Table, optional, required
 
@@ -44,14 +43,14 @@ def load_accounts(warehouse: Warehouse, source: TableSource) -> DataFrame:
 def _load(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     rules = CONSTRAINTS[table]
     parents = {name: warehouse.read(parent) for name, parent in rules.parents.items()}
-    judged = materialize(judge_rows(rows, rules, parents))
+    judged = judge_rows(rows, rules, parents)
     refused = F.isnotnull("broken_rule")
     warehouse.replace(refused_rows(table), judged.where(refused))
     warehouse.replace(table, judged.where(~refused))
 
     loaded = warehouse.read(table).agg(F.count("*"))
     offered = judged.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("source_rows"),
+        F.zeroifnull(F.sum("copies")).alias("source_rows"),
         F.count("*").alias("distinct_rows"),
         F.count_if(refused).alias("refused_rows"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradehall.accounts import authorization, integrity, migration, registration, sessions
-from tradehall.boot import boot
+from tradehall.plans.boot import boot
 from tradehall.plans.trial import new_warehouse, read
 from tradehall.schemas import (
     INITIAL_PRODUCTS,
@@ -70,6 +70,12 @@ def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return registration.registration_outcomes(warehouse)
 
 
+def resolve_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer that every login attempt would get, with its account, without opening any session."""
+    answers = sessions.resolve_logins(*read(spark, data_dir, LOGIN_ATTEMPTS, USERS))
+    return answers.select("request_id", "status", "user_id", "user_role")
+
+
 def open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every login attempt, with the session that a successful one opened."""
     warehouse = new_warehouse(spark, data_dir, SESSIONS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradehall import status
 from tradehall.accounts.rules import CUSTOMER, MAX_FIELD_LENGTH, ROLES, SELF_SERVICE_ROLES, SELLER
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import relevant_to
 from tradehall.operators.ordered import with_position
 from tradehall.operators.ranking import first_per_key
 from tradehall.schemas import INT, STORED_USERS, TEXT, USERS, request_log
@@ -51,7 +51,7 @@ def _form_fault() -> Column:
 
 
 def _next_id() -> Column:
-    return F.coalesce(F.max("user_id"), F.lit(0)) + 1
+    return F.zeroifnull(F.max("user_id")) + 1
 
 
 def assign_ids(accounts: DataFrame, users: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -70,16 +70,16 @@ def register_users(warehouse: Warehouse, registrations: DataFrame) -> None:
     users = warehouse.read(USERS)
     arrival = ["received_at", "request_id"]
     claims = first_per_key(requests.where(F.isnull("reason")), ["user_login"], arrival)
-    granted = claims.join(users.select("user_login"), "user_login", "left_anti")
-    accounts = assign_ids(granted, users, arrival)
+    taken = relevant_to(requests, users.select("user_login"), "user_login")
+    accounts = assign_ids(claims.join(taken, "user_login", "left_anti"), users, arrival)
     warehouse.append(
         STORED_USERS, accounts.withColumnsRenamed({"request_id": "registration_id", "received_at": "registered_at"})
     )
 
-    refused = requests.join(registered_accounts(warehouse).select("request_id"), "request_id", "left_anti")
+    granted = relevant_to(requests, registered_accounts(warehouse).select("request_id"), "request_id")
+    refused = requests.join(granted, "request_id", "left_anti").fillna({"reason": LOGIN_TAKEN})
     statuses = F.create_map(*(F.lit(value) for entry in STATUS_OF_REASON.items() for value in entry))
-    refused = refused.fillna({"reason": LOGIN_TAKEN}).withColumn("status", statuses[F.col("reason")])
-    warehouse.append_new(REFUSED_REGISTRATIONS, refused)
+    warehouse.append_new(REFUSED_REGISTRATIONS, refused.withColumn("status", statuses[F.col("reason")]))
 
 
 def registered_accounts(warehouse: Warehouse) -> DataFrame:
@@ -99,7 +99,7 @@ def contested_logins(warehouse: Warehouse) -> DataFrame:
     """List the registered accounts with the number of sound requests that asked for each one's login."""
     too_late = warehouse.read(REFUSED_REGISTRATIONS).where(F.col("reason") == LOGIN_TAKEN)
     rivals = too_late.groupBy("user_login").agg(F.count("*").alias("rivals"))
-    eligible = F.coalesce("rivals", F.lit(0)) + 1
+    eligible = F.zeroifnull("rivals") + 1
     return (
         registered_accounts(warehouse)
         .join(rivals, "user_login", "left")

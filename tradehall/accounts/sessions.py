@@ -10,7 +10,7 @@ from tradehall.accounts.authorization import LOGOUT, calls_to, has_token
 from tradehall.accounts.registration import register_users
 from tradehall.accounts.rules import COOKIE_LIFETIME
 from tradehall.functions import ids, times
-from tradehall.operators.joins import Skew, lookup
+from tradehall.operators.joins import Skew, lookup, relevant_to
 from tradehall.schemas import INT, SESSIONS, STORED_USERS, TEXT, request_log
 from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def resolve_logins(login_attempts: DataFrame, users: DataFrame, usable: Column |
     An unknown login and a wrong password get the same answer, so that logins cannot be probed. So does an
     account that fails the condition ``usable``.
     """
-    accounts = users.drop("user_password")
+    accounts = relevant_to(login_attempts, users.drop("user_password"), "user_login")
     admitted = F.col("verified") & F.isnotnull("user_id") & (F.lit(True) if usable is None else usable)
     verdict = (
         F.when(F.isnull("user_login") | F.isnull("verified"), status.UNPROCESSABLE)

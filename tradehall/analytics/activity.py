@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tradehall.accounts.authorization import session_deadline
 from tradehall.functions import times
 from tradehall.operators.joins import Skew, lookup
-from tradehall.operators.ordered import with_previous
-from tradehall.operators.ranking import first_per_key
+from tradehall.operators.ordered import lowest, with_preceding
 from tradehall.purchases.archive import distinct_sales
 from tradehall.sources.scratch import materialize
 
@@ -82,17 +81,20 @@ def _session_changes(sessions: DataFrame) -> DataFrame:
 
 def purchase_session_attribution(purchases: DataFrame, sessions: DataFrame) -> DataFrame:
     """Attach each purchase to the buyer's most recent login, since purchase messages carry no token."""
-    started = sessions.where(F.isnotnull("session_start")).select(
-        F.col("user_id").alias("customer_id"), F.col("session_start").alias("at"), "session_token", "session_end"
-    )
-    logins = first_per_key(started, ["customer_id", "at"], ["session_token"])
+    logins = sessions.withColumnsRenamed({"user_id": "customer_id", "session_start": "at"}).where(F.isnotnull("at"))
     sales = distinct_sales(purchases, "customer_id", "record_time").withColumnRenamed("record_time", "at")
 
     # A login has no sell_id, and so sorts before a purchase of the same instant.
     is_login = F.isnull("sell_id")
-    timeline = sales.unionByName(logins, allowMissingColumns=True)
-    matched = with_previous(timeline, ["customer_id"], ["at", "sell_id"], ["session_token", "session_end"], is_login)
-    login = F.col("previous")
+    latest_first = F.struct(-times.micros("at"), "session_token", "at", "session_end")
+    matched = with_preceding(
+        sales.unionByName(logins, allowMissingColumns=True),
+        ["customer_id"],
+        ["at", "sell_id", "session_token"],
+        source=purchases.select("customer_id").union(sessions.select("user_id")),
+        login=lowest(F.when(is_login, latest_first)),
+    )
+    login = F.col("login")
     logged_out = login.session_end.isNotNull() & (login.session_end <= F.col("at"))
     return matched.where(~is_login).select(
         "sell_id",

@@ -11,7 +11,7 @@ from tradehall.operators.graphs import connected_components, pagerank
 from tradehall.operators.itemsets import frequent_sets
 from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import with_previous
-from tradehall.operators.overlap import overlapping_pairs
+from tradehall.operators.overlap import Overlap, overlapping_pairs
 from tradehall.purchases.archive import distinct_sales
 from tradehall.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def products_bought_together(purchases: DataFrame, min_baskets: int = 3) -> Data
 
     lift = shared / F.col("item_groups") / F.col("other_groups") * _count_baskets(items)
     both_ways = F.inline(F.array(direction("item", "other"), direction("other", "item")))
-    return overlapping_pairs(items, min_baskets).select(both_ways, lift.alias("lift"))
+    return overlapping_pairs(items, Overlap(min_baskets)).select(both_ways, lift.alias("lift"))
 
 
 def frequent_product_sets(
@@ -63,7 +63,7 @@ def copurchase_groups(
     purchases: DataFrame, min_baskets: int = 2, min_similarity: Fraction = Fraction(1, 20)
 ) -> DataFrame:
     """Group products into families that chains of strong bought-together links connect."""
-    links = overlapping_pairs(basket_items(purchases), min_baskets, min_similarity)
+    links = overlapping_pairs(basket_items(purchases), Overlap(min_baskets, min_similarity))
     edges = links.select(F.col("item").alias("source"), F.col("other").alias("target"))
     grouped = materialize(connected_components(_sold_products(purchases), edges).toDF("product_id", "group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
@@ -76,7 +76,7 @@ def similar_products(
     """Find the pairs of products that are bought by largely the same people, by Jaccard similarity."""
     buyers = purchases.select(F.col("product_id").alias("item"), F.col("customer_id").alias("group")).distinct()
     either = F.col("item_groups") + F.col("other_groups") - F.col("shared")
-    return overlapping_pairs(materialize(buyers), min_similarity=min_similarity, min_groups=min_buyers).select(
+    return overlapping_pairs(materialize(buyers), Overlap(similarity=min_similarity, groups=min_buyers)).select(
         F.col("item").alias("product_id"),
         F.col("other").alias("other_product_id"),
         F.col("shared").alias("shared_buyers"),
@@ -88,7 +88,7 @@ def product_pagerank(purchases: DataFrame, iterations: int = 20) -> DataFrame:
     """Rank products by how strongly customers' sequences of purchases lead to them."""
     sales = distinct_sales(purchases, "customer_id", "product_id", "record_time")
     steps = (
-        with_previous(sales, ["customer_id"], ["record_time", "sell_id"], carry=["product_id"])
+        with_previous(sales, ["customer_id"], ["record_time", "sell_id"], carry=["product_id"], source=purchases)
         .select(F.col("previous.product_id").alias("source"), F.col("product_id").alias("target"))
         .where(F.col("source") != F.col("target"))
     )

@@ -21,7 +21,7 @@ def sales_by_category(purchases: DataFrame, products: DataFrame, *columns: str,
 
 def seller_monthly_statements(purchases: DataFrame) -> DataFrame:
     """Give each seller a monthly statement of units, buyers and money taken, exact to the cent."""
-    amount = F.coalesce(money.cents("price"), F.lit(0)).cast("decimal(28,2)")
+    amount = F.zeroifnull(money.cents("price")).cast("decimal(28,2)")
     statements = (
         distinct_sales(purchases, "seller_id", "customer_id", "product_id", "price", "record_time")
         .groupBy("seller_id", times.month("record_time").alias("sale_month"))
@@ -47,9 +47,9 @@ def category_revenue_rollup(purchases: DataFrame, products: DataFrame) -> DataFr
         .agg(F.count("*").alias("units"), money.finite_sum("price").alias("revenue"))
     )
     measures = [
-        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.zeroifnull(F.sum("units")).alias("units"),
         F.count_distinct("customer_id").alias("buyers"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        F.zeroifnull(F.sum("revenue")).alias("revenue"),
     ]
     grain = F.when(F.grouping("sale_date") == 0, "day").otherwise("category").alias("grain")
     parts = per_buyer.groupingSets([["category", "sale_date"], ["category"]], "category", "sale_date")
@@ -89,9 +89,8 @@ def category_sell_through(products: DataFrame, purchases: DataFrame) -> DataFram
     )
     median_hours = (F.col("lower_middle") + F.col("upper_middle")) / 2 / (times.HOUR / times.MICROSECOND)
     return (
-        ranges.join(waits.groupBy("category").agg(F.count("*").alias("sold")), "category", "left")
-        .join(middle_values(waits, "category", "wait"), "category", "left")
-        .fillna({"sold": 0})
+        ranges.join(middle_values(waits, "category", "wait"), "category", "left")
+        .withColumn("sold", F.zeroifnull("values"))
         .select(
             *ranges.columns,
             "sold",
@@ -123,9 +122,8 @@ def customer_profiles(users: DataFrame, purchases: DataFrame, products: DataFram
         )
     )
     customers = users.where(F.col("user_role") == CUSTOMER).select(F.col("user_id").alias("customer_id"))
-    return customers.join(profiles, "customer_id", "left").withColumns(
-        {name: F.coalesce(name, F.lit(0)) for name in ("units", "spent")}
-    )
+    everyone = customers.join(profiles, "customer_id", "left")
+    return everyone.withColumns({name: F.zeroifnull(name) for name in ("units", "spent")})
 
 
 def buyer_cohort_retention(purchases: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def failed_login_bursts(
     at = F.col("received_at")
     attempt = F.struct(at.alias("at"), F.when(succeeded, "success").otherwise("failure").alias("event"))
     lapse = F.struct((at + F.lit(span + times.MICROSECOND)).alias("at"), F.lit("lapse").alias("event"))
-    events = judged.select("user_login", F.inline(F.when(succeeded, F.array(attempt)).otherwise(F.array(attempt, lapse))))
+    caused = F.when(succeeded, F.array(attempt)).otherwise(F.array(attempt, lapse))
+    events = judged.select("user_login", F.inline(caused))
     instants = events.groupBy("user_login", "at").agg(
         *(F.count_if(F.col("event") == event).alias(event) for event in ("success", "failure", "lapse"))
     )
@@ -52,7 +53,7 @@ def failed_login_bursts(
     pressure = F.when(F.col("success") + F.col("failure") > 0, F.col("before") + change)
     alarmed = pressure >= alarm_at
     return (
-        with_preceding(instants, ["user_login"], ["at"], before=total(change))
+        with_preceding(instants, ["user_login"], ["at"], login_attempts, before=total(change))
         .groupBy("user_login")
         .agg(
             F.sum("failure").alias("failures"),

@@ -30,7 +30,7 @@ def read_exported_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_pages(products: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each category's products in order of their ids, cut into numbered JSON arrays of ``page_size``."""
-    placed = with_position(first_listings(products), ["category"], ["product_id"], "place", first=0)
+    placed = with_position(first_listings(products), ["category"], ["product_id"], "place", first=0, source=products)
     page_number = F.call_function("div", F.col("place"), F.lit(page_size)) + 1
     page = F.sort_array(F.collect_list(F.struct(*PRODUCTS.columns)))
     return placed.groupBy("category", page_number.alias("page_number")).agg(

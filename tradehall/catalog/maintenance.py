@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradehall.catalog.listings import first_listings
 from tradehall.functions import money, text
-from tradehall.operators.joins import Skew, lookup
+from tradehall.operators.joins import lookup
 from tradehall.schemas import BOOLEAN, DOUBLE, LONG, PRODUCTS, STORED_PRODUCTS
 from tradehall.sources import compaction
 from tradehall.sources.folder_warehouse import FolderWarehouse
@@ -17,7 +17,6 @@ from tradehall.table import optional, required
 
 SHADOWED_PRODUCTS = STORED_PRODUCTS.plus(
     required("copies", LONG),
-    required("conflicting", BOOLEAN),
     required("row_hash", LONG),
     name="shadowed_products",
     key=("product_id", "row_hash"),
@@ -39,27 +38,21 @@ def deduplicate_catalog(warehouse: Warehouse) -> DataFrame:
     Equal shadowed rows are stored once, with their number of ``copies``, and before the catalog is
     replaced, so a stop loses none. Returns the new catalog with what this run removed for each id.
     """
-    columns = STORED_PRODUCTS.columns
-    variants = warehouse.read(STORED_PRODUCTS).groupBy(*columns).agg(F.count("*").alias("copies"))
-    row_hash = F.xxhash64(*variants.columns, F.isnull("product_description"))
-    variants = materialize(variants.withColumn("row_hash", row_hash))
-    kept = first_listings(variants.select(*columns))
-
-    first = F.col("first")
-    firsts = kept.select("product_id", F.struct(*columns).alias("first"))
-    shadowed = materialize(
-        lookup(variants, firsts, "product_id", skew=Skew(variants, "row_hash"))
-        .withColumn("copies", F.col("copies") - (F.struct(*columns) == first).cast("int"))
+    rows = warehouse.read(STORED_PRODUCTS)
+    conflicting = (F.min("price") != F.max("price")) | (F.min("seller_id") != F.max("seller_id"))
+    kept = materialize(first_listings(rows, (F.count("*") - 1).alias("removed_rows"), conflicting.alias("conflicting")))
+    shadowed = (
+        rows.withColumn("copies", F.lit(1))
+        .union(kept.select(*rows.columns, F.lit(-1)))
+        .groupBy(*rows.columns)
+        .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") > 0)
-        .withColumn("conflicting", (first.price != F.col("price")) | (first.seller_id != F.col("seller_id")))
-        .drop("first")
+        .withColumn("row_hash", F.xxhash64(*rows.columns, "copies", F.isnull("product_description")))
     )
     warehouse.append_new(SHADOWED_PRODUCTS, shadowed)
     warehouse.replace(STORED_PRODUCTS, kept)
 
-    removed = shadowed.groupBy("product_id").agg(
-        F.sum("copies").alias("removed_rows"), F.bool_or("conflicting").alias("conflicting")
-    )
+    removed = kept.where(F.col("removed_rows") > 0).select("product_id", "removed_rows", "conflicting")
     catalog = warehouse.read(PRODUCTS).join(removed, "product_id", "left")
     return catalog.fillna({"removed_rows": 0, "conflicting": False})
 

@@ -27,6 +27,19 @@ def init_products_table(spark: SparkSession, data_dir: str, load_time: datetime
     return listings.scan_products(warehouse)
 
 
+def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract's catalog after it was taken over into the category-partitioned table."""
+    return listings.scan_products(new_warehouse(spark, data_dir, PRODUCTS))
+
+
+def append_products(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """An empty catalog after the extract's products were appended to it, which narrows their prices."""
+    warehouse = new_warehouse(spark, data_dir)
+    warehouse.create(PRODUCTS)
+    loading.append_products(warehouse, *read(spark, data_dir, INITIAL_PRODUCTS), load_time)
+    return listings.scan_products(warehouse)
+
+
 def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after the valid product documents were appended to it."""
     warehouse = new_warehouse(spark, data_dir, PRODUCTS)

@@ -20,11 +20,11 @@ def price_history(products: DataFrame) -> DataFrame:
         F.min("price").alias("price")
     )
     changes = (
-        with_previous(prices, ["product_id"], ["valid_from"], carry=["price"])
+        with_previous(prices, ["product_id"], ["valid_from"], carry=["price"], source=products)
         .where(~F.col("price").eqNullSafe(F.col("previous.price")))
         .drop("previous")
     )
-    periods = with_position(changes, ["product_id"], ["valid_from"], "period_number")
+    periods = with_position(changes, ["product_id"], ["valid_from"], "period_number", source=products)
     endings = periods.select(
         "product_id", (F.col("period_number") - 1).alias("period_number"), F.col("valid_from").alias("valid_to")
     )

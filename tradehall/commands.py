@@ -2,16 +2,18 @@
 
 from tradehall.accounts import authorization, integrity, migration, registration, sessions
 from tradehall.analytics import activity, affinity, sales, security, sketches
-from tradehall.boot import boot
 from tradehall.catalog import documents, export, listings, loading, maintenance, reports, submissions
-from tradehall.importing import import_tables
 from tradehall.models import categories, jobs, prices, segments
+from tradehall.plans import boot, housekeeping, importing
 from tradehall.purchases import archive, audit, checkout, messages, reconciliation, requests
 from tradehall.streaming import aggregates, alerts, services, spells
 
 _FUNCTIONS = (
-    boot,
-    import_tables,
+    # Installation
+    boot.boot,
+    importing.import_tables,
+    housekeeping.compact_tables,
+    housekeeping.unused_folders,
     # Catalog
     loading.init_products,
     loading.append_products,

@@ -1,13 +1,13 @@
 """Identifiers that come out the same when a request is handled again."""
 
-import uuid
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tradehall.functions import ColumnOrName, column
 
-NAMESPACE = uuid.uuid5(uuid.NAMESPACE_OID, "tradehall")
+# What a UUID of version 8 has at these places: its dashes, its version and its variant.
+_UUID_MARKS = {9: b"-", 14: b"-8", 19: b"-8", 24: b"-"}
+_UUID_LENGTH = 36
 
 
 def label(kind: str, number: ColumnOrName) -> Column:
@@ -16,14 +16,13 @@ def label(kind: str, number: ColumnOrName) -> Column:
 
 
 def derived_uuid(kind: str, number: ColumnOrName) -> Column:
-    """The name-based (version 5) UUID of ``label(kind, number)``.
+    """A UUID (RFC 9562, version 8) made of 120 bits of the SHA-1 hash of ``label(kind, number)``.
 
     A random UUID would change whenever a task is retried or a batch replayed, and one request would then
     become two sales. Being of another version, these ids cannot collide with stored random ones.
     """
-    digest = F.sha1(F.concat(F.lit(NAMESPACE.bytes), label(kind, number).cast("binary")))
-    variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab" * 4)
-    text = F.overlay(F.overlay(F.substring(digest, 1, 32), F.lit("5"), 13), variant, 17)
-    for position in (9, 14, 19, 24):
-        text = F.overlay(text, F.lit("-"), position, 0)
-    return text
+    # Cut as bytes, whose positions Spark need not find by decoding characters.
+    digits = F.substring(F.sha1(label(kind, number)).cast("binary"), 1, _UUID_LENGTH)
+    for place, mark in _UUID_MARKS.items():
+        digits = F.overlay(digits, F.lit(mark), place)
+    return digits.cast("string")

@@ -34,4 +34,4 @@ def cents(price: ColumnOrName) -> Column:
 
 def finite_sum(price: ColumnOrName) -> Column:
     """Aggregate: the sum of the finite prices, 0 if there is none."""
-    return F.coalesce(F.sum(F.when(is_finite(price), column(price))), F.lit(0.0))
+    return F.zeroifnull(F.sum(F.when(is_finite(price), column(price))))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradehall.catalog.listings import first_listings
 from tradehall.functions import text
 from tradehall.models.features import named_submissions, text_terms
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.schemas import DOUBLE, TEXT
 from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import Warehouse
@@ -43,10 +43,11 @@ def train_category_model(warehouse: Warehouse, products: DataFrame) -> None:
     labels = counts.where(F.col("term") == _ALWAYS)
     priors = labels.select("label", (F.col("count") / labels.agg(F.sum("count")).scalar()).alias("prior"))
     term_counts = counts.groupBy("term").agg(F.sum("count").alias("term_count"))
+    totalled = lookup(counts, term_counts, "term", skew=Skew(counts, "label"))
 
     seen, expected = F.col("count"), F.col("term_count") * F.col("prior")
     telling = (
-        lookup(lookup(counts, term_counts, "term"), priors, "label")
+        lookup(totalled, priors, "label", skew=Skew(counts, "term"))
         .where(seen - expected > SIGNIFICANCE * F.sqrt(expected))
         .select("term", "label", "prior", F.log((seen + SMOOTHING) / (expected + SMOOTHING)).alias("weight"))
     )
@@ -60,7 +61,8 @@ def predict_category(warehouse: Warehouse, product_submissions: DataFrame) -> Da
     Labels that no term speaks for keep their priors, so they enter the probability as one remainder.
     """
     texts = named_submissions(product_submissions, "product_name", "product_description")
-    evidence = lookup(texts.select("request_id", _terms()), warehouse.read(CATEGORY_MODEL), "term", "inner")
+    skew = Skew(product_submissions.select(_terms()), "request_id")
+    evidence = lookup(texts.select("request_id", _terms()), warehouse.read(CATEGORY_MODEL), "term", "inner", skew)
     remainder = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("score"))
     return (
         evidence.groupBy("request_id", "label", "prior")

@@ -1,8 +1,7 @@
 """Suggesting a price from a product's text and category, by ridge regression on the log of the price."""
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,10 @@ def _terms() -> Column:
     return F.array_append(text_terms(), category).alias("terms")
 
 
+def _hashed(rows: DataFrame, slots: int) -> DataFrame:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True).transform(rows)
+
+
 def _priced(products: DataFrame) -> DataFrame:
     return first_listings(products).where(money.is_positive("price"))
 
@@ -37,17 +40,15 @@ def train_price_model(products: DataFrame, model_path: str) -> None:
     if count == 0:
         raise ValueError("the catalog has no product with a usable price to learn from")
     slots = min(max(2 ** (2 * count).bit_length(), MIN_SLOTS), MAX_SLOTS)
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True),
-        LinearRegression(regParam=SHRINKAGE / count, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(examples).save(model_path)
+    ridge = LinearRegression(regParam=SHRINKAGE / count, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4)
+    ridge.fit(_hashed(examples, slots)).save(model_path)
 
 
 def suggest_price(product_submissions: DataFrame, model_path: str) -> DataFrame:
     """Suggest a price for every named submission with a stored model."""
     texts = named_submissions(product_submissions, "product_name", "product_description", "category")
-    scored = PipelineModel.load(model_path).transform(texts.select("request_id", _terms()))
+    model = LinearRegressionModel.load(model_path)
+    scored = model.transform(_hashed(texts.select("request_id", _terms()), model.numFeatures))
     bounded = F.greatest(F.least("prediction", F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))
     return scored.select("request_id", F.exp(bounded).alias("suggested_price"))
 

@@ -1,4 +1,8 @@
-"""Which products to offer each buyer next, by item-to-item nearest neighbours."""
+"""Which products to offer each buyer next, from the steps that customers take between products.
+
+The model is a first-order Markov chain over the order in which customers first bought their products. Each
+purchase adds one step, so learning is linear even in a customer who bought everything.
+"""
 
 from datetime import date
 
@@ -7,21 +11,19 @@ from pyspark.sql import functions as F
 
 from tradehall.functions import times
 from tradehall.operators.joins import Skew, lookup
-from tradehall.operators.ordered import with_position
+from tradehall.operators.ordered import with_position, with_previous
 from tradehall.operators.ranking import top_per_key
 from tradehall.session import shuffle_partitions
 from tradehall.sources.scratch import materialize
 
 OFFERS = 10
 
-# Two products are related by a customer who first bought them at most this many new products apart.
-CONTEXT = 8
-
-# The model: a product's nearest neighbours among those related by at least two customers.
-NEIGHBOURS = 30
+# A step is a rule of the model if so many customers took it, who are this share of the product's buyers.
+# Each buyer steps to a product once and away once, so no product can have over 2 / MIN_CONFIDENCE rules.
 MIN_CUSTOMERS = 2
+MIN_CONFIDENCE = 0.02
 
-# Damps the similarities of a product with few buyers, as if this many more had bought nothing else.
+# Damps the confidence for a product with few buyers, as if this many more had bought nothing else.
 SHRINKAGE = 5
 
 _RANKS_PER_ROW = 1_000
@@ -29,13 +31,9 @@ _OFFER = ["customer_id", "product_id"]
 
 
 def first_purchases(purchases: DataFrame, cutoff: date) -> DataFrame:
-    """Each customer's products from before ``cutoff``, numbered as ``step`` in the order first bought."""
-    owned = (
-        purchases.where(times.day("record_time") < cutoff)
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("record_time").alias("bought_at"))
-    )
-    return materialize(with_position(owned, ["customer_id"], ["bought_at", "product_id"], "step").drop("bought_at"))
+    """Each customer's products from before ``cutoff``, with when each was first ``bought_at``."""
+    earlier = purchases.where(times.day("record_time") < cutoff)
+    return materialize(earlier.groupBy(*_OFFER).agg(F.min("record_time").alias("bought_at")))
 
 
 def popularity(history: DataFrame) -> DataFrame:
@@ -44,23 +42,21 @@ def popularity(history: DataFrame) -> DataFrame:
     return materialize(with_position(counted, [], ["rarity", "product_id"], "rank").drop("rarity"))
 
 
-def nearest_neighbours(history: DataFrame, popular: DataFrame) -> DataFrame:
-    """Per ``product_id`` the products most likely to be bought near it, each with its ``similarity``.
-
-    A purchase meets only its context, so the work is linear even in a customer who bought everything.
-    """
-    ahead = history.withColumn("step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT)))
-    met = ahead.join(history.withColumnRenamed("product_id", "later"), ["customer_id", "step"])
-    pairs = (
-        met.groupBy(F.least("product_id", "later").alias("a"), F.greatest("product_id", "later").alias("b"))
-        .count()
-        .where(F.col("count") >= MIN_CUSTOMERS)
+def step_rules(history: DataFrame, popular: DataFrame) -> DataFrame:
+    """The ``confidence`` that a buyer of ``product_id`` buys ``neighbour`` directly before or after it."""
+    steps = with_previous(history, ["customer_id"], ["bought_at", "product_id"]).where(F.isnotnull("previous"))
+    ends = ("product_id", "previous.product_id")
+    taken = (
+        steps.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .agg(F.count("*").alias("customers"))
+        .where(F.col("customers") >= MIN_CUSTOMERS)
+        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "neighbour"), "customers")
     )
-    both_ways = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "neighbour"), "count")
-    similar = lookup(both_ways, popular, "product_id").select(
-        "product_id", "neighbour", (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("similarity")
+    return (
+        lookup(taken, popular, "product_id", skew=Skew(history, "neighbour"))
+        .select("product_id", "neighbour", (F.col("customers") / (F.col("buyers") + SHRINKAGE)).alias("confidence"))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
-    return top_per_key(similar, ["product_id"], [F.desc("similarity"), "neighbour"], NEIGHBOURS).drop("place")
 
 
 def most_bought(history: DataFrame, popular: DataFrame, count: int = OFFERS) -> DataFrame:
@@ -74,24 +70,24 @@ def most_bought(history: DataFrame, popular: DataFrame, count: int = OFFERS) ->
     ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "depth"))
     spread = starts.repartition(shuffle_partitions(history.sparkSession), "customer_id", "start")
     wanted = spread.select("customer_id", F.explode(ranks).alias("rank"))
-    new = lookup(wanted, popular, "rank", "inner").join(history, _OFFER, "left_anti")
+    new = lookup(wanted, popular, "rank", "inner", Skew(wanted, "customer_id")).join(history, _OFFER, "left_anti")
     return top_per_key(new, ["customer_id"], ["rank"], count).select("customer_id", "place", "product_id")
 
 
 def recommend_products(purchases: DataFrame, cutoff: date, count: int = OFFERS) -> tuple[DataFrame, DataFrame]:
-    """For each buyer before ``cutoff``, the nearest new products and, as a baseline, the most bought ones.
+    """For each buyer before ``cutoff``, the likeliest new products and, as a baseline, the most bought ones.
 
-    A ``score`` above zero sums the similarities to the buyer's products. Places that these leave open are
-    filled from the baseline, with scores below zero.
+    A ``score`` above zero sums the confidence of the rules for the buyer's products. Places that these leave
+    open are filled from the baseline, with scores below zero.
     """
     history = first_purchases(purchases, cutoff)
     popular = popularity(history)
     baseline = materialize(most_bought(history, popular, count))
     related = (
-        lookup(history, nearest_neighbours(history, popular), "product_id", "inner", Skew(history, "customer_id"))
+        lookup(history, step_rules(history, popular), "product_id", "inner", Skew(history, "customer_id"))
         .groupBy("customer_id", F.col("neighbour").alias("product_id"))
         # Summed as decimals, so that ties do not depend on the order of addition.
-        .agg(F.sum(F.col("similarity").cast("decimal(8,7)")).cast("double").alias("score"))
+        .agg(F.sum(F.col("confidence").cast("decimal(8,7)")).cast("double").alias("score"))
         .join(history, _OFFER, "left_anti")
     )
     candidates = related.union(baseline.select(*_OFFER, -F.col("place")))

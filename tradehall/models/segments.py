@@ -52,7 +52,8 @@ def segment_customers(purchases: DataFrame, segments: int = 5) -> DataFrame:
     )
     if cells.isEmpty():
         return customers.withColumn("segment", F.lit(0))
-    models = [KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(cells) for seed in range(STARTS)]
+    k_means = KMeans(k=segments, weightCol="weight", maxIter=50, tol=0.01)
+    models = [k_means.fit(cells, {k_means.seed: seed}) for seed in range(STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
 

@@ -1,6 +1,6 @@
 """The rules that a relational database enforces and file tables do not, as checks over whole tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -32,17 +32,25 @@ def insist_on_required(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def field_violations(rules: Rules) -> Column:
-    """An array with the ``column_name``, ``violation`` and ``value_length`` of each of a row's breaches."""
+def _field_checks(rules: Rules) -> Iterator[tuple[str, str, Column]]:
+    """Each rule on a single field: the column, the name of the violation, and when it applies."""
+    for name in rules.not_null:
+        yield name, "null", F.isnull(name)
+    for name, limit in rules.max_length.items():
+        yield name, "too_long", F.char_length(name) > limit
 
-    def breach(name: str, violation: str, broken: Column) -> Column:
-        length = F.char_length(F.col(name).cast("string"))
-        fields = {"column_name": F.lit(name), "violation": F.lit(violation), "value_length": length}
-        return F.when(broken, F.struct(*(value.alias(label) for label, value in fields.items())))
 
-    nulls = [breach(name, "null", F.isnull(name)) for name in rules.not_null]
-    long = [breach(name, "too_long", F.char_length(name) > limit) for name, limit in rules.max_length.items()]
-    return F.array_compact(F.array(*nulls, *long))
+def field_violations(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Each row once per field that breaks a rule, with ``column_name``, ``violation`` and ``value_length``."""
+    breaches = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.when(broken, violation).alias("violation"),
+            F.when(broken, F.char_length(F.col(name).cast("string"))).alias("value_length"),
+        )
+        for name, violation, broken in _field_checks(rules)
+    ]
+    return rows.select("*", F.inline(F.array(*breaches))).where(F.isnotnull("violation"))
 
 
 def repeated_values(rows: DataFrame, name: str) -> DataFrame:
@@ -53,25 +61,30 @@ def repeated_values(rows: DataFrame, name: str) -> DataFrame:
 
 
 def judge_rows(rows: DataFrame, rules: Rules, parent_rows: Mapping[str, DataFrame]) -> DataFrame:
-    """Each distinct row with its ``copies`` and its first ``broken_rule``. Rows without one keep all rules.
+    """A stored table of each distinct row with its ``copies`` and its first ``broken_rule``, if any.
 
-    ``parent_rows`` holds the parent table of each referring column. Of different rows that share a unique
-    value, only the first in column order keeps that rule.
+    ``parent_rows`` holds the parent table of each referring column. Of otherwise sound rows that share a
+    unique value, the first in column order keeps it.
     """
-    whole_row = F.struct(*rows.columns)
     judged = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    skew = Skew(rows, rows.columns[0])
-    breach = F.get(field_violations(rules), 0)
-    verdicts = [F.concat(breach.column_name, F.lit(": "), breach.violation)]
-    for name in rules.unique:
-        first = F.col(f"_first_{name}")
-        holders = rows.groupBy(name).agg(F.min(whole_row).alias(f"_first_{name}"), F.max(whole_row).alias("_last"))
-        # Stored first, so that Spark knows how few values are contested and need not shuffle the rows.
-        contested = materialize(holders.where(first != F.col("_last")).drop("_last"))
-        judged = lookup(judged, contested, name)
-        verdicts.append(F.when(whole_row != first, f"{name}: not_unique"))
+    verdicts = [F.when(broken, f"{name}: {violation}") for name, violation, broken in _field_checks(rules)]
     for name in rules.parents:
         known = parent_rows[name].select(name, F.lit(True).alias(f"_known_{name}"))
-        judged = lookup(judged, known, name, skew=skew)
+        judged = lookup(judged, known, name, skew=Skew(rows, rows.columns[0]))
         verdicts.append(F.when(F.isnull(f"_known_{name}"), f"{name}: no_parent"))
-    return judged.select(*rows.columns, "copies", F.coalesce(*verdicts).alias("broken_rule"))
+    first_broken = F.coalesce(*verdicts, F.lit(None).cast("string"))
+    judged = materialize(judged.select(*rows.columns, "copies", first_broken.alias("broken_rule")))
+    for name in rules.unique:
+        judged = _refuse_rivals(judged, name, rows.columns)
+    return judged
+
+
+def _refuse_rivals(judged: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Settle who keeps each value of a unique column. If nobody contests one, only that column is shuffled."""
+    rows = judged.withColumn("_row", F.struct(*columns))
+    holders = rows.where(F.isnull("broken_rule")).groupBy(name)
+    if holders.count().where(F.col("count") > 1).isEmpty():
+        return judged
+    ranked = lookup(rows, holders.agg(F.min("_row").alias("_first")), name, skew=Skew(rows, "_row"))
+    verdict = F.coalesce("broken_rule", F.when(F.col("_row") != F.col("_first"), f"{name}: not_unique"))
+    return materialize(ranked.withColumn("broken_rule", verdict).select(*judged.columns))

@@ -1,14 +1,18 @@
-"""Graph algorithms over tables of edges. Each iteration is stored, so a lost executor costs only one."""
+"""Graph algorithms over tables of edges. Progress is stored, so a lost executor costs a few iterations at most."""
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.operators.joins import Skew, lookup
 from tradehall.sources.scratch import materialize
 
 # A node's outgoing edges are spread over shards of about this many.
-EDGES_PER_SHARD = 10_000
+EDGES_PER_SHARD = 1_000
+ITERATIONS_PER_WRITE = 4
+
+_BASE_ID = -1
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -20,27 +24,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("lower"))
     links = materialize(links.where(F.col("node") != F.col("lower")))
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_contract(links))
     return nodes.join(links, "node", "left").select("node", F.coalesce("lower", "node").alias("component"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of each link on to that end's own lowest neighbour."""
-    onward = links.groupBy(F.col("node").alias("lower")).agg(F.min("lower").alias("lowest"))
+def _contract(links: DataFrame) -> DataFrame:
+    """Move each link's lower end on to its own lowest neighbour, then attach both to the node's lowest."""
+    onward = links.groupBy(F.col("node").alias("lower")).agg(F.min("lower").alias("next"))
     moved = lookup(links, onward, "lower", skew=Skew(links, "node"))
-    return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
-
+    moved = moved.select("node", "lower", F.coalesce("next", "lower").alias("next"))
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Attach each node and its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("node").agg(F.min("lower").alias("lowest"))
-    attached = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    return lookup(links, lowest, "node").select(attached.alias("node"), F.col("lowest").alias("lower")).distinct()
+    lowest = moved.groupBy("node").agg(F.min("next").alias("lowest"))
+    attached = F.when(F.col("next") == F.col("lowest"), F.col("node")).otherwise(F.col("next"))
+    gathered = lookup(moved, lowest, "node", skew=Skew(links, "lower"))
+    return gathered.select(attached.alias("node"), F.col("lowest").alias("lower")).distinct()
 
 
 def _forms_stars(links: DataFrame) -> bool:
     """True if every node that points to another takes part in no further link."""
-    ends = links.select("node", F.lit(True).alias("points")).union(links.select("lower", F.lit(False)))
+    ends = links.select(F.stack(F.lit(2), "node", F.lit(True), "lower", F.lit(False)).alias("node", "points"))
     inner = ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("inner"))
     return inner.where(F.col("inner")).isEmpty()
 
@@ -48,46 +50,54 @@ def _forms_stars(links: DataFrame) -> bool:
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its ``score``, given distinct edges of ``source`` and ``target`` with a ``weight``.
 
-    A node without outgoing edges spreads its score over all nodes. The edges are partitioned once, and
-    only scores move between iterations.
+    A node without outgoing edges spreads its score over all nodes. So a score is the node's own inflow plus
+    a base that all share: 1 less all that flowed along edges, divided by their number. The base is carried as
+    one more node, which sends along every edge. An iteration is then just a join and a sum, with no total to
+    bring back in between. The edges are partitioned once, and only scores, under integer ids, move.
     """
-    edges = materialize(edges.withColumnRenamed("source", "node"))
-    outgoing = edges.groupBy("node").agg(
+    edges = materialize(edges)
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
     )
-    nodes = materialize(nodes.join(outgoing, "node", "left"))
-    count = nodes.count()
-    if count == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    links = (
-        lookup(edges, nodes, "node", "inner")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-            "target",
-            (F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-        .repartition("node", "shard")
-        .sortWithinPartitions("node", "shard")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    scores = nodes.withColumn("score", F.lit(1 / count))
+    nodes = materialize(nodes.join(outgoing, "node", "left").withColumn("id", F.monotonically_increasing_id()))
+    count = max(nodes.count(), 1)
+    base = F.struct(F.lit(_BASE_ID).alias("id"), F.lit(ceil(count / EDGES_PER_SHARD)).alias("shards"))
+    is_base = F.col("at.id") == _BASE_ID
+    value = F.when(is_base, (1 - F.col("inflow")) / count).otherwise(F.col("inflow"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("at.shards") - 1))
+
+    inflows = nodes.sparkSession.range(1).select(base.alias("at"), F.lit(0.0).alias("inflow"))
+    links = _sharded_links(nodes, edges, base).persist()
     try:
-        for _ in range(iterations):
-            sent = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-            flows = links.join(sent, ["node", "shard"]).select(
-                F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
-            )
-            stranded = scores.agg(F.sum(F.when(F.isnull("shards"), F.col("score")).otherwise(0.0))).scalar()
-            score = (1 - damping + damping * stranded) / count + damping * F.col("inflow")
-            scores = materialize(
-                nodes.select("node", "shards", F.lit(0.0).alias("inflow"))
-                .unionByName(flows, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("shards").alias("shards"), F.sum("inflow").alias("inflow"))
-                .select("node", "shards", score.alias("score"))
+        for step in range(1, iterations + 1):
+            inflows = (
+                inflows.select("at.id", every_shard.alias("shard"), value.alias("value"))
+                .join(links, ["id", "shard"])
+                .withColumn("at", F.explode(F.array("to", base)))
+                .groupBy("at")
+                .agg((damping * F.sum(F.col("value") * F.col("share"))).alias("inflow"))
             )
+            if step % ITERATIONS_PER_WRITE == 0 or step == iterations:
+                inflows = materialize(inflows)
     finally:
         links.unpersist()
-    return scores.select("node", "score")
+    flowed = inflows.where(is_base).select("inflow").scalar()
+    score = F.zeroifnull("inflow") + (1 - F.zeroifnull(flowed)) / count
+    return nodes.join(inflows.select("at.id", "inflow"), "id", "left").select("node", score.alias("score"))
+
+
+def _sharded_links(nodes: DataFrame, edges: DataFrame, base: Column) -> DataFrame:
+    """The ``share`` of its value that each node ``id``, and the base, sends ``to`` another, by ``shard``."""
+    address = F.struct("id", "shards")
+    sources = nodes.select(F.col("node").alias("source"), address.alias("from"), "out_weight")
+    targets = nodes.select(F.col("node").alias("target"), address.alias("to"))
+    from_sources = lookup(edges, sources, "source", "inner", Skew(edges, "target"))
+    return (
+        lookup(from_sources, targets, "target", "inner", Skew(edges, "source"))
+        .withColumn("from", F.explode(F.array("from", base)))
+        .groupBy("from", "to")
+        .agg(F.sum(F.col("weight") / F.col("out_weight")).alias("share"))
+        .select("from.id", F.pmod(F.xxhash64("to"), "from.shards").alias("shard"), "to", "share")
+        .repartition("id", "shard")
+        .sortWithinPartitions("id", "shard")
+    )

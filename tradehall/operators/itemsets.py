@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.operators.joins import Skew, lookup
-from tradehall.operators.overlap import overlapping_pairs
+from tradehall.operators.overlap import Overlap, overlapping_pairs
 from tradehall.sources.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
 
     ``members`` is a stored table of distinct ``item`` and ``group`` pairs.
     """
-    pairs = materialize(overlapping_pairs(members, min_shared=min_groups))
+    pairs = materialize(overlapping_pairs(members, Overlap(shared=min_groups)))
     found = pairs.select(F.array("item", "other").alias("items"), F.col("shared").alias("groups"))
 
     levels = []

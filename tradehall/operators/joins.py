@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradehall.operators.skew import hot_keys
 from tradehall.session import is_small, shuffle_partitions
+from tradehall.sources.scratch import materialize
 
-# Keys with less than this share of the rows are never salted, so at most 1,000 are.
-MIN_HOT_SHARE = 0.001
-SALTS_PER_PARTITION = 4
-SAMPLE_FRACTION = 0.05
+SALTS_PER_PARTITION = 8
 
 _SALT = "_salt"
 
@@ -21,29 +20,21 @@ class Skew:
     """How to spread the hot keys of a look-up.
 
     They are found in ``source``, the stored table that the rows derive from, so that finding them repeats
-    none of the work in between. The rows of a hot key are then dealt out by their ``spread_by`` column.
+    none of the work in between. The rows of a hot key are then dealt out by their ``spread_by`` column,
+    which, unlike a random number, sends a row to the same place when a task is retried.
     """
 
     source: DataFrame
     spread_by: str
 
-    def hot_hashes(self, keys: Sequence[str], min_share: float) -> list[int]:
-        """The hashes of the keys on at least ``min_share`` of a sample. A small table needs no spreading."""
-        if is_small(self.source):
-            return []
-        most = int(1 / min_share)
-        sample = self.source.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-        top, size = sample.selectExpr(f"approx_top_k(hash, {most}, {10 * most})", "count(*)").first()
-        return [key_hash for key_hash, count in top if count >= min_share * size]
-
 
 def lookup(
     rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left", skew: Skew | None = None
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, with ``details``, which holds few rows per key.
 
-    Spark broadcasts ``details`` only when it measures it to be small. Beyond that, two things keep a hot
-    key from landing in one task:
+    Spark broadcasts ``details`` only when it finds them small. Beyond that, two things keep a hot key from
+    landing in one task:
 
     * Given ``skew``, hot keys are salted over all partitions, and only their details are repeated.
     * Adaptive execution splits any partition that is still too large. It does so only if both sides come
@@ -56,13 +47,25 @@ def lookup(
     for key in keys:
         if rows.schema[key].dataType.simpleString() != details.schema[key].dataType.simpleString():
             raise TypeError(f"the two sides of a look-up differ in the type of {key}")
+    if is_small(details):
+        return rows.join(details, keys, how)
 
     row_salt = detail_salt = key_hash = F.xxhash64(*keys)
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hot_hashes = skew.hot_hashes(keys, max(1 / salts, MIN_HOT_SHARE)) if skew else []
-    if hot_hashes:
-        is_hot = key_hash.isin(hot_hashes)
-        row_salt = F.when(is_hot, F.pmod(F.xxhash64(skew.spread_by), F.lit(salts))).otherwise(key_hash)
-        detail_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(key_hash)))
+    is_hot = hot_keys(skew.source, keys) if skew else None
+    if is_hot is not None:
+        salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        row_salt = F.when(is_hot, F.pmod(F.xxhash64(skew.spread_by), salts)).otherwise(key_hash)
+        detail_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), salts - 1)).otherwise(F.array(key_hash)))
     salted = rows.withColumn(_SALT, row_salt)
     return salted.join(details.withColumn(_SALT, detail_salt), [*keys, _SALT], how).drop(_SALT)
+
+
+def relevant_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` that look-ups from ``batch`` can reach, and possibly others.
+
+    Spark cannot broadcast the kept side of an outer or anti join, so even a tiny batch would have all of
+    ``table`` shuffled. For a small batch, one scan without a shuffle picks out its few rows instead.
+    """
+    if is_small(table) or not is_small(batch):
+        return table
+    return materialize(table.join(batch.select(key).distinct(), key, "left_semi").select(*table.columns))

@@ -1,22 +1,24 @@
 """Running totals, positions and predecessors within groups of any size.
 
-A window sorts a whole group in one task. Here the rows are cut into even slices by group and order, so a
-large group spans many slices. A window runs within each slice, and only a summary of the groups at a
-slice's two ends is carried over to the slices after it.
+A window sorts a whole group in one task, which suits all groups but the hot ones. Those are cut into even
+slices by their order. A window then runs within each slice, and only a summary of each slice is carried over
+to the slices after it.
 
-``order`` columns sort ascending and, together with ``keys``, must tell all rows apart.
+``order`` columns sort ascending and, together with ``keys``, must tell all rows apart. Hot keys are sought in
+``source``, the stored table that the rows derive from, or else in the rows themselves.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tradehall.operators.skew import hot_keys
 from tradehall.sources.scratch import materialize
 
 _SLICE = "_slice"
-_GROUP = "_group"
+_PIECE = "_piece"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Fold:
 
 def total(value: Column) -> Fold:
     """The sum of ``value``; 0 for no rows."""
-    return Fold(value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    return Fold(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
 def highest(value: Column) -> Fold:
@@ -38,49 +40,64 @@ def highest(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
-    """Add one column per fold, taken over the rows of the same group that come strictly before."""
-    # The slice bounds come from a sample, so the slices are stored before anything relies on them.
-    stored = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    sliced = stored.withColumn(_GROUP, F.struct(F.lit(0).alias("_all"), *keys))
-
-    before = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    folded = sliced.withColumns({name: fold.aggregate(fold.value).over(before) for name, fold in folds.items()})
-    if len(stored.inputFiles()) > 1:
-        folded = folded.join(F.broadcast(_carried_over(sliced, folds)), [_SLICE, _GROUP], "left")
-        carried = {name: F.col(f"_carried_{name}") for name in folds}
-    else:
-        carried = dict.fromkeys(folds, F.lit(None))
-    return folded.select(
-        *rows.columns, *(fold.combine(carried[name], F.col(name)).alias(name) for name, fold in folds.items())
-    )
+def lowest(value: Column) -> Fold:
+    """The smallest non-null ``value``; null if there is none."""
+    return Fold(value, F.min, F.least)
 
 
-def _carried_over(sliced: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    """The folds over earlier slices, for each slice's first and last group.
+def with_preceding(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], source: DataFrame | None = None, **folds: Fold
+) -> DataFrame:
+    """Add one column per fold, taken over the rows of the same group that come strictly before.
 
-    That is at most two rows per shuffle partition whatever the data, which bounds both broadcasts.
+    Without keys, all rows form one group.
     """
-    ends = sliced.groupBy(_SLICE).agg(F.min(_GROUP).alias("_first"), F.max(_GROUP).alias("_last"))
-    summaries = (
-        sliced.join(F.broadcast(ends), _SLICE)
-        .where((F.col(_GROUP) == F.col("_first")) | (F.col(_GROUP) == F.col("_last")))
-        .groupBy(_SLICE, _GROUP)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-    )
-    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return summaries.select(
-        _SLICE,
-        _GROUP,
-        *(fold.aggregate(F.col(name)).over(earlier).alias(f"_carried_{name}") for name, fold in folds.items()),
+    if not keys:
+        return _fold_slices(rows, keys, order, folds)
+    is_hot = hot_keys(rows if source is None else source, keys)
+    if is_hot is None:
+        return _fold_groups(rows, keys, order, folds)
+    ordinary = _fold_groups(rows.where(~is_hot), keys, order, folds)
+    return ordinary.unionByName(_fold_slices(rows.where(is_hot), keys, order, folds))
+
+
+def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _fold_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    before = _before(keys, order)
+    return rows.withColumns(
+        {name: fold.combine(F.lit(None), fold.aggregate(fold.value).over(before)) for name, fold in folds.items()}
     )
 
 
+def _fold_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    # The slice bounds come from a sample, so the slices are stored before anything relies on them.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    folded = _fold_groups(sliced, [_SLICE, *keys], order, folds)
+    if len(sliced.inputFiles()) <= 1:
+        return folded.drop(_SLICE)
+
+    piece = F.struct(_SLICE, *keys).alias(_PIECE)
+    summaries = sliced.groupBy(_SLICE, *keys).agg(*(f.aggregate(f.value).alias(name) for name, f in folds.items()))
+    earlier = [fold.aggregate(F.col(name)).over(_before(keys, [_SLICE])).alias(name) for name, fold in folds.items()]
+    # One row per slice and one more per hot key: at most three per shuffle partition, whatever the data.
+    carried = F.broadcast(summaries.select(piece, F.struct(*earlier).alias("_carried")))
+    whole = [fold.combine(F.col("_carried")[name], F.col(name)).alias(name) for name, fold in folds.items()]
+    return folded.select("*", piece).join(carried, _PIECE).select(*rows.columns, *whole)
+
+
 def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, first: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    first: int = 1,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Number the rows of each group consecutively from ``first``. Without keys, all rows form one group."""
-    counted = with_preceding(rows, keys, order, **{name: total(F.lit(1))})
+    """Number the rows of each group consecutively from ``first``."""
+    counted = with_preceding(rows, keys, order, source, **{name: total(F.lit(1))})
     return counted.withColumn(name, F.col(name) + first)
 
 
@@ -90,6 +107,7 @@ def with_previous(
     order: Sequence[str],
     carry: Sequence[str] = (),
     among: Column | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the struct ``previous``: the ``order`` and ``carry`` columns of the row before, if there is one.
 
@@ -97,4 +115,4 @@ def with_previous(
     that is an as-of join, without the pairs that a join on an inequality would enumerate.
     """
     row = F.struct(*order, *carry)
-    return with_preceding(rows, keys, order, previous=highest(row if among is None else F.when(among, row)))
+    return with_preceding(rows, keys, order, source, previous=highest(row if among is None else F.when(among, row)))

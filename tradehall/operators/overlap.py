@@ -6,6 +6,7 @@ outside the n - 1 largest groups of either. So each item sits out its largest gr
 sought, and those groups are afterwards only probed for the partners that were found.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,38 +17,51 @@ from tradehall.session import shuffle_partitions
 from tradehall.sources.scratch import materialize
 
 # Up to this size a group gives each member so few partners that sitting out costs more than it saves.
-SMALL_GROUP = 32
+SMALL_GROUP = 64
 
 # The members that still meet in a large group do so in tiles of about this many by this many.
-TILE_SIDE = 512
+TILE_SIDE = 256
 
 
-def overlapping_pairs(
-    members: DataFrame, min_shared: int = 1, min_similarity: Fraction = Fraction(0), min_groups: int = 1
-) -> DataFrame:
-    """The pairs ``item`` < ``other`` with their ``shared``, ``item_groups`` and ``other_groups`` counts.
+@dataclass(frozen=True)
+class Overlap:
+    """The least that a pair must have.
 
-    ``members`` is a stored table of distinct ``item`` and ``group`` pairs. A pair qualifies if both items are
-    in at least ``min_groups`` groups and they share at least ``min_shared`` of them, and at least
-    ``min_similarity`` of the groups that hold either.
+    That is ``shared`` groups, which are ``similarity`` of the groups holding either item, and ``groups`` each.
     """
-    min_groups = max(min_groups, min_shared)
-    p, q = min_similarity.as_integer_ratio()
 
-    def qualifies(shared: Column) -> Column:
+    shared: int = 1
+    similarity: Fraction = Fraction(0)
+    groups: int = 1
+
+    def is_reached_by(self, shared: Column) -> Column:
+        """Over the items ``a`` and ``b``: whether sharing so many groups would qualify them."""
+        part, whole = self.similarity.as_integer_ratio()
         either = F.col("a.groups") + F.col("b.groups") - shared
-        return (shared >= min_shared) & (shared * q >= either * p)
+        return (shared >= self.shared) & (shared * whole >= either * part)
+
+    def needed_by(self, groups: Column) -> Column:
+        """The fewest groups that an item in so many ``groups`` must share with any partner."""
+        part, whole = self.similarity.as_integer_ratio()
+        with_smallest_partner = (groups + self.groups) * part / (part + whole)
+        return F.greatest(F.lit(self.shared), F.ceil(groups * part / whole), F.ceil(with_smallest_partner))
+
 
-    sized = _with_sizes(members, min_groups)
-    large = F.col("size") > SMALL_GROUP
-    if sized.where(large).isEmpty():
-        sides = sized.select("group", F.struct("item", "groups").alias("side"))
-        counted = _count(_meetings(sides, sides, ["group"]), qualifies)
+def overlapping_pairs(members: DataFrame, least: Overlap) -> DataFrame:
+    """The qualifying pairs ``item`` < ``other`` with their ``shared``, ``item_groups`` and ``other_groups``.
+
+    ``members`` is a stored table of distinct ``item`` and ``group`` pairs.
+    """
+    items = members.groupBy("item").agg(F.count("*").alias("groups"))
+    items = items.where(F.col("groups") >= max(least.groups, least.shared))
+    large = materialize(members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > SMALL_GROUP))
+    if large.isEmpty():
+        placed = lookup(members, items, "item", "inner", Skew(members, "group"))
+        sides = placed.select("group", F.struct(*items.columns).alias("side"))
+        counted = _count(_meetings(sides, sides, ["group"]), least)
     else:
-        groups = F.col("groups")
-        needed = F.greatest(F.lit(min_shared), F.ceil(groups * p / q), F.ceil((groups + min_groups) * p / (p + q)))
-        counted = _count_around_large_groups(sized, large, needed, qualifies)
-    return counted.where(qualifies(F.col("shared"))).select(
+        counted = _count_beside_large_groups(members, items, large, least)
+    return counted.where(least.is_reached_by(F.col("shared"))).select(
         "a.item",
         F.col("b.item").alias("other"),
         "shared",
@@ -56,72 +70,68 @@ def overlapping_pairs(
     )
 
 
-def _with_sizes(members: DataFrame, min_groups: int) -> DataFrame:
-    """The memberships that can matter, with the item's number of ``groups`` and the group's ``size``."""
-    items = members.groupBy("item").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_groups)
-    eligible = lookup(members, items, "item", "inner", Skew(members, "group"))
-    groups = eligible.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialize(lookup(eligible, groups, "group", "inner", Skew(members, "item")))
-
-
 def _meetings(left: DataFrame, right: DataFrame, place: list[str]) -> DataFrame:
+    """The pairs that meet in one ``place``: a small group or a tile, so of bounded size either way."""
     pairs = left.select(*place, F.col("side").alias("a")).join(right.select(*place, F.col("side").alias("b")), place)
     return pairs.where(F.col("a.item") < F.col("b.item")).select("a", "b")
 
 
-def _count(meetings: DataFrame, qualifies) -> DataFrame:
+def _count(meetings: DataFrame, least: Overlap) -> DataFrame:
     """Count meetings per pair, leaving out pairs too unequal in their number of groups to qualify."""
-    possible = meetings.where(qualifies(F.least("a.groups", "b.groups")))
+    possible = meetings.where(least.is_reached_by(F.least("a.groups", "b.groups")))
     return possible.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
-def _count_around_large_groups(sized: DataFrame, large: Column, needed: Column, qualifies) -> DataFrame:
-    """Exact ``shared`` counts for a superset of the qualifying pairs. An item must share ``needed`` groups."""
-    limited = lookup(sized, _size_limits(sized.where(large), needed), "item", skew=Skew(sized, "group"))
-    limited = materialize(limited.fillna({"limit": SMALL_GROUP, "skipped": 0}))
+def _count_beside_large_groups(members: DataFrame, items: DataFrame, large: DataFrame, least: Overlap) -> DataFrame:
+    """Exact ``shared`` counts for a superset of the qualifying pairs."""
+    by_item, by_group = Skew(members, "item"), Skew(members, "group")
+    in_large = materialize(lookup(members, large, "group", "inner", by_item))
+    items = materialize(_with_size_limits(items, in_large, least))
+
+    def sides(memberships: DataFrame) -> DataFrame:
+        return lookup(memberships, items, "item", "inner", by_group).withColumn("side", F.struct(*items.columns))
+
+    small_sides, large_sides = sides(lookup(members, large, "group", "left_anti", by_item)), sides(in_large)
     attended = F.col("size") <= F.col("limit")
-    sides = limited.where(attended).withColumn("side", F.struct("item", "groups", "limit", "skipped"))
-    small = sides.where(~large)
-    met = _count(_meetings(small, small, ["group"]).union(_tiled_meetings(sides.where(large))), qualifies)
+    meetings = _meetings(small_sides, small_sides, ["group"]).union(_tiled_meetings(large_sides.where(attended)))
 
     # Up to the lower of a pair's two limits its count is complete. Any further shared group is one that
     # the item with that limit sat out.
     a_first = F.col("a.limit") <= F.col("b.limit")
     absentee = F.when(a_first, F.col("a")).otherwise(F.col("b"))
     partner = F.when(a_first, F.col("b")).otherwise(F.col("a"))
-    hopeful = materialize(met.where(qualifies(F.col("shared") + absentee.skipped)))
-    probes = lookup(
-        hopeful.select("a", "b", absentee["item"].alias("item")),
-        limited.where(~attended).select("item", "group"),
-        "item",
-        "inner",
-    ).withColumn("item", partner["item"])
-    found = lookup(probes, limited.where(large).select("item", "group"), ["item", "group"], "left_semi")
+    hopeful = materialize(_count(meetings, least).where(least.is_reached_by(F.col("shared") + absentee.skipped)))
+    absences = hopeful.select("a", "b", absentee["item"].alias("item"), partner["item"].alias("partner"))
+    sat_out = large_sides.where(~attended).select("item", "group")
+    probes = lookup(absences, sat_out, "item", "inner", Skew(absences, "partner"))
+    found = lookup(probes, in_large.select(F.col("item").alias("partner"), "group"), ["partner", "group"], "left_semi")
     return hopeful.union(found.select("a", "b", F.lit(1))).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _size_limits(in_large: DataFrame, needed: Column) -> DataFrame:
-    """Per item, the size ``limit`` above which it sits out groups, and how many it has ``skipped`` so.
+def _with_size_limits(items: DataFrame, in_large: DataFrame, least: Overlap) -> DataFrame:
+    """Add the size ``limit`` above which an item sits out groups, and how many it has ``skipped`` so.
 
     The window is over an item's distinct group sizes; N memberships allow at most sqrt(2 N) of those.
     """
-    by_size = in_large.groupBy("item", "groups", "size").agg(F.count("*").alias("count"))
-    dispensable = F.sum("count").over(Window.partitionBy("item").orderBy(F.desc("size"))) < needed
+    this_large = F.sum("count").over(Window.partitionBy("item").orderBy(F.desc("size")))
+    dispensable = F.col("this_large") < least.needed_by(F.col("groups"))
     return (
-        by_size.withColumn("dispensable", dispensable)
-        .groupBy("item")
+        items.join(in_large.groupBy("item", "size").count(), "item", "left")
+        .withColumn("this_large", this_large)
+        .groupBy("item", "groups")
         .agg(
-            F.max(F.when(~F.col("dispensable"), F.col("size"))).alias("limit"),
-            F.sum(F.when(F.col("dispensable"), F.col("count"))).alias("skipped"),
+            F.max(F.when(~dispensable, F.col("size")).otherwise(SMALL_GROUP)).alias("limit"),
+            F.sum(F.when(dispensable, F.col("count")).otherwise(0)).alias("skipped"),
         )
     )
 
 
 def _tiled_meetings(sides: DataFrame) -> DataFrame:
     """Meetings within large groups, each group spread over a square of tiles that any task can take."""
+    sides = materialize(sides.select("group", "side"))
     tiles = sides.groupBy("group").agg(F.ceil(F.count("*") / TILE_SIDE).alias("tiles"))
-    placed = lookup(sides, tiles, "group", "inner")
-    own = F.pmod(F.xxhash64("item"), "tiles")
+    placed = lookup(sides, tiles, "group", "inner", Skew(sides, "side"))
+    own = F.pmod(F.xxhash64("side.item"), "tiles")
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     place = ["group", "row", "column"]
     rows = placed.select("group", "side", own.alias("row"), every.alias("column"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradehall.functions import ColumnOrName
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import total, with_preceding
 
 
@@ -31,19 +31,21 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
 
 
 def middle_values(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """The exact ``lower_middle`` and ``upper_middle`` value of each key; they are equal for an odd count.
+    """Each key's number of ``values`` and its exact ``lower_middle`` and ``upper_middle`` one.
 
     Spark's exact ``median`` holds all values of a group in one task's memory. This ranks them instead.
+    ``rows`` is a stored table.
     """
-    counted = rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("_equal"))
-    ranked = with_preceding(counted, [key], [value], _below=total(F.col("_equal")))
-    sizes = ranked.groupBy(key).agg(F.sum("_equal").alias("_size"))
+    present = rows.where(F.isnotnull(value))
+    counted = present.groupBy(key, value).agg(F.count("*").alias("_equal"))
+    ranked = with_preceding(counted, [key], [value], rows, _below=total(F.col("_equal")))
+    sizes = present.groupBy(key).agg(F.count("*").alias("values"))
     twice_reached = 2 * (F.col("_below") + F.col("_equal"))
     return (
-        lookup(ranked, sizes, key)
-        .groupBy(key)
+        lookup(ranked, sizes, key, skew=Skew(rows, value))
+        .groupBy(key, "values")
         .agg(
-            F.min(F.when(twice_reached >= F.col("_size"), F.col(value))).alias("lower_middle"),
-            F.min(F.when(twice_reached > F.col("_size"), F.col(value))).alias("upper_middle"),
+            F.min(F.when(twice_reached >= F.col("values"), F.col(value))).alias("lower_middle"),
+            F.min(F.when(twice_reached > F.col("values"), F.col(value))).alias("upper_middle"),
         )
     )

@@ -1,8 +1 @@
-"""Every job and report as one function of ``(spark, data_dir)``.
-
-``data_dir`` is an extract: a folder with ``<table>.parquet`` for each table. A report reads it directly. A
-job runs in full on a trial installation that is loaded from it, and returns what it stored there. That
-shows what the job would do to real data while leaving the extract and any live warehouse untouched.
-
-``sql/`` states the same results in plain SQL, against which the tests check the plans.
-"""
+"""Runs made of several jobs: start-up, import, housekeeping, and trials on an extract."""

@@ -1,8 +1,13 @@
-"""Trial installations, kept in the session's shared scratch folder."""
+"""Running a job on an extract, to see what it would do to real data.
+
+An extract is a folder with ``<table>.parquet`` for each table. Each package's ``queries`` module offers its
+work as functions of ``(spark, data_dir)``. A report reads the extract directly. A job runs in full on a trial
+installation in the session's shared scratch folder, so the extract and any live warehouse stay untouched.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradehall.importing import import_tables
+from tradehall.plans.importing import import_tables
 from tradehall.sources.extract import Extract
 from tradehall.sources.folder_warehouse import FolderWarehouse
 from tradehall.sources.scratch import scratch_path

@@ -41,7 +41,7 @@ def double_purchases(purchases: DataFrame, within: timedelta = timedelta(seconds
     """List likely double charges: a customer buying the same product again at once, under a new sale id."""
     sales = distinct_sales(purchases, "customer_id", "product_id", "price", "record_time")
     return (
-        with_previous(sales, ["customer_id", "product_id"], ["record_time", "sell_id"])
+        with_previous(sales, ["customer_id", "product_id"], ["record_time", "sell_id"], source=purchases)
         .where(F.col("record_time") <= F.col("previous.record_time") + F.lit(within))
         .select(
             "sell_id",

@@ -8,7 +8,7 @@ from tradehall.accounts.authorization import refusal, session_deadline, with_cal
 from tradehall.accounts.rules import BUYING_ROLES
 from tradehall.catalog.listings import first_listings, listed_ids
 from tradehall.functions import ids
-from tradehall.operators.joins import Skew, lookup
+from tradehall.operators.joins import Skew, lookup, relevant_to
 from tradehall.schemas import INT, MESSAGE_FIELDS, TEXT, request_log
 from tradehall.sources.scratch import materialize
 from tradehall.sources.topic import Topic
@@ -63,7 +63,8 @@ def answer(
     requests = purchase_requests.distinct()
     if skip is not None:
         requests = requests.join(skip, "request_id", "left_anti")
-    offers = first_listings(products).select("product_id", "price", "seller_id")
+    asked_for = relevant_to(purchase_requests, products, "product_id")
+    offers = first_listings(asked_for).select("product_id", "price", "seller_id")
     sale = {
         "customer_id": F.col("user_id"),
         "sell_id": ids.derived_uuid("sale", "request_id"),

@@ -16,15 +16,15 @@ REJECTED_MESSAGES = PURCHASE_MESSAGES.plus(required("reason", TEXT), name="rejec
 
 _EXPECTED = {TEXT: "a string", LONG: "a 64-bit integer", DOUBLE: "a finite number"}
 
+# Spark's JSON reader refuses text for a number, but would take a number for text.
+_PARSED_AS = {TEXT: "variant", LONG: "long", DOUBLE: "double"}
+
 
 def _strictly(value: Column, field: StructField) -> Column:
-    """A JSON value under the field's type, or null if it is written as anything else."""
-    written_as = F.schema_of_variant(value)
-    typed = value.try_cast(field.dataType)
-    if field.dataType == DOUBLE:
-        is_number = written_as.isin("BIGINT", "DOUBLE") | written_as.startswith("DECIMAL")
-        return F.when(is_number & money.is_finite(typed), typed)
-    return F.when(written_as == field.dataType.simpleString().upper(), typed)
+    """A parsed value under the field's type, or null if it is not what is expected there."""
+    if field.dataType == TEXT:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast(TEXT))
+    return F.when(money.is_finite(value), value) if field.dataType == DOUBLE else value
 
 
 def decode_messages(purchase_messages: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def decode_messages(purchase_messages: DataFrame) -> DataFrame:
     The producer always writes the same types, so unlike in product documents a quoted number is a fault.
     """
     records = purchase_messages.select(*PURCHASE_MESSAGES.columns).distinct()
-    parsed = with_object(records, "payload", {field.name: "variant" for field in MESSAGE_FIELDS}, "body")
+    parsed = with_object(records, "payload", {f.name: _PARSED_AS[f.dataType] for f in MESSAGE_FIELDS}, "body")
     body = F.col("body")
     fault = F.when(body.isNull(), "payload is not a JSON object")
     for field in MESSAGE_FIELDS:
@@ -75,10 +75,11 @@ def topic_delivery_health(purchase_messages: DataFrame) -> DataFrame:
         records,
         ["topic_partition"],
         ["topic_offset"],
+        source=purchase_messages,
         offset_before=highest(F.col("topic_offset")),
         latest_before=highest(F.col("record_time")),
     )
-    skipped = F.coalesce(F.col("topic_offset") - F.col("offset_before") - 1, F.lit(0))
+    skipped = F.zeroifnull(F.col("topic_offset") - F.col("offset_before") - 1)
     delay = times.elapsed("record_time", "latest_before", times.MILLISECOND)
     return scanned.groupBy("topic_partition").agg(
         F.count("*").alias("records"),

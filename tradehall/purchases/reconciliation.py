@@ -50,10 +50,10 @@ def _settled(sales: DataFrame, messages: DataFrame) -> DataFrame:
         return rows.select(*_ORDERED_BY, (-times.micros(time)).alias("age"), F.lit(step).alias("step"), "sell_id")
 
     backwards = ["age", "step", "sell_id"]
-    timeline = events(sales, "received_at", 1).union(events(messages, "record_time", -1))
+    timeline = materialize(events(sales, "received_at", 1).union(events(messages, "record_time", -1)))
     counted = with_preceding(timeline, _ORDERED_BY, backwards, count=total(F.col("step")))
     counted = counted.withColumn("count", F.col("count") + F.col("step"))
-    marked = with_preceding(counted, _ORDERED_BY, backwards, high=highest(F.col("count")))
+    marked = with_preceding(counted, _ORDERED_BY, backwards, timeline, high=highest(F.col("count")))
     return marked.where((F.col("step") == 1) & (F.col("count") <= F.greatest("high", F.lit(0)))).select("sell_id")
 
 

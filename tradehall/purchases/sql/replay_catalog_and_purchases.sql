@@ -1,6 +1,6 @@
 WITH earliest AS (
     SELECT *
-    FROM ingested_catalog
+    FROM ingest_products
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY created_at, price, seller_id) = 1
 )
 SELECT DISTINCT request_id,

@@ -1,9 +1,9 @@
-"""Merging the small files that separate appends leave in a partitioned folder table."""
+"""Merging the small files that separate appends leave in a folder table."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.sources.folder_warehouse import FolderWarehouse
 from tradehall.sources.scratch import materialize
 from tradehall.table import Table
@@ -46,9 +46,8 @@ def compact(warehouse: FolderWarehouse, table: Table, target_bytes: int = TARGET
         table.partition_value().alias("partition"),
         F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place"),
     )
-    regrouped = lookup(placed, crowded.select("partition", "wanted"), "partition").repartition(
-        "partition", F.pmod("place", "wanted")
-    )
+    allotted = lookup(placed, crowded.select("partition", "wanted"), "partition", skew=Skew(placed, "place"))
+    regrouped = allotted.repartition("partition", F.pmod("place", "wanted"))
 
     def verify(written: DataFrame) -> None:
         if _fingerprint(written) != _fingerprint(rows):

@@ -24,6 +24,9 @@ class Folder:
         """True if the path is a folder; false if it is a file or nothing."""
         return self._files.isDirectory(self._here)
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._here, name))
+
     def names(self) -> list[str]:
         if not self.exists():
             return []
@@ -44,8 +47,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._hadoop_path(self._here, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.holds(name) or not self._files.rename(draft, self._hadoop_path(self._here, name)):
             raise FileExistsError(f"{self.path}/{name}")
 
 

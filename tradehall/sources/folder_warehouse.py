@@ -14,13 +14,14 @@ import hashlib
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradehall.schemas import TEXT
-from tradehall.session import overridden
+from tradehall.session import preferring
 from tradehall.sources.folder import Folder
 from tradehall.sources.warehouse import MissingTableError, Warehouse
 from tradehall.table import Table
@@ -60,7 +61,13 @@ def _folder_name(table: Table, value: object) -> str:
     return f"{_folder_column(table)}={value}"
 
 
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _folders_of(table: Table, folders: list[str], partitions: Collection) -> list[str]:
+    if table.partition_by is None:
+        return folders if partitions else []
     names = {_folder_name(table, value) for value in partitions}
     return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
@@ -132,14 +139,16 @@ class FolderWarehouse(Warehouse):
     def _current(self, table: Table) -> tuple[int, list[str] | None]:
         """The newest version and its folders; none if the table is dropped or was never created."""
         versions = self.root / f"{table.name}/_versions"
-        names = [name for name in versions.names() if name.endswith(".json")]
-        if not names:
-            return 0, None
-        return int(names[-1].removesuffix(".json")), json.loads(versions.read_text(names[-1]))
+        # A stream adds a version with every batch. They are consecutive, so the last is found without a listing.
+        beyond = 1
+        while versions.holds(_version_file(beyond)):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=lambda version: not versions.holds(_version_file(version)))
+        return newest, json.loads(versions.read_text(_version_file(newest))) if newest else None
 
     def _publish(self, table: Table, version: int, folders: list[str] | None) -> None:
         """Fails if another writer has published this version in the meantime."""
-        (self.root / f"{table.name}/_versions").create_text(f"{version:010d}.json", json.dumps(folders))
+        (self.root / f"{table.name}/_versions").create_text(_version_file(version), json.dumps(folders))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -147,7 +156,10 @@ class FolderWarehouse(Warehouse):
         home = f"{self.root.path}/{table.name}"
         paths = [f"{home}/{folder}" for folder in folders]
         schema = table.schema.add("load", TEXT)
-        return self.spark.read.load(paths, table.format, schema, basePath=home).select(*table.columns)
+        # Left to itself, Spark starts a task for each folder that it lists.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with preferring(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return self.spark.read.load(paths, table.format, schema, basePath=home).select(*table.columns)
 
     def _write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[str]:
         load = f"load={uuid.uuid4().hex}"
@@ -161,7 +173,7 @@ class FolderWarehouse(Warehouse):
         if rebalance:
             # Gathers a small partition into one file, and splits a large one over many tasks.
             rows = rows.hint("rebalance", folder)
-        with overridden(rows.sparkSession, _SPREAD_SMALL_WRITES if rebalance else {}):
+        with preferring(rows.sparkSession, _SPREAD_SMALL_WRITES if rebalance else {}):
             rows.write.partitionBy(folder).save(path, table.format)
         return self._folders_in(table, load)
 

@@ -46,8 +46,9 @@ def stream_seller_revenue(
     The stream emits whole totals, not increments, so storing a batch twice does no harm.
     """
     warehouse.create(SELLER_REVENUE)
+    sales = purchases.select("sell_id", "seller_id", "price", "record_time")
     totals = (
-        first_arrivals(purchases.select("sell_id", "seller_id", "price", "record_time"), "sell_id", "record_time", horizon)
+        first_arrivals(sales, "sell_id", "record_time", horizon)
         .groupBy("seller_id", F.window("event_time", "1 day"))
         .agg(
             F.count("*").alias("units"),
@@ -79,14 +80,13 @@ def stream_trending_products(
         .select(times.from_instant("window.start").alias("window_start"), "product_id", "requests")
     )
 
+    def leading(rows: DataFrame) -> DataFrame:
+        return top_per_key(rows, ["window_start"], [F.desc("requests"), "product_id"], count)
+
     def handle(changed: DataFrame, _: int) -> None:
         weeks = TRENDING_PRODUCTS.partitions_of(changed)
-        contenders = (
-            changed.unionByName(warehouse.read(TRENDING_PRODUCTS, weeks).drop("place"))
-            .groupBy("window_start", "product_id")
-            .agg(F.max("requests").alias("requests"))
-        )
-        leaders = top_per_key(contenders, ["window_start"], [F.desc("requests"), "product_id"], count)
-        warehouse.replace_partitions(TRENDING_PRODUCTS, weeks, leaders)
+        contenders = leading(changed).unionByName(warehouse.read(TRENDING_PRODUCTS, weeks))
+        current = contenders.groupBy("window_start", "product_id").agg(F.max("requests").alias("requests"))
+        warehouse.replace_partitions(TRENDING_PRODUCTS, weeks, leading(current))
 
     return runner.start(counts, handle, "update")

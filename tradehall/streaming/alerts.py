@@ -14,6 +14,7 @@ from tradehall.accounts.authorization import LOGOUT, has_token
 from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import with_previous
 from tradehall.schemas import BOOLEAN, LONG, PURCHASE_REQUESTS, TEXT, TIME
+from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import Warehouse
 from tradehall.streaming.runner import StreamRunner
 from tradehall.table import Table, optional, required
@@ -38,11 +39,12 @@ LOGOUT_ALERTS = Table(
 )
 
 
-def requests_after_logout(uses: DataFrame) -> DataFrame:
+def requests_after_logout(uses: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """The purchase requests among distinct ``uses`` that follow a logout of their token within the period."""
     is_logout = F.col("is_logout")
     # A request sorts before a logout of the same instant, and so does not follow it.
-    matched = with_previous(uses, ["session_token"], ["received_at", "is_logout", "request_id"], among=is_logout)
+    order = ["received_at", "is_logout", "request_id"]
+    matched = with_previous(uses, ["session_token"], order, among=is_logout, source=source)
     alerts = matched.withColumn("logged_out_at", F.col("previous.received_at"))
     in_period = F.col("received_at") <= F.col("logged_out_at") + F.lit(WATCH_PERIOD)
     return alerts.where(~is_logout & in_period).select(*LOGOUT_ALERTS.columns)
@@ -58,8 +60,9 @@ def add_token_uses(warehouse: Warehouse, batch: DataFrame) -> None:
     nearby = warehouse.read(TOKEN_USES, weeks)
     logged_out = nearby.where(F.col("is_logout")).select("session_token").distinct()
     watched = materialize(logged_out.join(batch.select("session_token").distinct(), "session_token"))
+    uses = lookup(nearby, watched, "session_token", "left_semi", Skew(nearby, "request_id"))
 
-    alerts = requests_after_logout(lookup(nearby, watched, "session_token", "left_semi", Skew(nearby, "request_id")))
+    alerts = requests_after_logout(uses, source=nearby)
     changed = alerts.join(warehouse.read(LOGOUT_ALERTS, weeks), ["request_id", "logged_out_at"], "left_anti")
     warehouse.upsert(LOGOUT_ALERTS, materialize(changed))
 

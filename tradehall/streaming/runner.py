@@ -1,14 +1,16 @@
 """What all streams share: how they are started, and how repeated rows are dropped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradehall.functions import times
-from tradehall.session import overridden
+from tradehall.session import preferring
 from tradehall.sources.scratch import materialize, scratch_scope
 
 # State lives on the executors' disks instead of in their heaps, and each batch uploads only its changes.
@@ -49,7 +51,7 @@ class StreamRunner:
 
         trigger = {"processingTime": _interval(self.interval)} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_stored).trigger(**trigger)
-        with overridden(spark, _STATE_ON_DISK):
+        with preferring(spark, _STATE_ON_DISK):
             return writer.start(checkpointLocation=self.checkpoint)
 
 
@@ -59,11 +61,26 @@ def first_arrivals(stream: DataFrame, id_column: str, time_column: str, horizon:
     By default every id is remembered, so a row counts exactly once however late it comes. A ``horizon``
     bounds that state, and that of windows built on it, at the price of ignoring rows later than that.
     """
-    timed = stream.withColumn("event_time", times.to_instant(time_column))
+    timed = _without_nearby_copies(stream, id_column).withColumn("event_time", times.to_instant(time_column))
     if horizon is not None:
         timed = timed.withWatermark("event_time", _interval(horizon))
     return timed.dropDuplicates([id_column, "event_time"])
 
 
+def _without_nearby_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop repeats within each Arrow batch, where they were read.
+
+    Unlike an aggregation, a stream's ``dropDuplicates`` has no such step before its shuffle, so a flood of
+    copies of one row would all go to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
 def _interval(length: timedelta) -> str:
     return f"{length // times.MILLISECOND} milliseconds"

@@ -75,6 +75,8 @@ class Table:
 
     def partition_value(self) -> Column:
         """The partition that a row belongs to. Rows without a time share the epoch's week."""
+        if self.partition_by is None:
+            return F.lit(self.name)
         value = F.col(self.partition_by)
         return times.week(F.coalesce(value, times.epoch())) if self.weekly else value
 
