@@ -1,21 +1,26 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for building small tables, stopping jobs half way and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tradehall.plans import sql
+from tradehall.plans import statements
 from tradehall.schemas import LOGS, STORED_TABLES
+from tradehall.sources.folder import Folder
 from tradehall.table import Table
 
 ALL_TABLES = (*STORED_TABLES, *LOGS)
+EXTRACT_KINDS = ("sample", "awkward", "empty")
 
 START = datetime(2025, 3, 9)
 
@@ -34,6 +39,12 @@ def frame(spark: SparkSession, table: Table, records: Iterable[Sequence]) -> Dat
     return spark.createDataFrame(arrow_table(table, records), table.schema.toNullable())
 
 
+def rows_named(spark: SparkSession, names: str, records: Iterable[Sequence]) -> DataFrame:
+    """A frame with the space-separated column ``names``, typed by its values."""
+    rows = pa.Table.from_pylist([dict(zip(names.split(), record, strict=True)) for record in records])
+    return spark.createDataFrame(rows, from_arrow_schema(rows.schema, prefer_timestamp_ntz=True))
+
+
 def write_extract(folder: Path, contents: Mapping[Table, Iterable[Sequence]]) -> str:
     """Write an extract with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -42,28 +53,33 @@ def write_extract(folder: Path, contents: Mapping[Table, Iterable[Sequence]]) ->
     return str(folder)
 
 
-def run_sql(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of a DuckDB query over an extract."""
+def run_sql(data_dir: str, query: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The typed columns and the rows of a DuckDB query over an extract and the library's statements."""
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
             connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
-        result = connection.execute(query)
-        return [column[0] for column in result.description], result.fetchall()
+        result = connection.sql(statements.complete(query))
+        return list(zip(result.columns, map(str, result.types))), result.fetchall()
 
 
 def select(data_dir: str, query: str) -> list[tuple]:
-    """The rows of a query that may use the shared relations."""
-    return run_sql(data_dir, sql.complete(query))[1]
+    return run_sql(data_dir, query)[1]
+
+
+def typed_columns(schema: StructType) -> list[tuple[str, str]]:
+    """The columns with the names that DuckDB has for their types."""
+    empty = duckdb.from_arrow(to_arrow_schema(schema).empty_table())
+    return list(zip(empty.columns, map(str, empty.types)))
 
 
 def rows_of(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 0) -> None:
+def assert_same_rows(found: DataFrame | Iterable[Sequence], wanted: Iterable[Sequence], tolerance: float = 0) -> None:
     """Both hold the same rows equally often. Floats may differ by the relative ``tolerance``."""
-    found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
-    wanted = sorted(expected, key=_sort_key)
+    found = sorted(rows_of(found) if isinstance(found, DataFrame) else found, key=_sort_key)
+    wanted = sorted(wanted, key=_sort_key)
     for row, other in zip(found, wanted):
         assert len(row) == len(other) and all(_same(a, b, tolerance) for a, b in zip(row, other)), (row, other)
     assert len(found) == len(wanted)
@@ -78,3 +94,70 @@ def _same(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return type(a) is type(b) and a == b
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands after computing ``rows``."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def planned_as_large(spark: SparkSession) -> Iterator[None]:
+    """Send a few rows down the paths of huge tables: hot keys are sought, and nothing is broadcast or merged."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tradehall.operators.skew.SAMPLE_FRACTION", 1.0)
+        yield
+
+
+def planned_for(spark: SparkSession, extract_kind: str) -> AbstractContextManager:
+    """The awkward extract is the one with hot keys, so it is treated as large."""
+    return planned_as_large(spark) if extract_kind == "awkward" else nullcontext()
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed after writing its files and before they take effect."""
+
+
+@contextmanager
+def stopping(after_writes: int = 0) -> Iterator[None]:
+    """Within the block, only so many writes to folder tables take effect; the next raises ``Stopped``."""
+    publish, allowed = Folder.create_text, iter(range(after_writes))
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if next(allowed, None) is None:
+            raise Stopped
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "create_text", publish_or_stop)
+        yield
+
+
+def run_with_stops(job: Callable[[], object]) -> None:
+    """Stop ``job`` at each of its writes in turn and start it again, then run it once more after it is done."""
+    for attempt in range(10):
+        try:
+            with stopping(after_writes=min(attempt, 1)):
+                job()
+        except Stopped:
+            continue
+        job()
+        return
+    pytest.fail("the job does not get any further when it is started again")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradehall.catalog.listings import first_listings
 from tradehall.functions import money, text
 from tradehall.operators.joins import lookup
-from tradehall.schemas import BOOLEAN, DOUBLE, LONG, PRODUCTS, STORED_PRODUCTS
+from tradehall.schemas import DOUBLE, LONG, PRODUCTS, STORED_PRODUCTS
 from tradehall.sources import compaction
 from tradehall.sources.folder_warehouse import FolderWarehouse
 from tradehall.sources.scratch import materialize

@@ -34,11 +34,14 @@ def _priced(products: DataFrame) -> DataFrame:
 
 
 def train_price_model(products: DataFrame, model_path: str) -> None:
-    """Learn price levels from the catalog and store the model in a new folder."""
+    """Learn price levels from the catalog and store the model in a new folder.
+
+    A catalog without any usable price gives a model that always suggests 1.
+    """
     examples = materialize(_priced(products).select(_terms(), F.log("price").alias("label")))
     count = examples.count()
     if count == 0:
-        raise ValueError("the catalog has no product with a usable price to learn from")
+        examples, count = products.sparkSession.createDataFrame([([], 0.0)], examples.schema), 1
     slots = min(max(2 ** (2 * count).bit_length(), MIN_SLOTS), MAX_SLOTS)
     ridge = LinearRegression(regParam=SHRINKAGE / count, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4)
     ridge.fit(_hashed(examples, slots)).save(model_path)

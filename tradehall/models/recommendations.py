@@ -26,7 +26,8 @@ MIN_CONFIDENCE = 0.02
 # Damps the confidence for a product with few buyers, as if this many more had bought nothing else.
 SHRINKAGE = 5
 
-_RANKS_PER_ROW = 1_000
+RANKS_PER_ROW = 1_000
+
 _OFFER = ["customer_id", "product_id"]
 
 
@@ -66,8 +67,8 @@ def most_bought(history: DataFrame, popular: DataFrame, count: int = OFFERS) ->
     are listed in two steps, so that no single row has to hold those of a very large customer.
     """
     depths = history.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
-    starts = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
-    ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "depth"))
+    starts = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_ROW))))
+    ranks = F.sequence("start", F.least(F.col("start") + RANKS_PER_ROW - 1, "depth"))
     spread = starts.repartition(shuffle_partitions(history.sparkSession), "customer_id", "start")
     wanted = spread.select("customer_id", F.explode(ranks).alias("rank"))
     new = lookup(wanted, popular, "rank", "inner", Skew(wanted, "customer_id")).join(history, _OFFER, "left_anti")

@@ -60,7 +60,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
     )
     nodes = materialize(nodes.join(outgoing, "node", "left").withColumn("id", F.monotonically_increasing_id()))
-    count = max(nodes.count(), 1)
+    count = nodes.count()
+    if count == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
     base = F.struct(F.lit(_BASE_ID).alias("id"), F.lit(ceil(count / EDGES_PER_SHARD)).alias("shards"))
     is_base = F.col("at.id") == _BASE_ID
     value = F.when(is_base, (1 - F.col("inflow")) / count).otherwise(F.col("inflow"))

@@ -42,7 +42,7 @@ def _by_text(table: Table) -> bool:
 def _folder_column(table: Table) -> str:
     if _by_text(table):
         return f"{table.partition_by}_key"
-    return "week" if table.weekly else table.partition_by
+    return "week" if table.weekly else table.partition_by or "part"
 
 
 def _folder_value(table: Table) -> Column:
@@ -66,8 +66,6 @@ def _version_file(version: int) -> str:
 
 
 def _folders_of(table: Table, folders: list[str], partitions: Collection) -> list[str]:
-    if table.partition_by is None:
-        return folders if partitions else []
     names = {_folder_name(table, value) for value in partitions}
     return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
@@ -164,21 +162,15 @@ class FolderWarehouse(Warehouse):
     def _write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[str]:
         load = f"load={uuid.uuid4().hex}"
         path = f"{self.root.path}/{table.name}/{load}"
-        rows = table.conform(rows)
-        if table.partition_by is None:
-            rows.write.save(path, table.format)
-            return [load]
         folder = _folder_column(table)
-        rows = rows.withColumn(folder, _folder_value(table))
-        if rebalance:
+        rows, settings = table.conform(rows).withColumn(folder, _folder_value(table)), {}
+        if rebalance and table.partition_by:
             # Gathers a small partition into one file, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", folder)
-        with preferring(rows.sparkSession, _SPREAD_SMALL_WRITES if rebalance else {}):
+            rows, settings = rows.hint("rebalance", folder), _SPREAD_SMALL_WRITES
+        with preferring(rows.sparkSession, settings):
             rows.write.partitionBy(folder).save(path, table.format)
         return self._folders_in(table, load)
 
     def _folders_in(self, table: Table, load: str) -> list[str]:
-        if table.partition_by is None:
-            return [load]
         names = (self.root / f"{table.name}/{load}").names()
         return [f"{load}/{name}" for name in names if name.startswith(f"{_folder_column(table)}=")]

@@ -61,7 +61,7 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` under exactly this schema. Only optional columns may be absent; they become null."""
-        present = set(rows.columns)
+        present = {name.lower() for name in rows.columns}
         lacking = [field.name for field in self.fields if not field.nullable and field.name not in present]
         if lacking:
             raise ValueError(f"rows for table {self.name} lack the columns {', '.join(lacking)}")
@@ -76,7 +76,7 @@ class Table:
     def partition_value(self) -> Column:
         """The partition that a row belongs to. Rows without a time share the epoch's week."""
         if self.partition_by is None:
-            return F.lit(self.name)
+            return F.lit(0)
         value = F.col(self.partition_by)
         return times.week(F.coalesce(value, times.epoch())) if self.weekly else value
 
