@@ -33,7 +33,8 @@ def test_components_span_long_chains_stars_and_rings(spark, either_size):
 def test_pagerank_with_a_sharded_hub_dead_ends_and_lone_nodes(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(graphs, "EDGES_PER_SHARD", 4)
     draw = random.Random(4)
-    links = {(0, leaf) for leaf in range(1, 25)} | {(draw.randint(1, 15), draw.choice([0, 0, 3, 20])) for _ in range(30)}
+    links = {(0, leaf) for leaf in range(1, 25)}
+    links |= {(draw.randint(1, 15), draw.choice([0, 0, 3, 20])) for _ in range(30)}
     edges = [(*link, draw.randint(1, 5)) for link in sorted(links)]
     scores = graphs.pagerank(spark.range(30).toDF("node"), rows_named(spark, "source target weight", edges), 6)
     assert_same_rows(scores, textbook_pagerank(list(range(30)), edges, 6).items(), tolerance=1e-12)

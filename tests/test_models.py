@@ -72,7 +72,7 @@ def test_most_submissions_get_their_own_category(spark, warehouse, large_sample_
 def test_suggested_prices_are_closer_than_the_median(spark, warehouse, sample_dir, tmp_path):
     inputs = read(spark, sample_dir, PRODUCTS, PRODUCT_SUBMISSIONS)
     suggested = dict(jobs.learn_prices(warehouse, *inputs, str(tmp_path / "model")).collect())
-    assert sorted(suggested) == sorted({request for (request,) in select(sample_dir, f"SELECT request_id FROM {NAMED}")})
+    assert suggested.keys() == {request for (request,) in select(sample_dir, f"SELECT request_id FROM {NAMED}")}
 
     stated = select(sample_dir, f"SELECT DISTINCT request_id, price FROM {NAMED} AND {USABLE_PRICE}")
     [(median,)] = select(sample_dir, f"SELECT median(price) FROM listings WHERE {USABLE_PRICE}")

@@ -70,7 +70,9 @@ class Inbox:
         with stopping(stop_after), pytest.raises(StreamingQueryException, match="Stopped"):
             run()
         run()
-        max(self.home.glob("checkpoint/commits/[0-9]")).unlink()
+        mark = max(self.home.glob("checkpoint/commits/[0-9]"))
+        mark.unlink()
+        mark.with_name(f".{mark.name}.crc").unlink(missing_ok=True)
         run()
 
 
@@ -143,11 +145,12 @@ def test_the_archive_keeps_the_first_record_even_if_it_arrives_last(spark, inbox
     warehouse = new_warehouse(spark, awkward_dir, schemas.PURCHASES)
     [(sell_id,)] = select(awkward_dir, "SELECT max(sell_id) FROM unarchived")
     inbox.deliver(schemas.PURCHASE_MESSAGES, [(9, 0, at(days=400), message(sell_id))])
-    services.stream_purchase_archive(inbox.runner, warehouse, inbox.stream(schemas.PURCHASE_MESSAGES)).awaitTermination()
 
-    inbox.feed_awkwardly(
-        lambda runner, records: services.stream_purchase_archive(runner, warehouse, records), schemas.PURCHASE_MESSAGES
-    )
+    def start(runner: StreamRunner, records: DataFrame) -> StreamingQuery:
+        return services.stream_purchase_archive(runner, warehouse, records)
+
+    start(inbox.runner, inbox.stream(schemas.PURCHASE_MESSAGES)).awaitTermination()
+    inbox.feed_awkwardly(start, schemas.PURCHASE_MESSAGES)
     expected = select(awkward_dir, "SELECT * EXCLUDE (inserted) FROM merge_purchase_messages")
     assert_same_rows(warehouse.read(schemas.PURCHASES), expected)
 

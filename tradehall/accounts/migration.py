@@ -1,13 +1,14 @@
 """Creating, dropping and first loading the account tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.accounts.rules import CONSTRAINTS
 from tradehall.operators.constraints import judge_rows
-from tradehall.schemas import TEXT
+from tradehall.schemas import SESSIONS, TEXT, USERS, VISITS
+from tradehall.session import side_by_side
 from tradehall.sources.extract import TableSource
 from tradehall.sources.warehouse import Warehouse
 from tradehall.table import Table, optional, required
@@ -37,13 +38,15 @@ def load_accounts(warehouse: Warehouse, source: TableSource) -> DataFrame:
     Earlier content is replaced. Returns one row per table that accounts for all of its source rows.
     """
     warehouse.require(*CONSTRAINTS)
-    return reduce(DataFrame.unionByName, [_load(warehouse, table, source.read(table)) for table in CONSTRAINTS])
+    load = partial(_load, warehouse, source)
+    reports = [load(USERS), *side_by_side(warehouse.spark, load, [SESSIONS, VISITS])]
+    return reduce(DataFrame.unionByName, reports)
 
 
-def _load(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+def _load(warehouse: Warehouse, source: TableSource, table: Table) -> DataFrame:
     rules = CONSTRAINTS[table]
     parents = {name: warehouse.read(parent) for name, parent in rules.parents.items()}
-    judged = judge_rows(rows, rules, parents)
+    judged = judge_rows(source.read(table), rules, parents)
     refused = F.isnotnull("broken_rule")
     warehouse.replace(refused_rows(table), judged.where(refused))
     warehouse.replace(table, judged.where(~refused))

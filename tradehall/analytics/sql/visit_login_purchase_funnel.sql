@@ -5,7 +5,8 @@ WITH entries AS (
     GROUP BY user_id, CAST(visit_time AS DATE)
 ), logins AS (
     SELECT *, (
-        SELECT min(session_start) FROM sessions s WHERE s.user_id = e.user_id AND session_start BETWEEN entered AND closes
+        SELECT min(session_start) FROM sessions s
+        WHERE s.user_id = e.user_id AND session_start BETWEEN entered AND closes
     ) AS login
     FROM entries e
 ), steps AS (

@@ -1,12 +1,13 @@
 """Segments of buyers by recency, frequency and spending, by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.functions import money, times
 from tradehall.purchases.archive import distinct_sales
+from tradehall.session import side_by_side
 from tradehall.sources.scratch import materialize
 
 MEASURES = ("recency_days", "units", "spent")
@@ -37,6 +38,19 @@ def _standardised(customers: DataFrame) -> list[Column]:
     return [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
 
 
+def _centres(cells: DataFrame, count: int) -> list[list[float]]:
+    """Up to ``count`` centres for the weighted ``cells``."""
+    first_cells = cells.take(count + 1)
+    if len(first_cells) <= count:
+        return [cell.features.toArray().tolist() for cell in first_cells]
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=count, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(cells)
+
+    best = min(side_by_side(cells.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def segment_customers(purchases: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster buyers by recency, frequency and spending. Segments are numbered by rising spending.
 
@@ -50,13 +64,9 @@ def segment_customers(purchases: DataFrame, segments: int = 5) -> DataFrame:
         .agg(array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight"))
         .select("features", "weight")
     )
-    if cells.isEmpty():
+    centres = sorted(_centres(cells, segments), key=lambda centre: centre[::-1])
+    if not centres:
         return customers.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, weightCol="weight", maxIter=50, tol=0.01)
-    models = [k_means.fit(cells, {k_means.seed: seed}) for seed in range(STARTS)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
-
     distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return customers.withColumn("segment", nearest.cast("int"))

@@ -75,8 +75,9 @@ def _fold_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fol
 def _fold_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     # The slice bounds come from a sample, so the slices are stored before anything relies on them.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    folded = _fold_groups(sliced, [_SLICE, *keys], order, folds)
-    if len(sliced.inputFiles()) <= 1:
+    slices = max(len(sliced.inputFiles()), 1)
+    folded = _fold_groups(sliced.repartitionById(slices, _SLICE), [_SLICE, *keys], order, folds)
+    if slices == 1:
         return folded.drop(_SLICE)
 
     piece = F.struct(_SLICE, *keys).alias(_PIECE)

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from tradehall.schemas import SESSIONS, STORED_PRODUCTS, STORED_PURCHASES, STORED_USERS, VISITS
+from tradehall.session import side_by_side
 from tradehall.sources.extract import TableSource
 from tradehall.sources.warehouse import Warehouse
+from tradehall.table import Table
 
 _TABLES = {table.name: table for table in (STORED_USERS, SESSIONS, VISITS, STORED_PRODUCTS, STORED_PURCHASES)}
 
@@ -14,6 +16,9 @@ _WITH_COPIES = (VISITS, STORED_PURCHASES)
 
 def import_tables(warehouse: Warehouse, source: TableSource, names: Sequence[str] = tuple(_TABLES)) -> None:
     """Replace the named tables with those of an extract, without checking any constraint."""
-    for table in [_TABLES[name] for name in names]:
+
+    def take_over(table: Table) -> None:
         rows = source.read(table)
         warehouse.replace(table, rows.distinct() if table in _WITH_COPIES else rows)
+
+    side_by_side(warehouse.spark, take_over, [_TABLES[name] for name in names])

@@ -1,8 +1,11 @@
 """Spark sessions and their settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
@@ -40,6 +43,7 @@ def single_machine(cores: int) -> dict[str, str]:
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # Parquet has checksums of its own, so no second file is needed beside each data file.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
         # Short tasks should not each clear a memory page sized for the whole heap.
         "spark.buffer.pageSize": "4m",
     }
@@ -55,6 +59,13 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
+    """The results of ``job`` for a few independent ``arguments``, run at once so that no executor waits."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), value) for value in arguments]
+    return [run.result() for run in runs]
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` for which the session has no value of its own."""
