@@ -102,12 +102,14 @@ def test_a_stopped_ingest_appends_and_rejects_each_document_once(spark, shop):
     assert_same_rows(shop.read(REJECTED_DOCUMENTS), [(1, at(hours=1), "{", FAULTS[None])])
 
 
-def test_an_upserted_product_leaves_its_old_category(spark, shop):
+def test_an_upserted_product_leaves_its_old_category_and_others_stay_untouched(spark, shop):
     documents = documents_of(spark, [document("lamp", price=1), document("lamp", price=2)])
+    untouched = scan_products(shop, [DESK[3]]).inputFiles()
     run_with_stops(lambda: loading.upsert_products(shop, documents))
     moved = ("lamp", "Chair", "", "Seats", 2.0, SELLER_ID, at(days=-30), at(hours=1))
     assert_same_rows(scan_products(shop), [moved, DESK])
     assert scan_products(shop, ["Lighting", "lighting "]).inputFiles() == []
+    assert scan_products(shop, [DESK[3]]).inputFiles() == untouched
 
 
 def test_a_stopped_submission_job_answers_each_call_once(spark, shop):

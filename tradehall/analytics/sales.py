@@ -41,22 +41,22 @@ def category_revenue_rollup(purchases: DataFrame, products: DataFrame) -> DataFr
 
     Purchases of unknown products count under a null category.
     """
-    per_buyer = (
+    grain = F.when(F.grouping("sale_date") == 0, "day").when(F.grouping("category") == 0, "category").otherwise("all")
+    report = (
         sales_by_category(purchases, products, "customer_id", "price", "record_time")
-        .groupBy("category", times.day("record_time").alias("sale_date"), "customer_id")
-        .agg(F.count("*").alias("units"), money.finite_sum("price").alias("revenue"))
+        .withColumn("sale_date", times.day("record_time"))
+        .rollup("category", "sale_date")
+        .agg(
+            grain.alias("grain"),
+            F.count("*").alias("units"),
+            F.count_distinct("customer_id").alias("buyers"),
+            money.finite_sum("price").alias("revenue"),
+        )
     )
-    measures = [
-        F.zeroifnull(F.sum("units")).alias("units"),
-        F.count_distinct("customer_id").alias("buyers"),
-        F.zeroifnull(F.sum("revenue")).alias("revenue"),
-    ]
-    grain = F.when(F.grouping("sale_date") == 0, "day").otherwise("category").alias("grain")
-    parts = per_buyer.groupingSets([["category", "sale_date"], ["category"]], "category", "sale_date")
-    # Taken apart from the grouping sets, which would give no grand total for an empty archive.
-    whole = per_buyer.agg(F.lit("all").alias("grain"), *measures)
-    report = parts.agg(grain, *measures).unionByName(whole, allowMissingColumns=True)
-    return report.select("grain", "category", "sale_date", "units", "buyers", "revenue")
+    # A rollup of nothing has no grand total, so an empty one is added to it.
+    no_sales = purchases.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
+    lines = report.unionByName(no_sales, allowMissingColumns=True).groupBy("grain", "category", "sale_date")
+    return lines.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("units", "buyers", "revenue")))
 
 
 def top_products_per_category(purchases: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ from tradehall.catalog.documents import sort_out_documents
 from tradehall.catalog.listings import first_listings
 from tradehall.functions import money, times
 from tradehall.operators.constraints import insist_on_required
+from tradehall.operators.joins import lookup
 from tradehall.schemas import INITIAL_PRODUCTS, STORED_PRODUCTS
 from tradehall.sources.warehouse import Warehouse
 
@@ -55,26 +56,30 @@ def ingest_products(warehouse: Warehouse, product_documents: DataFrame) -> None:
 def upsert_products(warehouse: Warehouse, product_documents: DataFrame) -> None:
     """Merge JSON documents into the catalog by product id, so that a re-sent product is updated.
 
-    The catalog is left with one row per id. An id's latest document sets everything but ``created_at``.
+    The catalog is left with one row per id. Only the categories that hold a re-sent or a repeated id are
+    rewritten.
     """
     warehouse.require(STORED_PRODUCTS)
+    sent = sort_out_documents(warehouse, product_documents)
+    places = warehouse.read(STORED_PRODUCTS).groupBy("product_id", "category").count()
+    mentions = places.drop("category").union(sent.select("product_id", F.lit(1)))
+    repeated = mentions.groupBy("product_id").agg(F.sum("count").alias("rows")).where(F.col("rows") > 1)
+    categories = STORED_PRODUCTS.partitions_of(lookup(places, repeated, "product_id", "left_semi"))
+
+    listings = first_listings(warehouse.read(STORED_PRODUCTS, categories))
+    warehouse.replace_partitions(STORED_PRODUCTS, categories, _updated(listings, sent))
+
+
+def _updated(listings: DataFrame, sent: DataFrame) -> DataFrame:
+    """One row per id in either. An id's latest document sets everything but ``created_at``."""
     changing = [name for name in STORED_PRODUCTS.columns if name not in ("product_id", "created_at")]
-    sent = (
-        sort_out_documents(warehouse, product_documents)
-        .groupBy("product_id")
-        .agg(
-            F.max(F.struct("received_at", "document_id", *changing)).alias("latest"),
-            F.min("received_at").alias("first_received"),
-        )
+    updates = sent.groupBy("product_id").agg(
+        F.max(F.struct("received_at", "document_id", *changing)).alias("latest"),
+        F.min("received_at").alias("first_received"),
     )
     latest = F.col("latest")
-    merged = (
-        first_listings(warehouse.read(STORED_PRODUCTS))
-        .join(sent, "product_id", "full")
-        .select(
-            "product_id",
-            F.coalesce("created_at", "first_received").alias("created_at"),
-            *(F.when(latest.isNull(), F.col(name)).otherwise(latest[name]).alias(name) for name in changing),
-        )
+    return listings.join(updates, "product_id", "full").select(
+        "product_id",
+        F.coalesce("created_at", "first_received").alias("created_at"),
+        *(F.when(latest.isNull(), F.col(name)).otherwise(latest[name]).alias(name) for name in changing),
     )
-    warehouse.replace(STORED_PRODUCTS, merged)

@@ -21,7 +21,9 @@ CATEGORY_MODEL = Table(
     (required("term", TEXT), required("label", TEXT), required("prior", DOUBLE), required("weight", DOUBLE)),
 )
 
-# A term speaks for a label if they meet this many standard deviations more often than by chance.
+# A term speaks for a label if they meet more often than by chance, by this factor and by this many standard
+# deviations. Without the factor, a large enough catalog would make the slightest leaning of any word count.
+MIN_LIFT = 1.5
 SIGNIFICANCE = 3.0
 SMOOTHING = 0.3
 
@@ -48,7 +50,7 @@ def train_category_model(warehouse: Warehouse, products: DataFrame) -> None:
     seen, expected = F.col("count"), F.col("term_count") * F.col("prior")
     telling = (
         lookup(totalled, priors, "label", skew=Skew(counts, "term"))
-        .where(seen - expected > SIGNIFICANCE * F.sqrt(expected))
+        .where(seen > F.greatest(MIN_LIFT * expected, expected + SIGNIFICANCE * F.sqrt(expected)))
         .select("term", "label", "prior", F.log((seen + SMOOTHING) / (expected + SMOOTHING)).alias("weight"))
     )
     default = priors.orderBy(F.desc("prior"), "label").limit(1).select(F.lit(_ALWAYS), "label", "prior", F.lit(0.0))

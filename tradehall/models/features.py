@@ -14,4 +14,6 @@ def text_terms() -> Column:
 
 def named_submissions(product_submissions: DataFrame, *columns: str) -> DataFrame:
     """Each submission that has a name, once, with ``request_id`` and the given columns."""
-    return product_submissions.where(F.isnotnull("product_name")).select("request_id", *columns).distinct()
+    named = product_submissions.where(F.isnotnull("product_name"))
+    # Leaves the rows partitioned by their id, so that adding up a submission's terms needs no further shuffle.
+    return named.select("request_id", *columns).dropDuplicates(["request_id"])

@@ -1,6 +1,9 @@
 """Suggesting a price from a product's text and category, by ridge regression on the log of the price."""
 
+import math
+
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +16,8 @@ from tradehall.sources.scratch import materialize
 # A term's effect is pulled towards zero as if this many further products had shown none.
 SHRINKAGE = 2.0
 
-# Terms are hashed into a number of slots that grows with the catalog within these bounds.
+# Terms are hashed into slots, whose number grows as a vocabulary does: with the square root of the catalog.
+SLOTS_PER_ROOT = 128
 MIN_SLOTS, MAX_SLOTS = 2**14, 2**20
 
 # Logs within this size give a finite, positive double.
@@ -26,7 +30,8 @@ def _terms() -> Column:
 
 
 def _hashed(rows: DataFrame, slots: int) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True).transform(rows)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True)
+    return hashing.transform(rows).drop("terms")
 
 
 def _priced(products: DataFrame) -> DataFrame:
@@ -38,13 +43,13 @@ def train_price_model(products: DataFrame, model_path: str) -> None:
 
     A catalog without any usable price gives a model that always suggests 1.
     """
-    examples = materialize(_priced(products).select(_terms(), F.log("price").alias("label")))
-    count = examples.count()
-    if count == 0:
-        examples, count = products.sparkSession.createDataFrame([([], 0.0)], examples.schema), 1
-    slots = min(max(2 ** (2 * count).bit_length(), MIN_SLOTS), MAX_SLOTS)
-    ridge = LinearRegression(regParam=SHRINKAGE / count, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4)
-    ridge.fit(_hashed(examples, slots)).save(model_path)
+    count = max(products.count(), 1)
+    slots = min(max(SLOTS_PER_ROOT * math.isqrt(count), MIN_SLOTS), MAX_SLOTS)
+    examples = materialize(_hashed(_priced(products).select(_terms(), F.log("price").alias("label")), slots))
+    if examples.isEmpty():
+        examples = products.sparkSession.createDataFrame([(0.0, Vectors.sparse(slots, {}))], examples.schema)
+    ridge = LinearRegression(regParam=SHRINKAGE / count, standardization=False, solver="l-bfgs", maxIter=20, tol=1e-4)
+    ridge.fit(examples).save(model_path)
 
 
 def suggest_price(product_submissions: DataFrame, model_path: str) -> DataFrame:

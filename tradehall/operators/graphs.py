@@ -51,9 +51,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     """Each ``node`` with its ``score``, given distinct edges of ``source`` and ``target`` with a ``weight``.
 
     A node without outgoing edges spreads its score over all nodes. So a score is the node's own inflow plus
-    a base that all share: 1 less all that flowed along edges, divided by their number. The base is carried as
-    one more node, which sends along every edge. An iteration is then just a join and a sum, with no total to
-    bring back in between. The edges are partitioned once, and only scores, under integer ids, move.
+    a base that all share: 1 less all inflows, divided by the number of nodes. The base is carried as one more
+    node, which stands in at either end of every edge. An iteration is then just a join and a sum, with no total
+    to bring back in between. The edges are partitioned once, and only scores, under integer ids, move.
     """
     edges = materialize(edges)
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(
@@ -65,32 +65,28 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     base = F.struct(F.lit(_BASE_ID).alias("id"), F.lit(ceil(count / EDGES_PER_SHARD)).alias("shards"))
-    is_base = F.col("at.id") == _BASE_ID
-    value = F.when(is_base, (1 - F.col("inflow")) / count).otherwise(F.col("inflow"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("at.shards") - 1))
+    is_base = F.col("id") == _BASE_ID
+    value = F.when(is_base, (1 - F.col("inflow")) / count).otherwise(F.col("inflow")).alias("value")
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    inflow = (damping * F.sum(F.col("value") * F.col("share"))).alias("inflow")
 
-    inflows = nodes.sparkSession.range(1).select(base.alias("at"), F.lit(0.0).alias("inflow"))
+    inflows = nodes.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(base)), F.lit(0.0).alias("inflow"))
     links = _sharded_links(nodes, edges, base).persist()
     try:
         for step in range(1, iterations + 1):
-            inflows = (
-                inflows.select("at.id", every_shard.alias("shard"), value.alias("value"))
-                .join(links, ["id", "shard"])
-                .withColumn("at", F.explode(F.array("to", base)))
-                .groupBy("at")
-                .agg((damping * F.sum(F.col("value") * F.col("share"))).alias("inflow"))
-            )
+            flows = links.join(inflows.select("id", every_shard, value), ["id", "shard"])
+            inflows = flows.groupBy("to.id", "to.shards").agg(inflow)
             if step % ITERATIONS_PER_WRITE == 0 or step == iterations:
                 inflows = materialize(inflows)
     finally:
         links.unpersist()
-    flowed = inflows.where(is_base).select("inflow").scalar()
-    score = F.zeroifnull("inflow") + (1 - F.zeroifnull(flowed)) / count
-    return nodes.join(inflows.select("at.id", "inflow"), "id", "left").select("node", score.alias("score"))
+    all_inflows = inflows.where(is_base).select("inflow").scalar()
+    score = F.zeroifnull("inflow") + (1 - F.zeroifnull(all_inflows)) / count
+    return nodes.join(inflows, "id", "left").select("node", score.alias("score"))
 
 
 def _sharded_links(nodes: DataFrame, edges: DataFrame, base: Column) -> DataFrame:
-    """The ``share`` of its value that each node ``id``, and the base, sends ``to`` another, by ``shard``."""
+    """The ``share`` of its value that each node ``id`` sends ``to`` another, the base included, by ``shard``."""
     address = F.struct("id", "shards")
     sources = nodes.select(F.col("node").alias("source"), address.alias("from"), "out_weight")
     targets = nodes.select(F.col("node").alias("target"), address.alias("to"))
@@ -98,6 +94,7 @@ def _sharded_links(nodes: DataFrame, edges: DataFrame, base: Column) -> DataFram
     return (
         lookup(from_sources, targets, "target", "inner", Skew(edges, "source"))
         .withColumn("from", F.explode(F.array("from", base)))
+        .withColumn("to", F.explode(F.array("to", base)))
         .groupBy("from", "to")
         .agg(F.sum(F.col("weight") / F.col("out_weight")).alias("share"))
         .select("from.id", F.pmod(F.xxhash64("to"), "from.shards").alias("shard"), "to", "share")

@@ -60,7 +60,7 @@ def lookup(
     return salted.join(details.withColumn(_SALT, detail_salt), [*keys, _SALT], how).drop(_SALT)
 
 
-def relevant_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def relevant_to(batch: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """The rows of ``table`` that look-ups from ``batch`` can reach, and possibly others.
 
     Spark cannot broadcast the kept side of an outer or anti join, so even a tiny batch would have all of
@@ -68,4 +68,4 @@ def relevant_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """
     if is_small(table) or not is_small(batch):
         return table
-    return materialize(table.join(batch.select(key).distinct(), key, "left_semi").select(*table.columns))
+    return materialize(table.join(batch.select(*keys).distinct(), list(keys), "left_semi").select(*table.columns))

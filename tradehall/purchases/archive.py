@@ -79,5 +79,5 @@ def build_purchase_facts(
         warehouse.replace(PURCHASE_FACTS, with_details(purchases, products, users))
         return
     first_day = month.replace(day=1)
-    sold = purchases.where(times.month("record_time") == first_day)
+    sold = purchases.where(times.day("record_time").between(first_day, F.last_day(F.lit(first_day))))
     warehouse.replace_partitions(PURCHASE_FACTS, [first_day], with_details(sold, products, users))

@@ -12,6 +12,7 @@ retention job what may go.
 
 import hashlib
 import json
+import logging
 import re
 import uuid
 from bisect import bisect_left
@@ -26,6 +27,8 @@ from tradehall.sources.folder import Folder
 from tradehall.sources.warehouse import MissingTableError, Warehouse
 from tradehall.table import Table
 
+log = logging.getLogger(__name__)
+
 # Free text cannot name a folder: it may be empty, too long, or differ from other text only in case.
 # Its folder is named by a readable stem and its hash, and the text itself stays in the files.
 _NOT_IN_STEM = "[^A-Za-z0-9]+"
@@ -147,6 +150,7 @@ class FolderWarehouse(Warehouse):
     def _publish(self, table: Table, version: int, folders: list[str] | None) -> None:
         """Fails if another writer has published this version in the meantime."""
         (self.root / f"{table.name}/_versions").create_text(_version_file(version), json.dumps(folders))
+        log.info("%s is at version %d, with %d folders", table.name, version, len(folders or []))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:

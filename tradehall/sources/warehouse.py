@@ -5,6 +5,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradehall.operators.joins import relevant_to
 from tradehall.table import Table
 
 
@@ -54,19 +55,13 @@ class Warehouse(ABC):
                 raise MissingTableError(f"table {table.name} does not exist")
 
     def matching(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``, which must hold each key once.
-
-        Against a small batch this is a scan with no shuffle. If the key decides the partition, only the
-        batch's partitions are scanned.
-        """
-        if not self.exists(table):
-            return table.empty(self.spark)
-        partitions = table.partitions_of(rows) if table.partition_by in table.key else None
-        return self.read(table, partitions).join(rows.select(*table.key), list(table.key), "left_semi")
+        """The stored rows whose key occurs in ``rows``, which must hold each key once."""
+        return self._around(table, rows).join(rows.select(*table.key), list(table.key), "left_semi")
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored."""
-        return rows.join(self.matching(table, rows).select(*table.key), list(table.key), "left_anti")
+        """Those of ``rows`` whose key is not stored. For a small batch the table is scanned but not shuffled."""
+        stored_keys = relevant_to(rows, self._around(table, rows).select(*table.key), *table.key)
+        return rows.join(stored_keys, list(table.key), "left_anti")
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add those of ``rows`` whose key is not stored."""
@@ -80,3 +75,9 @@ class Warehouse(ABC):
         partitions = table.partitions_of(rows) if partitions is None else partitions
         kept = self.read(table, partitions).join(rows.select(*table.key), list(table.key), "left_anti")
         self.replace_partitions(table, partitions, kept.unionByName(table.conform(rows)))
+
+    def _around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The part of the table that can hold the keys of ``rows``: their partitions, if the key decides those."""
+        if not self.exists(table):
+            return table.empty(self.spark)
+        return self.read(table, table.partitions_of(rows) if table.partition_by in table.key else None)
