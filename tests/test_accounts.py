@@ -85,6 +85,14 @@ def test_a_stopped_login_job_opens_each_session_once(spark, shop):
     assert [row[1:] for row in stored if row not in SESSION_ROWS] == [(CUSTOMER_ID, at(hours=1), None)] * 2
 
 
+def test_a_refused_attempt_does_not_get_into_an_account_that_is_opened_later(spark, shop):
+    attempt = frame(spark, LOGIN_ATTEMPTS, [(1, at(), "dee", True)])
+    sessions.open_sessions(shop, attempt, shop.read(USERS))
+    replayed = sessions.open_sessions(shop, attempt, frame(spark, USERS, [(9, "dee", "hash", "customer")]))
+    assert_same_rows(replayed, [(1, 400, None, None, None)])
+    assert_same_rows(shop.read(SESSIONS), SESSION_ROWS)
+
+
 def test_a_stopped_logout_job_loses_no_session_and_records_each_call(spark, shop):
     calls = [
         (1, at(hours=5), "logout", "customer"),

@@ -83,13 +83,13 @@ def test_numbers_may_be_quoted_and_an_absent_description_is_not_a_null_one(spark
     )
 
 
-def test_documents_are_decoded_and_judged_as_stated(spark, data_dir):
+def test_documents_are_decoded_and_checked_as_stated(spark, data_dir):
     decoded = queries.decode_product_documents(spark, data_dir).where("reason IS NULL").drop("reason")
-    valid = select(data_dir, "SELECT * EXCLUDE (is_valid) FROM judged_documents WHERE is_valid")
+    valid = select(data_dir, "SELECT * EXCLUDE (is_valid) FROM checked_documents WHERE is_valid")
     assert_same_rows(decoded, valid)
 
     outcomes = queries.product_document_outcomes(spark, data_dir).collect()
-    invalid = select(data_dir, "SELECT document_id, 'error', NULL FROM judged_documents WHERE NOT is_valid")
+    invalid = select(data_dir, "SELECT document_id, 'error', NULL FROM checked_documents WHERE NOT is_valid")
     assert_same_rows([row[:3] for row in outcomes], [(row[0], "success", row[2]) for row in valid] + invalid)
     assert all(row.message and (row.message == SUCCESS_MESSAGE) == (row.status == "success") for row in outcomes)
 

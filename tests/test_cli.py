@@ -2,19 +2,24 @@
 
 import json
 import os
+import pkgutil
 import subprocess
 import sys
+from importlib import import_module
 from pathlib import Path
 
 import pytest
 
+import tradehall
 from tests.shop import document
 from tests.support import assert_same_rows, at, frame, write_extract
 from tradehall import cli, schemas
 from tradehall.catalog.loading import STARTER_PRODUCTS
 from tradehall.commands import COMMANDS
+from tradehall.plans import housekeeping
 from tradehall.settings import Settings
 from tradehall.sources.catalog_warehouse import CatalogWarehouse
+from tradehall.table import Table
 
 
 @pytest.fixture
@@ -90,6 +95,14 @@ def test_housekeeping_merges_files_and_lists_those_it_replaced(spark, run, wareh
     assert spark.read.parquet(str(tmp_path / "unused")).count() == 2
 
 
+def test_housekeeping_knows_every_table_that_a_job_writes():
+    modules = [import_module(found.name) for found in pkgutil.walk_packages(tradehall.__path__, "tradehall.")]
+    declared = {value for module in modules for value in vars(module).values() if isinstance(value, Table)}
+    known = {table.name: set(table.columns) for table in housekeeping.TABLES}
+    for table in declared - set(schemas.LOGS):
+        assert set(table.columns) <= known[table.name]
+
+
 def test_settings_bind_a_catalog_and_keep_credentials_out_of_logs(spark):
     settings = Settings.from_environment(
         {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.accounts.rules import CONSTRAINTS
-from tradehall.operators.constraints import judge_rows
+from tradehall.operators.constraints import check_rows
 from tradehall.schemas import SESSIONS, TEXT, USERS, VISITS
 from tradehall.session import side_by_side
 from tradehall.sources.extract import TableSource
@@ -46,13 +46,13 @@ def load_accounts(warehouse: Warehouse, source: TableSource) -> DataFrame:
 def _load(warehouse: Warehouse, source: TableSource, table: Table) -> DataFrame:
     rules = CONSTRAINTS[table]
     parents = {name: warehouse.read(parent) for name, parent in rules.parents.items()}
-    judged = judge_rows(source.read(table), rules, parents)
+    checked = check_rows(source.read(table), rules, parents)
     refused = F.isnotnull("broken_rule")
-    warehouse.replace(refused_rows(table), judged.where(refused))
-    warehouse.replace(table, judged.where(~refused))
+    warehouse.replace(refused_rows(table), checked.where(refused))
+    warehouse.replace(table, checked.where(~refused))
 
     loaded = warehouse.read(table).agg(F.count("*"))
-    offered = judged.agg(
+    offered = checked.agg(
         F.zeroifnull(F.sum("copies")).alias("source_rows"),
         F.count("*").alias("distinct_rows"),
         F.count_if(refused).alias("refused_rows"),

@@ -16,6 +16,7 @@ from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import Warehouse
 from tradehall.table import optional, required
 
+REFUSED_LOGINS = request_log("refused_logins", required("status", INT))
 LOGOUTS = request_log("logouts", optional("session_token", TEXT), required("status", INT))
 
 
@@ -39,21 +40,31 @@ def resolve_logins(login_attempts: DataFrame, users: DataFrame, usable: Column |
     }
     return lookup(login_attempts.distinct(), accounts, "user_login", skew=Skew(login_attempts, "request_id")).select(
         "request_id",
+        "received_at",
         verdict.alias("status"),
         *(F.when(admitted, value).alias(name) for name, value in on_success.items()),
     )
 
 
-def _store_opened(warehouse: Warehouse, logins: DataFrame) -> DataFrame:
+def _store_answers(warehouse: Warehouse, logins: DataFrame) -> DataFrame:
+    """Store the sessions and the refusals, and return every attempt's final answer.
+
+    An attempt that was once refused stays so. Replaying it could otherwise get its sender into an account
+    that someone else has since registered under that login.
+    """
     logins = materialize(logins)
-    warehouse.append_new(SESSIONS, logins.where(F.col("status") == status.OK))
-    return logins
+    admissible, refused = logins.where(F.col("status") == status.OK), logins.where(F.col("status") != status.OK)
+    admitted = warehouse.absent(REFUSED_LOGINS, admissible)
+    refused_before = warehouse.matching(REFUSED_LOGINS, admissible)
+    warehouse.append_new(REFUSED_LOGINS, refused)
+    warehouse.append_new(SESSIONS, admitted)
+    return admitted.unionByName(refused).unionByName(refused_before, allowMissingColumns=True)
 
 
 def open_sessions(warehouse: Warehouse, login_attempts: DataFrame, users: DataFrame) -> DataFrame:
     """Open a session for every verified login attempt, once, and return each attempt's answer."""
     warehouse.require(SESSIONS)
-    logins = _store_opened(warehouse, resolve_logins(login_attempts, users.select("user_id", "user_login")))
+    logins = _store_answers(warehouse, resolve_logins(login_attempts, users.select("user_id", "user_login")))
     return logins.select("request_id", "status", "session_token", "user_id", "session_start")
 
 
@@ -64,7 +75,7 @@ def replay_registrations_and_logins(
     warehouse.require(STORED_USERS, SESSIONS)
     register_users(warehouse, registrations)
     existed = F.isnull("registered_at") | (F.col("registered_at") <= F.col("received_at"))
-    logins = _store_opened(warehouse, resolve_logins(login_attempts, warehouse.read(STORED_USERS), existed))
+    logins = _store_answers(warehouse, resolve_logins(login_attempts, warehouse.read(STORED_USERS), existed))
     new_account = F.when(F.col("status") == status.OK, F.isnotnull("registration_id"))
     return logins.select("request_id", "status", "user_id", "user_role", new_account.alias("new_account"))
 

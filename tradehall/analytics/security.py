@@ -38,13 +38,13 @@ def failed_login_bursts(
     attempts = login_attempts.dropna(subset=["user_login", "verified"]).distinct()
     succeeded = F.col("verified") & F.isnotnull("known")
     known = users.select("user_login", F.lit(True).alias("known"))
-    judged = lookup(attempts, known, "user_login", skew=Skew(login_attempts, "request_id"))
+    checked = lookup(attempts, known, "user_login", skew=Skew(login_attempts, "request_id"))
 
     at = F.col("received_at")
     attempt = F.struct(at.alias("at"), F.when(succeeded, "success").otherwise("failure").alias("event"))
     lapse = F.struct((at + F.lit(span + times.MICROSECOND)).alias("at"), F.lit("lapse").alias("event"))
     caused = F.when(succeeded, F.array(attempt)).otherwise(F.array(attempt, lapse))
-    events = judged.select("user_login", F.inline(caused))
+    events = checked.select("user_login", F.inline(caused))
     instants = events.groupBy("user_login", "at").agg(
         *(F.count_if(F.col("event") == event).alias(event) for event in ("success", "failure", "lapse"))
     )

@@ -28,6 +28,9 @@ QUANTILE_ACCURACY = 2_000
 # Counters kept for every id that could reach the share. Counts are then off by under a tenth of the share.
 COUNTERS_PER_HOT_ID = 40
 
+# One task merges the counters of all others, so beyond this many tasks each reads more files instead.
+MAX_SUMMARIES = 10_000
+
 
 def sketch_seller_buyers(warehouse: Warehouse, purchases: DataFrame) -> None:
     """Fold purchases into the stored summary of each seller's buyers per month.
@@ -81,7 +84,8 @@ def hot_products(purchase_requests: DataFrame, share: float = 0.005) -> DataFram
     """
     threshold = 0.9 * share
     most = int(1 / threshold) + 1
-    summary = purchase_requests.where(F.isnotnull("product_id")).agg(
+    asked = purchase_requests.where(F.isnotnull("product_id")).coalesce(MAX_SUMMARIES)
+    summary = asked.agg(
         F.expr(f"approx_top_k(product_id, {most}, {most * COUNTERS_PER_HOT_ID})").alias("top"),
         F.count("*").alias("total_rows"),
     )

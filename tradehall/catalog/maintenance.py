@@ -61,8 +61,6 @@ def compact_products(
     warehouse: FolderWarehouse, target_file_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
     """Merge the catalog's small files, and report each category's rows and its files before and after."""
-    if not isinstance(warehouse, FolderWarehouse):
-        raise TypeError("tables in a Spark catalog are compacted by their own table format")
     before = compaction.compact(warehouse, STORED_PRODUCTS, target_file_bytes)
     after = compaction.count_files(warehouse, STORED_PRODUCTS)
     contents = (

@@ -1,6 +1,6 @@
 WITH sent AS (
     SELECT *, min(received_at) OVER (PARTITION BY product_id) AS first_received
-    FROM judged_documents
+    FROM checked_documents
     WHERE is_valid
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY received_at DESC, document_id DESC) = 1
 )

@@ -19,7 +19,7 @@ from tradehall.session import build_session
 from tradehall.settings import Settings, SettingsError
 from tradehall.sources.extract import Extract, TableSource, read_files, stream_files
 from tradehall.sources.scratch import scratch_scope
-from tradehall.sources.warehouse import MissingTableError
+from tradehall.sources.warehouse import MissingTableError, Warehouse
 from tradehall.streaming.runner import StreamRunner
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function).replace("``", "")
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), function)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
+        _add_options(command, function)
     return parser
 
 
@@ -72,7 +74,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in signature.parameters.items():
         flag = f"--{name.replace('_', '-')}"
         if name in INPUTS:
-            parser.add_argument(flag, metavar="PATH")
+            parser.add_argument(flag, metavar="PATH", help="a file or folder with these rows")
         elif name not in _PROVIDED:
             kind = parameter.annotation
             kind = typing.get_args(kind)[0] if isinstance(kind, types.UnionType) else kind
@@ -102,7 +104,7 @@ class _Invocation:
     def _argument(self, parameter: inspect.Parameter) -> object:
         match parameter.name:
             case "warehouse":
-                return self.settings.open_warehouse(self.spark)
+                return self._warehouse(parameter.annotation)
             case "topic":
                 return self.settings.open_topic(self.spark)
             case "password_hashes":
@@ -117,6 +119,12 @@ class _Invocation:
             case name:
                 return getattr(self.options, name)
 
+    def _warehouse(self, kind: type[Warehouse]) -> Warehouse:
+        warehouse = self.settings.open_warehouse(self.spark)
+        if not isinstance(warehouse, kind):
+            raise SettingsError(f"{self.options.command} is for Parquet folders; Iceberg has its own procedure for it")
+        return warehouse
+
     def _source(self, parameter: inspect.Parameter) -> TableSource | None:
         if self.options.tables:
             return Extract(self.spark, self.options.tables)

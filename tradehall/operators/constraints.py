@@ -60,31 +60,31 @@ def repeated_values(rows: DataFrame, name: str) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
-def judge_rows(rows: DataFrame, rules: Rules, parent_rows: Mapping[str, DataFrame]) -> DataFrame:
+def check_rows(rows: DataFrame, rules: Rules, parent_rows: Mapping[str, DataFrame]) -> DataFrame:
     """A stored table of each distinct row with its ``copies`` and its first ``broken_rule``, if any.
 
     ``parent_rows`` holds the parent table of each referring column. Of otherwise sound rows that share a
     unique value, the first in column order keeps it.
     """
-    judged = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    checked = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     verdicts = [F.when(broken, f"{name}: {violation}") for name, violation, broken in _field_checks(rules)]
     for name in rules.parents:
         known = parent_rows[name].select(name, F.lit(True).alias(f"_known_{name}"))
-        judged = lookup(judged, known, name, skew=Skew(rows, rows.columns[0]))
+        checked = lookup(checked, known, name, skew=Skew(rows, rows.columns[0]))
         verdicts.append(F.when(F.isnull(f"_known_{name}"), f"{name}: no_parent"))
     first_broken = F.coalesce(*verdicts, F.lit(None).cast("string"))
-    judged = materialize(judged.select(*rows.columns, "copies", first_broken.alias("broken_rule")))
+    checked = materialize(checked.select(*rows.columns, "copies", first_broken.alias("broken_rule")))
     for name in rules.unique:
-        judged = _refuse_rivals(judged, name, rows.columns)
-    return judged
+        checked = _refuse_rivals(checked, name, rows.columns)
+    return checked
 
 
-def _refuse_rivals(judged: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+def _refuse_rivals(checked: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
     """Settle who keeps each value of a unique column. If nobody contests one, only that column is shuffled."""
-    rows = judged.withColumn("_row", F.struct(*columns))
+    rows = checked.withColumn("_row", F.struct(*columns))
     holders = rows.where(F.isnull("broken_rule")).groupBy(name)
     if holders.count().where(F.col("count") > 1).isEmpty():
-        return judged
+        return checked
     ranked = lookup(rows, holders.agg(F.min("_row").alias("_first")), name, skew=Skew(rows, "_row"))
     verdict = F.coalesce("broken_rule", F.when(F.col("_row") != F.col("_first"), f"{name}: not_unique"))
-    return materialize(ranked.withColumn("broken_rule", verdict).select(*judged.columns))
+    return materialize(ranked.withColumn("broken_rule", verdict).select(*checked.columns))

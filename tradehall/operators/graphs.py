@@ -24,11 +24,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("lower"))
     links = materialize(links.where(F.col("node") != F.col("lower")))
     while not _forms_stars(links):
-        links = materialize(_contract(links))
+        links = materialize(_tighten(links))
     return nodes.join(links, "node", "left").select("node", F.coalesce("lower", "node").alias("component"))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _tighten(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to its own lowest neighbour, then attach both to the node's lowest."""
     onward = links.groupBy(F.col("node").alias("lower")).agg(F.min("lower").alias("next"))
     moved = lookup(links, onward, "lower", skew=Skew(links, "node"))
@@ -98,6 +98,6 @@ def _sharded_links(nodes: DataFrame, edges: DataFrame, base: Column) -> DataFram
         .groupBy("from", "to")
         .agg(F.sum(F.col("weight") / F.col("out_weight")).alias("share"))
         .select("from.id", F.pmod(F.xxhash64("to"), "from.shards").alias("shard"), "to", "share")
-        .repartition("id", "shard")
+        .repartition(max(len(edges.inputFiles()), 1), "id", "shard")
         .sortWithinPartitions("id", "shard")
     )

@@ -22,6 +22,7 @@ TABLES = (
     STORED_PURCHASES,
     *map(migration.refused_rows, CONSTRAINTS),
     registration.REFUSED_REGISTRATIONS,
+    sessions.REFUSED_LOGINS,
     sessions.LOGOUTS,
     documents.VALID_DOCUMENTS,
     documents.REJECTED_DOCUMENTS,

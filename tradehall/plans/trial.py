@@ -36,5 +36,5 @@ def new_topic(spark: SparkSession) -> Topic:
 
 
 def new_runner(spark: SparkSession) -> StreamRunner:
-    """Runs a stream from its beginning until all input is worked off."""
-    return StreamRunner(scratch_path(spark))
+    """Runs a stream from its beginning until all input is worked off. Its state needs no room to grow."""
+    return StreamRunner(scratch_path(spark), state_partitions=spark.sparkContext.defaultParallelism)

@@ -107,16 +107,14 @@ def publish_purchases(
     for these requests. So a rerun after a stop neither answers a request anew nor leaves a sale unsent.
     """
     keys = purchase_requests.select(*SALES.key).distinct()
-    sold_before = warehouse.matching(SALES, keys)
-    answered = sold_before.select("request_id").union(warehouse.matching(REFUSED_PURCHASES, keys).select("request_id"))
+    sold_before, refused_before = warehouse.matching(SALES, keys), warehouse.matching(REFUSED_PURCHASES, keys)
+    answered = sold_before.select("request_id").union(refused_before.select("request_id"))
     answers = materialize(answer(purchase_requests, sessions, users, products, require_open, skip=answered))
     sold = SALES.conform(answers.where(is_accepted()))
 
-    if warehouse.exists(SALES):
-        topic.send(sold_before)
     warehouse.append(REFUSED_PURCHASES, answers.where(~is_accepted()))
     warehouse.append(SALES, sold)
-    topic.send(sold)
+    topic.send(sold.unionByName(sold_before))
 
 
 def purchase_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -67,8 +67,8 @@ def resend_unpublished_purchases(
 ) -> DataFrame:
     """Find the accepted requests whose message never reached the topic, send it again, and list them.
 
-    The messages must cover the time of the requests. A resent sale keeps its ``sell_id``, so the archive
-    stores it once even if the first message still arrives.
+    The messages must include all that reached the topic since the first request. A resent sale keeps its
+    ``sell_id``, so the archive stores it once even if the first message still arrives.
     """
     answers = answer(purchase_requests, sessions, users, products)
     sales = materialize(SALES.conform(answers.where(is_accepted())))

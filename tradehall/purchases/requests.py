@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradehall import status
-from tradehall.accounts.authorization import has_token, session_deadline
+from tradehall.accounts.authorization import has_token, session_deadline, with_caller
+from tradehall.accounts.rules import BUYING_ROLES
 from tradehall.catalog.documents import as_products, decode_documents
 from tradehall.catalog.listings import listed_ids
 from tradehall.functions import text, times
 from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ranking import first_per_key
-from tradehall.purchases.checkout import is_accepted, with_status
+from tradehall.purchases.checkout import with_status
+
+
+def _by_buyers(requests: DataFrame, sessions: DataFrame, users: DataFrame, skew: Skew) -> DataFrame:
+    """The requests whose caller may buy. A report makes its most selective check first, be it this or another."""
+    return with_caller(requests, sessions, users, skew).where(F.col("user_role").isin(*BUYING_ROLES))
 
 
 def unmatched_requests(
@@ -20,9 +25,10 @@ def unmatched_requests(
 
     A ``near_match`` would have been found in lower case and without outer spaces.
     """
+    skew, listed = Skew(purchase_requests, "request_id"), listed_ids(products)
+    requests = purchase_requests.where(F.isnotnull("product_id")).distinct()
     lost = (
-        with_status(purchase_requests, sessions, users, products)
-        .where(F.col("status") == status.BAD_REQUEST)
+        _by_buyers(lookup(requests, listed, "product_id", "left_anti", skew), sessions, users, skew)
         .groupBy("product_id")
         .agg(
             F.count("*").alias("requests"),
@@ -31,8 +37,8 @@ def unmatched_requests(
             F.max("received_at").alias("last_seen"),
         )
     )
-    listed = listed_ids(products).select(F.col("product_id").alias("meant"), F.lit(True).alias("found"))
-    guessed = lookup(lost.withColumn("meant", text.folded("product_id")), listed, "meant")
+    candidates = listed.select(F.col("product_id").alias("meant"), F.lit(True).alias("found"))
+    guessed = lookup(lost.withColumn("meant", text.folded("product_id")), candidates, "meant")
     return guessed.select(*lost.columns, F.isnotnull("found").alias("near_match"))
 
 
@@ -40,13 +46,12 @@ def stale_session_requests(
     purchase_requests: DataFrame, sessions: DataFrame, users: DataFrame, products: DataFrame
 ) -> DataFrame:
     """List the purchases that succeed only because ended and expired sessions still authorise."""
+    skew = Skew(purchase_requests, "request_id")
+    calls = _by_buyers(purchase_requests.distinct(), sessions, users, skew).withColumn("deadline", session_deadline())
+    stale = calls.where(F.col("received_at") >= F.col("deadline"))
     reason = F.when(F.col("deadline") == F.col("session_end"), "ended").otherwise("expired")
-    return (
-        with_status(purchase_requests, sessions, users, products)
-        .withColumn("deadline", session_deadline())
-        .where(is_accepted() & (F.col("received_at") >= F.col("deadline")))
-        .select("request_id", "user_id", "received_at", "deadline", reason.alias("reason"))
-    )
+    sold = lookup(stale, listed_ids(products), "product_id", "left_semi", skew)
+    return sold.select("request_id", "user_id", "received_at", "deadline", reason.alias("reason"))
 
 
 def purchase_outcomes_hourly(

@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehall.operators.joins import relevant_to
+from tradehall.sources.scratch import materialize
 from tradehall.table import Table
 
 
@@ -55,11 +56,15 @@ class Warehouse(ABC):
                 raise MissingTableError(f"table {table.name} does not exist")
 
     def matching(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``, which must hold each key once."""
-        return self._around(table, rows).join(rows.select(*table.key), list(table.key), "left_semi")
+        """A copy of the stored rows whose key occurs in ``rows``, which must hold each key once."""
+        if not self.exists(table):
+            return table.empty(self.spark)
+        return materialize(self._around(table, rows).join(rows.select(*table.key), list(table.key), "left_semi"))
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored. For a small batch the table is scanned but not shuffled."""
+        if not self.exists(table):
+            return rows
         stored_keys = relevant_to(rows, self._around(table, rows).select(*table.key), *table.key)
         return rows.join(stored_keys, list(table.key), "left_anti")
 
@@ -78,6 +83,4 @@ class Warehouse(ABC):
 
     def _around(self, table: Table, rows: DataFrame) -> DataFrame:
         """The part of the table that can hold the keys of ``rows``: their partitions, if the key decides those."""
-        if not self.exists(table):
-            return table.empty(self.spark)
         return self.read(table, table.partitions_of(rows) if table.partition_by in table.key else None)

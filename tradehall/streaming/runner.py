@@ -29,11 +29,13 @@ class StreamRunner:
     """Starts a stream that resumes from ``checkpoint``, a folder that all executors share.
 
     With an ``interval`` the stream takes a batch that often until it is stopped. Without one it works off
-    what has arrived and ends.
+    what has arrived and ends. The first start fixes the number of state partitions for good: the session's
+    shuffle partitions if it sets them, else ``state_partitions``.
     """
 
     checkpoint: str
     interval: timedelta | None = None
+    state_partitions: int = 200
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
@@ -51,7 +53,7 @@ class StreamRunner:
 
         trigger = {"processingTime": _interval(self.interval)} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_stored).trigger(**trigger)
-        with preferring(spark, _STATE_ON_DISK):
+        with preferring(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
             return writer.start(checkpointLocation=self.checkpoint)
 
 
