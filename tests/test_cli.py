@@ -12,11 +12,12 @@ import pytest
 
 import tradehall
 from tests.shop import document
-from tests.support import assert_same_rows, at, frame, write_extract
+from tests.support import assert_same_rows, at, frame, rows_of, write_extract
 from tradehall import cli, schemas
 from tradehall.catalog.loading import STARTER_PRODUCTS
 from tradehall.commands import COMMANDS
 from tradehall.plans import housekeeping
+from tradehall.purchases.checkout import SALES
 from tradehall.settings import Settings
 from tradehall.sources.catalog_warehouse import CatalogWarehouse
 from tradehall.table import Table
@@ -87,12 +88,17 @@ def test_a_report_takes_its_options_and_writes_its_result(spark, run, tmp_path):
 
 
 def test_housekeeping_merges_files_and_lists_those_it_replaced(spark, run, warehouse, tmp_path):
+    topic = Settings.from_environment().open_topic(spark)
     for number in range(2):
         warehouse.append(schemas.VISITS, frame(spark, schemas.VISITS, [(number, 1, None)]))
+        topic.send(frame(spark, SALES, [(number, at(), 1, "lamp", f"sale-{number}", 2.0, 7)]))
+    messages = rows_of(topic.sent())
+
     assert run("compact-tables") == 0
+    assert len(warehouse.read(schemas.VISITS).inputFiles()) == len(topic.sent().inputFiles()) == 1
+    assert_same_rows(topic.sent(), messages)
     assert run("unused-folders", "--output", tmp_path / "unused") == 0
-    assert len(warehouse.read(schemas.VISITS).inputFiles()) == 1
-    assert spark.read.parquet(str(tmp_path / "unused")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "unused")).count() == 4
 
 
 def test_housekeeping_knows_every_table_that_a_job_writes():

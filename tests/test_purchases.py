@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 
 from tests.shop import CUSTOMER_ID, DESK, SELLER_ID, message
@@ -111,19 +112,37 @@ def test_only_sales_without_a_message_are_sent_again(spark, shop, topic):
     assert sent_ids(topic) == sorted(sold[2:4])
 
 
-def test_each_foreign_message_settles_the_latest_open_sale_before_it(spark, either_size):
+def test_each_foreign_message_settles_the_latest_open_sale_before_it(spark, data_dir):
+    open_sales = defaultdict(list)
+    events = select(data_dir, "SELECT * FROM sales_and_deliveries ORDER BY happened_at, request_id NULLS LAST")
+    for customer, product, request_id, time in events:
+        if request_id is None:
+            del open_sales[customer, product][-1:]
+        else:
+            open_sales[customer, product].append((customer, product, time))
+    lost = queries.find_unpublished_purchases(spark, data_dir).select("customer_id", "product_id", "received_at")
+    assert_same_rows(lost, [sale for left in open_sales.values() for sale in left])
+
+
+def test_a_message_may_precede_its_request_only_by_the_skew_of_the_clocks(spark):
+    requested = {1: at(seconds=60), 2: at(hours=1, seconds=61)}
+    sales = [(who, time, who, "lamp", f"sale-{who}", 20.0, SELLER_ID) for who, time in requested.items()]
+    records = records_of(spark, [message("foreign-1", customer_id=1), message("foreign-2", customer_id=2)])
+    assert_same_rows(reconciliation.unpublished_sales(frame(spark, checkout.SALES, sales), records), sales[1:])
+
+
+def test_sales_and_messages_of_a_busy_customer_are_matched_like_brackets(spark, either_size):
     draw = random.Random(6)
-    events = [(minute, draw.choice([1, 1, 1, 2, 3]), draw.random() < 0.5) for minute in range(200)]
-    open_sales = {1: [], 2: [], 3: []}
-    sales, records = [], []
-    for minute, customer, is_sale in events:
-        if is_sale:
+    sales, records, open_sales = [], [], defaultdict(list)
+    for minute in range(200):
+        customer = draw.choice([1, 1, 1, 2, 3])
+        if draw.random() < 0.5:
             sales.append((minute, at(minutes=minute), customer, "lamp", f"sale-{minute}", 20.0, SELLER_ID))
-            open_sales[customer].append((minute,))
+            open_sales[customer].append(sales[-1])
         else:
             records.append((0, minute, at(minutes=minute), message(f"foreign-{minute}", customer_id=customer)))
             del open_sales[customer][-1:]
 
     inputs = frame(spark, checkout.SALES, sales), frame(spark, PURCHASE_MESSAGES, records)
     lost = reconciliation.unpublished_sales(*inputs, clock_skew=timedelta(0))
-    assert_same_rows(lost.select("request_id"), [sale for left in open_sales.values() for sale in left])
+    assert_same_rows(lost, [sale for left in open_sales.values() for sale in left])

@@ -117,6 +117,14 @@ def test_each_submission_is_answered_once(spark, inbox, awkward_dir):
     assert_same_rows(submission_outcomes(warehouse), select(awkward_dir, "SELECT * FROM submit_products"))
 
 
+def test_each_document_is_appended_once(spark, inbox, awkward_dir):
+    warehouse = new_warehouse(spark, awkward_dir, schemas.PRODUCTS)
+    inbox.feed_awkwardly(
+        lambda runner, sent: services.stream_product_documents(runner, warehouse, sent), schemas.PRODUCT_DOCUMENTS
+    )
+    assert_same_rows(warehouse.read(schemas.PRODUCTS), select(awkward_dir, "SELECT * FROM ingest_products"))
+
+
 def test_a_stream_does_not_start_without_its_table(inbox, warehouse):
     with pytest.raises(MissingTableError):
         services.stream_products(inbox.runner, warehouse, inbox.stream(schemas.PRODUCT_SUBMISSIONS))
@@ -141,6 +149,17 @@ def test_a_late_logout_never_moves_an_end_back(spark, inbox, awkward_dir):
     assert_same_rows(logged_out_sessions(warehouse), select(awkward_dir, "SELECT * FROM stream_logouts"))
 
 
+def test_one_stream_opens_each_session_once_and_closes_others(spark, inbox, awkward_dir):
+    warehouse = new_warehouse(spark, awkward_dir, schemas.USERS, schemas.SESSIONS)
+    inbox.feed_awkwardly(
+        lambda runner, *calls: services.stream_sessions(runner, warehouse, *calls),
+        schemas.LOGIN_ATTEMPTS,
+        schemas.SESSION_REQUESTS,
+        stop_after=2,
+    )
+    assert_same_rows(warehouse.read(schemas.SESSIONS), select(awkward_dir, "SELECT * FROM stream_sessions"))
+
+
 def test_the_archive_keeps_the_first_record_even_if_it_arrives_last(spark, inbox, awkward_dir):
     warehouse = new_warehouse(spark, awkward_dir, schemas.PURCHASES)
     [(sell_id,)] = select(awkward_dir, "SELECT max(sell_id) FROM unarchived")

@@ -76,6 +76,7 @@ _FUNCTIONS = (
     services.stream_registrations,
     services.stream_logins,
     services.stream_logouts,
+    services.stream_sessions,
     services.stream_purchase_archive,
     aggregates.stream_seller_revenue,
     aggregates.stream_trending_products,

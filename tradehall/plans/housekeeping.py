@@ -11,7 +11,9 @@ from tradehall.purchases import archive, checkout, messages
 from tradehall.schemas import SESSIONS, STORED_PRODUCTS, STORED_PURCHASES, STORED_USERS, VISITS
 from tradehall.sources.compaction import TARGET_FILE_BYTES, compact
 from tradehall.sources.folder_warehouse import FolderWarehouse
+from tradehall.sources.topic import Topic
 from tradehall.streaming import aggregates, alerts, spells
+from tradehall.table import Table
 
 # Every table that a job may have written, with all of its columns.
 TABLES = (
@@ -45,13 +47,18 @@ TABLES = (
 )
 
 
-def compact_tables(warehouse: FolderWarehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge the small files of every table. Run it while no other job writes."""
-    for table in filter(warehouse.exists, TABLES):
-        compact(warehouse, table, target_file_bytes)
+def _everything(warehouse: FolderWarehouse, topic: Topic) -> list[tuple[FolderWarehouse, Table]]:
+    return [*((warehouse, table) for table in TABLES), (topic.store, topic.messages)]
 
 
-def unused_folders(warehouse: FolderWarehouse) -> DataFrame:
+def compact_tables(warehouse: FolderWarehouse, topic: Topic, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files of every table and of the topic's folder. Run it while no other job writes."""
+    for store, table in _everything(warehouse, topic):
+        if store.exists(table):
+            compact(store, table, target_file_bytes)
+
+
+def unused_folders(warehouse: FolderWarehouse, topic: Topic) -> DataFrame:
     """List the folders that no table uses any more. They may be deleted once earlier readers have ended."""
-    folders = [(folder,) for table in TABLES for folder in warehouse.unused_folders(table)]
+    folders = [(folder,) for store, table in _everything(warehouse, topic) for folder in store.unused_folders(table)]
     return warehouse.spark.createDataFrame(folders, "folder string")

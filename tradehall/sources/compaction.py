@@ -40,12 +40,10 @@ def compact(warehouse: FolderWarehouse, table: Table, target_bytes: int = TARGET
         return before
 
     rows = warehouse.read(table, partitions)
-    # A row's place, unlike its content, also spreads equal rows, and is the same when a task is retried.
-    placed = rows.select(
-        "*",
-        table.partition_value().alias("partition"),
-        F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place"),
-    )
+    # A row's number, which only Parquet tells, also spreads equal rows, and is the same when a task is retried.
+    identity = ["_metadata.row_index"] if table.format == "parquet" else table.columns
+    place = F.xxhash64("_metadata.file_path", *identity)
+    placed = rows.select("*", table.partition_value().alias("partition"), place.alias("place"))
     allotted = lookup(placed, crowded.select("partition", "wanted"), "partition", skew=Skew(placed, "place"))
     regrouped = allotted.repartition("partition", F.pmod("place", "wanted"))
 

@@ -41,9 +41,9 @@ class Topic:
         self.spark = spark
         self.brokers = brokers
         self.name = name
-        self._store = FolderWarehouse(spark, folder)
+        self.store = FolderWarehouse(spark, folder)
         week = required("week", DATE)
-        self._messages = Table(name, (*MESSAGE_FIELDS, week), ("sell_id", "week"), "week", "json")
+        self.messages = Table(name, (*MESSAGE_FIELDS, week), ("sell_id", "week"), "week", "json")
         self._lines = Table(name, (required("value", TEXT), week), partition_by="week", format="text")
 
     def send(self, sales: DataFrame, again: bool = False) -> None:
@@ -51,20 +51,16 @@ class Topic:
 
         ``again`` is for sales that the brokers are known to have lost: it hands all of them to Kafka.
         """
-        unsent = self._store.absent(self._messages, sales.withColumn("week", times.week("received_at")))
+        unsent = self.store.absent(self.messages, sales.withColumn("week", times.week("received_at")))
         if self.brokers:
             unsent = materialize(unsent)
             self._produce(to_kafka_records(sales if again else unsent))
-        self._store.append(self._messages, unsent)
-
-    def _produce(self, records: DataFrame) -> None:
-        records.write.option("kafka.bootstrap.servers", self.brokers).save(format="kafka", topic=self.name)
+        self.store.append(self.messages, unsent)
 
     def sent(self) -> DataFrame:
         """The ``payload`` of every message sent so far."""
-        if not self._store.exists(self._lines):
-            return self._lines.empty(self.spark).select(F.col("value").alias("payload"))
-        return self._store.read(self._lines).select(F.col("value").alias("payload"))
+        lines = self.store.read(self._lines) if self.store.exists(self._lines) else self._lines.empty(self.spark)
+        return lines.select(F.col("value").alias("payload"))
 
     def subscribe(self) -> DataFrame:
         """The Kafka topic from its beginning, as a stream of ``purchase_messages``."""
@@ -75,3 +71,6 @@ class Topic:
             maxOffsetsPerTrigger=MAX_BATCH_RECORDS,
         )
         return from_kafka_records(records)
+
+    def _produce(self, records: DataFrame) -> None:
+        records.write.option("kafka.bootstrap.servers", self.brokers).save(format="kafka", topic=self.name)

@@ -75,6 +75,14 @@ def stream_logouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged_out_sessions(warehouse)
 
 
+def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions after one stream served both the login attempts and the logouts."""
+    warehouse, extract = new_warehouse(spark, data_dir, SESSIONS), Extract(spark, data_dir)
+    inputs = stream(spark, data_dir, LOGIN_ATTEMPTS, SESSION_REQUESTS)
+    services.stream_sessions(new_runner(spark), warehouse, *inputs, extract).awaitTermination()
+    return warehouse.read(SESSIONS)
+
+
 def stream_purchase_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the streamed topic added to the archive."""
     warehouse = new_warehouse(spark, data_dir, PURCHASES)

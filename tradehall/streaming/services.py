@@ -7,6 +7,7 @@ the warehouse unless another ``source`` is given.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradehall.accounts.registration import register_users
@@ -83,6 +84,24 @@ def stream_logouts(runner: StreamRunner, warehouse: Warehouse, session_requests:
     return runner.start(session_requests, lambda batch, _: close_sessions(warehouse, batch))
 
 
+def stream_sessions(
+    runner: StreamRunner,
+    warehouse: Warehouse,
+    login_attempts: DataFrame,
+    session_requests: DataFrame,
+    source: TableSource | None = None,
+) -> StreamingQuery:
+    """Serve logins and logouts in one stream, since the sessions table can have only one writer."""
+    warehouse.require(SESSIONS)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        attempts = batch.where(F.isnull("endpoint")).select(*login_attempts.columns)
+        open_sessions(warehouse, attempts, (source or warehouse).read(USERS))
+        close_sessions(warehouse, batch)
+
+    return runner.start(login_attempts.unionByName(session_requests, allowMissingColumns=True), handle)
+
+
 def stream_purchase_archive(
     runner: StreamRunner, warehouse: Warehouse, purchase_messages: DataFrame
 ) -> StreamingQuery:
