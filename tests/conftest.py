@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.log.level": "FATAL",
+            # Generated code that does not compile should fail a test, not quietly slow a job down.
+            "spark.sql.codegen.fallback": "false",
             # A zone with daylight saving time, on which no result may depend.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -203,6 +203,17 @@ def test_trends_count_each_request_once(inbox, warehouse, awkward_dir):
     assert_same_rows(warehouse.read(aggregates.TRENDING_PRODUCTS), expected)
 
 
+def test_a_horizon_frees_the_state_of_past_trends_and_keeps_their_result(inbox, warehouse):
+    for number, day in enumerate((0, 10)):
+        inbox.deliver(schemas.PURCHASE_REQUESTS, [(number, at(days=day), None, "lamp")])
+        calls = inbox.stream(schemas.PURCHASE_REQUESTS)
+        query = aggregates.stream_trending_products(inbox.runner, warehouse, calls, horizon=timedelta(days=2))
+        query.awaitTermination()
+    assert [operator.numRowsRemoved for operator in query.lastProgress.stateOperators] == [2, 1]
+    expected = [(at(days=day, hours=-back), 1, "lamp", 1) for day in (0, 10) for back in (0, 6, 12, 18)]
+    assert_same_rows(warehouse.read(aggregates.TRENDING_PRODUCTS), expected)
+
+
 def test_late_visits_extend_and_join_spells(inbox, warehouse, awkward_dir):
     inbox.feed_awkwardly(
         lambda runner, visits: spells.stream_visit_spells(runner, warehouse, visits), schemas.VISITS, stop_after=0

@@ -23,6 +23,7 @@ from tradehall.schemas import (
 )
 from tradehall.sources.extract import Extract
 
+# Trials take a fixed time for the present by default, so that two of them can be compared.
 PRESENT = datetime(2025, 7, 1)
 
 

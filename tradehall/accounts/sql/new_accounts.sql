@@ -1,3 +1,4 @@
+-- The registrations that open an account, with the ids that they get.
 WITH winners AS (
     SELECT *, count(*) OVER (PARTITION BY user_login) AS eligible_requests
     FROM (SELECT DISTINCT * FROM registrations) ANTI JOIN users USING (user_login)

@@ -1,3 +1,4 @@
+-- Each account's counts of the activities by which it is scored.
 WITH calls AS (SELECT * FROM purchase_answers)
 SELECT user_id,
        (SELECT count(DISTINCT request_id) FROM login_attempts WHERE user_login = u.user_login AND verified) AS logins,

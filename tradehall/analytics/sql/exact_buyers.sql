@@ -1,3 +1,4 @@
+-- The true numbers of buyers, which the stored summaries estimate.
 WITH bought AS (
     SELECT seller_id, CAST(date_trunc('month', record_time) AS DATE) AS sale_month, customer_id FROM purchases
 )

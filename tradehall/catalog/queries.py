@@ -17,6 +17,7 @@ from tradehall.schemas import (
 )
 from tradehall.sources.scratch import scratch_path
 
+# Trials stamp a fixed time by default, so that two of them can be compared.
 LOAD_TIME = datetime(2025, 7, 1)
 
 

@@ -1,3 +1,4 @@
+-- Each product document with its decoded fields and whether it is valid.
 WITH parsed AS (
     SELECT DISTINCT document_id, received_at, if(json_valid(payload), payload, 'null') AS body FROM product_documents
 ), typed AS (

@@ -1,3 +1,4 @@
+-- The one catalog row that counts for each product id.
 SELECT *
 FROM products
 QUALIFY row_number() OVER (

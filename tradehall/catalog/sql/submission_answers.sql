@@ -1,3 +1,4 @@
+-- Each submission with its status and the catalog row that it would become.
 SELECT r.request_id,
        CASE WHEN r.product_name IS NULL OR r.product_description IS NULL OR r.category IS NULL
                  OR NOT coalesce(isfinite(TRY_CAST(r.price AS FLOAT)), false) THEN 422

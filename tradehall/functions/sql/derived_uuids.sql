@@ -1,3 +1,4 @@
+-- The id that each request gives its sale, product or session.
 WITH requests (kind, request_id) AS (
     SELECT 'sale', request_id FROM purchase_requests
     UNION SELECT 'product', request_id FROM product_submissions

@@ -9,6 +9,7 @@ from tradehall.plans.trial import new_warehouse, read
 from tradehall.schemas import PRODUCT_SUBMISSIONS, PRODUCTS, PURCHASES
 from tradehall.sources.scratch import scratch_path
 
+# By default, purchases from these days on are held out to measure the models against.
 HISTORY_END = date(2025, 4, 1)
 FORECAST_START = date(2025, 4, 17)
 

@@ -1,3 +1,4 @@
+-- Each purchase request with its caller, its offer and its status.
 SELECT r.*, s.user_id, least(s.session_end, s.session_start + INTERVAL 24 HOUR) AS deadline, s.session_end,
        p.price, p.seller_id,
        CASE WHEN r.product_id IS NULL THEN 422

@@ -1 +1,2 @@
+-- Each archived sale once.
 SELECT DISTINCT * FROM purchases

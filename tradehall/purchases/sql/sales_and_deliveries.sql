@@ -1,3 +1,4 @@
+-- Accepted requests and, without a request_id, the first valid message of each sale on the topic.
 SELECT user_id AS customer_id, product_id, request_id, received_at AS happened_at
 FROM purchase_answers
 WHERE status = 200

@@ -1,3 +1,4 @@
+-- The topic's valid records, decoded.
 WITH parsed AS (SELECT DISTINCT *, if(json_valid(payload), payload, 'null') AS body FROM purchase_messages),
 typed AS (
     SELECT topic_partition, topic_offset, body ->> 'sell_id' AS sell_id,

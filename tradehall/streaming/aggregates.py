@@ -26,6 +26,10 @@ SELLER_REVENUE = Table(
     partition_by="last_sale",
 )
 
+# The length of a trend's windows, and the hours of the day at which they start.
+WINDOW_HOURS = 24
+START_HOURS = (0, 6, 12, 18)
+
 TRENDING_PRODUCTS = Table(
     "trending_products",
     (
@@ -60,6 +64,30 @@ def stream_seller_revenue(
     return runner.start(totals.drop("window"), lambda changed, _: warehouse.upsert(SELLER_REVENUE, changed), "update")
 
 
+def _window_counts(requests: DataFrame) -> DataFrame:
+    """The ``requests`` per ``window_start`` and product.
+
+    The windows that start on one day share a row of state, which saves over half of the state's rows.
+    """
+    span = F.window("event_time", f"{START_HOURS[-1] + WINDOW_HOURS} hours", "1 day")
+    midnight = times.from_instant("window.start")
+    counters = [
+        F.struct(
+            (midnight + F.lit(start * times.HOUR)).alias("window_start"),
+            F.count_if(F.col("hour").between(start, start + WINDOW_HOURS - 1)).alias("requests"),
+        )
+        for start in START_HOURS
+    ]
+    return (
+        requests.select(span, "product_id", "received_at")
+        .withColumn("hour", times.elapsed(midnight, "received_at", times.HOUR))
+        .groupBy("window", "product_id")
+        .agg(F.array(*counters).alias("counters"))
+        .select("product_id", F.inline("counters"))
+        .where(F.col("requests") > 0)
+    )
+
+
 def stream_trending_products(
     runner: StreamRunner,
     warehouse: Warehouse,
@@ -73,12 +101,7 @@ def stream_trending_products(
     """
     warehouse.create(TRENDING_PRODUCTS)
     asked = purchase_requests.where(F.isnotnull("product_id")).select("request_id", "received_at", "product_id")
-    counts = (
-        first_arrivals(asked, "request_id", "received_at", horizon)
-        .groupBy(F.window("event_time", "24 hours", "6 hours"), "product_id")
-        .agg(F.count("*").alias("requests"))
-        .select(times.from_instant("window.start").alias("window_start"), "product_id", "requests")
-    )
+    counts = _window_counts(first_arrivals(asked, "request_id", "received_at", horizon))
 
     def leading(rows: DataFrame) -> DataFrame:
         return top_per_key(rows, ["window_start"], [F.desc("requests"), "product_id"], count)
