@@ -1,4 +1,7 @@
-"""Streams fed out of order, in several batches, with copies across batches and a stop in mid-batch."""
+"""Streams fed out of order, in several batches, with copies across batches and a stop in mid-batch.
+
+All tokens and payloads are made up for the tests.
+"""
 
 import json
 import uuid

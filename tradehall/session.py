@@ -59,6 +59,12 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, as far as Spark knows it. Runs no job."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+
+
 def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
     """The results of ``job`` for a few independent ``arguments``, run at once so that no executor waits."""
     with ThreadPoolExecutor() as pool:

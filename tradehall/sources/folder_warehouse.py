@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradehall.schemas import TEXT
-from tradehall.session import preferring
+from tradehall.session import input_bytes, preferring
 from tradehall.sources.folder import Folder
 from tradehall.sources.warehouse import MissingTableError, Warehouse
 from tradehall.table import Table
@@ -34,8 +34,9 @@ log = logging.getLogger(__name__)
 _NOT_IN_STEM = "[^A-Za-z0-9]+"
 _STEM_LENGTH = 40
 
-# A small write costs by its number of files, not its bytes, so it should not be left to a single task.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# A writing task's share is measured in shuffled bytes, of which a stored byte makes about two.
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**20, 128 * 2**20
+_SHUFFLE_GROWTH = 2
 
 
 def _by_text(table: Table) -> bool:
@@ -73,6 +74,15 @@ def _folders_of(table: Table, folders: list[str], partitions: Collection) -> lis
     return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
 
+def _task_sizes(rows: DataFrame) -> dict[str, str]:
+    """Settings that give every core a share of a write, also of one that is far too small for full-size files."""
+    share = _SHUFFLE_GROWTH * input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+
+
 class FolderWarehouse(Warehouse):
     """A warehouse under ``root``, on any file system that Spark can write to."""
 
@@ -170,7 +180,7 @@ class FolderWarehouse(Warehouse):
         rows, settings = table.conform(rows).withColumn(folder, _folder_value(table)), {}
         if rebalance and table.partition_by:
             # Gathers a small partition into one file, and splits a large one over many tasks.
-            rows, settings = rows.hint("rebalance", folder), _SPREAD_SMALL_WRITES
+            rows, settings = rows.hint("rebalance", folder), _task_sizes(rows)
         with preferring(rows.sparkSession, settings):
             rows.write.partitionBy(folder).save(path, table.format)
         return self._folders_in(table, load)
