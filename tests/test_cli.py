@@ -3,6 +3,7 @@
 import json
 import os
 import pkgutil
+import shutil
 import subprocess
 import sys
 from importlib import import_module
@@ -11,7 +12,7 @@ from pathlib import Path
 import pytest
 
 import tradehall
-from tests.shop import document
+from tests.shop import USER_ROWS, document
 from tests.support import assert_same_rows, at, frame, rows_of, write_extract
 from tradehall import cli, schemas
 from tradehall.catalog.loading import STARTER_PRODUCTS
@@ -55,6 +56,13 @@ def test_a_missing_input_is_named(run, caplog):
     assert "--product-documents is not given" in caplog.text
 
 
+def test_importing_the_wrong_file_leaves_the_table_as_it_was(run, shop, tmp_path):
+    extract = Path(write_extract(tmp_path / "extract", {schemas.VISITS: [(1, 1, None)]}))
+    shutil.copy(extract / "visits.parquet", extract / "users.parquet")
+    assert run("import-tables", "--tables", extract, "--names", "users") == 1
+    assert_same_rows(shop.read(schemas.USERS), USER_ROWS)
+
+
 def test_a_product_goes_from_its_seller_to_a_new_customer(spark, run, warehouse, tmp_path, monkeypatch):
     monkeypatch.setenv("TRADEHALL_PASSWORD_HASH_B", "hash-b")
     morning = write_extract(

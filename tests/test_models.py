@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, frame, rows_of, select, write_extract
-from tradehall.models import jobs, queries, recommendations, segments
+from tests.support import assert_same_rows, at, frame, rows_named, rows_of, select, write_extract
+from tradehall.models import demand, jobs, queries, recommendations, segments
 from tradehall.models.queries import FORECAST_START, HISTORY_END
 from tradehall.plans.trial import read
 from tradehall.schemas import PRODUCT_SUBMISSIONS, PRODUCTS, PURCHASES
@@ -133,6 +133,20 @@ def test_the_forecast_beats_the_recent_mean(spark, warehouse, large_sample_dir):
     assert reported(warehouse) == pytest.approx({"forecast_error": error, "baseline_error": baseline_error})
 
 
+def test_with_many_sales_the_forecast_follows_growth_and_each_categorys_own_week(spark):
+    draw = np.random.default_rng(7)
+    weeks = {"leisure": [800] * 5 + [1_400] * 2, "office": [600] * 5 + [300] * 2, "rare": [2] * 7}
+    days = [FORECAST_START + timedelta(days=offset) for offset in range(-105, 14)]
+    sold = [
+        (category, day, int(draw.poisson(week[day.weekday()] * 1.003**number)))
+        for category, week in weeks.items()
+        for number, day in enumerate(days)
+    ]
+    daily = rows_named(spark, "category day units", sold)
+    errors = demand.forecast_errors(demand.forecast_category_demand(daily, FORECAST_START), daily).first()
+    assert errors.forecast_error < 0.5 * errors.baseline_error
+
+
 def before(cutoff: date):
     return lambda sales: [sale for sale in sales if sale[-1].date() < cutoff]
 

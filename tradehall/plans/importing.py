@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from tradehall.operators.constraints import insist_on_required
 from tradehall.schemas import SESSIONS, STORED_PRODUCTS, STORED_PURCHASES, STORED_USERS, VISITS
 from tradehall.session import side_by_side
 from tradehall.sources.extract import TableSource
@@ -15,10 +16,14 @@ _WITH_COPIES = (VISITS, STORED_PURCHASES)
 
 
 def import_tables(warehouse: Warehouse, source: TableSource, names: Sequence[str] = tuple(_TABLES)) -> None:
-    """Replace the named tables with those of an extract, without checking any constraint."""
+    """Replace the named tables with those of an extract.
+
+    A null in a required column fails that table's import and leaves it as it was. Keys and references are
+    not checked; ``load_accounts`` does that.
+    """
 
     def take_over(table: Table) -> None:
-        rows = source.read(table)
+        rows = insist_on_required(source.read(table), table)
         warehouse.replace(table, rows.distinct() if table in _WITH_COPIES else rows)
 
     side_by_side(warehouse.spark, take_over, [_TABLES[name] for name in names])
