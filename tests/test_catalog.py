@@ -132,6 +132,22 @@ def test_a_stopped_deduplication_keeps_every_removed_row_aside_once(spark, shop)
     assert_same_rows(shadowed, [(*LAMP, 2), (*DEARER_LAMP, 1)])
 
 
+def test_a_late_copy_does_not_bring_back_a_row_that_was_set_aside(spark, shop):
+    documents = documents_of(spark, [document("lamp")])
+    loading.ingest_products(shop, documents)
+    maintenance.deduplicate_catalog(shop)
+    loading.ingest_products(shop, documents)
+    assert_same_rows(scan_products(shop), [LAMP, DESK])
+
+
+def test_a_late_copy_does_not_list_a_product_again_that_was_updated_since(spark, shop):
+    call = frame(spark, PRODUCT_SUBMISSIONS, [(1, at(), "seller", "Chair", "", "Seats", 1.0)])
+    submissions.submit_products(shop, call, shop.read(SESSIONS), shop.read(USERS))
+    loading.upsert_products(shop, documents_of(spark, [document(scan_products(shop, ["Seats"]).first().product_id)]))
+    submissions.submit_products(shop, call, shop.read(SESSIONS), shop.read(USERS))
+    assert_same_rows(scan_products(shop, ["Seats"]).select("price"), [(NARROWED_PRICE,)])
+
+
 def test_merging_spellings_changes_only_the_category(shop):
     maintenance.merge_category_spellings(shop)
     assert_same_rows(scan_products(shop), [LAMP, (*DEARER_LAMP[:3], "Lighting", *DEARER_LAMP[4:]), DESK])

@@ -1,5 +1,6 @@
 """The jobs that put products into the catalog."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tradehall.catalog.documents import sort_out_documents
 from tradehall.catalog.listings import first_listings
+from tradehall.catalog.maintenance import SHADOWED_PRODUCTS
 from tradehall.functions import money, times
 from tradehall.operators.constraints import insist_on_required
 from tradehall.operators.joins import lookup
@@ -50,7 +52,10 @@ def append_products(warehouse: Warehouse, product_rows: DataFrame, load_time: da
 def ingest_products(warehouse: Warehouse, product_documents: DataFrame) -> None:
     """Append each valid JSON document to the existing catalog once, and set the invalid ones aside."""
     warehouse.require(STORED_PRODUCTS)
-    warehouse.append_new(STORED_PRODUCTS, sort_out_documents(warehouse, product_documents))
+    valid = sort_out_documents(warehouse, product_documents)
+    # A document whose row deduplication has since set aside was appended all the same.
+    not_set_aside = warehouse.absent(replace(SHADOWED_PRODUCTS, key=STORED_PRODUCTS.key), valid)
+    warehouse.append_new(STORED_PRODUCTS, not_set_aside)
 
 
 def upsert_products(warehouse: Warehouse, product_documents: DataFrame) -> None:
@@ -71,15 +76,15 @@ def upsert_products(warehouse: Warehouse, product_documents: DataFrame) -> None:
 
 
 def _updated(listings: DataFrame, sent: DataFrame) -> DataFrame:
-    """One row per id in either. An id's latest document sets everything but ``created_at``."""
-    changing = [name for name in STORED_PRODUCTS.columns if name not in ("product_id", "created_at")]
+    """One row per id in either. An id's latest document sets everything but when and by what it was created."""
+    changing = [name for name in STORED_PRODUCTS.columns if name not in ("product_id", "created_at", "origin")]
     updates = sent.groupBy("product_id").agg(
         F.max(F.struct("received_at", "document_id", *changing)).alias("latest"),
-        F.min("received_at").alias("first_received"),
+        F.min(F.struct("created_at", "origin")).alias("first"),
     )
     latest = F.col("latest")
     return listings.join(updates, "product_id", "full").select(
         "product_id",
-        F.coalesce("created_at", "first_received").alias("created_at"),
+        *(F.coalesce(name, f"first.{name}").alias(name) for name in ("created_at", "origin")),
         *(F.when(latest.isNull(), F.col(name)).otherwise(latest[name]).alias(name) for name in changing),
     )
