@@ -20,7 +20,7 @@ VALUES = {
     "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "ssn": ["123-45-6789"],
-    "phone": ["+1 (202) 555-0143", "202.555.0143", "+12025550143", "+44 20 7946 0958"],
+    "phone": ["+1 (202) 555-0143", "202.555.0143", "+12025550143", "+44 20 7946 0958", "+1 (017) 555-0143"],
     "ipv4": ["192.0.2.17"],
     "date": ["1990-12-25", "25.12.1990", "12/25/1990", "25/12/1990", "2/29/2000", "1.3.2024"],
 }

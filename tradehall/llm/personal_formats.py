@@ -65,7 +65,11 @@ def _phone(value: str, permutation: Permutation) -> str | None:
     number = _digits_of(value)
     if value.startswith("+") and not value.startswith("+1"):
         return _refilled(value, number[:2] + _permuted_characters(number[2:], permutation, f"phone {number[:2]}"))
-    parts = _permuted_parts([number[-10:-7], number[-7:-4], number[-4:]], _NANP_PARTS, permutation, "phone")
+    written, options = [number[-10:-7], number[-7:-4], number[-4:]], _NANP_PARTS
+    if value.startswith("+1"):
+        # With its country prefix, even a mistyped number is clearly someone's. Its faulty parts stay faulty.
+        options = [valid if int(part) in valid else range(valid.start) for part, valid in zip(written, options)]
+    parts = _permuted_parts(written, options, permutation, "phone")
     return parts and _refilled(value, number[:-10] + "".join(parts))
 
 
