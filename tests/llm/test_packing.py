@@ -80,18 +80,18 @@ def test_dominant_sets_are_fixed_and_the_rest_goes_to_the_fullest_bin():
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from([*" \n\v ́Σ", "'s", "<|endoftext|>"])).map("".join)))
-def test_remembering_words_changes_no_id(name, texts):
+@given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from([*" \n\v ́Σ.,aÉ", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"])).map("".join)))
+def test_encoding_word_by_word_changes_no_id(name, texts):
     tokenizer, encoder = coders(name)
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == expected
 
 
-def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr("tradehall.llm.tokens.REMEMBERED_WORDS", 10)
+def test_odd_texts_and_all_pairs_of_early_code_points_get_the_tokenizers_ids():
     tokenizer, encoder = coders()
-    for text in ODD_TEXTS[1:] * 2:
+    pairs = " ".join(f"{chr(a)}{chr(b)} x{chr(a)}{chr(b)}." for a in range(310) for b in range(310))
+    for text in [*ODD_TEXTS[1:], pairs]:
         assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 

@@ -20,11 +20,13 @@ from tradehall.llm.corpus import whole_text
 SLICE_BYTES = 2**21
 
 
-def from_texts(function: Callable[..., pa.Array], return_type: str, *others: Column) -> Column:
+def from_texts(
+    function: Callable[..., pa.Array], return_type: str, *others: Column, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """The column that ``function`` computes from arrays of texts, never null, and of the ``others``."""
 
     def by_slices(*columns: pa.Array) -> pa.Array:
-        parts = bounded_slices(pc.binary_length(columns[0]).to_numpy(), SLICE_BYTES)
+        parts = bounded_slices(pc.binary_length(columns[0]).to_numpy(), slice_bytes)
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
     return F.arrow_udf(by_slices, return_type)(F.make_valid_utf8(whole_text()), *others)

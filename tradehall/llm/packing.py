@@ -26,6 +26,9 @@ from tradehall.sources.scratch import materialize
 GROUP_TOKENS = 2**24
 GROUP_PIECES = 100_000
 
+# The more text is tokenized at once, the more of its words are repeats.
+TOKENIZED_BYTES = 16 * 2**20
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Each row's ids, followed by ``end_id``, in pieces of ``capacity``, of which only the last may be shorter.
@@ -42,7 +45,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
         cuts = np.concatenate([*map(np.arange, offsets[:-1], offsets[1:], [capacity] * len(texts)), offsets[-1:]])
         return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), pack_runs(ended, cuts))
 
-    pieces = docs.select("doc_id", F.posexplode_outer(from_texts(cut, "array<binary>")).alias("piece", "ids"))
+    all_pieces = from_texts(cut, "array<binary>", slice_bytes=TOKENIZED_BYTES)
+    pieces = docs.select("doc_id", F.posexplode_outer(all_pieces).alias("piece", "ids"))
     length = (F.octet_length("ids") / TOKEN.itemsize).cast("long").alias("length")
     return pieces.select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"), length, "ids")
 

@@ -1,74 +1,97 @@
 """Turning texts into token ids with a ready-made tokenizer of the ``tokenizers`` library."""
 
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tradehall.llm.batches import offsets_of, ranges, split_words
+from tradehall.llm.batches import Parts, offsets_of, ranges, split_words
 
 TOKEN = np.dtype("<u4")
 
-# A process remembers the ids of at most about twice this many words.
-REMEMBERED_WORDS = 300_000
+# The letters of Latin-1, which every Unicode version treats alike, and the marks that commonly follow a word.
+_SMALL = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_CAPITAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
+_MARKS = ".,;:!?"
 
-_LONGEST_REMEMBERED = 64
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 500
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "Encoder":
-    """The process's encoder for a tokenizer's JSON, which keeps what it remembers from task to task."""
+    """The process's encoder for a tokenizer's JSON."""
     return Encoder(definition)
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without adding special tokens.
 
-    A vocabulary that marks the ends of words and drops white space encodes each word by itself. Most words of a
-    corpus are repeats, so these are encoded once and then looked up, which is several times as fast.
+    A vocabulary that marks word ends and ignores case and white space encodes each word by itself. Most words
+    of a batch are repeats, so each distinct one is encoded once, and those of small letters alone skip the
+    tokenizer's normalising. A probe tells whether a tokenizer is of this kind; any other gets whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._by_words = marks_word_ends and self._ids("a \t\n\v\f\rb") == self._ids("a") + self._ids("b")
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._full = Tokenizer.from_str(definition)
+        self._full.no_truncation()
+        self._full.no_padding()
+        self._bare = Tokenizer(self._full.model)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        suffix = getattr(self._full.model, "end_of_word_suffix", None)
+        vocabulary = self._full.get_vocab() if suffix else {}
+        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)])
+        probe, simplified = f"{_CAPITAL}{_MARKS} \t\n\v\f\r{_SMALL}", f"{_CAPITAL.lower()} {_MARKS} {_SMALL}"
+        self._by_words = bool(suffix) and _ids(self._full, probe) == _ids(self._bare, simplified)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the offsets of each text's ids in it."""
         if not self._by_words:
-            encoded = [self._ids(text) for text in texts.to_pylist()]
+            encoded = [_ids(self._full, text) for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(encoded), TOKEN), offsets_of([len(ids) for ids in encoded])
-
         words = split_words(texts)
-        spellings = self._spell(words.distinct.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, spellings), np.int64, len(spellings)) // TOKEN.itemsize
-        places = ranges(offsets_of(lengths)[words.ids], lengths[words.ids])
-        return np.frombuffer(b"".join(spellings), TOKEN)[places], offsets_of(words.totals(lengths[words.ids]))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _spell(self, words: list[str]) -> list[bytes]:
-        """The packed ids of distinct words. Words that no recent batch used are forgotten first."""
-        if len(self._recent) > REMEMBERED_WORDS:
-            self._older, self._recent = self._recent, {}
-        spellings = list(map(self._recent.get, words))
-        fetched = {word: self._older.get(word) for word, known in zip(words, spellings) if known is None}
-        unknown = [word for word, known in fetched.items() if known is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            fetched.update(self._encode_words(unknown[start : start + _WORDS_PER_CALL]))
-        self._recent.update(item for item in fetched.items() if len(item[0]) <= _LONGEST_REMEMBERED)
-        return [fetched[word] if known is None else known for word, known in zip(words, spellings)]
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, TOKEN).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN.itemsize
-        return {word: packed[start:stop] for word, (start, stop) in zip(words, pairwise(cuts.tolist()))}
+        stems = split_words(_simplified(words.distinct))
+        ids, offsets = _joined(stems, *self._encode_words(stems.distinct))
+        return _joined(words, ids, offsets, np.diff(offsets))
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of ``words`` in one array, and where each word's ids start and how many they are."""
+        is_plain = pc.match_substring_regex(words, f"^[{_SMALL}]+$").to_numpy(zero_copy_only=False)
+        plain = (_ids(self._bare, " ".join(call)) for call in _calls(words.filter(is_plain)))
+        ids = [np.fromiter(chain.from_iterable(plain), TOKEN)]
+        lengths = [np.diff(np.flatnonzero(np.isin(ids[0], self._word_ends)), prepend=-1)]
+        for call in _calls(words.filter(~is_plain)):
+            encoding = self._full.encode(call, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, TOKEN))
+            lengths.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(call)))
+
+        sizes, places = np.concatenate(lengths), np.argsort(np.argsort(~is_plain, kind="stable"))
+        return np.concatenate(ids), offsets_of(sizes)[places], sizes[places]
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _calls(words: pa.Array) -> list[list[str]]:
+    listed = words.to_numpy(zero_copy_only=False).tolist()
+    return [listed[start : start + _WORDS_PER_CALL] for start in range(0, len(listed), _WORDS_PER_CALL)]
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Ordinary words in lower case and apart from their marks, so that "Word," and "word" share their work."""
+    ordinary = pc.match_substring_regex(words, f"^[{_SMALL}{_CAPITAL}]+[{_MARKS}]?$")
+    simplified = pc.utf8_lower(words)
+    for mark in _MARKS:
+        simplified = pc.replace_substring(simplified, mark, f" {mark}")
+    return pc.if_else(ordinary, simplified, words)
+
+
+def _joined(parts: Parts, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of the texts that consist of ``parts``, given the ids of each distinct part."""
+    lengths = sizes[parts.ids]
+    return ids[ranges(starts[parts.ids], lengths)], offsets_of(parts.totals(lengths))
