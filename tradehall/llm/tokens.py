@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tradehall.llm.batches import Parts, offsets_of, ranges, split_words
+from tradehall.llm.batches import Parts, offsets_of, split_words
 
 TOKEN = np.dtype("<u4")
 
@@ -55,11 +55,10 @@ class Encoder:
             return np.fromiter(chain.from_iterable(encoded), TOKEN), offsets_of([len(ids) for ids in encoded])
         words = split_words(texts)
         stems = split_words(_simplified(words.distinct))
-        ids, offsets = _joined(stems, *self._encode_words(stems.distinct))
-        return _joined(words, ids, offsets, np.diff(offsets))
+        encoded = _joined(words, _joined(stems, self._encode_words(stems.distinct)))
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of ``words`` in one array, and where each word's ids start and how many they are."""
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         is_plain = pc.match_substring_regex(words, f"^[{_SMALL}]+$").to_numpy(zero_copy_only=False)
         plain = (_ids(self._bare, " ".join(call)) for call in _calls(words.filter(is_plain)))
         ids = [np.fromiter(chain.from_iterable(plain), TOKEN)]
@@ -69,8 +68,8 @@ class Encoder:
             ids.append(np.array(encoding.ids, TOKEN))
             lengths.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(call)))
 
-        sizes, places = np.concatenate(lengths), np.argsort(np.argsort(~is_plain, kind="stable"))
-        return np.concatenate(ids), offsets_of(sizes)[places], sizes[places]
+        plain_first = pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
+        return plain_first.take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -91,7 +90,7 @@ def _simplified(words: pa.Array) -> pa.Array:
     return pc.if_else(ordinary, simplified, words)
 
 
-def _joined(parts: Parts, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and offsets of the texts that consist of ``parts``, given the ids of each distinct part."""
-    lengths = sizes[parts.ids]
-    return ids[ranges(starts[parts.ids], lengths)], offsets_of(parts.totals(lengths))
+def _joined(parts: Parts, ids: pa.ListArray) -> pa.ListArray:
+    """The ids of the texts that consist of ``parts``, given the ``ids`` of each distinct part."""
+    in_order = ids.take(parts.ids)
+    return pa.ListArray.from_arrays(in_order.offsets.take(parts.offsets), in_order.values)
