@@ -1,15 +1,17 @@
 """The models: their accuracy on held-out data, and that no held-out value reaches them."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, at, frame, rows_named, rows_of, select, write_extract
-from tradehall.models import demand, jobs, queries, recommendations, segments
+from tradehall.models import demand, jobs, queries, recommendations, repeat_purchase, segments
 from tradehall.models.queries import FORECAST_START, HISTORY_END
 from tradehall.plans.trial import read
 from tradehall.schemas import PRODUCT_SUBMISSIONS, PRODUCTS, PURCHASES
@@ -59,6 +61,44 @@ def test_a_customer_is_offered_only_what_is_left(spark, as_if_large, monkeypatch
     assert_same_rows(offers.drop("score"), expected)
 
 
+def test_the_offers_are_the_best_by_every_rule_however_rare(spark, as_if_large):
+    draw = random.Random(0)
+    products = [f"p{number:03}" for number in range(150)]
+    owned = {who: list(dict.fromkeys(["hub", *draw.choices(products, k=draw.randint(1, 6))])) for who in range(300)}
+    buyers = Counter(product for own in owned.values() for product in own)
+    steps = Counter(frozenset(step) for own in owned.values() for step in pairwise(own))
+
+    def score(own: list[str], product: str) -> float:
+        rules = ((steps[frozenset((mine, product))] - 0.9) / (buyers[mine] + 5) for mine in own)
+        return max(buyers[product] * 2 / buyers.total(), *rules)
+
+    ranked = {who: sorted((-score(own, new), new) for new in buyers.keys() - own)[:10] for who, own in owned.items()}
+    expected = [(who, place, new, -low) for who, best in ranked.items() for place, (low, new) in enumerate(best, 1)]
+    sales = [(f"{who}-{n}", who, item, 1.0, 7, at(minutes=n)) for who in owned for n, item in enumerate(owned[who])]
+    offers, _ = recommendations.recommend_products(frame(spark, PURCHASES, sales), HISTORY_END)
+    assert_same_rows(offers, expected, tolerance=1e-12)
+
+
+def test_the_oldest_purchases_count_for_the_chance_of_another(spark, sample_dir):
+    long_ago = [(f"old-{who}-{n}", -who, "lamp", 1.0, 7, at(days=-66)) for who in (1, 500) for n in range(who)]
+    [purchases] = read(spark, sample_dir, PURCHASES)
+    chances = repeat_purchase.predict_repeat_purchase(purchases.union(frame(spark, PURCHASES, long_ago)), HISTORY_END)
+    once, often = (row.probability for row in chances.where("customer_id < 0").orderBy("past_units").collect())
+    assert abs(often - once) > 0.001
+
+
+def test_the_oldest_sales_count_for_the_forecast_and_no_length_of_history_is_special(spark):
+    def forecast(length: int, *others: tuple) -> list:
+        days = [FORECAST_START - timedelta(days=age) for age in range(1, length + 1)]
+        sold = [("leisure", day, 3_000 if day.weekday() > 4 else 100) for day in days]
+        daily = rows_named(spark, "category day units", [*sold, *others])
+        return [row.forecast_units for row in sorted(demand.forecast_category_demand(daily, FORECAST_START, 7).collect())]
+
+    for length in (7, 20, 21):
+        assert forecast(length) == pytest.approx([100, 100, 3_000, 3_000, 100, 100, 100], rel=0.05)
+    assert min(forecast(200, ("vintage", FORECAST_START - timedelta(days=200), 50))) > 0
+
+
 def test_most_submissions_get_their_own_category(spark, warehouse, large_sample_dir):
     inputs = read(spark, large_sample_dir, PRODUCTS, PRODUCT_SUBMISSIONS)
     predictions = jobs.learn_categories(warehouse, *inputs).collect()

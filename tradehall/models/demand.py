@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from tradehall.analytics.sales import sales_by_category
 from tradehall.functions import times
 
-FIT_DAYS = 112
 BASELINE_DAYS = 28
 
 # A day's weight halves with every so many days of age.
 HALF_LIFE_DAYS = 42
 
+# How large a market's growth per day and its weekday effects are expected to be, in natural logarithms.
+DAILY_GROWTH_SPREAD = 0.01
+WEEKDAY_SPREAD = 0.5
+
 # A category's own level for a weekday counts half once it rests on this many units.
 WEEKDAY_EVIDENCE = 2_000
 
@@ -32,15 +35,15 @@ def daily_units(purchases: DataFrame, products: DataFrame) -> DataFrame:
 def market_curve(units: np.ndarray, weights: np.ndarray, days_ahead: int) -> np.ndarray:
     """Growth times weekday effect, fitted to consecutive daily totals and continued for ``days_ahead``.
 
-    Under three weeks cannot tell either from noise, and give a flat curve.
+    One ridge regression serves any length of history: the fewer units there are, the flatter the curve stays.
     """
-    days = np.arange(len(units) + days_ahead)
-    if len(units) < 21:
-        return np.ones(len(days))
-    design = np.column_stack([days, np.eye(7)[days % 7]])
-    scale = np.sqrt(weights)
-    effects = np.linalg.lstsq(design[: len(units)] * scale[:, None], np.log1p(units) * scale)[0]
-    return np.exp(design @ effects)
+    days = np.arange(-len(units), days_ahead)
+    design = np.column_stack([np.ones(len(days)), days, np.eye(7)[days % 7]])
+    past = design[: len(units)]
+    # The log of a count of n has a variance of about 1 / n.
+    weighted = past.T * weights * (np.average(units, weights=weights) + 1)
+    prior = np.diag([0, DAILY_GROWTH_SPREAD**-2, *[WEEKDAY_SPREAD**-2] * 7])
+    return np.exp(design @ np.linalg.solve(weighted @ past + prior, weighted @ np.log1p(units)))
 
 
 def forecast_category_demand(daily: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
@@ -48,7 +51,7 @@ def forecast_category_demand(daily: DataFrame, cutoff: date, days: int = 14) ->
     history = daily.where(F.col("day") < cutoff).withColumn("age", F.datediff(F.lit(cutoff), "day"))
     age, units = F.col("age"), F.col("units")
 
-    totals = dict(history.where(age <= FIT_DAYS).groupBy("age").agg(F.sum(units)).collect())
+    totals = dict(history.groupBy("age").agg(F.sum(units)).collect())
     ages = np.arange(max(totals, default=1), 0, -1)
     weights = 0.5 ** (ages / HALF_LIFE_DAYS)
     curve = market_curve(np.array([totals.get(past, 0) for past in ages]), weights, days)
@@ -56,7 +59,7 @@ def forecast_category_demand(daily: DataFrame, cutoff: date, days: int = 14) ->
     expected = [float(weighted_curve[-ages % 7 == weekday].sum()) for weekday in range(7)]
 
     # Weekdays are counted from the cutoff's.
-    weighted = F.when(age <= FIT_DAYS, units * F.pow(0.5, age / HALF_LIFE_DAYS)).otherwise(0.0)
+    weighted = units * F.pow(0.5, age / HALF_LIFE_DAYS)
     sold = [F.sum(F.when(F.pmod(-age, 7) == weekday, weighted).otherwise(0.0)) for weekday in range(7)]
     categories = history.groupBy("category").agg(
         F.array(*sold).alias("sold"),

@@ -1,7 +1,5 @@
 """Suggesting a price from a product's text and category, by ridge regression on the log of the price."""
 
-import math
-
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -16,9 +14,12 @@ from tradehall.sources.scratch import materialize
 # A term's effect is pulled towards zero as if this many further products had shown none.
 SHRINKAGE = 2.0
 
-# Terms are hashed into slots, whose number grows as a vocabulary does: with the square root of the catalog.
-SLOTS_PER_ROOT = 128
-MIN_SLOTS, MAX_SLOTS = 2**14, 2**20
+# Terms are hashed into this many slots by default, whatever the size of the catalog.
+SLOTS = 2**16
+
+# The fit ends when an iteration improves the loss by less than this share, however many that takes.
+TOLERANCE = 1e-4
+_NO_LIMIT = 2**31 - 1
 
 # Logs within this size give a finite, positive double.
 _LOG_LIMIT = 700.0
@@ -38,17 +39,18 @@ def _priced(products: DataFrame) -> DataFrame:
     return first_listings(products).where(money.is_positive("price"))
 
 
-def train_price_model(products: DataFrame, model_path: str) -> None:
+def train_price_model(products: DataFrame, model_path: str, slots: int = SLOTS) -> None:
     """Learn price levels from the catalog and store the model in a new folder.
 
     A catalog without any usable price gives a model that always suggests 1.
     """
-    count = max(products.count(), 1)
-    slots = min(max(SLOTS_PER_ROOT * math.isqrt(count), MIN_SLOTS), MAX_SLOTS)
     examples = materialize(_hashed(_priced(products).select(_terms(), F.log("price").alias("label")), slots))
-    if examples.isEmpty():
+    count = examples.count()
+    if count == 0:
         examples = products.sparkSession.createDataFrame([(0.0, Vectors.sparse(slots, {}))], examples.schema)
-    ridge = LinearRegression(regParam=SHRINKAGE / count, standardization=False, solver="l-bfgs", maxIter=20, tol=1e-4)
+    ridge = LinearRegression(
+        regParam=SHRINKAGE / max(count, 1), standardization=False, solver="l-bfgs", maxIter=_NO_LIMIT, tol=TOLERANCE
+    )
     ridge.fit(examples).save(model_path)
 
 

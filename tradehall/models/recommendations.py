@@ -18,10 +18,8 @@ from tradehall.sources.scratch import materialize
 
 OFFERS = 10
 
-# A step is a rule of the model if so many customers took it, who are this share of the product's buyers.
-# Each buyer steps to a product once and away once, so no product can have over 2 / MIN_CONFIDENCE rules.
-MIN_CUSTOMERS = 2
-MIN_CONFIDENCE = 0.02
+# Most steps that only one customer took are chance, so this much is taken off every step's count.
+DISCOUNT = 0.9
 
 # Damps the confidence for a product with few buyers, as if this many more had bought nothing else.
 SHRINKAGE = 5
@@ -44,55 +42,66 @@ def popularity(history: DataFrame) -> DataFrame:
 
 
 def step_rules(history: DataFrame, popular: DataFrame) -> DataFrame:
-    """The ``confidence`` that a buyer of ``product_id`` buys ``neighbour`` directly before or after it."""
+    """The ``confidence`` that a buyer of ``product_id`` buys ``neighbour`` directly before or after it, by ``rank``."""
     steps = with_previous(history, ["customer_id"], ["bought_at", "product_id"]).where(F.isnotnull("previous"))
     ends = ("product_id", "previous.product_id")
     taken = (
         steps.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .agg(F.count("*").alias("customers"))
-        .where(F.col("customers") >= MIN_CUSTOMERS)
         .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "neighbour"), "customers")
     )
-    return (
-        lookup(taken, popular, "product_id", skew=Skew(history, "neighbour"))
-        .select("product_id", "neighbour", (F.col("customers") / (F.col("buyers") + SHRINKAGE)).alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-    )
+    confidence = (F.col("customers") - DISCOUNT) / (F.col("buyers") + SHRINKAGE)
+    rules = lookup(taken, popular.drop("rank"), "product_id", skew=Skew(history, "neighbour"))
+    rules = rules.select("product_id", "neighbour", confidence.alias("confidence"), (-confidence).alias("doubt"))
+    ranked = with_position(rules, ["product_id"], ["doubt", "neighbour"], "rank", source=history)
+    return materialize(ranked.drop("doubt"))
 
 
-def most_bought(history: DataFrame, popular: DataFrame, count: int = OFFERS) -> DataFrame:
-    """For each customer, the ``count`` products with most buyers that are new to that customer.
+def _depths(history: DataFrame, count: int) -> DataFrame:
+    """How far down any ranking each customer's first ``count`` new products can lie."""
+    return history.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
 
-    They lie within the first ``count`` ranks plus one for each product that the customer owns. These ranks
-    are listed in two steps, so that no single row has to hold those of a very large customer.
-    """
-    depths = history.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
-    starts = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_ROW))))
+
+def _ranks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Every ``rank`` down to each row's ``depth``, listed in two steps so that no row has to hold a long list."""
+    starts = rows.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_ROW))))
+    spread = starts.repartition(shuffle_partitions(rows.sparkSession), *keys, "start")
     ranks = F.sequence("start", F.least(F.col("start") + RANKS_PER_ROW - 1, "depth"))
-    spread = starts.repartition(shuffle_partitions(history.sparkSession), "customer_id", "start")
-    wanted = spread.select("customer_id", F.explode(ranks).alias("rank"))
+    return spread.select(*keys, F.explode(ranks).alias("rank"))
+
+
+def most_bought(history: DataFrame, popular: DataFrame, count: int = OFFERS) -> DataFrame:
+    """For each customer, the ``count`` products with most ``buyers`` that are new to that customer."""
+    wanted = _ranks(_depths(history, count), "customer_id")
     new = lookup(wanted, popular, "rank", "inner", Skew(wanted, "customer_id")).join(history, _OFFER, "left_anti")
-    return top_per_key(new, ["customer_id"], ["rank"], count).select("customer_id", "place", "product_id")
+    return top_per_key(new, ["customer_id"], ["rank"], count).select("customer_id", "place", "product_id", "buyers")
+
+
+def _related(history: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """For each customer, the rules of its products that can be among its ``count`` best.
+
+    A rule below a customer's depth has that many better ones for new products above it, so it cannot matter.
+    """
+    lengths = rules.groupBy("product_id").agg(F.count("*").alias("rules"))
+    owned = lookup(history.select(*_OFFER), _depths(history, count), "customer_id", skew=Skew(history, "product_id"))
+    owned = lookup(owned, lengths, "product_id", "inner", Skew(history, "customer_id"))
+    wanted = materialize(_ranks(owned.withColumn("depth", F.least("depth", "rules")), *_OFFER))
+    found = lookup(wanted, rules, ["product_id", "rank"], "inner", Skew(wanted, "customer_id"))
+    return found.select("customer_id", F.col("neighbour").alias("product_id"), F.col("confidence").alias("score"))
 
 
 def recommend_products(purchases: DataFrame, cutoff: date, count: int = OFFERS) -> tuple[DataFrame, DataFrame]:
-    """For each buyer before ``cutoff``, the likeliest new products and, as a baseline, the most bought ones.
+    """For each buyer before ``cutoff``, exactly the best-scoring new products and, as a baseline, the most bought.
 
-    A ``score`` above zero sums the confidence of the rules for the buyer's products. Places that these leave
-    open are filled from the baseline, with scores below zero.
+    A ``score`` is the highest confidence of any rule from the buyer's products, and at least the chance of being
+    one of a purchase's two neighbours by popularity alone.
     """
     history = first_purchases(purchases, cutoff)
     popular = popularity(history)
     baseline = materialize(most_bought(history, popular, count))
-    related = (
-        lookup(history, step_rules(history, popular), "product_id", "inner", Skew(history, "customer_id"))
-        .groupBy("customer_id", F.col("neighbour").alias("product_id"))
-        # Summed as decimals, so that ties do not depend on the order of addition.
-        .agg(F.sum(F.col("confidence").cast("decimal(8,7)")).cast("double").alias("score"))
-        .join(history, _OFFER, "left_anti")
-    )
-    candidates = related.union(baseline.select(*_OFFER, -F.col("place")))
-    scored = candidates.groupBy(*_OFFER).agg(F.max("score").alias("score"))
+    by_chance = baseline.select(*_OFFER, F.col("buyers") * 2 / max(history.count(), 1))
+    candidates = _related(history, step_rules(history, popular), count).union(by_chance)
+    scored = candidates.groupBy(*_OFFER).agg(F.max("score").alias("score")).join(history, _OFFER, "left_anti")
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
     return best.select("customer_id", "place", "product_id", "score"), baseline
 

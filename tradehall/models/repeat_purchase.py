@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.functions import times
@@ -15,22 +15,29 @@ from tradehall.sources.scratch import materialize
 
 HORIZON = timedelta(days=30)
 
-# Features look back equally far in training and in scoring, although scoring has a longer history.
-LOOKBACK_DAYS = 56
+# A purchase's weight halves with every so many days of age: slowly for habits, quickly for present interest.
+HABIT_HALF_LIFE, INTEREST_HALF_LIFE = 28, 7
 
 _FEATURES = ("units", "days", "recent_days", "recency")
 
 
 def _with_features(daily: DataFrame, as_of: date) -> DataFrame:
-    """Each customer who had bought before ``as_of``, described as of then, and whether it bought since."""
+    """Each customer who had bought before ``as_of``, described by all it had bought, and whether it bought since."""
     age = F.datediff(F.lit(as_of), "day")
-    seen = age.between(1, LOOKBACK_DAYS)
-    described = daily.groupBy("customer_id").agg(
+    observed_days = daily.agg(F.max(age)).scalar()
+
+    def rate(amount: Column, half_life: int) -> Column:
+        # Scoring sees a longer history than training, so the faded sum is divided by the weight of the days seen.
+        faded = F.sum(F.when(age > 0, amount * F.pow(0.5, age / half_life)))
+        return F.log1p(F.try_divide(faded, 1 - F.pow(0.5, F.max("observed_days") / half_life)))
+
+    customers = daily.withColumn("observed_days", observed_days).groupBy("customer_id")
+    described = customers.agg(
         F.sum(F.when(age > 0, F.col("units"))).alias("past_units"),
-        F.log1p(F.sum(F.when(seen, F.col("units")).otherwise(0))).alias("units"),
-        F.log1p(F.count_if(seen)).alias("days"),
-        F.log1p(F.count_if(age.between(1, LOOKBACK_DAYS // 2))).alias("recent_days"),
-        F.log(F.least(F.min(F.when(age > 0, age)), F.lit(LOOKBACK_DAYS))).alias("recency"),
+        rate(F.col("units"), HABIT_HALF_LIFE).alias("units"),
+        rate(F.lit(1), HABIT_HALF_LIFE).alias("days"),
+        rate(F.lit(1), INTEREST_HALF_LIFE).alias("recent_days"),
+        F.log(F.min(F.when(age > 0, age))).alias("recency"),
         F.bool_or(age <= 0).cast("double").alias("label"),
     )
     known = described.where(F.isnotnull("past_units"))
