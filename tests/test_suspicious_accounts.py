@@ -1,21 +1,48 @@
-import math
+"""Finding bots and stolen cookies. The planted accounts and their tokens are made up for the tests."""
 
-import pytest
+import random
 
-from tests.support import assert_same_rows, select
+from tests.support import assert_same_rows, at, frame, select
+from tradehall.analytics import security
 from tradehall.analytics.queries import score_suspicious_accounts
-from tradehall.analytics.security import SIGNALS
+from tradehall.schemas import LOGIN_ATTEMPTS, PURCHASE_REQUESTS, SESSIONS, USERS, VISITS
 
 
-def test_accounts_are_ranked_by_how_rare_their_counts_are(spark, data_dir):
+def test_every_account_is_ranked_with_its_counts(spark, data_dir):
     ranked = sorted(score_suspicious_accounts(spark, data_dir).collect())
-    signals = [(row.user_id, *(row[name] for name in SIGNALS)) for row in ranked]
+    signals = [(row.user_id, *(row[name] for name in security.SIGNALS)) for row in ranked]
     assert_same_rows(signals, select(data_dir, "SELECT * FROM account_signals"))
-
-    counts = {name: [row[name] for row in ranked] for name in SIGNALS}
-    for place, row in enumerate(ranked, start=1):
-        as_high = {name: sum(count >= counts[name][place - 1] for count in counts[name]) for name in SIGNALS}
-        assert row.place == place
-        assert row.score == pytest.approx(sum(math.log10(len(ranked) / n) for n in as_high.values()), abs=1e-5)
-        assert as_high.get(row.main_signal, len(ranked)) == min(as_high.values())
+    assert [row.place for row in ranked] == list(range(1, len(ranked) + 1))
     assert ranked == sorted(ranked, key=lambda row: (-row.score, row.user_id))
+
+
+def test_the_crawler_the_attacked_login_and_the_hot_token_are_among_the_first_ten(spark, large_sample_dir):
+    culprits = select(
+        large_sample_dir,
+        """SELECT mode(user_id) FROM visits
+        UNION SELECT mode(user_id) FROM login_attempts JOIN users USING (user_login) WHERE NOT verified
+        UNION SELECT user_id FROM sessions WHERE session_token = (SELECT mode(session_token) FROM purchase_requests)""",
+    )
+    leading = score_suspicious_accounts(spark, large_sample_dir).where("place <= 10").select("user_id").collect()
+    assert len(culprits) == 3 and set(culprits) <= set(map(tuple, leading))
+
+
+def test_one_extreme_signal_outweighs_being_busy_in_all(spark):
+    draw = random.Random(0)
+    # Each account's logins, failed logins, visits and purchase calls.
+    counts = {who: [draw.randint(1, 4) * (8 if who < 10 else 1) for _ in range(4)] for who in range(400)}
+    counts |= {400: [2, 900, 2, 2], 401: [2, 2, 900, 2], 402: [2, 2, 2, 900]}
+
+    def events(signal: int) -> list[tuple]:
+        return list(enumerate((who for who in counts for _ in range(counts[who][signal])), start=signal * 10**6))
+
+    attempts = [(number, at(), str(who), signal == 0) for signal in (0, 1) for number, who in events(signal)]
+    ranked = security.score_suspicious_accounts(
+        frame(spark, USERS, [(who, str(who), "hash", "customer") for who in counts]),
+        frame(spark, SESSIONS, [(str(who), who, at(), None) for who in counts]),
+        frame(spark, VISITS, [(number, who, at()) for number, who in events(2)]),
+        frame(spark, LOGIN_ATTEMPTS, attempts),
+        frame(spark, PURCHASE_REQUESTS, [(number, at(), str(who), "lamp") for number, who in events(3)]),
+    )
+    expected = [(400, "failures_per_login"), (401, "visits_per_login"), (402, "calls_per_session")]
+    assert_same_rows(ranked.where("place <= 3").select("user_id", "main_signal"), expected)

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.accounts.authorization import has_token, session_deadline
@@ -14,6 +14,17 @@ from tradehall.sources.scratch import materialize
 
 SIGNALS = ("logins", "failed_logins", "sessions", "visits", "hours_on_site", "purchase_calls", "stale_calls")
 
+# Counts that go together for people, but not for crawlers, guessed passwords and shared cookies.
+RATIOS = {
+    "visits_per_login": ("visits", "logins"),
+    "failures_per_login": ("failed_logins", "logins"),
+    "calls_per_session": ("purchase_calls", "sessions"),
+}
+
+# A signal that is the same for nearly all accounts still counts as varying by this much, in natural logarithms.
+MIN_SPREAD = 0.5
+_Z_OF_99_PERCENT = 2.326
+
 
 def lookalike_logins(users: DataFrame) -> DataFrame:
     """Find accounts whose logins differ only in case or outer spaces, which the unique rule lets through."""
@@ -95,26 +106,21 @@ def score_suspicious_accounts(
 ) -> DataFrame:
     """Rank all accounts by how unusual their activity is, to find bots and stolen cookies.
 
-    A signal's surprise is -log10 of the share of accounts with at least that count, so 3 means one in a
-    thousand, whatever the signal's scale. The ``score`` adds up the surprises, as in the ECOD method of Li
-    et al. (TKDE 2022), and ``main_signal`` names the largest.
+    Every count and each of ``RATIOS`` becomes a robust z-score of its logarithm. The ``score`` is the largest of
+    them and ``main_signal`` names it, so one extreme signal outweighs being merely busy in all.
     """
     accounts = materialize(account_signals(users, sessions, visits, login_attempts, purchase_requests))
-    readings = accounts.unpivot("user_id", list(SIGNALS), "signal", "value").where(F.col("value") > 0)
-
-    # Counts that add up to N take at most sqrt(2 N) distinct values, which bounds this window.
-    at_least = F.sum("count").over(Window.partitionBy("signal").orderBy(F.desc("value")))
-    surprise = F.log10(accounts.count() / at_least)
-    surprises = readings.groupBy("signal", "value").count().select("signal", "value", surprise.alias("surprise"))
-    scores = (
-        lookup(readings, surprises, ["signal", "value"], skew=Skew(readings, "user_id"))
-        .groupBy("user_id")
-        .agg(
-            # Summed as decimals, so that equal activity gets equal scores in any order of addition.
-            F.sum(F.col("surprise").cast("decimal(12,6)")).cast("double").alias("score"),
-            F.max_by("signal", F.struct("surprise", "signal")).alias("main_signal"),
-        )
-    )
-    scored = accounts.join(scores, "user_id", "left").fillna({"score": 0.0}).withColumn("calm", -F.col("score"))
+    values = {name: F.col(name) for name in SIGNALS}
+    values |= {name: F.col(events) / (F.col(per) + 1) for name, (events, per) in RATIOS.items()}
+    # Rounded logarithms take a few thousand values at most, which bounds the memory of their exact percentiles.
+    levels = {name: F.round(F.log1p(value), 2) for name, value in values.items()}
+    usual = accounts.agg(*(F.percentile(level, [0.5, 0.99]).alias(name) for name, level in levels.items())).first()
+
+    readings = []
+    for name, level in levels.items():
+        median, high = usual[name] or (0.0, 0.0)
+        z_score = (level - median) / max((high - median) / _Z_OF_99_PERCENT, MIN_SPREAD)
+        readings.append(F.struct(z_score.alias("score"), F.lit(name).alias("main_signal")))
+    scored = accounts.withColumn("top", F.greatest(*readings)).select("*", "top.*", (-F.col("top.score")).alias("calm"))
     ranked = with_position(scored, [], ["calm", "user_id"], "place")
     return ranked.select("place", "user_id", "user_login", "user_role", "score", "main_signal", *SIGNALS)
