@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, rows_of, settings
 from tradehall.operators.joins import Skew, lookup, relevant_to
-from tradehall.operators.skew import hot_keys
+from tradehall.operators.skew import PARTS_PER_PARTITION, hot_keys, parts_per_key
 from tradehall.sources.scratch import materialize
 
 ROWS = 12_000
@@ -57,3 +57,17 @@ def test_a_small_batch_picks_its_rows_out_of_a_large_table(spark, rows):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert_same_rows(relevant_to(batch, rows, "key"), rows_of(rows.where("key IN (5, 6, 7)")))
         assert relevant_to(rows, rows, "key") is rows
+
+
+def test_a_batch_too_large_to_broadcast_narrows_a_table_by_a_filter(spark, as_if_large):
+    table = materialize(spark.range(200_000).select(F.md5(F.col("id").cast("string")).alias("key"), "id"))
+    narrowed = relevant_to(materialize(table.where("id % 40 = 0")), table, "key")
+    assert narrowed.where("id % 40 = 0").count() == 5_000 and narrowed.count() < 5_050
+
+
+def test_the_copies_for_hot_keys_grow_only_with_the_number_of_partitions(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tradehall.operators.skew.shuffle_partitions", lambda _: 2_000)
+    words = spark.range(90_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 1_000).alias("word"))
+    parts = dict(words.distinct().select("word", parts_per_key(words, ["word"])).collect())
+    assert parts[None] >= 2_000 / 3 and min(parts.values()) > 1
+    assert sum(parts.values()) <= 2 * PARTS_PER_PARTITION * 2_000

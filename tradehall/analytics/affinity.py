@@ -11,7 +11,7 @@ from tradehall.operators.graphs import connected_components, pagerank
 from tradehall.operators.itemsets import frequent_sets
 from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import with_previous
-from tradehall.operators.overlap import Overlap, overlapping_pairs
+from tradehall.operators.overlap import Overlap, connecting_pairs, overlapping_pairs
 from tradehall.purchases.archive import distinct_sales
 from tradehall.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ def copurchase_groups(
     purchases: DataFrame, min_baskets: int = 2, min_similarity: Fraction = Fraction(1, 20)
 ) -> DataFrame:
     """Group products into families that chains of strong bought-together links connect."""
-    links = overlapping_pairs(basket_items(purchases), Overlap(min_baskets, min_similarity))
+    links = connecting_pairs(basket_items(purchases), Overlap(min_baskets, min_similarity))
     edges = links.select(F.col("item").alias("source"), F.col("other").alias("target"))
     grouped = materialize(connected_components(_sold_products(purchases), edges).toDF("product_id", "group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradehall.operators.joins import Skew, lookup
+from tradehall.operators.joins import Skew, lookup, relevant_to
+from tradehall.session import is_small
 from tradehall.sources.scratch import materialize
 from tradehall.table import Table
 
@@ -55,6 +56,10 @@ def field_violations(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def repeated_values(rows: DataFrame, name: str) -> DataFrame:
     """The values of a column that stand in several rows: how many ``copies``, of how many ``variants``."""
+    if not is_small(rows):
+        # Counting the values first leaves only the rows of repeated ones to be shuffled whole.
+        repeated = materialize(rows.groupBy(name).count().where(F.col("count") > 1))
+        rows = relevant_to(repeated, rows.where(F.isnotnull(name)), name).union(rows.where(F.isnull(name)))
     variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     counted = variants.groupBy(name).agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
     return counted.where(F.col("copies") > 1)

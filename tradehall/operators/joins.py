@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehall.operators.skew import hot_keys
-from tradehall.session import is_small, shuffle_partitions
+from tradehall.operators.skew import parts_per_key
+from tradehall.session import input_bytes, is_small
 from tradehall.sources.scratch import materialize
 
-SALTS_PER_PARTITION = 8
+# A table is worth narrowing for a batch that is read from at most this share of its bytes.
+NARROWING_SHARE = 0.25
+
+# The Bloom filter of a batch's keys has at most this many 64-bit words, and a key sets this many bits in one.
+FILTER_WORDS = 2**21
+FILTER_BITS = 4
 
 _SALT = "_salt"
 
@@ -36,7 +42,7 @@ def lookup(
     Spark broadcasts ``details`` only when it finds them small. Beyond that, two things keep a hot key from
     landing in one task:
 
-    * Given ``skew``, hot keys are salted over all partitions, and only their details are repeated.
+    * Given ``skew``, each hot key gets salts by its share of the rows, and only its details are repeated.
     * Adaptive execution splits any partition that is still too large. It does so only if both sides come
       straight from a shuffle and no later step counts on the join's partitioning, which an aggregation by
       the same key would undo. The salt is therefore always a join key, which gives the join its own shuffles.
@@ -50,12 +56,11 @@ def lookup(
     if is_small(details):
         return rows.join(details, keys, how)
 
-    row_salt = detail_salt = key_hash = F.xxhash64(*keys)
-    is_hot = hot_keys(skew.source, keys) if skew else None
-    if is_hot is not None:
-        salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-        row_salt = F.when(is_hot, F.pmod(F.xxhash64(skew.spread_by), salts)).otherwise(key_hash)
-        detail_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), salts - 1)).otherwise(F.array(key_hash)))
+    row_salt = detail_salt = F.xxhash64(*keys)
+    salts = parts_per_key(skew.source, keys) if skew else None
+    if salts is not None:
+        row_salt = F.pmod(F.xxhash64(skew.spread_by), salts).cast("int")
+        detail_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     salted = rows.withColumn(_SALT, row_salt)
     return salted.join(details.withColumn(_SALT, detail_salt), [*keys, _SALT], how).drop(_SALT)
 
@@ -64,8 +69,23 @@ def relevant_to(batch: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """The rows of ``table`` that look-ups from ``batch`` can reach, and possibly others.
 
     Spark cannot broadcast the kept side of an outer or anti join, so even a tiny batch would have all of
-    ``table`` shuffled. For a small batch, one scan without a shuffle picks out its few rows instead.
+    ``table`` shuffled. One scan without a shuffle picks out the batch's rows instead: by its keys if they are
+    small enough to broadcast, and else by a Bloom filter of them.
     """
-    if is_small(table) or not is_small(batch):
+    if is_small(table):
+        return table
+    if is_small(batch):
+        return materialize(table.join(batch.select(*keys).distinct(), list(keys), "left_semi").select(*table.columns))
+    if input_bytes(batch) > NARROWING_SHARE * input_bytes(table):
         return table
-    return materialize(table.join(batch.select(*keys).distinct(), list(keys), "left_semi").select(*table.columns))
+    return materialize(_screened(table, batch.select(*(F.col(key).cast(table.schema[key].dataType) for key in keys))))
+
+
+def _screened(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that pass a blocked Bloom filter of ``keys``, whose size ``FILTER_WORDS`` bounds."""
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(key_hash, 6 * FILTER_BITS) % FILTER_WORDS
+    places = (F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(FILTER_BITS))
+    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return table.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "left_semi")

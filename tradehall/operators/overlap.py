@@ -70,6 +70,28 @@ def overlapping_pairs(members: DataFrame, least: Overlap) -> DataFrame:
     )
 
 
+def connecting_pairs(members: DataFrame, least: Overlap) -> DataFrame:
+    """Qualifying pairs of ``item`` and ``other`` that connect the same items as all of ``overlapping_pairs`` would.
+
+    Twins are items in equally many groups that differ only in groups which they have to themselves. They have
+    the same partners, so where they qualify with each other, the lowest stands in for the whole clique.
+    """
+    sizes = members.groupBy("group").agg((F.count("*") > 1).alias("in_company"))
+    marked = lookup(members, sizes, "group", skew=Skew(members, "item"))
+    # 128 bits name a set of groups.
+    digest = (F.bit_xor(F.when(F.col("in_company"), F.xxhash64(F.lit(half), "group"))) for half in range(2))
+    kind = F.struct(F.count("*").alias("groups"), F.count_if("in_company").alias("shared"), F.array(*digest).alias("set"))
+    described = marked.groupBy("item").agg(kind.alias("a")).withColumn("b", F.col("a"))
+    qualify = least.is_reached_by(F.col("a.shared")) & (F.col("a.groups") >= least.groups)
+    hopeful = materialize(described.where(qualify).select("item", F.col("a").alias("kind")))
+
+    lowest = hopeful.groupBy("kind").agg(F.min("item").alias("other"))
+    twins = lookup(hopeful, lowest, "kind", skew=Skew(hopeful, "item")).where(F.col("item") != F.col("other"))
+    twins = materialize(twins.select("item", "other"))
+    standing = materialize(lookup(members, twins, "item", "left_anti", Skew(members, "group")))
+    return overlapping_pairs(standing, least).select("item", "other").union(twins)
+
+
 def _meetings(left: DataFrame, right: DataFrame, place: list[str]) -> DataFrame:
     """The pairs that meet in one ``place``: a small group or a tile, so of bounded size either way."""
     pairs = left.select(*place, F.col("side").alias("a")).join(right.select(*place, F.col("side").alias("b")), place)

@@ -1,6 +1,8 @@
 """Finding the keys that hold too many rows for one task."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +11,40 @@ from tradehall.session import is_small, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 
+# A hot key is cut into at least this many parts for each partition's worth of rows that it holds.
+PARTS_PER_PARTITION = 8
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys with half a shuffle partition's worth of ``rows``, if any has.
+    """A condition that holds for the keys with half a shuffle partition's worth of ``rows``, if any has."""
+    shares = _hot_shares(rows, keys)
+    return F.xxhash64(*keys).isin(list(shares)) if shares else None
+
+
+def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to cut each key, by its share of ``rows``: 1 unless it is hot. None if no key is.
+
+    Rounded up to powers of two, all hot keys together have at most 2 * ``PARTS_PER_PARTITION`` parts per partition.
+    """
+    all_parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    by_parts = defaultdict(list)
+    for value, share in _hot_shares(rows, keys).items():
+        by_parts[2 ** ceil(log2(share * all_parts))].append(value)
+    choices = [F.when(F.xxhash64(*keys).isin(values), parts) for parts, values in by_parts.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
+
+
+def _hot_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash of each hot key with its share of the rows.
 
     The keys are found in a sample, which is safe because they only decide how work is spread, never its
     result. There are at most twice as many of them as partitions. A small table needs no spreading.
     """
     if is_small(rows):
-        return None
+        return {}
     most = 2 * shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    sample = rows.select(key_hash.alias("hash")).sample(SAMPLE_FRACTION, seed=0)
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
     repeated = sample.rollup("hash").count().where(F.col("count") > 1)
     counts = dict(repeated.orderBy(F.desc("count")).take(most + 1))
     sample_size = counts.pop(None, 0)
-    hot = [value for value, count in counts.items() if count * most >= sample_size]
-    return key_hash.isin(hot) if hot else None
+    return {value: count / sample_size for value, count in counts.items() if count * most >= sample_size}
