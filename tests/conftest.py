@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import uuid
 from collections.abc import Iterator
 
 import pytest
@@ -12,8 +13,8 @@ from tests.shop import PRODUCT_ROWS, SESSION_ROWS, USER_ROWS
 from tests.support import EXTRACT_KINDS, frame, planned_as_large, planned_for, write_extract
 from tradehall.schemas import PRODUCTS, SESSIONS, USERS
 from tradehall.session import build_session, single_machine
-from tradehall.sources.folder_warehouse import FolderWarehouse
 from tradehall.sources.topic import Topic
+from tradehall.sources.warehouse import Warehouse
 
 SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m"
 
@@ -80,25 +81,29 @@ def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[st
 
 
 @pytest.fixture
-def warehouse(spark: SparkSession, tmp_path) -> FolderWarehouse:
-    return FolderWarehouse(spark, str(tmp_path / "warehouse"))
+def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
+    return Warehouse(spark, f"db_{uuid.uuid4().hex}", str(tmp_path / "warehouse" / "tables"))
 
 
 @pytest.fixture
 def topic(spark: SparkSession, tmp_path) -> Topic:
-    return Topic(spark, str(tmp_path / "topics"))
+    return Topic(Warehouse(spark, f"topics_{uuid.uuid4().hex}", str(tmp_path / "topics")))
 
 
 @pytest.fixture(scope="session")
 def shop_template(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    template = FolderWarehouse(spark, str(tmp_path_factory.mktemp("shop")))
+    template = Warehouse(spark, "shop", str(tmp_path_factory.mktemp("shop")))
     for table, records in ((USERS, USER_ROWS), (SESSIONS, SESSION_ROWS), (PRODUCTS, PRODUCT_ROWS)):
         template.append(table, frame(spark, table, records))
-    return template.root.path
+    return template.location
 
 
 @pytest.fixture
-def shop(shop_template: str, warehouse: FolderWarehouse) -> FolderWarehouse:
+def shop(spark: SparkSession, shop_template: str, warehouse: Warehouse) -> Warehouse:
     """A warehouse of the test's own with the accounts, sessions and products of the hand-made marketplace."""
-    shutil.copytree(shop_template, warehouse.root.path)
+    for table in (USERS, SESSIONS, PRODUCTS):
+        warehouse.create(table)
+    shutil.copytree(shop_template, warehouse.location, dirs_exist_ok=True)
+    for table in (SESSIONS, PRODUCTS):
+        spark.catalog.recoverPartitions(warehouse.name(table))
     return warehouse

@@ -5,6 +5,7 @@ import json
 from tests.support import at
 
 CUSTOMER_ID, SELLER_ID, ADMIN_ID = 1, 2, 2**32
+SECRET = "made-up secret"
 
 USER_ROWS = [
     (CUSTOMER_ID, "ann", "hash-1", "customer"),

@@ -38,8 +38,8 @@ def test_a_kafka_record_becomes_a_purchase_message(spark):
     assert_same_rows(from_kafka_records(records), [(3, 17, at(hours=2), "é")])
 
 
-def test_a_sale_is_sent_once_unless_it_is_known_to_be_lost(spark, tmp_path, kafka_keys):
-    topic = Topic(spark, str(tmp_path), brokers="unused")
+def test_a_sale_is_sent_once_unless_it_is_known_to_be_lost(spark, warehouse, kafka_keys):
+    topic = Topic(warehouse, brokers="unused")
     topic.send(frame(spark, SALES, [SALE]))
     topic.send(frame(spark, SALES, [SALE, OTHER_SALE]))
     topic.send(frame(spark, SALES, [SALE]), again=True)
@@ -47,8 +47,8 @@ def test_a_sale_is_sent_once_unless_it_is_known_to_be_lost(spark, tmp_path, kafk
     assert sorted(json.loads(row.payload)["sell_id"] for row in topic.sent().collect()) == ["sale-1", "sale-2"]
 
 
-def test_a_sale_is_sent_again_rather_than_lost_after_a_stop(spark, tmp_path, kafka_keys):
-    topic = Topic(spark, str(tmp_path), brokers="unused")
+def test_a_sale_is_sent_again_rather_than_lost_after_a_stop(spark, warehouse, kafka_keys):
+    topic = Topic(warehouse, brokers="unused")
     with stopping(), pytest.raises(Stopped):
         topic.send(frame(spark, SALES, [SALE]))
     topic.send(frame(spark, SALES, [SALE]))

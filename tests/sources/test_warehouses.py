@@ -1,16 +1,17 @@
-import uuid
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from functools import partial
+from itertools import count, groupby
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import CATEGORIES
-from tests.support import Stopped, assert_same_rows, at, frame, stopping
+from tests.support import Stopped, assert_same_rows, at, frame, rows_of, stopping
 from tradehall.schemas import LONG, SESSIONS, TEXT
 from tradehall.sources import compaction
-from tradehall.sources.catalog_warehouse import CatalogWarehouse
-from tradehall.sources.warehouse import MissingTableError
+from tradehall.sources.warehouse import MissingTableError, UnfinishedWriteError, Warehouse
 from tradehall.table import Table, optional, required
 
 STOCK = Table("stock", (required("id", LONG), required("shelf", TEXT), optional("note", TEXT)), ("id",), "shelf")
@@ -19,55 +20,50 @@ UNPARTITIONED_STOCK = replace(STOCK, partition_by=None)
 RECORDS = [(1, "a", "x"), (2, "a", None), (3, "b", "y")]
 
 
-@pytest.fixture(params=["folders", "catalog"])
-def any_warehouse(request, spark, warehouse):
-    return warehouse if request.param == "folders" else CatalogWarehouse(spark, f"db_{uuid.uuid4().hex}", "parquet")
-
-
 @pytest.fixture
 def stocked(spark, warehouse):
     warehouse.append(STOCK, frame(spark, STOCK, RECORDS))
     return warehouse
 
 
-def test_a_table_lives_from_create_to_drop(spark, any_warehouse):
+def test_a_table_lives_from_create_to_drop(spark, warehouse):
     with pytest.raises(MissingTableError, match="stock"):
-        any_warehouse.read(STOCK)
-    any_warehouse.create(STOCK)
-    assert_same_rows(any_warehouse.read(STOCK), [])
+        warehouse.read(STOCK)
+    warehouse.create(STOCK)
+    assert_same_rows(warehouse.read(STOCK), [])
 
-    any_warehouse.append(STOCK, frame(spark, STOCK, RECORDS))
-    any_warehouse.create(STOCK)
-    assert_same_rows(any_warehouse.read(STOCK), RECORDS)
+    warehouse.append(STOCK, frame(spark, STOCK, RECORDS))
+    warehouse.create(STOCK)
+    assert_same_rows(warehouse.read(STOCK), RECORDS)
 
-    any_warehouse.drop(STOCK)
-    any_warehouse.drop(STOCK)
-    assert not any_warehouse.exists(STOCK)
-    any_warehouse.create(STOCK)
-    assert_same_rows(any_warehouse.read(STOCK), [])
+    warehouse.drop(STOCK)
+    warehouse.drop(STOCK)
+    assert not warehouse.exists(STOCK)
+    warehouse.create(STOCK)
+    assert_same_rows(warehouse.read(STOCK), [])
 
 
-def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, any_warehouse):
-    any_warehouse.replace(STOCK, frame(spark, STOCK, RECORDS))
-    any_warehouse.replace(STOCK, any_warehouse.read(STOCK).where("id > 1"))
-    assert_same_rows(any_warehouse.read(STOCK), RECORDS[1:])
+def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, warehouse):
+    warehouse.replace(STOCK, frame(spark, STOCK, RECORDS))
+    warehouse.replace(STOCK, warehouse.read(STOCK).where("id > 1"))
+    assert_same_rows(warehouse.read(STOCK), RECORDS[1:])
 
 
-def test_only_rows_with_a_new_key_are_added(spark, any_warehouse):
-    any_warehouse.append_new(STOCK, frame(spark, STOCK, RECORDS[:2]))
-    any_warehouse.append_new(STOCK, frame(spark, STOCK, [(2, "c", "changed"), RECORDS[2]]))
-    assert_same_rows(any_warehouse.read(STOCK), RECORDS)
+def test_only_rows_with_a_new_key_are_added(spark, warehouse):
+    warehouse.append_new(STOCK, frame(spark, STOCK, RECORDS[:2]))
+    warehouse.append_new(STOCK, frame(spark, STOCK, [(2, "c", "changed"), RECORDS[2]]))
+    assert_same_rows(warehouse.read(STOCK), RECORDS)
 
 
-def test_times_partition_by_their_week(spark, any_warehouse):
+def test_times_partition_by_their_week(spark, warehouse):
     sunday, monday, timeless = ("s", 1, at(hours=23), None), ("m", 1, at(hours=24), None), ("n", 1, None, None)
-    any_warehouse.append(SESSIONS, frame(spark, SESSIONS, [sunday, monday, timeless]))
-    assert_same_rows(any_warehouse.read(SESSIONS, [date(2025, 3, 10)]), [monday])
-    assert_same_rows(any_warehouse.read(SESSIONS), [sunday, monday, timeless])
+    warehouse.append(SESSIONS, frame(spark, SESSIONS, [sunday, monday, timeless]))
+    assert_same_rows(warehouse.read(SESSIONS, [date(2025, 3, 10)]), [monday])
+    assert_same_rows(warehouse.read(SESSIONS), [sunday, monday, timeless])
 
 
 def test_a_catalog_table_gains_the_optional_columns_that_it_lacks(spark):
-    catalog, wider = CatalogWarehouse(spark, "inherited", "parquet"), STOCK.plus(optional("origin", TEXT))
+    catalog, wider = Warehouse(spark, "inherited"), STOCK.plus(optional("origin", TEXT))
     catalog.append(STOCK, frame(spark, STOCK, [(1, "a", "x")]))
     catalog.append(wider, frame(spark, wider, [(2, "b", "y", "here")]))
     assert_same_rows(catalog.read(wider), [(1, "a", "x", None), (2, "b", "y", "here")])
@@ -88,36 +84,45 @@ def test_an_upsert_leaves_the_files_of_other_partitions_alone(spark, stocked):
     assert stocked.read(STOCK, ["b"]).inputFiles() == untouched
 
 
-def test_a_stopped_write_changes_nothing_and_its_files_are_reported(spark, stocked):
-    assert stocked.unused_folders(STOCK) == []
-    with stopping(), pytest.raises(Stopped):
-        stocked.replace(STOCK, frame(spark, STOCK, [(9, "z", None)]))
-    assert_same_rows(stocked.read(STOCK), RECORDS)
-    [left_over] = stocked.unused_folders(STOCK)
-    assert Path(left_over).is_dir() and not any(left_over in file for file in stocked.read(STOCK).inputFiles())
-
-
-def test_a_reader_keeps_the_rows_that_it_started_with(spark, stocked):
-    reader = stocked.read(STOCK)
-    stocked.replace(STOCK, STOCK.empty(spark))
-    assert_same_rows(reader, RECORDS)
-
-
-def test_the_slower_of_two_writers_fails(spark, stocked):
-    def overtake(_) -> None:
-        stocked.append(STOCK, frame(spark, STOCK, [(4, "c", None)]))
+def test_any_reader_gets_exactly_the_current_rows(spark, stocked):
+    stocked.replace(STOCK, frame(spark, STOCK, RECORDS))
+    stocked.replace_partitions(STOCK, ["a", "c"], frame(spark, STOCK, [(4, "c", None)]))
+    by_name, by_path = spark.newSession().table(stocked.name(STOCK)), spark.read.parquet(f"{stocked.location}/stock")
+    for rows in (by_name, by_path):
+        assert_same_rows(rows.select(*STOCK.columns), [RECORDS[2], (4, "c", None)])
+    stocked.drop(STOCK)
+    assert list(Path(stocked.location).iterdir()) == []
 
-    with pytest.raises(FileExistsError):
-        stocked.replace_partitions(STOCK, ["a"], STOCK.empty(spark), verify=overtake)
-    assert_same_rows(stocked.read(STOCK), [*RECORDS, (4, "c", None)])
 
-
-def test_the_newest_of_many_versions_counts(warehouse):
-    for _ in range(10):
-        warehouse.create(STOCK)
-        assert warehouse.exists(STOCK)
+@pytest.mark.parametrize("whole", [True, False], ids=["table", "partitions"])
+def test_an_overwrite_stopped_at_any_step_ends_with_the_old_rows_or_the_new(spark, warehouse, whole):
+    new, outcomes = [(4, "b", None)], []
+    overwrite = partial(warehouse.replace, STOCK) if whole else partial(warehouse.replace_partitions, STOCK, ["a", "b"])
+    for steps in count():
         warehouse.drop(STOCK)
-        assert not warehouse.exists(STOCK)
+        warehouse.append(STOCK, frame(spark, STOCK, RECORDS))
+        with suppress(Stopped), stopping(steps, ("_insert", "_execute")):
+            overwrite(frame(spark, STOCK, new))
+            break
+        warehouse.require(STOCK)
+        outcomes.append(sorted(rows_of(warehouse.read(STOCK))))
+    assert [rows for rows, _ in groupby(outcomes)] == [RECORDS, new]
+
+
+def test_a_half_overwritten_table_is_not_read_until_its_writer_has_run_again(spark, stocked):
+    with stopping(after_writes=1), pytest.raises(Stopped):
+        stocked.upsert(STOCK, frame(spark, STOCK, [(2, "a", "new")]))
+    stocked._drop_partitions(STOCK, [path.name.partition("=")[2] for path in Path(stocked.location).glob("stock/*=a-*")])
+    with pytest.raises(UnfinishedWriteError):
+        stocked.read(STOCK)
+    stocked.require(STOCK)
+    assert_same_rows(stocked.read(STOCK), [(1, "a", "x"), (2, "a", "new"), (3, "b", "y")])
+
+
+def test_rows_outside_the_partitions_to_replace_are_refused(spark, stocked):
+    with pytest.raises(ValueError, match="outside"):
+        stocked.replace_partitions(STOCK, ["a"], frame(spark, STOCK, [(4, "b", None)]))
+    assert_same_rows(stocked.read(STOCK), RECORDS)
 
 
 def test_rows_that_lack_a_required_column_are_refused(spark, warehouse):
@@ -146,7 +151,8 @@ def test_compaction_spreads_a_large_partition_over_several_files(spark, as_if_la
 
 def test_a_compaction_that_would_lose_a_row_does_not_take_effect(spark, stocked, monkeypatch):
     stocked.append(STOCK, frame(spark, STOCK, RECORDS))
-    monkeypatch.setattr(Table, "conform", lambda table, rows: rows.select(*table.columns).distinct())
+    insert = stocked._insert
+    monkeypatch.setattr(stocked, "_insert", lambda name, rows: insert(name, rows.distinct()))
     with pytest.raises(compaction.CompactionError):
         compaction.compact(stocked, STOCK)
     assert_same_rows(stocked.read(STOCK), RECORDS * 2)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tradehall.plans import statements
 from tradehall.schemas import LOGS, STORED_TABLES
-from tradehall.sources.folder import Folder
+from tradehall.sources.warehouse import Warehouse
 from tradehall.table import Table
 
 ALL_TABLES = (*STORED_TABLES, *LOGS)
@@ -53,11 +53,15 @@ def write_extract(folder: Path, contents: Mapping[Table, Iterable[Sequence]]) ->
     return str(folder)
 
 
-def run_sql(data_dir: str, query: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The typed columns and the rows of a DuckDB query over an extract and the library's statements."""
+def run_sql(data_dir: str, query: str, **patterns: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The typed columns and the rows of a DuckDB query over an extract and the library's statements.
+
+    ``patterns`` let a table stand for several files.
+    """
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+            files = patterns.get(table.name, table.name)
+            connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{files}.parquet'")
         result = connection.sql(statements.complete(query))
         return list(zip(result.columns, map(str, result.types))), result.fetchall()
 
@@ -132,21 +136,25 @@ def planned_for(spark: SparkSession, extract_kind: str) -> AbstractContextManage
 
 
 class Stopped(Exception):
-    """Stands for a job that is killed after writing its files and before they take effect."""
+    """Stands for a job that is killed between two of its writes."""
 
 
 @contextmanager
-def stopping(after_writes: int = 0) -> Iterator[None]:
-    """Within the block, only so many writes to folder tables take effect; the next raises ``Stopped``."""
-    publish, allowed = Folder.create_text, iter(range(after_writes))
+def stopping(after_writes: int = 0, steps: Sequence[str] = ("_insert",)) -> Iterator[None]:
+    """Within the block, warehouses take only so many of these ``steps``; the next raises ``Stopped``."""
+    allowed = iter(range(after_writes))
+
+    def or_stop(step: Callable) -> Callable:
+        def take(*arguments: object, **options: object) -> None:
+            if next(allowed, None) is None:
+                raise Stopped
+            step(*arguments, **options)
 
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        if next(allowed, None) is None:
-            raise Stopped
-        publish(folder, name, text)
+        return take
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "create_text", publish_or_stop)
+        for name in steps:
+            patch.setattr(Warehouse, name, or_stop(getattr(Warehouse, name)))
         yield
 
 
@@ -154,7 +162,7 @@ def run_with_stops(job: Callable[[], object]) -> None:
     """Stop ``job`` at each of its writes in turn and start it again, then run it once more after it is done."""
     for attempt in range(10):
         try:
-            with stopping(after_writes=min(attempt, 1)):
+            with stopping(after_writes=attempt):
                 job()
         except Stopped:
             continue

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.shop import ADMIN_ID, CUSTOMER_ID, SESSION_ROWS, USER_ROWS
+from tests.shop import ADMIN_ID, CUSTOMER_ID, SECRET, SESSION_ROWS, USER_ROWS
 from tests.support import Stopped, assert_same_rows, at, frame, rows_of, run_with_stops, stopping, write_extract
-from tradehall.accounts import migration, registration, sessions
+from tradehall.accounts import migration, registration, retention, sessions
 from tradehall.catalog.loading import STARTER_PRODUCTS
+from tradehall.functions.ids import keyed_uuid
 from tradehall.plans.boot import boot
 from tradehall.schemas import INITIAL_PRODUCTS, LOGIN_ATTEMPTS, REGISTRATIONS, SESSION_REQUESTS, SESSIONS, USERS, VISITS
 from tradehall.sources.extract import Extract
@@ -27,8 +28,8 @@ def test_seeding_leaves_an_existing_default_login_as_it_is(spark, warehouse):
 
 def test_a_downgrade_never_leaves_a_table_without_its_parent(warehouse):
     migration.upgrade(warehouse)
-    for remaining in ([USERS, SESSIONS], [USERS]):
-        with stopping(after_writes=1), pytest.raises(Stopped):
+    for drops, remaining in ((1, [USERS, SESSIONS]), (2, [USERS])):
+        with stopping(drops, ["drop"]), pytest.raises(Stopped):
             migration.downgrade(warehouse)
         assert list(filter(warehouse.exists, (USERS, SESSIONS, VISITS))) == remaining
     migration.downgrade(warehouse)
@@ -79,7 +80,8 @@ def test_a_stopped_registration_job_answers_each_request_once(spark, shop):
 
 def test_a_stopped_login_job_opens_each_session_once(spark, shop):
     attempts = [(1, at(hours=1), "ann", True), (2, at(hours=1), "ann", True), (3, at(), "ann", False)]
-    run_with_stops(lambda: sessions.open_sessions(shop, frame(spark, LOGIN_ATTEMPTS, attempts * 2), shop.read(USERS)))
+    logged = frame(spark, LOGIN_ATTEMPTS, attempts * 2)
+    run_with_stops(lambda: sessions.open_sessions(shop, logged, shop.read(USERS), SECRET))
     stored = rows_of(shop.read(SESSIONS))
     assert len({token for token, *_ in stored}) == len(SESSION_ROWS) + 2
     assert [row[1:] for row in stored if row not in SESSION_ROWS] == [(CUSTOMER_ID, at(hours=1), None)] * 2
@@ -87,8 +89,8 @@ def test_a_stopped_login_job_opens_each_session_once(spark, shop):
 
 def test_a_refused_attempt_does_not_get_into_an_account_that_is_opened_later(spark, shop):
     attempt = frame(spark, LOGIN_ATTEMPTS, [(1, at(), "dee", True)])
-    sessions.open_sessions(shop, attempt, shop.read(USERS))
-    replayed = sessions.open_sessions(shop, attempt, frame(spark, USERS, [(9, "dee", "hash", "customer")]))
+    sessions.open_sessions(shop, attempt, shop.read(USERS), SECRET)
+    replayed = sessions.open_sessions(shop, attempt, frame(spark, USERS, [(9, "dee", "hash", "customer")]), SECRET)
     assert_same_rows(replayed, [(1, 400, None, None, None)])
     assert_same_rows(shop.read(SESSIONS), SESSION_ROWS)
 
@@ -117,3 +119,21 @@ def test_a_session_expires_once_and_exactly_after_a_day(shop):
     files = sorted(shop.read(SESSIONS).inputFiles())
     assert expired(at(days=2)) == []
     assert sorted(shop.read(SESSIONS).inputFiles()) == files
+
+
+def test_a_logout_that_is_handled_before_its_login_still_ends_the_session(spark, shop):
+    [token] = spark.range(1, 2).select(keyed_uuid(spark, SECRET, "session", "id")).first()
+    sessions.close_sessions(shop, frame(spark, SESSION_REQUESTS, [(1, at(hours=2), "logout", token)]))
+    sessions.open_sessions(shop, frame(spark, LOGIN_ATTEMPTS, [(1, at(), "ann", True)]), shop.read(USERS), SECRET)
+    assert_same_rows(shop.read(SESSIONS), [*SESSION_ROWS, (token, CUSTOMER_ID, at(), at(hours=2))])
+
+
+def test_stopped_archiving_moves_each_old_row_once_and_keeps_earlier_ones(spark, shop):
+    visits = [(1, 1, at(days=-9)), (2, 1, at(days=1, microseconds=-1)), (3, 1, at(days=1)), (4, 1, None)]
+    shop.append(VISITS, frame(spark, VISITS, visits))
+    retention.archive_old_activity(shop, at(days=-1))
+    run_with_stops(lambda: retention.archive_old_activity(shop, at(days=1)))
+    assert_same_rows(shop.read(retention.ARCHIVED_VISITS), visits[:2])
+    assert_same_rows(shop.read(VISITS), visits[2:])
+    assert_same_rows(shop.read(retention.ARCHIVED_SESSIONS), SESSION_ROWS[1:2])
+    assert_same_rows(shop.read(SESSIONS), SESSION_ROWS[:1] + SESSION_ROWS[2:])

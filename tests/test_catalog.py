@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from tests.shop import ADMIN_ID, DEARER_LAMP, DESK, LAMP, PRODUCT_ROWS, SELLER_ID, document
-from tests.support import assert_same_rows, at, frame, rows_of, run_with_stops, select
-from tradehall.catalog import export, loading, maintenance, queries, submissions
+from tests.support import Stopped, assert_same_rows, at, frame, rows_of, run_with_stops, select, stopping
+from tradehall.catalog import export, loading, maintenance, queries, search, submissions
 from tradehall.catalog.documents import REJECTED_DOCUMENTS, SUCCESS_MESSAGE, decode_documents
 from tradehall.catalog.listings import scan_products
 from tradehall.schemas import INITIAL_PRODUCTS, PRODUCT_DOCUMENTS, PRODUCT_SUBMISSIONS, PRODUCTS, SESSIONS, USERS
@@ -59,13 +59,14 @@ def test_nothing_is_written_without_a_catalog(spark, warehouse):
     documents, accounts = documents_of(spark, FAULTS), (SESSIONS.empty(spark), USERS.empty(spark))
     for job in (
         lambda: loading.append_products(warehouse, INITIAL_PRODUCTS.empty(spark)),
+        lambda: loading.add_product(warehouse, document("p")),
         lambda: loading.ingest_products(warehouse, documents),
         lambda: loading.upsert_products(warehouse, documents),
         lambda: submissions.submit_products(warehouse, PRODUCT_SUBMISSIONS.empty(spark), *accounts),
     ):
         with pytest.raises(MissingTableError):
             job()
-    assert not Path(warehouse.root.path).exists()
+    assert not Path(warehouse.location).exists()
 
 
 def test_each_fault_of_a_document_is_named(spark):
@@ -140,6 +141,47 @@ def test_a_late_copy_does_not_bring_back_a_row_that_was_set_aside(spark, shop):
     assert_same_rows(scan_products(shop), [LAMP, DESK])
 
 
+def test_documents_are_not_appended_again_after_an_upsert_merged_their_rows(spark, shop):
+    documents = documents_of(spark, [document("stool", price=1), document("stool", price=2)])
+    loading.ingest_products(shop, documents)
+    loading.upsert_products(shop, PRODUCT_DOCUMENTS.empty(spark))
+    loading.ingest_products(shop, documents)
+    assert_same_rows(scan_products(shop, ["Seats"]).select("price"), [(1.0,)])
+
+
+def test_an_ingest_that_stopped_before_its_last_entry_is_recognised_by_origin(spark, shop):
+    documents = documents_of(spark, [document("lamp"), document("stool")])
+    with stopping(after_writes=3), pytest.raises(Stopped):
+        loading.ingest_products(shop, documents)
+    assert scan_products(shop, ["Seats"]).count() == 2
+    maintenance.deduplicate_catalog(shop)
+    loading.ingest_products(shop, documents)
+    assert_same_rows(scan_products(shop, ["Seats"]).select("product_id"), [("stool",)])
+
+
+def test_a_bare_nan_in_an_ignored_field_leaves_an_absent_description_empty(spark):
+    payloads = [document("a", extra=math.nan), document("b", extra=[math.inf], product_description=None)]
+    decoded = decode_documents(documents_of(spark, payloads))
+    assert_same_rows(decoded.select("product_id", "product_description"), [("a", ""), ("b", None)])
+
+
+def test_an_append_keeps_the_existing_rows(spark, shop):
+    loading.append_products(shop, frame(spark, INITIAL_PRODUCTS, [("p", "Chair", None, "", 49.99, 1)]), at())
+    assert_same_rows(scan_products(shop), [*PRODUCT_ROWS, ("p", "Chair", None, "", NARROWED_PRICE, 1, at(), at())])
+
+
+def test_the_search_index_follows_the_catalog_through_appends_and_stops(spark, shop):
+    search.update_search_index(shop, scan_products(shop))
+    older_lamp = ("lamp", "Oak LAMP", "lamp, ÉTÉ-7", *LAMP[3:6], at(days=-99), at())
+    shop.append(PRODUCTS, frame(spark, PRODUCTS, [older_lamp, ("mute", "?!", None, *LAMP[3:]), DESK]))
+    run_with_stops(lambda: search.update_search_index(shop, scan_products(shop)))
+
+    lamp = [("oak", "lamp", 1, 0, 2), ("lamp", "lamp", 1, 1, 1), ("été", "lamp", 0, 1, 1), ("7", "lamp", 0, 1, 1)]
+    assert_same_rows(search.search_index(shop), [*lamp, ("desk", "desk", 1, 0, 1), ("oak", "desk", 0, 1, 2)])
+    assert_same_rows(search.search_products(shop, "Lamp, oak oak"), [("lamp", 2, 1)])
+    assert_same_rows(search.search_products(shop, "?"), [])
+
+
 def test_a_late_copy_does_not_list_a_product_again_that_was_updated_since(spark, shop):
     call = frame(spark, PRODUCT_SUBMISSIONS, [(1, at(), "seller", "Chair", "", "Seats", 1.0)])
     submissions.submit_products(shop, call, shop.read(SESSIONS), shop.read(USERS))

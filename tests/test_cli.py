@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 
 import tradehall
-from tests.shop import USER_ROWS, document
+from tests.shop import PRODUCT_ROWS, SECRET, USER_ROWS, document
 from tests.support import assert_same_rows, at, frame, rows_of, write_extract
 from tradehall import cli, schemas
 from tradehall.catalog.loading import STARTER_PRODUCTS
@@ -20,7 +20,7 @@ from tradehall.commands import COMMANDS
 from tradehall.plans import housekeeping
 from tradehall.purchases.checkout import SALES
 from tradehall.settings import Settings
-from tradehall.sources.catalog_warehouse import CatalogWarehouse
+from tradehall.sources.warehouse import IcebergWarehouse
 from tradehall.table import Table
 
 
@@ -28,7 +28,9 @@ from tradehall.table import Table
 def run(spark, warehouse, monkeypatch):
     """Runs a command in the tests' session, on the ``warehouse``, and gives its exit status."""
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    monkeypatch.setenv("TRADEHALL_WAREHOUSE", warehouse.root.path)
+    monkeypatch.setenv("TRADEHALL_WAREHOUSE", str(Path(warehouse.location).parent))
+    monkeypatch.setenv("TRADEHALL_NAMESPACE", warehouse.namespace)
+    monkeypatch.setenv("TRADEHALL_TOKEN_SECRET", SECRET)
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
@@ -40,15 +42,36 @@ def test_every_command_explains_itself(capsys):
         assert f"usage: tradehall {name}" in capsys.readouterr().out
 
 
-def test_a_process_tells_success_from_failure_by_its_exit_status(tmp_path):
+def test_processes_share_the_catalog_and_tell_success_from_failure_by_exit_status(tmp_path):
     def status_of(*arguments: str) -> int:
-        environment = os.environ | {"TRADEHALL_WAREHOUSE": str(tmp_path)}
+        variables = {"TRADEHALL_WAREHOUSE": str(tmp_path), "PYTHONPATH": str(Path(__file__).parents[1])}
         command = [sys.executable, "-m", "tradehall", *arguments]
-        return subprocess.run(command, cwd=Path(__file__).parents[1], env=environment, timeout=300).returncode
+        return subprocess.run(command, cwd=tmp_path, env=os.environ | variables, timeout=300).returncode
 
     assert status_of("no-such-job") == 2
     assert status_of("scan-products") == 1
-    assert status_of("upgrade") == 0
+    assert status_of("init-products") == 0
+    assert status_of("add-product", "--document", document("chair")) == 0
+
+
+def test_bare_documents_are_added_from_an_argument_or_from_files(spark, run, shop, tmp_path, caplog):
+    (tmp_path / "sent").mkdir()
+    for name, text in {"a": document("chair").replace(",", ",\n"), "b": document("chair"), "c": "{"}.items():
+        (tmp_path / "sent" / name).write_text(text)
+    assert run("add-product-files", "--files", tmp_path / "sent", "--output", tmp_path / "outcomes") == 0
+    outcomes = [(row.file[-1], row.status, row.product_id) for row in spark.read.parquet(f"{tmp_path}/outcomes").collect()]
+    assert_same_rows(outcomes, [("a", "success", "chair"), ("b", "success", "chair"), ("c", "error", None)])
+
+    assert run("add-product", "--document", document("stool", price="dear")) == 1
+    assert "price is not a number" in caplog.text
+    assert shop.read(schemas.PRODUCTS).count() == len(PRODUCT_ROWS) + 2
+
+
+def test_no_session_is_opened_without_a_secret(run, shop, empty_dir, monkeypatch, caplog):
+    monkeypatch.delenv("TRADEHALL_TOKEN_SECRET")
+    for command in ("open-sessions", "replay-registrations-and-logins", "stream-logins", "stream-sessions"):
+        assert run(command, "--logs", empty_dir) == 1
+    assert caplog.text.count("TRADEHALL_TOKEN_SECRET is not set") == 4
 
 
 def test_a_missing_input_is_named(run, caplog):
@@ -95,7 +118,7 @@ def test_a_report_takes_its_options_and_writes_its_result(spark, run, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")).select("sell_id"), [("sale-20",)])
 
 
-def test_housekeeping_merges_files_and_lists_those_it_replaced(spark, run, warehouse, tmp_path):
+def test_housekeeping_merges_the_files_of_tables_and_topic(spark, run, warehouse):
     topic = Settings.from_environment().open_topic(spark)
     for number in range(2):
         warehouse.append(schemas.VISITS, frame(spark, schemas.VISITS, [(number, 1, None)]))
@@ -105,8 +128,6 @@ def test_housekeeping_merges_files_and_lists_those_it_replaced(spark, run, wareh
     assert run("compact-tables") == 0
     assert len(warehouse.read(schemas.VISITS).inputFiles()) == len(topic.sent().inputFiles()) == 1
     assert_same_rows(topic.sent(), messages)
-    assert run("unused-folders", "--output", tmp_path / "unused") == 0
-    assert spark.read.parquet(str(tmp_path / "unused")).count() == 4
 
 
 def test_housekeeping_knows_every_table_that_a_job_writes():
@@ -124,11 +145,12 @@ def test_settings_bind_a_catalog_and_keep_credentials_out_of_logs(spark):
             "TRADEHALL_ICEBERG_NAMESPACE": "lake.db",
             "TRADEHALL_S3_ENDPOINT": "https://store.example",
             "TRADEHALL_DATABASE_PASSWORD": "made-up-password",
+            "TRADEHALL_TOKEN_SECRET": SECRET,
             "TRADEHALL_PASSWORD_HASH_A": "made-up-hash",
         }
     )
     assert settings.spark_settings()["spark.sql.catalog.lake.warehouse"] == "s3a://example/warehouse"
     assert settings.spark_settings()["spark.hadoop.fs.s3a.endpoint"] == "https://store.example"
-    assert isinstance(settings.open_warehouse(spark), CatalogWarehouse)
+    assert isinstance(settings.open_warehouse(spark), IcebergWarehouse)
     assert settings.password_hashes == {"a": "made-up-hash"}
     assert "made-up" not in repr(settings)

@@ -1,5 +1,7 @@
 import hashlib
+import hmac
 import math
+import re
 import uuid
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -26,6 +28,16 @@ def test_derived_ids_are_valid_uuids_that_differ_by_number_and_kind(spark):
         assert derived[:8] == hashlib.sha1(f"sale:{number}".encode()).hexdigest()[:8]
 
 
+def test_keyed_ids_are_hmacs_whose_key_shows_in_no_plan(spark):
+    # The secrets are made up for the test.
+    for secret in ("made-up secret", "é" * 100):
+        keyed = spark.range(7, 8).select(ids.keyed_uuid(spark, secret, "session", "id").alias("token"))
+        [token], digest = keyed.first(), hmac.new(secret.encode(), b"session:7", "sha256").hexdigest()
+        assert (token[:8], token[-12:], uuid.UUID(token).version) == (digest[:8], digest[24:36], 8)
+        plans = keyed._jdf.queryExecution().toString()
+        assert secret not in plans and not re.search("[0-9A-Fa-f]{32}", plans)
+
+
 def test_cents_round_the_written_form_away_from_zero(spark):
     expected = {49.9900016784668: "49.99", 1.005: "1.01", -1.005: "-1.01", 2.675: "2.68", 0.004: "0.00"}
     assert evaluated(spark, money.cents("value"), expected) == [Decimal(amount) for amount in expected.values()]

@@ -1,16 +1,30 @@
 """What Spark makes of the main jobs when their tables are too large to broadcast."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, settings
+from tests.shop import SECRET, SESSION_ROWS, USER_ROWS, document
+from tests.support import assert_same_rows, at, executed_plan, frame, select, settings
 from tradehall.accounts import queries as accounts
+from tradehall.accounts.sessions import open_sessions
+from tradehall.catalog.listings import first_values
+from tradehall.catalog.loading import ingest_products
+from tradehall.catalog.submissions import submit_products
 from tradehall.plans.trial import read
 from tradehall.purchases import checkout
 from tradehall.purchases import queries as purchases
-from tradehall.schemas import PRODUCTS, PURCHASE_REQUESTS, SESSIONS, USERS
+from tradehall.schemas import (
+    LOGIN_ATTEMPTS,
+    PRODUCT_DOCUMENTS,
+    PRODUCT_SUBMISSIONS,
+    PRODUCTS,
+    PURCHASE_REQUESTS,
+    SESSIONS,
+    USERS,
+)
 from tradehall.sources.scratch import materialize
 
 
@@ -22,11 +36,19 @@ def whole_plans(spark):
 
 def test_checkout_shuffles_each_table_only_as_often_as_it_must(spark, as_if_large, awkward_dir):
     plan = executed_plan(purchases.resolve_purchases(spark, awkward_dir))
-    # Requests: copies, callers, products. Sessions: accounts, requests. Products: copies, requests. Accounts.
-    assert len(re.findall("Exchange hashpartitioning", plan)) == 3 + 2 + 2 + 1
+    # Requests: copies, callers, products. Sessions: accounts, requests. Offers. Accounts. No id is tied.
+    assert len(re.findall("Exchange hashpartitioning", plan)) == 3 + 2 + 1 + 1
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|user_password", plan)
 
 
+def test_descriptions_are_fetched_only_for_tied_ids(spark, as_if_large, sample_dir):
+    [products] = read(spark, sample_dir, PRODUCTS)
+    offers = first_values(products, "price", "seller_id")
+    assert_same_rows(offers, select(sample_dir, "SELECT product_id, price, seller_id FROM listings"))
+    described = [file for file in offers.inputFiles() if "product_description" in spark.read.parquet(file).columns]
+    assert spark.read.parquet(*described).count() < 0.03 * products.count()
+
+
 def test_a_report_that_needs_no_price_reads_only_the_catalog_ids(spark, as_if_large, awkward_dir):
     plan = executed_plan(purchases.purchase_outcomes_hourly(spark, awkward_dir))
     assert re.findall(r"products\.parquet.*ReadSchema: (.*)", plan) == ["struct<product_id:string>"]
@@ -36,11 +58,23 @@ def test_the_endpoint_filter_reaches_the_scan(spark, awkward_dir):
     assert "EqualTo(endpoint,check_session)" in executed_plan(accounts.check_sessions(spark, awkward_dir))
 
 
-def test_a_small_batch_is_joined_only_with_the_rows_that_it_names(spark, sample_dir):
-    requests, *tables = read(spark, sample_dir, PURCHASE_REQUESTS, SESSIONS, USERS, PRODUCTS)
+@pytest.mark.parametrize("threshold", ["8k", "-1"], ids=["broadcast", "too large"])
+def test_a_batch_is_joined_only_with_the_rows_that_it_names(spark, large_sample_dir, threshold):
+    requests, *tables = read(spark, large_sample_dir, PURCHASE_REQUESTS, SESSIONS, USERS, PRODUCTS)
     batch = materialize(requests.orderBy(F.desc("received_at")).limit(20))
     expected = sorted(checkout.resolve_purchases(batch, *tables).collect())
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         answers = checkout.resolve_purchases(batch, *tables)
-        assert sample_dir not in executed_plan(answers)
+        assert large_sample_dir not in executed_plan(answers)
         assert sorted(answers.collect()) == expected
+
+
+def test_checks_for_repeated_requests_read_only_the_weeks_of_their_batch(spark, shop, monkeypatch):
+    sessions, users = frame(spark, SESSIONS, SESSION_ROWS), frame(spark, USERS, USER_ROWS)
+    reads, read_table = [], shop.read
+    monkeypatch.setattr(shop, "read", lambda table, weeks=None: reads.append(weeks) or read_table(table, weeks))
+    for _ in range(2):
+        ingest_products(shop, frame(spark, PRODUCT_DOCUMENTS, [(1, at(), document("chair"))]))
+        submit_products(shop, frame(spark, PRODUCT_SUBMISSIONS, [(1, at(), "seller", "A", "", "", 1.0)]), sessions, users)
+        open_sessions(shop, frame(spark, LOGIN_ATTEMPTS, [(1, at(), "ann", True)]), users, SECRET)
+    assert reads and all(weeks in ([], [date(2025, 3, 3)]) for weeks in reads)

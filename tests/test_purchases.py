@@ -5,8 +5,10 @@ import random
 from collections import defaultdict
 from datetime import date, timedelta
 
+import pytest
+
 from tests.shop import CUSTOMER_ID, DESK, SELLER_ID, message
-from tests.support import assert_same_rows, at, frame, run_with_stops, select
+from tests.support import Stopped, assert_same_rows, at, frame, run_sql, run_with_stops, select, stopping
 from tradehall.purchases import archive, checkout, messages, queries, reconciliation
 from tradehall.schemas import MESSAGE_FIELDS, PRODUCTS, PURCHASE_MESSAGES, PURCHASE_REQUESTS, PURCHASES, SESSIONS, USERS
 
@@ -105,16 +107,36 @@ def test_only_sales_without_a_message_are_sent_again(spark, shop, topic):
     requests = requests_of(spark, [*[("customer", "lamp")] * 3, ("customer", "desk"), ("seller", "desk")])
     sold = [row.sell_id for row in sorted(checkout.resolve_purchases(requests, *tables_of(shop)).collect())]
     cut = message(sold[3], product_id=DESK[0])[:-1]
-    delivered = records_of(spark, [message(sold[0]), message("drawn at random"), message("drawn at random"), cut])
+    delivered = records_of(spark, [message(sold[0]), *[message("drawn at random")] * 2, cut, None])
 
-    lost = reconciliation.resend_unpublished_purchases(topic, requests, delivered, *tables_of(shop))
+    lost = reconciliation.resend_unpublished_purchases(shop, topic, requests, delivered, *tables_of(shop))
     assert_same_rows(lost.select("request_id"), [(2,), (3,)])
     assert sent_ids(topic) == sorted(sold[2:4])
 
 
+def test_reconciling_goes_by_the_stored_answers_and_not_by_todays_catalog(spark, shop, topic):
+    requests = requests_of(spark, [("customer", "stool"), ("customer", "desk")])
+    with stopping(after_writes=2), pytest.raises(Stopped):
+        checkout.publish_purchases(shop, topic, requests, *tables_of(shop))
+    shop.replace(PRODUCTS, frame(spark, PRODUCTS, [("stool", *DESK[1:])]))
+
+    silence = records_of(spark, [None] * 5)
+    lost = reconciliation.resend_unpublished_purchases(shop, topic, requests, silence, *tables_of(shop))
+    assert_same_rows(lost.select("product_id", "price"), [("desk", 99.5)])
+    assert sent_ids(topic) == [lost.first().sell_id]
+
+
+def test_a_request_beyond_the_topics_records_is_listed_but_not_sent(spark, shop, topic):
+    requests, records = requests_of(spark, [("customer", "lamp")] * 3), records_of(spark, [None] * 2)
+    lost = reconciliation.resend_unpublished_purchases(shop, topic, requests, records, *tables_of(shop))
+    assert_same_rows(lost.select("request_id", "checkable"), [(0, True), (1, False), (2, False)])
+    assert sent_ids(topic) == [lost.where("checkable").first().sell_id]
+
+
 def test_each_foreign_message_settles_the_latest_open_sale_before_it(spark, data_dir):
     open_sales = defaultdict(list)
-    events = select(data_dir, "SELECT * FROM sales_and_deliveries ORDER BY happened_at, request_id NULLS LAST")
+    in_order = "SELECT * FROM sales_and_deliveries ORDER BY happened_at, request_id NULLS LAST"
+    _, events = run_sql(data_dir, in_order, purchase_messages="*purchase_messages")
     for customer, product, request_id, time in events:
         if request_id is None:
             del open_sales[customer, product][-1:]

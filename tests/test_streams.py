@@ -23,7 +23,7 @@ from tradehall import schemas
 from tradehall.accounts.registration import contested_logins
 from tradehall.accounts.sessions import logged_out_sessions
 from tradehall.catalog.submissions import submission_outcomes
-from tradehall.plans.trial import new_warehouse
+from tradehall.plans.trial import TOKEN_SECRET, new_warehouse
 from tradehall.purchases.checkout import purchase_outcomes
 from tradehall.sources.extract import Extract, stream_files
 from tradehall.sources.warehouse import MissingTableError
@@ -131,7 +131,7 @@ def test_each_document_is_appended_once(spark, inbox, awkward_dir):
 def test_a_stream_does_not_start_without_its_table(inbox, warehouse):
     with pytest.raises(MissingTableError):
         services.stream_products(inbox.runner, warehouse, inbox.stream(schemas.PRODUCT_SUBMISSIONS))
-    assert not Path(warehouse.root.path).exists()
+    assert not Path(warehouse.location).exists()
 
 
 def test_logins_stay_unique_and_ids_consecutive(spark, inbox, awkward_dir):
@@ -155,7 +155,7 @@ def test_a_late_logout_never_moves_an_end_back(spark, inbox, awkward_dir):
 def test_one_stream_opens_each_session_once_and_closes_others(spark, inbox, awkward_dir):
     warehouse = new_warehouse(spark, awkward_dir, schemas.USERS, schemas.SESSIONS)
     inbox.feed_awkwardly(
-        lambda runner, *calls: services.stream_sessions(runner, warehouse, *calls),
+        lambda runner, *calls: services.stream_sessions(runner, warehouse, *calls, TOKEN_SECRET),
         schemas.LOGIN_ATTEMPTS,
         schemas.SESSION_REQUESTS,
         stop_after=2,
@@ -187,13 +187,12 @@ def test_each_sale_counts_once_for_its_own_day(inbox, warehouse, awkward_dir):
     assert_same_rows(warehouse.read(aggregates.SELLER_REVENUE), expected, tolerance=1e-9)
 
 
-def test_a_horizon_gives_up_rows_that_come_later_than_it(inbox, warehouse):
-    for sell_id, day in (("first", 0), ("recent", 10), ("in time", 9), ("too late", 0)):
+def test_a_sale_counts_however_late_it_comes(inbox, warehouse):
+    for sell_id, day in (("first", 0), ("recent", 400), ("late", 0)):
         inbox.deliver(schemas.PURCHASES, [(sell_id, 1, "lamp", 2.0, 7, at(days=day))])
-        sales = inbox.stream(schemas.PURCHASES)
-        aggregates.stream_seller_revenue(inbox.runner, warehouse, sales, timedelta(days=2)).awaitTermination()
+        aggregates.stream_seller_revenue(inbox.runner, warehouse, inbox.stream(schemas.PURCHASES)).awaitTermination()
     totals = warehouse.read(aggregates.SELLER_REVENUE).select("last_sale", "units")
-    assert_same_rows(totals, [(at(days=day), 1) for day in (0, 9, 10)])
+    assert_same_rows(totals, [(at(), 2), (at(days=400), 1)])
 
 
 def test_trends_count_each_request_once(inbox, warehouse, awkward_dir):
@@ -206,15 +205,16 @@ def test_trends_count_each_request_once(inbox, warehouse, awkward_dir):
     assert_same_rows(warehouse.read(aggregates.TRENDING_PRODUCTS), expected)
 
 
-def test_a_horizon_frees_the_state_of_past_trends_and_keeps_their_result(inbox, warehouse):
-    for number, day in enumerate((0, 10)):
-        inbox.deliver(schemas.PURCHASE_REQUESTS, [(number, at(days=day), None, "lamp")])
-        calls = inbox.stream(schemas.PURCHASE_REQUESTS)
-        query = aggregates.stream_trending_products(inbox.runner, warehouse, calls, horizon=timedelta(days=2))
-        query.awaitTermination()
-    assert [operator.numRowsRemoved for operator in query.lastProgress.stateOperators] == [2, 1]
-    expected = [(at(days=day, hours=-back), 1, "lamp", 1) for day in (0, 10) for back in (0, 6, 12, 18)]
-    assert_same_rows(warehouse.read(aggregates.TRENDING_PRODUCTS), expected)
+def test_one_late_visit_leaves_the_files_of_other_weeks_alone(spark, warehouse):
+    visits = [(week, 1, at(weeks=week)) for week in range(4)]
+    warehouse.create(spells.VISIT_SPELLS)
+    spells.add_visits(warehouse, frame(spark, schemas.VISITS, visits), batch=0)
+    files = set(warehouse.read(spells.VISIT_SPELLS).inputFiles())
+    spells.add_visits(warehouse, frame(spark, schemas.VISITS, [(9, 1, at(minutes=5))]), batch=1)
+
+    stored = warehouse.read(spells.VISIT_SPELLS).select(*spells.SPELL_COLUMNS)
+    assert_same_rows(stored, [(1, at(), at(minutes=5), 2), *((1, time, time, 1) for _, _, time in visits[1:])])
+    assert len(files & set(stored.inputFiles())) == 3
 
 
 def test_late_visits_extend_and_join_spells(inbox, warehouse, awkward_dir):

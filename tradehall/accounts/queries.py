@@ -1,14 +1,13 @@
 """The account jobs and checks, run on an extract."""
 
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradehall.accounts import authorization, integrity, migration, registration, sessions
+from tradehall.accounts import authorization, integrity, migration, registration, retention, sessions
 from tradehall.plans.boot import boot
-from tradehall.plans.trial import new_warehouse, read
+from tradehall.plans.trial import TOKEN_SECRET, new_warehouse, read
 from tradehall.schemas import (
     INITIAL_PRODUCTS,
     LOGIN_ATTEMPTS,
@@ -21,10 +20,13 @@ from tradehall.schemas import (
     USERS,
     VISITS,
 )
+from tradehall.session import side_by_side
 from tradehall.sources.extract import Extract
+from tradehall.table import Table
 
 # Trials take a fixed time for the present by default, so that two of them can be compared.
 PRESENT = datetime(2025, 7, 1)
+ARCHIVE_CUTOFF = datetime(2025, 4, 1)
 
 
 def boot_marketplace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,18 +34,15 @@ def boot_marketplace(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = (USERS, SESSIONS, VISITS, PRODUCTS)
     warehouse = new_warehouse(spark, data_dir, *tables)
 
-    def contents(moment: str) -> list[DataFrame]:
-        return [
-            warehouse.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias(moment))
-            for table in tables
-        ]
+    def count_rows() -> list[int]:
+        return side_by_side(spark, lambda table: warehouse.read(table).count(), tables)
 
-    counts = contents("rows_before")
-    for moment in ("rows_after_first", "rows_after_second"):
+    counts = [count_rows()]
+    for _ in range(2):
         boot(warehouse, *read(spark, data_dir, INITIAL_PRODUCTS))
-        counts += contents(moment)
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
-    return stacked.groupBy("table_name").agg(*(F.max(moment).alias(moment) for moment in stacked.columns[1:]))
+        counts.append(count_rows())
+    columns = "table_name string, rows_before long, rows_after_first long, rows_after_second long"
+    return spark.createDataFrame(list(zip((table.name for table in tables), *counts)), columns)
 
 
 def migrate_account_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def migrate_account_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after the default ones were seeded twice, the new ones marked as ``added``."""
     warehouse = new_warehouse(spark, data_dir, USERS)
-    before = warehouse.read(USERS).select("user_id", F.lit(False).alias("added"))
+    before = Extract(spark, data_dir).read(USERS).select("user_id", F.lit(False).alias("added"))
     registration.seed_users(warehouse)
     registration.seed_users(warehouse)
     return warehouse.read(USERS).drop("user_password").join(before, "user_id", "left").fillna({"added": True})
@@ -80,13 +79,14 @@ def resolve_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every login attempt, with the session that a successful one opened."""
     warehouse = new_warehouse(spark, data_dir, SESSIONS)
-    return sessions.open_sessions(warehouse, *read(spark, data_dir, LOGIN_ATTEMPTS, USERS))
+    return sessions.open_sessions(warehouse, *read(spark, data_dir, LOGIN_ATTEMPTS, USERS), TOKEN_SECRET)
 
 
 def replay_registrations_and_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every login attempt, given the accounts that registrations had opened by then."""
     warehouse = new_warehouse(spark, data_dir, USERS, SESSIONS)
-    return sessions.replay_registrations_and_logins(warehouse, *read(spark, data_dir, REGISTRATIONS, LOGIN_ATTEMPTS))
+    backlogs = read(spark, data_dir, REGISTRATIONS, LOGIN_ATTEMPTS)
+    return sessions.replay_registrations_and_logins(warehouse, *backlogs, TOKEN_SECRET)
 
 
 def close_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +101,26 @@ def expire_sessions(spark: SparkSession, data_dir: str, present: datetime = PRES
     return sessions.expire_sessions(new_warehouse(spark, data_dir, SESSIONS), present)
 
 
+def archive_old_activity(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """All sessions and visits, live or archived, after those from before ``cutoff`` were moved to the archive."""
+    warehouse = new_warehouse(spark, data_dir, SESSIONS, VISITS)
+    retention.archive_old_activity(warehouse, cutoff)
+
+    def listed(live: Table, archive: Table, start: str, end: Column) -> DataFrame:
+        rows = warehouse.read(live).withColumn("archived", F.lit(False))
+        return rows.union(warehouse.read(archive).withColumn("archived", F.lit(True))).select(
+            F.lit(live.name).alias("table_name"),
+            F.col(*live.key).cast("string").alias("row_key"),
+            "user_id",
+            F.col(start).alias("started_at"),
+            end.alias("ended_at"),
+            "archived",
+        )
+
+    visits = listed(VISITS, retention.ARCHIVED_VISITS, "visit_time", F.lit(None))
+    return listed(SESSIONS, retention.ARCHIVED_SESSIONS, "session_start", F.col("session_end")).union(visits)
+
+
 def check_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every session check."""
     return authorization.check_sessions(*read(spark, data_dir, SESSION_REQUESTS, SESSIONS))

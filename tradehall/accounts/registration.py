@@ -67,16 +67,16 @@ def register_users(warehouse: Warehouse, registrations: DataFrame) -> None:
     warehouse.require(STORED_USERS)
     requests = materialize(registrations.distinct().withColumn("reason", _form_fault()))
 
-    users = warehouse.read(USERS)
+    users = warehouse.read(STORED_USERS)
     arrival = ["received_at", "request_id"]
     claims = first_per_key(requests.where(F.isnull("reason")), ["user_login"], arrival)
-    taken = relevant_to(requests, users.select("user_login"), "user_login")
+    taken = relevant_to(requests, users.select("user_login", "registration_id"), "user_login")
     accounts = assign_ids(claims.join(taken, "user_login", "left_anti"), users, arrival)
     warehouse.append(
         STORED_USERS, accounts.withColumnsRenamed({"request_id": "registration_id", "received_at": "registered_at"})
     )
 
-    granted = relevant_to(requests, registered_accounts(warehouse).select("request_id"), "request_id")
+    granted = accounts.select("request_id").union(taken.select("registration_id").dropna())
     refused = requests.join(granted, "request_id", "left_anti").fillna({"reason": LOGIN_TAKEN})
     statuses = F.create_map(*(F.lit(value) for entry in STATUS_OF_REASON.items() for value in entry))
     warehouse.append_new(REFUSED_REGISTRATIONS, refused.withColumn("status", statuses[F.col("reason")]))

@@ -1,5 +1,6 @@
 """Opening and ending sessions."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tradehall import status
 from tradehall.accounts.authorization import LOGOUT, calls_to, has_token
 from tradehall.accounts.registration import register_users
+from tradehall.accounts.retention import ARCHIVED_SESSIONS
 from tradehall.accounts.rules import COOKIE_LIFETIME
 from tradehall.functions import ids, times
 from tradehall.operators.joins import Skew, lookup, relevant_to
@@ -21,7 +23,7 @@ LOGOUTS = request_log("logouts", optional("session_token", TEXT), required("stat
 
 
 def resolve_logins(login_attempts: DataFrame, users: DataFrame, usable: Column | None = None) -> DataFrame:
-    """Each attempt with its ``status`` and, for a success, its account and the session that it opens.
+    """Each attempt with its ``status`` and, for a success, its account and the start of its session.
 
     An unknown login and a wrong password get the same answer, so that logins cannot be probed. So does an
     account that fails the condition ``usable``.
@@ -34,7 +36,6 @@ def resolve_logins(login_attempts: DataFrame, users: DataFrame, usable: Column |
         .otherwise(status.BAD_REQUEST)
     )
     on_success = {
-        "session_token": ids.derived_uuid("session", "request_id"),
         "session_start": F.col("received_at"),
         **{name: F.col(name) for name in accounts.columns},
     }
@@ -46,36 +47,56 @@ def resolve_logins(login_attempts: DataFrame, users: DataFrame, usable: Column |
     )
 
 
-def _store_answers(warehouse: Warehouse, logins: DataFrame) -> DataFrame:
+def _store_answers(warehouse: Warehouse, logins: DataFrame, token_secret: str) -> DataFrame:
     """Store the sessions and the refusals, and return every attempt's final answer.
 
     An attempt that was once refused stays so. Replaying it could otherwise get its sender into an account
     that someone else has since registered under that login.
     """
-    logins = materialize(logins)
-    admissible, refused = logins.where(F.col("status") == status.OK), logins.where(F.col("status") != status.OK)
-    admitted = warehouse.absent(REFUSED_LOGINS, admissible)
+    succeeded = F.col("status") == status.OK
+    token = ids.keyed_uuid(warehouse.spark, token_secret, "session", "request_id")
+    logins = materialize(logins.withColumn("session_token", F.when(succeeded, token)))
+    admissible, refused = logins.where(succeeded), logins.where(~succeeded)
     refused_before = warehouse.matching(REFUSED_LOGINS, admissible)
+    admitted = admissible.join(refused_before, list(REFUSED_LOGINS.key), "left_anti")
     warehouse.append_new(REFUSED_LOGINS, refused)
-    warehouse.append_new(SESSIONS, admitted)
+
+    # A session starts when its login was received, so only those weeks can already hold it.
+    opened = admitted
+    for table in (SESSIONS, ARCHIVED_SESSIONS):
+        opened = warehouse.absent(replace(table, key=("session_token", "session_start")), opened)
+    # A logout may have been handled before the row of its login arrived.
+    if warehouse.exists(LOGOUTS):
+        ends = _latest_logouts(relevant_to(admissible, warehouse.read(LOGOUTS), "session_token"))
+        opened = opened.join(ends.withColumnRenamed("logout", "session_end"), "session_token", "left")
+    warehouse.append(SESSIONS, opened)
     return admitted.unionByName(refused).unionByName(refused_before, allowMissingColumns=True)
 
 
-def open_sessions(warehouse: Warehouse, login_attempts: DataFrame, users: DataFrame) -> DataFrame:
-    """Open a session for every verified login attempt, once, and return each attempt's answer."""
+def _latest_logouts(logouts: DataFrame) -> DataFrame:
+    return logouts.where(has_token()).groupBy("session_token").agg(F.max("received_at").alias("logout"))
+
+
+def open_sessions(warehouse: Warehouse, login_attempts: DataFrame, users: DataFrame, token_secret: str) -> DataFrame:
+    """Open a session for every verified login attempt, once, and return each attempt's answer.
+
+    A token is a hash of the request id under the secret, so a rerun needs the same secret to recognise it.
+    """
     warehouse.require(SESSIONS)
-    logins = _store_answers(warehouse, resolve_logins(login_attempts, users.select("user_id", "user_login")))
+    answers = resolve_logins(login_attempts, users.select("user_id", "user_login"))
+    logins = _store_answers(warehouse, answers, token_secret)
     return logins.select("request_id", "status", "session_token", "user_id", "session_start")
 
 
 def replay_registrations_and_logins(
-    warehouse: Warehouse, registrations: DataFrame, login_attempts: DataFrame
+    warehouse: Warehouse, registrations: DataFrame, login_attempts: DataFrame, token_secret: str
 ) -> DataFrame:
     """Work off both backlogs together, so that a new account can log in from the moment it was opened."""
     warehouse.require(STORED_USERS, SESSIONS)
     register_users(warehouse, registrations)
     existed = F.isnull("registered_at") | (F.col("registered_at") <= F.col("received_at"))
-    logins = _store_answers(warehouse, resolve_logins(login_attempts, warehouse.read(STORED_USERS), existed))
+    answers = resolve_logins(login_attempts, warehouse.read(STORED_USERS), existed)
+    logins = _store_answers(warehouse, answers, token_secret)
     new_account = F.when(F.col("status") == status.OK, F.isnotnull("registration_id"))
     return logins.select("request_id", "status", "user_id", "user_role", new_account.alias("new_account"))
 
@@ -88,9 +109,9 @@ def close_sessions(warehouse: Warehouse, session_requests: DataFrame) -> None:
     """
     warehouse.require(SESSIONS)
     logouts = calls_to(session_requests, LOGOUT)
-    latest = logouts.where(has_token()).groupBy("session_token").agg(F.max("received_at").alias("logout"))
+    named = relevant_to(logouts, warehouse.read(SESSIONS), "session_token")
     moved = F.isnull("session_end") | (F.col("logout") > F.col("session_end"))
-    ended = warehouse.read(SESSIONS).join(latest, "session_token").where(moved)
+    ended = named.join(_latest_logouts(logouts), "session_token").where(moved)
     warehouse.upsert(SESSIONS, materialize(ended.drop("session_end").withColumnRenamed("logout", "session_end")))
 
     verdict = F.when(has_token(), status.OK).otherwise(status.BAD_REQUEST)
@@ -110,6 +131,7 @@ def expire_sessions(warehouse: Warehouse, present: datetime | None = None) -> Da
 
     Returns all sessions, those ended by this run marked as ``expired``.
     """
+    warehouse.require(SESSIONS)
     expiry = F.col("session_start") + F.lit(COOKIE_LIFETIME)
     due = F.isnull("session_end") & (expiry <= times.literal(present or datetime.now(UTC)))
     expiring = materialize(warehouse.read(SESSIONS).where(due).select("session_token", "session_start"))

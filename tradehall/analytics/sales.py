@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradehall.accounts.rules import CUSTOMER
-from tradehall.catalog.listings import first_listings
+from tradehall.catalog.listings import first_values
 from tradehall.functions import money, times
 from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ranking import middle_values, top_per_key
@@ -14,7 +14,7 @@ from tradehall.sources.scratch import materialize
 
 def sales_by_category(purchases: DataFrame, products: DataFrame, *columns: str, how: str = "left") -> DataFrame:
     """Each sale once, with the given columns and the ``category`` of its product."""
-    categories = first_listings(products).select("product_id", "category")
+    categories = first_values(products, "category")
     sales = distinct_sales(purchases, "product_id", *columns)
     return lookup(sales, categories, "product_id", how, Skew(purchases, "sell_id"))
 
@@ -62,7 +62,7 @@ def category_revenue_rollup(purchases: DataFrame, products: DataFrame) -> DataFr
 def top_products_per_category(purchases: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """List the best-selling products of every category, with their share of its units."""
     units = purchases.groupBy("product_id").agg(F.count_distinct("sell_id").alias("units"))
-    listed = first_listings(products).select("product_id", "product_name", "category")
+    listed = first_values(products, "product_name", "category")
     sold = materialize(listed.join(units, "product_id"))
     totals = sold.groupBy("category").agg(F.sum("units").alias("category_units"))
     share = F.col("units") / F.col("category_units")
@@ -75,7 +75,7 @@ def top_products_per_category(purchases: DataFrame, products: DataFrame, count:
 
 def category_sell_through(products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Show per category how large the range is, how much of it ever sold, and how soon."""
-    listed = materialize(first_listings(products).select("product_id", "category", "seller_id", "created_at"))
+    listed = materialize(first_values(products, "category", "seller_id", "created_at"))
     sold_at = purchases.select("product_id", "record_time").distinct()
     sales = lookup(sold_at, listed, "product_id", "inner", Skew(purchases, "record_time"))
     waits = materialize(

@@ -20,16 +20,24 @@ _NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*$"
 _INTEGER = r"^\s*[+-]?\d++\s*$"
 
 
+class InvalidDocumentError(ValueError):
+    """A JSON document cannot become a product."""
+
+
 def decode_documents(product_documents: DataFrame) -> DataFrame:
-    """Decode each product document into typed columns, or give the reason why it is invalid.
+    """Decode each product document into typed columns, or give the reason why it is invalid."""
+    return decode_payloads(product_documents.select(*PRODUCT_DOCUMENTS.columns).distinct())
+
+
+def decode_payloads(documents: DataFrame) -> DataFrame:
+    """Add the product columns that each row's JSON ``payload`` holds, all null wherever there is a ``reason``.
 
     Numbers may be quoted, and any value in a text field is taken as text. An absent description becomes
-    empty while an explicit null stays null. The product columns are null wherever there is a ``reason``.
+    empty while an explicit null stays null.
     """
-    documents = product_documents.select(*PRODUCT_DOCUMENTS.columns).distinct()
     parsed = with_object(documents, "payload", dict.fromkeys(INITIAL_PRODUCTS.columns, "string"), "body")
     body = F.col("body")
-    description_absent = ~F.array_contains(F.json_object_keys("payload"), "product_description")
+    description_absent = ~F.map_contains_key(F.from_json("payload", "map<string, string>"), "product_description")
     typed = parsed.withColumns(
         {
             "product_id": body.product_id,
@@ -41,7 +49,7 @@ def decode_documents(product_documents: DataFrame) -> DataFrame:
         }
     ).withColumn("reason", _first_fault(body))
     product = [F.when(F.isnull("reason"), F.col(name)).alias(name) for name in INITIAL_PRODUCTS.columns]
-    return typed.select(*PRODUCT_DOCUMENTS.columns, *product, "reason")
+    return typed.select(*documents.columns, *product, "reason")
 
 
 def _first_fault(body: Column) -> Column:
@@ -78,10 +86,11 @@ def check_documents(warehouse: Warehouse, product_documents: DataFrame) -> None:
 
 def document_outcomes(warehouse: Warehouse) -> DataFrame:
     """List the verdict on every document checked so far, as its sender is told it."""
-    successes = warehouse.read(VALID_DOCUMENTS).select(
-        "document_id", F.lit("success").alias("status"), "product_id", F.lit(SUCCESS_MESSAGE).alias("message")
-    )
-    errors = warehouse.read(REJECTED_DOCUMENTS).select(
-        "document_id", F.lit("error").alias("status"), F.col("reason").alias("message")
-    )
-    return successes.unionByName(errors, allowMissingColumns=True)
+    checked = warehouse.read(VALID_DOCUMENTS).unionByName(warehouse.read(REJECTED_DOCUMENTS), allowMissingColumns=True)
+    return outcomes(checked, "document_id")
+
+
+def outcomes(decoded: DataFrame, *columns: str) -> DataFrame:
+    """The given ``columns`` of decoded documents, with their ``status``, ``product_id`` and ``message``."""
+    status = F.when(F.isnull("reason"), "success").otherwise("error").alias("status")
+    return decoded.select(*columns, status, "product_id", F.coalesce("reason", F.lit(SUCCESS_MESSAGE)).alias("message"))

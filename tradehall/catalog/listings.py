@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradehall.functions import times
+from tradehall.operators.joins import relevant_to
 from tradehall.operators.ranking import first_per_key
 from tradehall.schemas import PRODUCTS
+from tradehall.session import is_small
+from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import Warehouse
 
 LISTING_ORDER = (
@@ -29,13 +33,28 @@ def first_listings(products: DataFrame, *measures: Column) -> DataFrame:
     return first_per_key(products, ["product_id"], LISTING_ORDER, *measures)
 
 
+def first_values(products: DataFrame, *columns: str) -> DataFrame:
+    """Just the given ``columns`` of ``first_listings``, for which long texts need not be shuffled.
+
+    Those only break ties, so they are fetched for the few ids whose oldest rows differ in ``columns``.
+    """
+    if is_small(products):
+        return first_listings(products).select("product_id", *columns)
+    created, values = times.micros("created_at"), F.struct(*columns).alias("values")
+    lowest, highest = F.min(F.struct(created, values))["values"], F.max(F.struct(-created, values))["values"]
+    oldest = materialize(products.groupBy("product_id").agg(lowest.alias("values"), (lowest != highest).alias("tied")))
+    tied = materialize(oldest.where("tied").select("product_id"))
+    rivals = first_listings(relevant_to(tied, products, "product_id")).join(tied, "product_id", "left_semi")
+    return oldest.where("NOT tied").select("product_id", "values.*").union(rivals.select("product_id", *columns))
+
+
 def listed_ids(products: DataFrame) -> DataFrame:
     """The ids in the catalog. Cheaper than ``first_listings``, as only this column is read."""
     return products.select("product_id").distinct()
 
 
 def scan_products(warehouse: Warehouse, categories: Sequence[str] | None = None) -> DataFrame:
-    """Read the stored catalog, or only the folders of the given categories."""
+    """Read the stored catalog, or only the partitions of the given categories."""
     return warehouse.read(PRODUCTS, categories)
 
 

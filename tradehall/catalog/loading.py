@@ -1,18 +1,18 @@
 """The jobs that put products into the catalog."""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehall.catalog.documents import sort_out_documents
+from tradehall.catalog import ledger
+from tradehall.catalog.documents import InvalidDocumentError, decode_payloads, outcomes, sort_out_documents
 from tradehall.catalog.listings import first_listings
-from tradehall.catalog.maintenance import SHADOWED_PRODUCTS
 from tradehall.functions import money, times
 from tradehall.operators.constraints import insist_on_required
 from tradehall.operators.joins import lookup
 from tradehall.schemas import INITIAL_PRODUCTS, STORED_PRODUCTS
+from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import Warehouse
 
 # The products that a new installation starts with when it is given no file of its own.
@@ -35,11 +35,13 @@ def init_products(
 ) -> None:
     """Drop the catalog and create it anew from the given rows, or else from the starter products.
 
-    Readers see the old catalog until the new one is complete.
+    The old catalog stays until the new rows are written in full. Requests that were applied to it are forgotten.
     """
     if product_rows is None:
         product_rows = INITIAL_PRODUCTS.of(warehouse.spark, STARTER_PRODUCTS)
     warehouse.replace(STORED_PRODUCTS, stamp_products(product_rows, load_time))
+    warehouse.drop(ledger.APPLIED_DOCUMENTS)
+    warehouse.drop(ledger.APPLIED_SUBMISSIONS)
 
 
 def append_products(warehouse: Warehouse, product_rows: DataFrame, load_time: datetime | None = None) -> None:
@@ -49,30 +51,58 @@ def append_products(warehouse: Warehouse, product_rows: DataFrame, load_time: da
     warehouse.append(STORED_PRODUCTS, rows.withColumn("price", money.narrowed("price")))
 
 
+def add_payloads(warehouse: Warehouse, payloads: DataFrame, load_time: datetime | None = None) -> DataFrame:
+    """Append the product of each valid ``payload``, a bare JSON document, and return every row's outcome.
+
+    Bare documents have no identity, so equal ones are each appended.
+    """
+    warehouse.require(STORED_PRODUCTS)
+    decoded = materialize(decode_payloads(payloads).drop("payload"))
+    append_products(warehouse, decoded.where(F.isnull("reason")), load_time)
+    return outcomes(decoded, *payloads.drop("payload").columns)
+
+
+def add_product(warehouse: Warehouse, document: str, load_time: datetime | None = None) -> DataFrame:
+    """Append the product of one JSON document to the existing catalog, or fail with the document's fault."""
+    payload = warehouse.spark.range(1, numPartitions=1).select(F.lit(document).alias("payload"))
+    outcome = add_payloads(warehouse, payload, load_time)
+    status, _, message = outcome.first()
+    if status == "error":
+        raise InvalidDocumentError(message)
+    return outcome
+
+
+def add_product_files(warehouse: Warehouse, files: str, load_time: datetime | None = None) -> DataFrame:
+    """Append the product of each file, which holds one JSON document, and report every file's outcome."""
+    texts = warehouse.spark.read.text(files, wholetext=True)
+    payloads = texts.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("payload"))
+    return add_payloads(warehouse, payloads, load_time)
+
+
 def ingest_products(warehouse: Warehouse, product_documents: DataFrame) -> None:
     """Append each valid JSON document to the existing catalog once, and set the invalid ones aside."""
     warehouse.require(STORED_PRODUCTS)
     valid = sort_out_documents(warehouse, product_documents)
-    # A document whose row deduplication has since set aside was appended all the same.
-    not_set_aside = warehouse.absent(replace(SHADOWED_PRODUCTS, key=STORED_PRODUCTS.key), valid)
-    warehouse.append_new(STORED_PRODUCTS, not_set_aside)
+    ledger.apply(warehouse, ledger.APPLIED_DOCUMENTS, ledger.unapplied(warehouse, ledger.APPLIED_DOCUMENTS, valid))
 
 
 def upsert_products(warehouse: Warehouse, product_documents: DataFrame) -> None:
     """Merge JSON documents into the catalog by product id, so that a re-sent product is updated.
 
-    The catalog is left with one row per id. Only the categories that hold a re-sent or a repeated id are
-    rewritten.
+    The catalog is left with one row per id. Only the categories that hold a repeated id, or that a sent
+    product leaves or enters, are rewritten.
     """
     warehouse.require(STORED_PRODUCTS)
     sent = sort_out_documents(warehouse, product_documents)
     places = warehouse.read(STORED_PRODUCTS).groupBy("product_id", "category").count()
     mentions = places.drop("category").union(sent.select("product_id", F.lit(1)))
     repeated = mentions.groupBy("product_id").agg(F.sum("count").alias("rows")).where(F.col("rows") > 1)
-    categories = STORED_PRODUCTS.partitions_of(lookup(places, repeated, "product_id", "left_semi"))
+    touched = lookup(places, repeated, "product_id", "left_semi").select("category").union(sent.select("category"))
+    categories = materialize(touched.distinct())
 
     listings = first_listings(warehouse.read(STORED_PRODUCTS, categories))
     warehouse.replace_partitions(STORED_PRODUCTS, categories, _updated(listings, sent))
+    ledger.record(warehouse, ledger.APPLIED_DOCUMENTS, sent)
 
 
 def _updated(listings: DataFrame, sent: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tradehall.catalog.listings import first_listings
 from tradehall.functions import money, text
-from tradehall.operators.joins import lookup
+from tradehall.operators.joins import Skew, lookup
 from tradehall.schemas import DOUBLE, LONG, PRODUCTS, STORED_PRODUCTS
 from tradehall.sources import compaction
-from tradehall.sources.folder_warehouse import FolderWarehouse
 from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import Warehouse
 from tradehall.table import optional, required
@@ -38,6 +37,7 @@ def deduplicate_catalog(warehouse: Warehouse) -> DataFrame:
     Equal shadowed rows are stored once, with their number of ``copies``, and before the catalog is
     replaced, so a stop loses none. Returns the new catalog with what this run removed for each id.
     """
+    warehouse.require(STORED_PRODUCTS)
     rows = warehouse.read(STORED_PRODUCTS)
     conflicting = (F.min("price") != F.max("price")) | (F.min("seller_id") != F.max("seller_id"))
     kept = materialize(first_listings(rows, (F.count("*") - 1).alias("removed_rows"), conflicting.alias("conflicting")))
@@ -57,9 +57,7 @@ def deduplicate_catalog(warehouse: Warehouse) -> DataFrame:
     return catalog.fillna({"removed_rows": 0, "conflicting": False})
 
 
-def compact_products(
-    warehouse: FolderWarehouse, target_file_bytes: int = compaction.TARGET_FILE_BYTES
-) -> DataFrame:
+def compact_products(warehouse: Warehouse, target_file_bytes: int = compaction.TARGET_FILE_BYTES) -> DataFrame:
     """Merge the catalog's small files, and report each category's rows and its files before and after."""
     before = compaction.compact(warehouse, STORED_PRODUCTS, target_file_bytes)
     after = compaction.count_files(warehouse, STORED_PRODUCTS)
@@ -98,18 +96,21 @@ def repair_prices(warehouse: Warehouse, products: DataFrame) -> DataFrame:
 def merge_category_spellings(warehouse: Warehouse) -> DataFrame:
     """Move products from stray spellings of a category to its most used one, and report the moves.
 
-    Spellings belong together if they differ only in case or outer spaces. Only the stray partitions are
-    rewritten; the main ones just gain files.
+    Spellings belong together if they differ only in case or outer spaces. Categories with just one
+    spelling are not rewritten.
     """
+    warehouse.require(STORED_PRODUCTS)
     spellings = warehouse.read(PRODUCTS).groupBy("category").agg(F.count("*").alias("rows_before"))
     spellings = spellings.withColumn("folded", text.folded("category"))
     most_used = F.min_by("category", F.struct(-F.col("rows_before"), "category"))
     main = spellings.groupBy("folded").agg(most_used.alias("merged_into"))
     moves = materialize(lookup(spellings, main, "folded").select("category", "merged_into", "rows_before"))
 
-    strays = PRODUCTS.partitions_of(moves.where(F.col("category") != F.col("merged_into")))
-    moved = lookup(warehouse.read(STORED_PRODUCTS, strays), moves, "category")
-    warehouse.replace_partitions(STORED_PRODUCTS, strays, moved.withColumn("category", F.col("merged_into")))
+    strays = moves.where(F.col("category") != F.col("merged_into"))
+    touched = strays.select(F.explode(F.array("category", "merged_into"))).distinct()
+    rows = warehouse.read(STORED_PRODUCTS, touched)
+    moved = lookup(rows, moves, "category", skew=Skew(rows, "product_id"))
+    warehouse.replace_partitions(STORED_PRODUCTS, touched, moved.withColumn("category", F.col("merged_into")))
 
     after = warehouse.read(PRODUCTS).groupBy("category").agg(F.count("*").alias("rows_after"))
     return moves.join(after, "category", "left").fillna({"rows_after": 0})

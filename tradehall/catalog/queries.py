@@ -1,10 +1,10 @@
 """The catalog's jobs and reports, run on an extract."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradehall.catalog import documents, export, listings, loading, maintenance, reports, submissions
+from tradehall.catalog import documents, export, listings, loading, maintenance, reports, search, submissions
 from tradehall.plans.trial import new_warehouse, read
 from tradehall.schemas import (
     INITIAL_PRODUCTS,
@@ -15,7 +15,8 @@ from tradehall.schemas import (
     SESSIONS,
     USERS,
 )
-from tradehall.sources.scratch import scratch_path
+from tradehall.sources.scratch import materialize, scratch_path
+from tradehall.sources.warehouse import Warehouse
 
 # Trials stamp a fixed time by default, so that two of them can be compared.
 LOAD_TIME = datetime(2025, 7, 1)
@@ -34,13 +35,21 @@ def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_products(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """An empty catalog after the extract's products were appended to it, which narrows their prices."""
-    warehouse = new_warehouse(spark, data_dir)
-    warehouse.create(PRODUCTS)
+    """The catalog after the extract's products were appended to it once more, which narrows their prices."""
+    warehouse = new_warehouse(spark, data_dir, PRODUCTS)
     loading.append_products(warehouse, *read(spark, data_dir, INITIAL_PRODUCTS), load_time)
     return listings.scan_products(warehouse)
 
 
+def share_product_table(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """The catalog as another session lists it by name, after it was created and, a day later, given bare documents."""
+    warehouse = new_warehouse(spark, data_dir)
+    products, sent = read(spark, data_dir, INITIAL_PRODUCTS, PRODUCT_DOCUMENTS)
+    loading.init_products(warehouse, products, load_time)
+    loading.add_payloads(warehouse, sent.distinct().select("payload"), load_time + timedelta(days=1))
+    return materialize(listings.scan_products(Warehouse(spark.newSession(), warehouse.namespace)), spark)
+
+
 def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after the valid product documents were appended to it."""
     warehouse = new_warehouse(spark, data_dir, PRODUCTS)
@@ -79,6 +88,13 @@ def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.lookup_products(*read(spark, data_dir, PURCHASE_REQUESTS, PRODUCTS))
 
 
+def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's word index, stored and read back."""
+    warehouse = new_warehouse(spark, data_dir)
+    search.update_search_index(warehouse, *read(spark, data_dir, PRODUCTS))
+    return search.search_index(warehouse)
+
+
 def export_products_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's JSON export, read back and decoded."""
     folder = scratch_path(spark)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehall.catalog.listings import first_listings
+from tradehall.catalog.listings import first_listings, first_values
 from tradehall.functions import money, text
 from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import with_position, with_previous
@@ -59,7 +59,7 @@ def repeated_listings(products: DataFrame) -> DataFrame:
 
 def price_outliers(products: DataFrame, factor: float = 20.0) -> DataFrame:
     """List products whose price is impossible, or more than ``factor`` times off their category's median."""
-    listed = materialize(first_listings(products).select("product_id", "category", "seller_id", "price"))
+    listed = materialize(first_values(products, "category", "seller_id", "price"))
     medians = middle_values(listed.where(money.is_positive("price")), "category", "price")
     price, median = F.col("price"), F.col("lower_middle")
     reason = (

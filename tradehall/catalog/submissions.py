@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradehall import status
 from tradehall.accounts.authorization import refusal, with_caller
 from tradehall.accounts.rules import LISTING_ROLES
+from tradehall.catalog import ledger
 from tradehall.functions import ids, money
 from tradehall.operators.joins import Skew
 from tradehall.schemas import INT, PRODUCT_SUBMISSIONS, PRODUCTS, STORED_PRODUCTS, request_log
@@ -40,11 +41,11 @@ def submit_products(
 ) -> None:
     """Append the products that sellers and admins submitted, each under a new id, and refuse other calls.
 
-    A call is answered once: those already in the catalog or among the refused are skipped.
+    A call is answered once: those already applied or refused are skipped.
     """
     warehouse.require(STORED_PRODUCTS)
     calls = product_submissions.distinct().withColumn("origin", ids.label(ORIGIN, "request_id"))
-    waiting = warehouse.absent(STORED_PRODUCTS, warehouse.absent(REFUSED_SUBMISSIONS, calls))
+    waiting = ledger.unapplied(warehouse, ledger.APPLIED_SUBMISSIONS, warehouse.absent(REFUSED_SUBMISSIONS, calls))
     answers = _answer(waiting, sessions, users, Skew(product_submissions, "request_id"))
     answers = materialize(answers.drop("session_token"))
 
@@ -57,7 +58,7 @@ def submit_products(
             "updated_at": F.col("received_at"),
         }
     )
-    warehouse.append(STORED_PRODUCTS, listed)
+    ledger.apply(warehouse, ledger.APPLIED_SUBMISSIONS, listed)
     warehouse.append(REFUSED_SUBMISSIONS, answers.where(~accepted))
 
 

@@ -13,13 +13,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tradehall.catalog.documents import InvalidDocumentError
 from tradehall.commands import COMMANDS
 from tradehall.schemas import INITIAL_PRODUCTS, LOGS, PURCHASE_MESSAGES, STORED_TABLES
 from tradehall.session import build_session
 from tradehall.settings import Settings, SettingsError
 from tradehall.sources.extract import Extract, TableSource, read_files, stream_files
 from tradehall.sources.scratch import scratch_scope
-from tradehall.sources.warehouse import MissingTableError, Warehouse
+from tradehall.sources.warehouse import MissingTableError, UnfinishedWriteError
 from tradehall.streaming.runner import StreamRunner
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 INPUTS = {"product_rows": INITIAL_PRODUCTS} | {table.name: table for table in (*STORED_TABLES, *LOGS)}
 
 # Parameters that are filled from the settings rather than from an option of their own name.
-_PROVIDED = ("warehouse", "topic", "runner", "source", "password_hashes")
+_PROVIDED = ("warehouse", "topic", "runner", "source", "password_hashes", "token_secret")
 
 
 def seconds(text: str) -> timedelta:
@@ -104,11 +105,13 @@ class _Invocation:
     def _argument(self, parameter: inspect.Parameter) -> object:
         match parameter.name:
             case "warehouse":
-                return self._warehouse(parameter.annotation)
+                return self.settings.open_warehouse(self.spark)
             case "topic":
                 return self.settings.open_topic(self.spark)
             case "password_hashes":
                 return self.settings.password_hashes
+            case "token_secret":
+                return self.settings.needed("token_secret")
             case "runner":
                 checkpoint = self.options.checkpoint or self.settings.folder(f"checkpoints/{self.options.command}")
                 return StreamRunner(checkpoint, self.options.every)
@@ -119,12 +122,6 @@ class _Invocation:
             case name:
                 return getattr(self.options, name)
 
-    def _warehouse(self, kind: type[Warehouse]) -> Warehouse:
-        warehouse = self.settings.open_warehouse(self.spark)
-        if not isinstance(warehouse, kind):
-            raise SettingsError(f"{self.options.command} is for Parquet folders; Iceberg has its own procedure for it")
-        return warehouse
-
     def _source(self, parameter: inspect.Parameter) -> TableSource | None:
         if self.options.tables:
             return Extract(self.spark, self.options.tables)
@@ -157,7 +154,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         spark = build_session(f"tradehall {options.command}", settings.spark_settings())
         with scratch_scope(spark):
             _Invocation(spark, settings, options).run()
-    except (MissingTableError, SettingsError) as error:
+    except (InvalidDocumentError, MissingTableError, SettingsError, UnfinishedWriteError) as error:
         log.error("%s", error)
         return 1
     except Exception:

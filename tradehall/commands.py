@@ -1,8 +1,8 @@
 """The jobs and reports that the command line offers, each under its function's name."""
 
-from tradehall.accounts import authorization, integrity, migration, registration, sessions
+from tradehall.accounts import authorization, integrity, migration, registration, retention, sessions
 from tradehall.analytics import activity, affinity, sales, security, sketches
-from tradehall.catalog import documents, export, listings, loading, maintenance, reports, submissions
+from tradehall.catalog import documents, export, listings, loading, maintenance, reports, search, submissions
 from tradehall.models import categories, jobs, prices, segments
 from tradehall.plans import boot, housekeeping, importing
 from tradehall.purchases import archive, audit, checkout, messages, reconciliation, requests
@@ -13,10 +13,11 @@ _FUNCTIONS = (
     boot.boot,
     importing.import_tables,
     housekeeping.compact_tables,
-    housekeeping.unused_folders,
     # Catalog
     loading.init_products,
     loading.append_products,
+    loading.add_product,
+    loading.add_product_files,
     loading.ingest_products,
     loading.upsert_products,
     submissions.submit_products,
@@ -26,6 +27,9 @@ _FUNCTIONS = (
     documents.document_outcomes,
     listings.scan_products,
     listings.lookup_products,
+    search.update_search_index,
+    search.search_index,
+    search.search_products,
     export.export_products,
     export.export_pages,
     maintenance.deduplicate_catalog,
@@ -48,6 +52,7 @@ _FUNCTIONS = (
     sessions.expire_sessions,
     sessions.logged_out_sessions,
     sessions.replay_registrations_and_logins,
+    retention.archive_old_activity,
     authorization.check_sessions,
     authorization.resolve_roles,
     authorization.gate_by_role,

@@ -1,6 +1,9 @@
 """Identifiers that come out the same when a request is handled again."""
 
-from pyspark.sql import Column
+from hashlib import sha256
+
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tradehall.functions import ColumnOrName, column
@@ -9,6 +12,9 @@ from tradehall.functions import ColumnOrName, column
 _UUID_MARKS = {9: b"-", 14: b"-8", 19: b"-8", 24: b"-"}
 _UUID_LENGTH = 36
 
+_HMAC_BLOCK = 64
+_HMAC_MASKS = {"inner": 0x36, "outer": 0x5C}
+
 
 def label(kind: str, number: ColumnOrName) -> Column:
     """Text such as ``sale:17``."""
@@ -21,8 +27,27 @@ def derived_uuid(kind: str, number: ColumnOrName) -> Column:
     A random UUID would change whenever a task is retried or a batch replayed, and one request would then
     become two sales. Being of another version, these ids cannot collide with stored random ones.
     """
+    return _as_uuid(F.sha1(label(kind, number)))
+
+
+def keyed_uuid(spark: SparkSession, secret: str, kind: str, number: ColumnOrName) -> Column:
+    """Like ``derived_uuid``, but from HMAC-SHA-256 (RFC 2104), so that nobody without the ``secret`` can guess it.
+
+    The key is read from a table of one row, which unlike a literal shows in no printed plan or event log.
+    """
+    key = secret.encode()
+    if not key:
+        raise ValueError("the secret must not be empty")
+    block = (sha256(key).digest() if len(key) > _HMAC_BLOCK else key).ljust(_HMAC_BLOCK, b"\0")
+    pads = {name: [bytes(byte ^ mask for byte in block)] for name, mask in _HMAC_MASKS.items()}
+    padded = spark.createDataFrame(pa.table(pads)).select(F.struct(*pads)).scalar()
+    inner = F.sha2(F.concat(padded["inner"], label(kind, number).cast("binary")), 256)
+    return _as_uuid(F.sha2(F.concat(padded["outer"], F.unhex(inner)), 256))
+
+
+def _as_uuid(digest: Column) -> Column:
     # Cut as bytes, whose positions Spark need not find by decoding characters.
-    digits = F.substring(F.sha1(label(kind, number)).cast("binary"), 1, _UUID_LENGTH)
+    digits = F.substring(digest.cast("binary"), 1, _UUID_LENGTH)
     for place, mark in _UUID_MARKS.items():
         digits = F.overlay(digits, F.lit(mark), place)
     return digits.cast("string")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tradehall.functions import ColumnOrName
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def folded(text: ColumnOrName) -> Column:
     """Lower case without outer spaces. Other white space, accents and Unicode form stay as they are."""
@@ -14,4 +16,9 @@ def folded(text: ColumnOrName) -> Column:
 def words(text: ColumnOrName) -> Column:
     """The distinct lower-case runs of letters and digits; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(_WORD), 0))
+
+
+def all_words(text: ColumnOrName) -> Column:
+    """Every run of letters and digits in order, each put in lower case by itself; none for null."""
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0), lambda word: F.lower(word))

@@ -15,8 +15,7 @@ def boot(
 ) -> None:
     """Create missing account tables, add missing default accounts, then reload the catalog.
 
-    Each step takes effect as a whole and is harmless when repeated, so the next start completes one that
-    was interrupted.
+    Each step is harmless when repeated, so the next start completes one that was interrupted.
     """
     upgrade(warehouse)
     seed_users(warehouse, password_hashes)

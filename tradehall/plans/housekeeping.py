@@ -1,17 +1,15 @@
-"""Keeping a folder warehouse in shape, since every batch of a stream adds files to it."""
+"""Keeping a warehouse in shape, since every batch of a stream adds files to it."""
 
-from pyspark.sql import DataFrame
-
-from tradehall.accounts import migration, registration, sessions
+from tradehall.accounts import migration, registration, retention, sessions
 from tradehall.accounts.rules import CONSTRAINTS
 from tradehall.analytics import sketches
-from tradehall.catalog import documents, maintenance, submissions
+from tradehall.catalog import documents, ledger, maintenance, search, submissions
 from tradehall.models import categories, jobs
 from tradehall.purchases import archive, checkout, messages
 from tradehall.schemas import SESSIONS, STORED_PRODUCTS, STORED_PURCHASES, STORED_USERS, VISITS
 from tradehall.sources.compaction import TARGET_FILE_BYTES, compact
-from tradehall.sources.folder_warehouse import FolderWarehouse
 from tradehall.sources.topic import Topic
+from tradehall.sources.warehouse import Warehouse
 from tradehall.streaming import aggregates, alerts, spells
 from tradehall.table import Table
 
@@ -26,6 +24,11 @@ TABLES = (
     registration.REFUSED_REGISTRATIONS,
     sessions.REFUSED_LOGINS,
     sessions.LOGOUTS,
+    retention.ARCHIVED_SESSIONS,
+    retention.ARCHIVED_VISITS,
+    ledger.APPLIED_DOCUMENTS,
+    ledger.APPLIED_SUBMISSIONS,
+    search.SEARCH_INDEX,
     documents.VALID_DOCUMENTS,
     documents.REJECTED_DOCUMENTS,
     submissions.REFUSED_SUBMISSIONS,
@@ -47,18 +50,8 @@ TABLES = (
 )
 
 
-def _everything(warehouse: FolderWarehouse, topic: Topic) -> list[tuple[FolderWarehouse, Table]]:
-    return [*((warehouse, table) for table in TABLES), (topic.store, topic.messages)]
-
-
-def compact_tables(warehouse: FolderWarehouse, topic: Topic, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge the small files of every table and of the topic's folder. Run it while no other job writes."""
-    for store, table in _everything(warehouse, topic):
+def compact_tables(warehouse: Warehouse, topic: Topic, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files of every table, the topic's included. Run it while no other job writes."""
+    for store, table in [*((warehouse, table) for table in TABLES), (topic.store, topic.messages)]:
         if store.exists(table):
             compact(store, table, target_file_bytes)
-
-
-def unused_folders(warehouse: FolderWarehouse, topic: Topic) -> DataFrame:
-    """List the folders that no table uses any more. They may be deleted once earlier readers have ended."""
-    folders = [(folder,) for store, table in _everything(warehouse, topic) for folder in store.unused_folders(table)]
-    return warehouse.spark.createDataFrame(folders, "folder string")

@@ -2,19 +2,25 @@
 
 An extract is a folder with ``<table>.parquet`` for each table. Each package's ``queries`` module offers its
 work as functions of ``(spark, data_dir)``. A report reads the extract directly. A job runs in full on a trial
-installation in the session's shared scratch folder, so the extract and any live warehouse stay untouched.
+installation: a new namespace of the session's catalog, with its files in the shared scratch folder. The extract
+and any live warehouse so stay untouched. Spark's default in-memory catalog forgets the namespace when it ends.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehall.plans.importing import import_tables
 from tradehall.sources.extract import Extract
-from tradehall.sources.folder_warehouse import FolderWarehouse
 from tradehall.sources.scratch import scratch_path
 from tradehall.sources.topic import Topic
+from tradehall.sources.warehouse import Warehouse
 from tradehall.streaming.runner import StreamRunner
 from tradehall.table import Table
 
+# Keys the session tokens of trials, which authorise nothing outside them.
+TOKEN_SECRET = "trial"
+
 
 def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [Extract(spark, data_dir).read(table) for table in tables]
@@ -24,17 +30,21 @@ def stream(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame
     return [Extract(spark, data_dir).stream(table) for table in tables]
 
 
-def new_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> FolderWarehouse:
+def new_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A warehouse that starts with the given tables of the extract."""
-    warehouse = FolderWarehouse(spark, scratch_path(spark))
+    warehouse = _new_namespace(spark)
     import_tables(warehouse, Extract(spark, data_dir), [table.name for table in tables])
     return warehouse
 
 
 def new_topic(spark: SparkSession) -> Topic:
-    return Topic(spark, scratch_path(spark))
+    return Topic(_new_namespace(spark))
 
 
 def new_runner(spark: SparkSession) -> StreamRunner:
     """Runs a stream from its beginning until all input is worked off. Its state needs no room to grow."""
     return StreamRunner(scratch_path(spark), state_partitions=spark.sparkContext.defaultParallelism)
+
+
+def _new_namespace(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, f"trial_{uuid.uuid4().hex}", scratch_path(spark))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehall.catalog.listings import first_listings
+from tradehall.catalog.listings import first_values
 from tradehall.functions import times
 from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ranking import first_per_key
@@ -55,15 +55,18 @@ def follow_purchase_messages(warehouse: Warehouse, purchase_messages: DataFrame)
     held = F.col("held")
     earlier = held.topic_offset.isNotNull() & (F.struct(*RECORD_ORDER) < held)
     changes = materialize(offered.join(stored, "sell_id", "left").where(held.isNull() | earlier))
-    superseded = changes.where(held.isNotNull()).select("held.record_time")
-    warehouse.upsert(STORED_PURCHASES, changes, STORED_PURCHASES.partitions_of(superseded))
+    warehouse.append(STORED_PURCHASES, changes.where(held.isNull()))
+
+    corrected = changes.where(held.isNotNull())
+    old_and_new = corrected.select(F.explode(F.array("held.record_time", "record_time")).alias("record_time"))
+    warehouse.upsert(STORED_PURCHASES, corrected, STORED_PURCHASES.partitions_of(old_and_new))
 
 
 def with_details(purchases: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Each sale once, with its month and the names of its product, buyer and seller where they are known."""
     facts = purchases.select(*PURCHASES.columns).distinct().withColumn("sale_month", times.month("record_time"))
     skew = Skew(purchases, "sell_id")
-    names = first_listings(products).select("product_id", "product_name", "category")
+    names = first_values(products, "product_name", "category")
     facts = lookup(facts, names, "product_id", skew=skew)
     for party in ("customer", "seller"):
         logins = users.select(F.col("user_id").alias(f"{party}_id"), F.col("user_login").alias(f"{party}_login"))

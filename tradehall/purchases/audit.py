@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.accounts.rules import BUYING_ROLES
-from tradehall.catalog.listings import first_listings
+from tradehall.catalog.listings import first_values
 from tradehall.functions import times
 from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import with_previous
@@ -15,7 +15,8 @@ from tradehall.purchases.archive import distinct_sales
 
 def audit_purchases(purchases: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """List each way in which a purchase disagrees with the present catalog or accounts."""
-    offers = first_listings(products).select("product_id", F.struct("price", "seller_id").alias("offer"))
+    offers = first_values(products, "price", "seller_id")
+    offers = offers.select("product_id", F.struct("price", "seller_id").alias("offer"))
     buyers = users.select(F.col("user_id").alias("customer_id"), "user_role")
     sellers = users.select(F.col("user_id").alias("seller_id"), F.lit(True).alias("seller_known"))
 

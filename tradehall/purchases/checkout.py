@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradehall import status
 from tradehall.accounts.authorization import refusal, session_deadline, with_caller
 from tradehall.accounts.rules import BUYING_ROLES
-from tradehall.catalog.listings import first_listings, listed_ids
+from tradehall.catalog.listings import first_values, listed_ids
 from tradehall.functions import ids
 from tradehall.operators.joins import Skew, lookup, relevant_to
 from tradehall.schemas import INT, MESSAGE_FIELDS, TEXT, request_log
@@ -64,7 +64,7 @@ def answer(
     if skip is not None:
         requests = requests.join(skip, "request_id", "left_anti")
     asked_for = relevant_to(purchase_requests, products, "product_id")
-    offers = first_listings(asked_for).select("product_id", "price", "seller_id")
+    offers = first_values(asked_for, "price", "seller_id")
     sale = {
         "customer_id": F.col("user_id"),
         "sell_id": ids.derived_uuid("sale", "request_id"),
@@ -92,6 +92,13 @@ def resolve_purchases(
     return answer(purchase_requests, sessions, users, products, require_open).drop("received_at")
 
 
+def stored_answers(warehouse: Warehouse, purchase_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales stored for these requests, and the ``request_id`` of all that were sold or refused."""
+    keys = purchase_requests.select(*SALES.key).distinct()
+    sold, refused = warehouse.matching(SALES, keys), warehouse.matching(REFUSED_PURCHASES, keys)
+    return sold, sold.select("request_id").union(refused.select("request_id"))
+
+
 def publish_purchases(
     warehouse: Warehouse,
     topic: Topic,
@@ -106,9 +113,7 @@ def publish_purchases(
     A sale is stored before it is sent, and the topic is also offered the sales that an earlier run stored
     for these requests. So a rerun after a stop neither answers a request anew nor leaves a sale unsent.
     """
-    keys = purchase_requests.select(*SALES.key).distinct()
-    sold_before, refused_before = warehouse.matching(SALES, keys), warehouse.matching(REFUSED_PURCHASES, keys)
-    answered = sold_before.select("request_id").union(refused_before.select("request_id"))
+    sold_before, answered = stored_answers(warehouse, purchase_requests)
     answers = materialize(answer(purchase_requests, sessions, users, products, require_open, skip=answered))
     sold = SALES.conform(answers.where(is_accepted()))
 

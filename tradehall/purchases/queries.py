@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tradehall.plans.trial import new_topic, new_warehouse, read
 from tradehall.purchases import archive, audit, checkout, messages, reconciliation, requests
 from tradehall.schemas import (
+    LATER_PURCHASE_MESSAGES,
     MESSAGE_FIELDS,
     PRODUCT_DOCUMENTS,
     PRODUCTS,
@@ -40,9 +41,10 @@ def publish_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_unpublished_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted requests that have no message among the topic's records, after they were sent again."""
-    inputs = read(spark, data_dir, PURCHASE_REQUESTS, PURCHASE_MESSAGES, SESSIONS, USERS, PRODUCTS)
-    return reconciliation.resend_unpublished_purchases(new_topic(spark), *inputs)
+    """The accepted requests without a message in either extract of the topic, the checkable ones sent again."""
+    calls, earlier, later = read(spark, data_dir, PURCHASE_REQUESTS, PURCHASE_MESSAGES, LATER_PURCHASE_MESSAGES)
+    inputs = calls, earlier.union(later), *read(spark, data_dir, SESSIONS, USERS, PRODUCTS)
+    return reconciliation.resend_unpublished_purchases(new_warehouse(spark, data_dir), new_topic(spark), *inputs)
 
 
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:

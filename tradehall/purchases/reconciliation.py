@@ -9,12 +9,14 @@ from tradehall.functions import times
 from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ordered import highest, total, with_preceding
 from tradehall.operators.ranking import first_per_key
-from tradehall.purchases.checkout import SALES, answer, is_accepted
+from tradehall.purchases.checkout import SALES, answer, is_accepted, stored_answers
 from tradehall.purchases.messages import decode_messages
 from tradehall.sources.scratch import materialize
 from tradehall.sources.topic import Topic
+from tradehall.sources.warehouse import Warehouse
 
 CLOCK_SKEW = timedelta(seconds=60)
+PATIENCE = timedelta(hours=1)
 
 _ORDERED_BY = ["customer_id", "product_id"]
 
@@ -58,20 +60,31 @@ def _settled(sales: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def resend_unpublished_purchases(
+    warehouse: Warehouse,
     topic: Topic,
     purchase_requests: DataFrame,
     purchase_messages: DataFrame,
     sessions: DataFrame,
     users: DataFrame,
     products: DataFrame,
+    patience: timedelta = PATIENCE,
 ) -> DataFrame:
-    """Find the accepted requests whose message never reached the topic, send it again, and list them.
+    """List the accepted requests without a message among the topic's records, and send the ``checkable`` ones again.
 
-    The messages must include all that reached the topic since the first request. A resent sale keeps its
-    ``sell_id``, so the archive stores it once even if the first message still arrives.
+    The stored answer to a request decides; only one that has none is answered from the present tables. A
+    request is checkable if the records begin before it and go on for ``patience`` after it. A resent sale
+    keeps its ``sell_id``, so the archive stores it once even if the first message still arrives.
     """
-    answers = answer(purchase_requests, sessions, users, products)
-    sales = materialize(SALES.conform(answers.where(is_accepted())))
-    lost = materialize(unpublished_sales(sales, purchase_messages))
-    topic.send(lost, again=True)
-    return lost
+    sold_before, answered = stored_answers(warehouse, purchase_requests)
+    answers = answer(purchase_requests, sessions, users, products, skip=answered)
+    sales = materialize(SALES.conform(answers.where(is_accepted())).unionByName(sold_before))
+
+    span = purchase_messages.agg(F.struct(F.min("record_time").alias("first"), F.max("record_time").alias("last")))
+    covered = materialize(span.toDF("span")).scalar()
+    checkable = F.col("received_at").between(covered["first"], covered["last"] - F.lit(patience))
+    missing = unpublished_sales(sales, purchase_messages).withColumn("checkable", F.coalesce(checkable, F.lit(False)))
+    missing = materialize(missing)
+    # Storing the sale first keeps a later run from answering its request in another way.
+    warehouse.append_new(SALES, missing.where("checkable"))
+    topic.send(missing.where("checkable"), again=True)
+    return missing

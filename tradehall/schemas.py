@@ -43,6 +43,7 @@ VISITS = Table(
     "visits",
     (required("visit_id", LONG), required("user_id", LONG), optional("visit_time", TIME)),
     key=("visit_id",),
+    partition_by="visit_time",
 )
 
 INITIAL_PRODUCTS = Table(
@@ -101,6 +102,8 @@ PURCHASE_MESSAGES = Table(
     key=("topic_partition", "topic_offset", "record_time"),
     partition_by="record_time",
 )
+# A second extract of the topic, which goes on where the first one ends.
+LATER_PURCHASE_MESSAGES = PURCHASE_MESSAGES.plus(name="later_purchase_messages")
 
 
 def request_log(name: str, *fields: types.StructField, id_column: str = "request_id") -> Table:
@@ -144,6 +147,7 @@ SESSION_REQUESTS = request_log(
 STORED_TABLES = (USERS, SESSIONS, VISITS, PRODUCTS, PURCHASES)
 LOGS = (
     PURCHASE_MESSAGES,
+    LATER_PURCHASE_MESSAGES,
     PURCHASE_REQUESTS,
     PRODUCT_SUBMISSIONS,
     PRODUCT_DOCUMENTS,

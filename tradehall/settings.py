@@ -9,13 +9,12 @@ from dataclasses import dataclass, field, fields
 from pyspark.sql import SparkSession
 
 from tradehall.accounts.registration import DEFAULT_ACCOUNTS
-from tradehall.sources.catalog_warehouse import CatalogWarehouse
 from tradehall.sources.database import AccountDatabase
-from tradehall.sources.folder_warehouse import FolderWarehouse
 from tradehall.sources.topic import Topic
-from tradehall.sources.warehouse import Warehouse
+from tradehall.sources.warehouse import IcebergWarehouse, Warehouse
 
 PREFIX = "TRADEHALL_"
+DEFAULT_NAMESPACE = "db"
 
 
 class SettingsError(ValueError):
@@ -27,12 +26,14 @@ class Settings:
     """Each field is read from the variable of its name in upper case, behind ``TRADEHALL_``."""
 
     warehouse: str | None = None
+    namespace: str | None = None
     iceberg_namespace: str | None = None
     s3_endpoint: str | None = None
     kafka_brokers: str | None = None
     database_url: str | None = field(default=None, repr=False)
     database_user: str | None = None
     database_password: str | None = field(default=None, repr=False)
+    token_secret: str | None = field(default=None, repr=False)
     password_hashes: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -43,13 +44,16 @@ class Settings:
         return cls(**values)
 
     def spark_settings(self) -> dict[str, str]:
-        """The session settings that bind the Iceberg catalog and the object store, as far as they are used."""
+        """The session settings that bind the metastore, Iceberg and the object store, as far as they are used."""
         settings = {}
+        if self.warehouse:
+            settings["spark.sql.catalogImplementation"] = "hive"
+            settings["spark.sql.warehouse.dir"] = self.warehouse
         if self.iceberg_namespace:
             catalog = f"spark.sql.catalog.{self.iceberg_namespace.partition('.')[0]}"
             settings[catalog] = "org.apache.iceberg.spark.SparkCatalog"
             settings[f"{catalog}.type"] = "hadoop"
-            settings[f"{catalog}.warehouse"] = self._needed("warehouse")
+            settings[f"{catalog}.warehouse"] = self.needed("warehouse")
         if self.s3_endpoint:
             settings["spark.hadoop.fs.s3a.endpoint"] = self.s3_endpoint
             settings["spark.hadoop.fs.s3a.path.style.access"] = "true"
@@ -57,21 +61,22 @@ class Settings:
 
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
         if self.iceberg_namespace:
-            return CatalogWarehouse(spark, self.iceberg_namespace)
-        return FolderWarehouse(spark, self._needed("warehouse"))
+            return IcebergWarehouse(spark, self.iceberg_namespace)
+        return Warehouse(spark, self.namespace or DEFAULT_NAMESPACE, self.folder("tables"))
 
     def open_topic(self, spark: SparkSession) -> Topic:
-        return Topic(spark, self.folder("topics"), self.kafka_brokers)
+        store = Warehouse(spark, f"{self.namespace or DEFAULT_NAMESPACE}_topics", self.folder("topics"))
+        return Topic(store, self.kafka_brokers)
 
     def open_database(self, spark: SparkSession) -> AccountDatabase:
         login = {"user": self.database_user, "password": self.database_password}
-        return AccountDatabase(spark, self._needed("database_url"), {k: v for k, v in login.items() if v})
+        return AccountDatabase(spark, self.needed("database_url"), {k: v for k, v in login.items() if v})
 
     def folder(self, name: str) -> str:
         """A folder beside the warehouse's tables."""
-        return f"{self._needed('warehouse').rstrip('/')}/{name}"
+        return f"{self.needed('warehouse').rstrip('/')}/{name}"
 
-    def _needed(self, name: str) -> str:
+    def needed(self, name: str) -> str:
         value = getattr(self, name)
         if value is None:
             raise SettingsError(f"{PREFIX}{name.upper()} is not set")

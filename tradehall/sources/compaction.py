@@ -1,57 +1,55 @@
-"""Merging the small files that separate appends leave in a folder table."""
+"""Merging the small files that separate appends leave in a file table."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradehall.operators.joins import Skew, lookup
-from tradehall.sources.folder_warehouse import FolderWarehouse
 from tradehall.sources.scratch import materialize
+from tradehall.sources.warehouse import FILE_NUMBER, IcebergWarehouse, Warehouse
 from tradehall.table import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
 class CompactionError(RuntimeError):
-    """The rewritten files do not hold the rows of the old ones. The table was left as it was."""
+    """A table cannot be compacted, or its rewritten files do not hold the rows of the old ones."""
 
 
-def count_files(warehouse: FolderWarehouse, table: Table) -> DataFrame:
+def count_files(warehouse: Warehouse, table: Table) -> DataFrame:
     """One row per ``partition`` with its number of ``files`` and their ``bytes``."""
-    rows = warehouse.read(table)
-    if not rows.inputFiles():
-        zero = F.lit(0).cast("long")
-        return rows.select(table.partition_value().alias("partition"), zero.alias("files"), zero.alias("bytes"))
-    files = rows.select(
-        table.partition_value().alias("partition"), "_metadata.file_path", "_metadata.file_size"
-    ).distinct()
+    partition = table.partition_value().alias("partition")
+    files = warehouse.read(table).select(partition, "_metadata.file_path", "_metadata.file_size").distinct()
     return files.groupBy("partition").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
-def compact(warehouse: FolderWarehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for, and only those.
 
-    The new files replace the old ones once they are shown to hold the same rows. Returns ``count_files``
-    as it was before.
+    The rows are compared with the old ones before they replace those, and again afterwards. Returns
+    ``count_files`` as it was before.
     """
+    if isinstance(warehouse, IcebergWarehouse):
+        raise CompactionError("Iceberg has its own procedure for merging files")
+    warehouse.require(table)
     before = materialize(count_files(warehouse, table))
     crowded = before.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes)).where("files > wanted")
-    partitions = [row.partition for row in crowded.select("partition").collect()]
-    if not partitions:
+    if crowded.isEmpty():
         return before
 
+    partitions = crowded.select("partition")
     rows = warehouse.read(table, partitions)
-    # A row's number, which only Parquet tells, also spreads equal rows, and is the same when a task is retried.
-    identity = ["_metadata.row_index"] if table.format == "parquet" else table.columns
-    place = F.xxhash64("_metadata.file_path", *identity)
-    placed = rows.select("*", table.partition_value().alias("partition"), place.alias("place"))
-    allotted = lookup(placed, crowded.select("partition", "wanted"), "partition", skew=Skew(placed, "place"))
-    regrouped = allotted.repartition("partition", F.pmod("place", "wanted"))
+    placed = rows.select("*", table.partition_value().alias("partition"), F.xxhash64(*rows.columns).alias("_hash"))
+    sized = lookup(placed, crowded.select("partition", "wanted"), "partition", skew=Skew(placed, "_hash"))
+    # A row's number also spreads equal rows. It is staged before any shuffle relies on it.
+    allotted = sized.withColumn(FILE_NUMBER, F.pmod(F.xxhash64(F.monotonically_increasing_id()), "wanted"))
+    expected = _fingerprint(rows)
 
     def verify(written: DataFrame) -> None:
-        if _fingerprint(written) != _fingerprint(rows):
-            raise CompactionError(f"compacting {table.name} would have changed its rows")
+        if _fingerprint(written) != expected:
+            raise CompactionError(f"compacting {table.name} changes its rows")
 
-    warehouse.replace_partitions(table, partitions, regrouped, rebalance=False, verify=verify)
+    warehouse.replace_partitions(table, partitions, allotted, verify)
+    verify(warehouse.read(table, partitions))
     return before
 
 

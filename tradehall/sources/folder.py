@@ -1,7 +1,5 @@
 """Small operations on a folder in any file system that Spark can reach."""
 
-from __future__ import annotations
-
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,45 +9,14 @@ class Folder:
     """A path on HDFS, an object store or the local disk, under the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._here = self._hadoop_path(self.path)
+        self._here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._here.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
-
     def exists(self) -> bool:
         """True if the path is a folder; false if it is a file or nothing."""
         return self._files.isDirectory(self._here)
 
-    def holds(self, name: str) -> bool:
-        return self._files.exists(self._hadoop_path(self._here, name))
-
-    def names(self) -> list[str]:
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._here))
-
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._hadoop_path(self._here, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file that appears whole or not at all."""
-        draft = self._hadoop_path(self._here, f".{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.holds(name) or not self._files.rename(draft, self._hadoop_path(self._here, name)):
-            raise FileExistsError(f"{self.path}/{name}")
-
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder under ``parent`` that lasts until it is discarded or Spark exits."""

@@ -1,13 +1,15 @@
-"""The purchases topic: a Kafka topic, or a folder of JSON lines that stands for it."""
+"""The purchases topic: a Kafka topic, or a table of JSON lines that stands for it."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.functions import times
 from tradehall.functions.documents import to_document
-from tradehall.schemas import DATE, MESSAGE_FIELDS, TEXT
-from tradehall.sources.folder_warehouse import FolderWarehouse
+from tradehall.schemas import DATE, MESSAGE_FIELDS
 from tradehall.sources.scratch import materialize
+from tradehall.sources.warehouse import Warehouse
 from tradehall.table import Table, required
 
 TOPIC_NAME = "purchases"
@@ -31,20 +33,19 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 class Topic:
-    """Sends each sale once, as one line of JSON under ``folder`` and, given ``brokers``, to Kafka.
+    """Sends each sale once, as one line of JSON to a table of ``store`` and, given ``brokers``, to Kafka.
 
-    The folder is the record of what was sent. Kafka is written first, so a job that stops in between sends
+    The table is the record of what was sent. Kafka is written first, so a job that stops in between sends
     those sales again under the same ``sell_id``, by which consumers store each sale once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, brokers: str | None = None, name: str = TOPIC_NAME):
-        self.spark = spark
+    def __init__(self, store: Warehouse, brokers: str | None = None, name: str = TOPIC_NAME):
+        self.spark = store.spark
         self.brokers = brokers
         self.name = name
-        self.store = FolderWarehouse(spark, folder)
+        self.store = store
         week = required("week", DATE)
         self.messages = Table(name, (*MESSAGE_FIELDS, week), ("sell_id", "week"), "week", "json")
-        self._lines = Table(name, (required("value", TEXT), week), partition_by="week", format="text")
 
     def send(self, sales: DataFrame, again: bool = False) -> None:
         """Send those of ``sales`` (the message fields and ``received_at``) that were not sent before.
@@ -59,7 +60,9 @@ class Topic:
 
     def sent(self) -> DataFrame:
         """The ``payload`` of every message sent so far."""
-        lines = self.store.read(self._lines) if self.store.exists(self._lines) else self._lines.empty(self.spark)
+        self.store.create(self.messages)
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.store.name(self.messages)} AS JSON").first()[0]
+        lines = self.spark.read.text(json.loads(described)["location"])
         return lines.select(F.col("value").alias("payload"))
 
     def subscribe(self) -> DataFrame:

@@ -1,68 +1,131 @@
-"""The stored tables as jobs see them, whatever holds them."""
+"""The stored tables: ordinary tables in a Spark catalog, which any job can read by name.
 
-from abc import ABC, abstractmethod
-from collections.abc import Collection
+Spark cannot overwrite a file table from itself, and an overwrite that stops half way loses rows. So new contents
+are first written in full to a staging table, which is dropped once they are in place. The next job that writes
+the table finishes an overwrite that was stopped.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable, Sequence
+from itertools import islice
 
-from tradehall.operators.joins import relevant_to
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tradehall.operators.joins import lookup, relevant_to
+from tradehall.session import input_bytes
 from tradehall.sources.scratch import materialize
-from tradehall.table import Table
+from tradehall.table import Partitions, Table
+
+# Rows from no more input than this can be written with one task for each partition.
+ONE_TASK_BYTES = 128 * 2**20
+
+# Where rows have this column, those of a partition with the same value go into one file.
+FILE_NUMBER = "_file_number"
+
+# A staging table gets this property when it is complete. It says whether the whole table is to be replaced.
+_COMPLETE = "tradehall.replaces"
+_WHOLE, _PARTS = "table", "partitions"
+# A staged row with this mark only names a partition to replace, which may be left without rows.
+_MARK = "_names_partition"
+_PARTITIONS_PER_STATEMENT = 500
 
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been created."""
 
 
-class Warehouse(ABC):
-    """A set of tables. Every write takes effect as a whole or not at all; a table has one writer at a time.
+class UnfinishedWriteError(RuntimeError):
+    """A table is being overwritten, or its writer stopped and has not run again."""
+
+
+class Warehouse:
+    """The tables of ``namespace``, which is created at ``location`` if need be. A table has one writer at a time.
 
     Jobs build their rerun safety on ``append_new`` and ``upsert``, which are harmless when repeated.
     """
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
+        self.spark, self.namespace, self.location = spark, namespace, location
 
-    @abstractmethod
-    def exists(self, table: Table) -> bool: ...
+    def name(self, table: Table) -> str:
+        return f"{self.namespace}.{table.name}"
+
+    def exists(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self.name(table)) or self._staged(table) is not None
+
+    def require(self, *tables: Table) -> None:
+        """Make sure that the tables which a job is about to change exist and are whole."""
+        for table in tables:
+            self._finish(table)
+            if not self.exists(table):
+                raise MissingTableError(f"table {self.name(table)} does not exist")
 
-    @abstractmethod
     def create(self, table: Table) -> None:
-        """Create the table, empty, unless it exists."""
+        """Create the table, empty. One that exists keeps its rows and gains the optional columns that it lacks."""
+        self._finish(table)
+        if not self.exists(table):
+            self._create(table, self._laid_out(table, table.empty(self.spark)).schema)
+            return
+        stored = self.spark.table(self.name(table)).columns
+        if lacking := [field for field in table.fields if field.nullable and field.name not in stored]:
+            self._execute(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({StructType(lacking).toDDL()})")
 
-    @abstractmethod
     def drop(self, table: Table) -> None:
-        """Drop the table if it exists."""
+        """Drop the table with its rows, if it exists."""
+        for name in (self._stage(table), self.name(table)):
+            self._execute(f"DROP TABLE IF EXISTS {name} PURGE")
 
-    @abstractmethod
-    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """The table's rows, or only those of the given partitions."""
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        """The table's rows as of when they are computed, or only those of the given partitions."""
+        if self._staged(table):
+            raise UnfinishedWriteError(f"table {self.name(table)} is being overwritten")
+        if not self.exists(table):
+            raise MissingTableError(f"table {self.name(table)} does not exist")
+        return self._scan(table, partitions)
 
-    @abstractmethod
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if need be."""
+        rows = self._laid_out(table, rows)
+        self.create(table)
+        # New rows fall into a few weeks, so each task writes few files and a shuffle would not pay.
+        self._insert(self.name(table), rows if table.weekly else self._gathered(table, rows))
 
-    @abstractmethod
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Drop the table if it exists and create it anew from ``rows``, in one step."""
+    def replace(self, table: Table, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
+        """Drop the table if it exists and create it anew from ``rows``, which may be derived from it.
 
-    @abstractmethod
-    def replace_partitions(self, table: Table, partitions: Collection, rows: DataFrame) -> None:
-        """Empty ``partitions`` and add ``rows``, which may belong to any partition, in one step."""
+        ``verify`` sees the staged rows and may raise to keep the table as it is.
+        """
+        self._finish(table)
+        rows = self._laid_out(table, rows)
+        if self.exists(table) and self._scan(table).inputFiles():
+            self._overwrite(table, rows.withColumn(_MARK, F.lit(False)), _WHOLE, verify)
+        else:
+            self._recreate(table, rows)
 
-    def require(self, *tables: Table) -> None:
-        for table in tables:
-            if not self.exists(table):
-                raise MissingTableError(f"table {table.name} does not exist")
+    def replace_partitions(
+        self, table: Table, partitions: Partitions, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Make ``rows``, which must all belong to ``partitions``, their only content. Others stay untouched."""
+        if isinstance(partitions, Sequence) and not partitions and rows.isEmpty():
+            return
+        if table.partition_by is None:
+            self.replace(table, rows, verify)
+            return
+        self.create(table)
+        named = self._keys(table, partitions).withColumn(_MARK, F.lit(True))
+        staged = self._laid_out(table, rows).withColumn(_MARK, F.lit(False))
+        self._overwrite(table, staged.unionByName(named, allowMissingColumns=True), _PARTS, verify)
 
     def matching(self, table: Table, rows: DataFrame) -> DataFrame:
         """A copy of the stored rows whose key occurs in ``rows``, which must hold each key once."""
         if not self.exists(table):
             return table.empty(self.spark)
-        return materialize(self._around(table, rows).join(rows.select(*table.key), list(table.key), "left_semi"))
+        nearby = relevant_to(rows, self._around(table, rows), *table.key)
+        return materialize(nearby.join(rows.select(*table.key), list(table.key), "left_semi"))
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored. For a small batch the table is scanned but not shuffled."""
+        """Those of ``rows`` whose key is not stored. A table far larger than they are is scanned but not shuffled."""
         if not self.exists(table):
             return rows
         stored_keys = relevant_to(rows, self._around(table, rows).select(*table.key), *table.key)
@@ -72,11 +135,12 @@ class Warehouse(ABC):
         """Add those of ``rows`` whose key is not stored."""
         self.append(table, self.absent(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
+    def upsert(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Add ``rows`` in place of the stored rows with their keys.
 
-        Only the ``partitions`` that hold those are rewritten; by default a row keeps its partition.
+        Only ``partitions`` are rewritten, which must cover both. By default a row keeps its partition.
         """
+        self.require(table)
         partitions = table.partitions_of(rows) if partitions is None else partitions
         kept = self.read(table, partitions).join(rows.select(*table.key), list(table.key), "left_anti")
         self.replace_partitions(table, partitions, kept.unionByName(table.conform(rows)))
@@ -84,3 +148,134 @@ class Warehouse(ABC):
     def _around(self, table: Table, rows: DataFrame) -> DataFrame:
         """The part of the table that can hold the keys of ``rows``: their partitions, if the key decides those."""
         return self.read(table, table.partitions_of(rows) if table.partition_by in table.key else None)
+
+    def _scan(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name(table))
+        rows, column = self.spark.table(self.name(table)), table.partition_column
+        if column is None:
+            return table.conform(rows)
+        if isinstance(partitions, Sequence):
+            return table.conform(rows.where(F.col(column).isin(self._listed_keys(table, partitions))))
+        # Without a filter on its partitions, Spark would take the table's size for unknown.
+        rows = rows.where(F.isnotnull(column))
+        if partitions is None:
+            return table.conform(rows)
+        # Spark skips the other partitions at run time only if the keys come through a filter.
+        keys = self._keys(table, partitions).where(F.length(column) > 0)
+        return table.conform(lookup(rows, keys, column, "left_semi"))
+
+    def _keys(self, table: Table, partitions: Partitions) -> DataFrame:
+        """The values of the partition column for ``partitions``."""
+        if isinstance(partitions, DataFrame):
+            return partitions.select(table.partition_key(partitions[0]).alias(table.partition_column))
+        keys = F.explode(F.array(self._listed_keys(table, partitions))).alias(table.partition_column)
+        return self.spark.range(1, numPartitions=1).select(keys)
+
+    def _listed_keys(self, table: Table, partitions: Sequence) -> list[Column]:
+        return [table.partition_key(F.lit(value)) for value in partitions]
+
+    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
+        rows = table.conform(rows, keep=[FILE_NUMBER] if FILE_NUMBER in rows.columns else [])
+        if table.partition_by is None:
+            return rows
+        return rows.withColumn(table.partition_column, table.partition_key(table.partition_value()))
+
+    def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out so that a small partition becomes one file, and a large one keeps many tasks busy."""
+        columns = [table.partition_column] if table.partition_by else []
+        if FILE_NUMBER in rows.columns:
+            return rows.repartition(*columns, FILE_NUMBER)
+        if not columns:
+            return rows
+        if input_bytes(rows) <= ONE_TASK_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *columns)
+        return rows.hint("rebalance", *columns)
+
+    def _overwrite(self, table: Table, rows: DataFrame, extent: str, verify: Callable[[DataFrame], None] | None) -> None:
+        stage = self._stage(table)
+        self._execute(f"CREATE TABLE {stage} ({rows.schema.toNullable().toDDL()}) USING {self._provider('parquet')}")
+        self._insert(stage, rows)
+        staged = self.spark.table(stage)
+        if extent == _PARTS and not self._marks(table).where(~F.col("named")).isEmpty():
+            raise ValueError(f"rows for table {table.name} lie outside the partitions that they are to replace")
+        if verify:
+            verify(table.conform(staged.where(~F.col(_MARK))))
+        self._execute(f"ALTER TABLE {stage} SET TBLPROPERTIES ('{_COMPLETE}' = '{extent}')")
+        self._finish(table)
+
+    def _finish(self, table: Table) -> None:
+        """Put a complete staging table's rows in place, or drop an incomplete one. Each step can be repeated."""
+        stage = self._stage(table)
+        if not self.spark.catalog.tableExists(stage):
+            return
+        rows, extent = self.spark.table(stage).where(~F.col(_MARK)).drop(_MARK), self._staged(table)
+        if extent == _WHOLE:
+            self._recreate(table, rows)
+        elif extent == _PARTS:
+            self._overwrite_partitions(table, self._gathered(table, rows))
+            emptied = (row[0] for row in self._marks(table).where("emptied").toLocalIterator())
+            while keys := list(islice(emptied, _PARTITIONS_PER_STATEMENT)):
+                self._drop_partitions(table, keys)
+        self._execute(f"ALTER TABLE {stage} UNSET TBLPROPERTIES IF EXISTS ('{_COMPLETE}')")
+        self._execute(f"DROP TABLE {stage} PURGE")
+
+    def _marks(self, table: Table) -> DataFrame:
+        """Whether each staged partition is ``named`` for replacement, and whether it is ``emptied`` by it."""
+        partitions = self.spark.table(self._stage(table)).groupBy(table.partition_column)
+        return partitions.agg(F.bool_or(_MARK).alias("named"), F.bool_and(_MARK).alias("emptied"))
+
+    def _stage(self, table: Table) -> str:
+        return f"{self.name(table)}__staged"
+
+    def _staged(self, table: Table) -> str | None:
+        """What the table's staging table replaces, if there is a complete one."""
+        if not self.spark.catalog.tableExists(self._stage(table)):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._stage(table)}").collect()).get(_COMPLETE)
+
+    def _recreate(self, table: Table, rows: DataFrame) -> None:
+        self._execute(f"DROP TABLE IF EXISTS {self.name(table)} PURGE")
+        self._create(table, rows.drop(FILE_NUMBER).schema)
+        self._insert(self.name(table), self._gathered(table, rows))
+
+    def _create(self, table: Table, schema: StructType) -> None:
+        escaped = (self.location or "").replace("\\", "\\\\").replace("'", "\\'")
+        self._execute(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}" + (escaped and f" LOCATION '{escaped}'"))
+        layout = f" PARTITIONED BY ({table.partition_column})" if table.partition_by else ""
+        columns = schema.toNullable().toDDL()
+        self._execute(f"CREATE TABLE {self.name(table)} ({columns}) USING {self._provider(table.format)}{layout}")
+
+    def _provider(self, file_format: str) -> str:
+        return file_format
+
+    def _overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into. The mode is the table's own, so no other job is affected."""
+        self._execute(f"ALTER TABLE {self.name(table)} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+        self.spark.catalog.refreshTable(self.name(table))
+        self._insert(self.name(table), rows, overwrite=True)
+
+    def _drop_partitions(self, table: Table, keys: Iterable) -> None:
+        listed = ", ".join(f"PARTITION ({table.partition_column} = '{key}')" for key in keys)
+        self._execute(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {listed}")
+
+    def _insert(self, name: str, rows: DataFrame, overwrite: bool = False) -> None:
+        given = rows.columns
+        in_stored_order = [column if column in given else "NULL" for column in self.spark.table(name).columns]
+        rows.selectExpr(*in_stored_order).write.insertInto(name, overwrite)
+
+    def _execute(self, statement: str) -> None:
+        self.spark.sql(statement)
+
+
+class IcebergWarehouse(Warehouse):
+    """The same tables in an Iceberg catalog, for a ``namespace`` such as ``lake.db``."""
+
+    def _provider(self, file_format: str) -> str:
+        return "iceberg"
+
+    def _overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
+        rows.drop(FILE_NUMBER).writeTo(self.name(table)).overwritePartitions()
+
+    def _drop_partitions(self, table: Table, keys: Iterable) -> None:
+        listed = ", ".join(f"'{key}'" for key in keys)
+        self._execute(f"DELETE FROM {self.name(table)} WHERE {table.partition_column} IN ({listed})")

@@ -1,7 +1,5 @@
 """Tables of totals that streams keep current. Each table belongs to one stream and its checkpoint."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,9 +40,7 @@ TRENDING_PRODUCTS = Table(
 )
 
 
-def stream_seller_revenue(
-    runner: StreamRunner, warehouse: Warehouse, purchases: DataFrame, horizon: timedelta | None = None
-) -> StreamingQuery:
+def stream_seller_revenue(runner: StreamRunner, warehouse: Warehouse, purchases: DataFrame) -> StreamingQuery:
     """Keep each seller's daily units and revenue current as purchases arrive.
 
     The stream emits whole totals, not increments, so storing a batch twice does no harm.
@@ -52,7 +48,7 @@ def stream_seller_revenue(
     warehouse.create(SELLER_REVENUE)
     sales = purchases.select("sell_id", "seller_id", "price", "record_time")
     totals = (
-        first_arrivals(sales, "sell_id", "record_time", horizon)
+        first_arrivals(sales, "sell_id", "record_time")
         .groupBy("seller_id", F.window("event_time", "1 day"))
         .agg(
             F.count("*").alias("units"),
@@ -89,11 +85,7 @@ def _window_counts(requests: DataFrame) -> DataFrame:
 
 
 def stream_trending_products(
-    runner: StreamRunner,
-    warehouse: Warehouse,
-    purchase_requests: DataFrame,
-    count: int = 10,
-    horizon: timedelta | None = None,
+    runner: StreamRunner, warehouse: Warehouse, purchase_requests: DataFrame, count: int = 10
 ) -> StreamingQuery:
     """Track the most requested products over a day that slides on every six hours.
 
@@ -101,7 +93,7 @@ def stream_trending_products(
     """
     warehouse.create(TRENDING_PRODUCTS)
     asked = purchase_requests.where(F.isnotnull("product_id")).select("request_id", "received_at", "product_id")
-    counts = _window_counts(first_arrivals(asked, "request_id", "received_at", horizon))
+    counts = _window_counts(first_arrivals(asked, "request_id", "received_at"))
 
     def leading(rows: DataFrame) -> DataFrame:
         return top_per_key(rows, ["window_start"], [F.desc("requests"), "product_id"], count)

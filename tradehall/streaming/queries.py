@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradehall.accounts.registration import contested_logins
 from tradehall.accounts.sessions import logged_out_sessions
 from tradehall.catalog.submissions import submitted_products
-from tradehall.plans.trial import new_runner, new_topic, new_warehouse, stream
+from tradehall.plans.trial import TOKEN_SECRET, new_runner, new_topic, new_warehouse, stream
 from tradehall.purchases.checkout import purchase_outcomes
 from tradehall.schemas import (
     LOGIN_ATTEMPTS,
@@ -63,7 +63,7 @@ def stream_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions after the streamed login attempts opened theirs."""
     warehouse, extract = new_warehouse(spark, data_dir, SESSIONS), Extract(spark, data_dir)
     attempts = extract.stream(LOGIN_ATTEMPTS)
-    services.stream_logins(new_runner(spark), warehouse, attempts, extract).awaitTermination()
+    services.stream_logins(new_runner(spark), warehouse, attempts, TOKEN_SECRET, extract).awaitTermination()
     return warehouse.read(SESSIONS)
 
 
@@ -79,7 +79,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions after one stream served both the login attempts and the logouts."""
     warehouse, extract = new_warehouse(spark, data_dir, SESSIONS), Extract(spark, data_dir)
     inputs = stream(spark, data_dir, LOGIN_ATTEMPTS, SESSION_REQUESTS)
-    services.stream_sessions(new_runner(spark), warehouse, *inputs, extract).awaitTermination()
+    services.stream_sessions(new_runner(spark), warehouse, *inputs, TOKEN_SECRET, extract).awaitTermination()
     return warehouse.read(SESSIONS)
 
 

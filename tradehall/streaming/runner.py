@@ -57,15 +57,12 @@ class StreamRunner:
             return writer.start(checkpointLocation=self.checkpoint)
 
 
-def first_arrivals(stream: DataFrame, id_column: str, time_column: str, horizon: timedelta | None) -> DataFrame:
+def first_arrivals(stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
     """Each id's first row, with ``time_column`` also as the zoned ``event_time`` that windows need.
 
-    By default every id is remembered, so a row counts exactly once however late it comes. A ``horizon``
-    bounds that state, and that of windows built on it, at the price of ignoring rows later than that.
+    Every id is remembered, so a row counts exactly once however late it comes.
     """
     timed = _without_nearby_copies(stream, id_column).withColumn("event_time", times.to_instant(time_column))
-    if horizon is not None:
-        timed = timed.withWatermark("event_time", _interval(horizon))
     return timed.dropDuplicates([id_column, "event_time"])
 
 

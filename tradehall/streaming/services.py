@@ -67,13 +67,17 @@ def stream_registrations(runner: StreamRunner, warehouse: Warehouse, registratio
 
 
 def stream_logins(
-    runner: StreamRunner, warehouse: Warehouse, login_attempts: DataFrame, source: TableSource | None = None
+    runner: StreamRunner,
+    warehouse: Warehouse,
+    login_attempts: DataFrame,
+    token_secret: str,
+    source: TableSource | None = None,
 ) -> StreamingQuery:
     """Open a session for every verified login attempt as it arrives, each exactly once."""
     warehouse.require(SESSIONS)
 
     def handle(batch: DataFrame, _: int) -> None:
-        open_sessions(warehouse, batch, (source or warehouse).read(USERS))
+        open_sessions(warehouse, batch, (source or warehouse).read(USERS), token_secret)
 
     return runner.start(login_attempts, handle)
 
@@ -89,6 +93,7 @@ def stream_sessions(
     warehouse: Warehouse,
     login_attempts: DataFrame,
     session_requests: DataFrame,
+    token_secret: str,
     source: TableSource | None = None,
 ) -> StreamingQuery:
     """Serve logins and logouts in one stream, since the sessions table can have only one writer."""
@@ -96,7 +101,7 @@ def stream_sessions(
 
     def handle(batch: DataFrame, _: int) -> None:
         attempts = batch.where(F.isnull("endpoint")).select(*login_attempts.columns)
-        open_sessions(warehouse, attempts, (source or warehouse).read(USERS))
+        open_sessions(warehouse, attempts, (source or warehouse).read(USERS), token_secret)
         close_sessions(warehouse, batch)
 
     return runner.start(login_attempts.unionByName(session_requests, allowMissingColumns=True), handle)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradehall.functions import times
+from tradehall.operators.joins import relevant_to
 from tradehall.schemas import DATE, LONG, TIME
+from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import Warehouse
 from tradehall.streaming.runner import StreamRunner, first_arrivals
 from tradehall.table import Table, required
@@ -59,27 +61,36 @@ def merge_spells(pieces: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def add_visits(warehouse: Warehouse, visits: DataFrame, batch: int, gap: timedelta = MAX_GAP) -> None:
-    """Merge a numbered batch of new visits into the stored spells, unless that has been done already."""
+    """Merge a numbered batch of new visits into the stored spells, unless that has been done already.
+
+    Only the visitors' own spells are merged again, and only the weeks in which one changes are rewritten.
+    """
     first_week = visits.agg(times.week(F.min("visit_time") - F.lit(gap))).first()[0]
     if first_week is None:
         return
-    reachable = warehouse.read(VISIT_SPELLS).where(F.col("end_week") >= first_week)
-    last_batches = dict(reachable.groupBy("end_week").agg(F.max("last_batch")).collect())
-    if batch in last_batches.values():
+    reach = visits.groupBy("user_id").agg(
+        (F.min("visit_time") - F.lit(gap)).alias("earliest"), (F.max("visit_time") + F.lit(gap)).alias("latest")
+    )
+    later = relevant_to(visits, warehouse.read(VISIT_SPELLS).where(F.col("end_week") >= first_week), "user_id")
+    in_reach = (F.col("spell_end") >= F.col("earliest")) & (F.col("spell_start") <= F.col("latest"))
+    nearby = materialize(later.join(reach, "user_id").where(in_reach).select(*VISIT_SPELLS.columns))
+    if not nearby.where(F.col("last_batch") == batch).isEmpty():
         return
+
     pieces = visits.select("user_id", "visit_time", "visit_time", F.lit(1), F.lit(batch))
-    spells = merge_spells(reachable.drop("end_week").union(pieces), gap)
-    warehouse.replace_partitions(VISIT_SPELLS, last_batches, spells.withColumn("end_week", times.week("spell_end")))
+    merged = merge_spells(nearby.drop("end_week").union(pieces), gap)
+    merged = materialize(merged.withColumn("end_week", times.week("spell_end")))
+    changed, key = merged.where(F.col("last_batch") == batch), ["user_id", "spell_start"]
+    absorbed = nearby.join(merged.where(F.col("last_batch") != batch), key, "left_anti")
+    weeks = VISIT_SPELLS.partitions_of(changed.unionByName(absorbed))
+    others = warehouse.read(VISIT_SPELLS, weeks).join(absorbed, key, "left_anti")
+    warehouse.replace_partitions(VISIT_SPELLS, weeks, others.unionByName(changed))
 
 
 def stream_visit_spells(
-    runner: StreamRunner,
-    warehouse: Warehouse,
-    visits: DataFrame,
-    gap: timedelta = MAX_GAP,
-    horizon: timedelta | None = None,
+    runner: StreamRunner, warehouse: Warehouse, visits: DataFrame, gap: timedelta = MAX_GAP
 ) -> StreamingQuery:
     """Group the stream of visits into spells per account. A late visit may extend a spell or join two."""
     warehouse.create(VISIT_SPELLS)
-    timed = first_arrivals(visits.where(F.isnotnull("visit_time")), "visit_id", "visit_time", horizon)
+    timed = first_arrivals(visits.where(F.isnotnull("visit_time")), "visit_id", "visit_time")
     return runner.start(timed, lambda batch, number: add_visits(warehouse, batch, number, gap))

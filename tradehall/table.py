@@ -7,10 +7,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
 
 from tradehall.functions import times
 
+# Some partitions of a table by their values: listed, or as the one column of a DataFrame.
+Partitions = Sequence | DataFrame
+
+_STEM_LENGTH = 40
+
 
 def required(name: str, data_type: DataType) -> StructField:
     return StructField(name, data_type, nullable=False)
@@ -46,6 +51,17 @@ class Table:
     def weekly(self) -> bool:
         return bool(self.partition_by) and self.schema[self.partition_by].dataType == TimestampNTZType()
 
+    @property
+    def by_text(self) -> bool:
+        return bool(self.partition_by) and self.schema[self.partition_by].dataType == StringType()
+
+    @property
+    def partition_column(self) -> str | None:
+        """The stored table's column that holds each row's ``partition_key``."""
+        if self.by_text:
+            return f"{self.partition_by}_key"
+        return "week" if self.weekly else self.partition_by
+
     def plus(self, *fields: StructField, **changes) -> Table:
         """The same table with further columns and, optionally, other attributes."""
         return replace(self, fields=self.fields + fields, **changes)
@@ -59,8 +75,8 @@ class Table:
         structs = [F.struct(*map(F.lit, record)).cast(self.schema.toNullable()) for record in records]
         return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` under exactly this schema. Only optional columns may be absent; they become null."""
+    def conform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``rows`` under this schema, and the columns to ``keep``. Optional columns may be absent and become null."""
         present = {name.lower() for name in rows.columns}
         lacking = [field.name for field in self.fields if not field.nullable and field.name not in present]
         if lacking:
@@ -70,7 +86,8 @@ class Table:
                 f"CAST({field.name if field.name in present else 'NULL'} "
                 f"AS {field.dataType.simpleString()}) AS {field.name}"
                 for field in self.fields
-            )
+            ),
+            *keep,
         )
 
     def partition_value(self) -> Column:
@@ -80,6 +97,18 @@ class Table:
         value = F.col(self.partition_by)
         return times.week(F.coalesce(value, times.epoch())) if self.weekly else value
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall into: one value per folder, however many rows there are."""
-        return [row[0] for row in rows.select(self.partition_value()).distinct().collect()]
+    def partition_key(self, value: Column) -> Column:
+        """What names the folder of the partition with this ``value``.
+
+        Free text cannot: it may be empty, too long, or differ from other text only in case. It is named by a
+        readable stem and its hash, and the text itself stays in the files.
+        """
+        if not self.by_text:
+            return value
+        stem = F.substring(F.regexp_replace(value, "[^A-Za-z0-9]+", "_"), 1, _STEM_LENGTH)
+        return F.concat(stem, F.lit("-"), F.md5(value))
+
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that ``rows`` fall into. Dates are few and are listed; free text stays distributed."""
+        values = rows.select(self.partition_value()).distinct()
+        return values if self.by_text else [row[0] for row in values.collect()]
