@@ -92,6 +92,17 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert kept.count() == 3
 
 
+def test_a_distilled_result_outlasts_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert scratch.distil(spark, compute).count() == 2
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     def session(master: str) -> SimpleNamespace:
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

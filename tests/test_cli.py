@@ -131,7 +131,9 @@ def test_housekeeping_merges_the_files_of_tables_and_topic(spark, run, warehouse
 
 
 def test_housekeeping_knows_every_table_that_a_job_writes():
-    modules = [import_module(found.name) for found in pkgutil.walk_packages(tradehall.__path__, "tradehall.")]
+    # The corpus operators keep nothing in the warehouse.
+    names = [found.name for found in pkgutil.walk_packages(tradehall.__path__, "tradehall.")]
+    modules = [import_module(name) for name in names if not name.startswith("tradehall.llm")]
     declared = {value for module in modules for value in vars(module).values() if isinstance(value, Table)}
     known = {table.name: set(table.columns) for table in housekeeping.TABLES}
     for table in declared - set(schemas.LOGS):

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -58,6 +58,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     chooses their joins by the true size of the result rather than by an estimate.
     """
     spark = spark or rows.sparkSession
+    return _stored(spark, rows, scratch_path(spark))
+
+
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows of ``compute``, and free at once all the scratch space that it used on the way."""
     path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _stored(spark, compute(), path)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
