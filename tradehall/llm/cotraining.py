@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 import numpy as np
@@ -28,6 +29,7 @@ from tradehall.sources.scratch import materialize
 HOLD_OUT_EVERY = 5
 
 _LOTS = 2**52
+_ODDS = "content double, metadata double"
 
 
 @dataclass(frozen=True)
@@ -54,16 +56,6 @@ class ViewModel:
     intercept: float
     lessons: int = 0
 
-    def log_odds(self, view: Column) -> Column:
-        weights, intercept = self.weights.astype(np.float32), self.intercept
-
-        def apply(packed: pa.Array) -> pa.Array:
-            parts = bounded_slices(pc.binary_length(packed).to_numpy(), SLICE_BYTES)
-            return pa.array(np.concatenate([read_view(packed[part]).times(weights) for part in parts]) + intercept)
-
-        # The mark keeps Spark from computing the views a second time for a filter on the score.
-        return F.arrow_udf(apply, "double").asNondeterministic()(view)
-
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -84,38 +76,40 @@ class QualityModel:
         return restored(self._scored(docs, threshold).where(F.col("kept")))
 
     def _scored(self, docs: DataFrame, threshold: float) -> DataFrame:
-        seen = docs.select(F.struct("*").alias("doc"), whole_text().rlike(r"\S").alias("worded"), page_views().alias("views"))
-        odds = seen.select("doc", "worded", *(self.views[name].log_odds(seen.views[name]).alias(name) for name in VIEWS))
+        odds = page_views(partial(_log_odds, self.views), _ODDS)
+        rows = docs.select(F.struct("*").alias("doc"), whole_text().rlike(r"\S").alias("worded"), _once(odds))
         # Each view's odds include the prior, which the product of independent views must count only once.
-        score = _probability(F.col("content") + F.col("metadata") - self.prior_log_odds)
-        by_view = (_probability(F.col(name)).alias(f"{name}_score") for name in VIEWS)
-        return odds.select("doc", *by_view, score.alias("score"), (odds.worded & (score >= threshold)).alias("kept"))
+        score = _probability(F.col("odds.content") + F.col("odds.metadata") - self.prior_log_odds)
+        by_view = (_probability(F.col("odds")[view]).alias(f"{view}_score") for view in VIEWS)
+        return rows.select("doc", *by_view, score.alias("score"), (rows.worded & (score >= threshold)).alias("kept"))
 
 
 def cotrain(docs: DataFrame, labels: DataFrame, label: str = "quality", training: Training = Training()) -> QualityModel:
     """Learn from ``docs``, which also have ``source`` and ``lang``, and from ``labels`` of 1 for good and 0 for bad.
 
     Documents whose labels are null, out of range or contradictory count as unlabelled. Unless there are both good
-    and bad examples to fit on, nothing is learnt and every document scores 0.5.
+    and bad examples to fit on, nothing is learnt and every document scores 0.5. The texts are read once, and
+    neither they nor their views are shuffled.
     """
     stated = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
+    agreed = materialize(stated.where(F.col("label").isin(0, 1)).select(F.col("doc_id").cast("long"), "label"))
     lot = F.pmod(F.xxhash64(F.lit(training.seed), identity()), F.lit(_LOTS)).alias("lot")
-    seen = docs.select(F.col("doc_id").cast("long"), lot, page_views().alias("views"))
-    agreed = stated.where(F.col("label").isin(0, 1)).withColumn("doc_id", F.col("doc_id").cast("long"))
-    pages = materialize(lookup(seen, agreed, "doc_id").select("lot", "label", "views.*"))
+    seen = docs.select(F.col("doc_id").cast("long"), lot, page_views().alias("views")).select("doc_id", "lot", "views.*")
+    pages = materialize(seen.withColumn("bytes", sum(map(F.octet_length, VIEWS))))
 
-    labelled = _sample(pages.where(F.isnotnull("label")), training.max_labelled, training.max_sample_bytes)
+    known = lookup(pages.drop(*VIEWS), agreed, "doc_id", "inner")
+    labelled = _sample(known, pages, training.max_labelled, training.max_sample_bytes)
     held_out = np.arange(labelled.num_rows) % HOLD_OUT_EVERY == HOLD_OUT_EVERY - 1
     examples, checks = labelled.filter(~held_out), labelled.filter(held_out)
     if len(examples["label"].unique()) < 2:
-        return QualityModel(dict.fromkeys(VIEWS, ViewModel(np.zeros(WIDTH), 0.0)), 0.0)
+        return QualityModel(dict.fromkeys(VIEWS, ViewModel(np.zeros(WIDTH, np.float32), 0.0)), 0.0)
 
     lessons = examples.slice(0, 0).append_column("pupil", pa.array([], pa.string()))
     models = {view: _fit_view(view, examples, lessons, checks, training) for view in VIEWS}
     for _ in range(training.exchanges):
-        open_pages = pages.where(F.isnull("label") & ~F.col("lot").isin(lessons["lot"].to_pylist()))
-        offered = materialize(_lessons(open_pages, models, training.confidence))
-        new = _sample(offered, training.max_lessons, training.max_sample_bytes)
+        untaught = pages.where(~F.col("lot").isin(lessons["lot"].to_pylist()))
+        offered = lookup(_lessons(untaught, models, training.confidence), agreed, "doc_id", "left_anti")
+        new = _sample(offered, pages, training.max_lessons, training.max_sample_bytes)
         if new.num_rows == 0:
             break
         lessons = pa.concat_tables([lessons, new], promote_options="default")
@@ -126,22 +120,40 @@ def cotrain(docs: DataFrame, labels: DataFrame, label: str = "quality", training
     return QualityModel(models, log(good / (1 - good)))
 
 
+def _log_odds(models: Mapping[str, ViewModel], views: pa.StructArray) -> pa.Array:
+    odds = [read_view(views.field(view)).times(models[view].weights) + models[view].intercept for view in VIEWS]
+    return pa.StructArray.from_arrays(odds, VIEWS)
+
+
+def _once(odds: Column) -> Column:
+    """Filters are not pushed through a generator, so one on the odds does not have them computed a second time."""
+    return F.explode_outer(F.array(odds)).alias("odds")
+
+
 def _lessons(pages: DataFrame, models: Mapping[str, ViewModel], confidence: float) -> DataFrame:
     """The pages of which exactly one view is sure, with its verdict as ``label`` and the other view as ``pupil``."""
-    scored = pages.withColumns({f"{view}_odds": models[view].log_odds(F.col(view)) for view in VIEWS})
-    content_sure, metadata_sure = (F.abs(f"{view}_odds") >= log(confidence / (1 - confidence)) for view in VIEWS)
-    verdict = F.when(content_sure, F.col("content_odds")).otherwise(F.col("metadata_odds")) > 0
+
+    def score(views: pa.Array) -> pa.Array:
+        parts = bounded_slices(pc.binary_length(views.field("content")).to_numpy(), SLICE_BYTES)
+        return pa.concat_arrays([_log_odds(models, views[part]) for part in parts])
+
+    scored = pages.select("doc_id", "lot", "bytes", _once(F.arrow_udf(score, _ODDS)(F.struct(*VIEWS))))
+    content_sure, metadata_sure = (F.abs(f"odds.{view}") >= log(confidence / (1 - confidence)) for view in VIEWS)
+    verdict = F.when(content_sure, F.col("odds.content")).otherwise(F.col("odds.metadata")) > 0
     pupil = F.when(content_sure, "metadata").otherwise("content")
     taught = scored.where(content_sure != metadata_sure)
-    return taught.select("lot", verdict.cast("double").alias("label"), *VIEWS, pupil.alias("pupil"))
+    return taught.withColumns({"label": verdict.cast("double"), "pupil": pupil}).drop("odds")
 
 
-def _sample(pages: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """The distinct pages with the lowest lots. A filter on the lot first thins them to twice the number wanted."""
-    count, mean_bytes = pages.agg(F.count_distinct("lot"), F.avg(sum(map(F.octet_length, VIEWS)))).first()
+def _sample(candidates: DataFrame, pages: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """The distinct ``candidates`` with the lowest lots, with their views from ``pages``."""
+    candidates = materialize(candidates.drop("doc_id").dropDuplicates(["lot"]))
+    count, mean_bytes = candidates.agg(F.count("*"), F.avg("bytes")).first()
     wanted = min(max_rows, int(max_bytes / mean_bytes)) if count else 0
-    thinned = pages.where(F.col("lot") < min(2 * wanted / max(count, 1), 1) * _LOTS)
-    return thinned.dropDuplicates(["lot"]).orderBy("lot").limit(wanted).toArrow()
+    # Only about twice the number wanted go into the sort, and the limit bounds what is broadcast.
+    thinned = candidates.where(F.col("lot") < min(2 * wanted / max(count, 1), 1) * _LOTS)
+    chosen = F.broadcast(thinned.drop("bytes").orderBy("lot").limit(wanted))
+    return pages.select("lot", *VIEWS).join(chosen, "lot").dropDuplicates(["lot"]).toArrow().sort_by("lot")
 
 
 def _fit_view(view: str, examples: pa.Table, lessons: pa.Table, checks: pa.Table, training: Training) -> ViewModel:
@@ -149,7 +161,7 @@ def _fit_view(view: str, examples: pa.Table, lessons: pa.Table, checks: pa.Table
     known = pa.concat_tables([examples, own], promote_options="default")
     weights = fit_logistic(read_view(known[view]), known["label"].to_numpy(), training.penalty)
     slope, intercept = fit_calibration(read_view(checks[view]).times(weights), checks["label"].to_numpy())
-    return ViewModel(slope * weights, intercept, own.num_rows)
+    return ViewModel((slope * weights).astype(np.float32), intercept, own.num_rows)
 
 
 def _probability(log_odds: Column) -> Column:

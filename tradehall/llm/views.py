@@ -4,6 +4,8 @@ The *content* view knows which words a text uses. The *metadata* view knows wher
 it is built, but none of its words.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,10 +27,15 @@ _SHAPES = {r"[\p{Ll}\p{Lo}]+": "a", r"\p{Lu}+": "A", r"\p{N}+": "9"}
 _BYTE_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\n", b".,;:'\"()-", b"!?#$%&*+/<=>@[\\]^_`{|}~")
 
 
-def page_views() -> Column:
-    """A struct of both views, from the columns ``text``, ``source`` and ``lang``."""
-    names = (F.concat_ws("=", F.lit(name), name) for name in ("source", "lang"))
-    return from_texts(_views, "content binary, metadata binary", *names)
+def page_views(
+    then: Callable[[pa.Array], pa.Array] = lambda views: views, return_type: str = "content binary, metadata binary"
+) -> Column:
+    """A struct of both views, from the columns ``text``, ``source`` and ``lang``, or what ``then`` makes of it."""
+
+    def describe(texts: pa.Array, *names: pa.Array) -> pa.Array:
+        return then(pa.StructArray.from_arrays([_content(texts), _metadata(texts, names)], VIEWS))
+
+    return from_texts(describe, return_type, *(F.concat_ws("=", F.lit(name), name) for name in ("source", "lang")))
 
 
 def read_view(packed: pa.Array | pa.ChunkedArray) -> SparseRows:
@@ -36,10 +43,6 @@ def read_view(packed: pa.Array | pa.ChunkedArray) -> SparseRows:
     return SparseRows(offsets, entries["column"].astype(np.intp), entries["value"].astype(np.float32), WIDTH)
 
 
-def _views(texts: pa.Array, *names: pa.Array) -> pa.Array:
-    return pa.StructArray.from_arrays([_content(texts), _metadata(texts, names)], VIEWS)
-
-
 def _content(texts: pa.Array) -> pa.Array:
     """The root of the share of each word and of each shape, and how much the words repeat."""
     words = split_words(texts)
