@@ -4,6 +4,7 @@ import os
 import shutil
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -30,6 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Dderby.system.home={home}",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.log.level": "FATAL",
             # Generated code that does not compile should fail a test, not quietly slow a job down.
             "spark.sql.codegen.fallback": "false",

@@ -112,7 +112,8 @@ def test_an_overwrite_stopped_at_any_step_ends_with_the_old_rows_or_the_new(spar
 def test_a_half_overwritten_table_is_not_read_until_its_writer_has_run_again(spark, stocked):
     with stopping(after_writes=1), pytest.raises(Stopped):
         stocked.upsert(STOCK, frame(spark, STOCK, [(2, "a", "new")]))
-    stocked._drop_partitions(STOCK, [path.name.partition("=")[2] for path in Path(stocked.location).glob("stock/*=a-*")])
+    [half_written] = Path(stocked.location).glob("stock/*=a-*")
+    stocked._drop_partitions(STOCK, [half_written.name.partition("=")[2]])
     with pytest.raises(UnfinishedWriteError):
         stocked.read(STOCK)
     stocked.require(STOCK)

@@ -59,7 +59,8 @@ def test_bare_documents_are_added_from_an_argument_or_from_files(spark, run, sho
     for name, text in {"a": document("chair").replace(",", ",\n"), "b": document("chair"), "c": "{"}.items():
         (tmp_path / "sent" / name).write_text(text)
     assert run("add-product-files", "--files", tmp_path / "sent", "--output", tmp_path / "outcomes") == 0
-    outcomes = [(row.file[-1], row.status, row.product_id) for row in spark.read.parquet(f"{tmp_path}/outcomes").collect()]
+    reported = spark.read.parquet(str(tmp_path / "outcomes")).collect()
+    outcomes = [(row.file[-1], row.status, row.product_id) for row in reported]
     assert_same_rows(outcomes, [("a", "success", "chair"), ("b", "success", "chair"), ("c", "error", None)])
 
     assert run("add-product", "--document", document("stool", price="dear")) == 1

@@ -92,7 +92,8 @@ def test_the_oldest_sales_count_for_the_forecast_and_no_length_of_history_is_spe
         days = [FORECAST_START - timedelta(days=age) for age in range(1, length + 1)]
         sold = [("leisure", day, 3_000 if day.weekday() > 4 else 100) for day in days]
         daily = rows_named(spark, "category day units", [*sold, *others])
-        return [row.forecast_units for row in sorted(demand.forecast_category_demand(daily, FORECAST_START, 7).collect())]
+        week = demand.forecast_category_demand(daily, FORECAST_START, days=7)
+        return [row.forecast_units for row in sorted(week.collect())]
 
     for length in (7, 20, 21):
         assert forecast(length) == pytest.approx([100, 100, 3_000, 3_000, 100, 100, 100], rel=0.05)

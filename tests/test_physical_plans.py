@@ -75,6 +75,7 @@ def test_checks_for_repeated_requests_read_only_the_weeks_of_their_batch(spark,
     monkeypatch.setattr(shop, "read", lambda table, weeks=None: reads.append(weeks) or read_table(table, weeks))
     for _ in range(2):
         ingest_products(shop, frame(spark, PRODUCT_DOCUMENTS, [(1, at(), document("chair"))]))
-        submit_products(shop, frame(spark, PRODUCT_SUBMISSIONS, [(1, at(), "seller", "A", "", "", 1.0)]), sessions, users)
+        call = frame(spark, PRODUCT_SUBMISSIONS, [(1, at(), "seller", "Chair", "", "Seats", 1.0)])
+        submit_products(shop, call, sessions, users)
         open_sessions(shop, frame(spark, LOGIN_ATTEMPTS, [(1, at(), "ann", True)]), users, SECRET)
     assert reads and all(weeks in ([], [date(2025, 3, 3)]) for weeks in reads)

@@ -44,7 +44,12 @@ TABLES = {
     schemas.PRODUCT_SUBMISSIONS: [(1, at(), "customer", "Chair", "", "Seats", 1.0)],
     schemas.PRODUCT_DOCUMENTS: [(1, at(days=2), document("stool", price=5))],
     schemas.REGISTRATIONS: [(1, at(hours=1), "dee", "hash", "seller")],
-    schemas.LOGIN_ATTEMPTS: [(1, at(), "dee", True), (2, at(hours=1), "dee", True), (3, at(), "bo", True), (4, at(), "bo", None)],
+    schemas.LOGIN_ATTEMPTS: [
+        (1, at(), "dee", True),
+        (2, at(hours=1), "dee", True),
+        (3, at(), "bo", True),
+        (4, at(), "bo", None),
+    ],
     schemas.SESSION_REQUESTS: [
         (number, at(), "get_user_role", token) for number, token in enumerate(["", "Seller", "orphan", "ended"])
     ],

@@ -28,8 +28,8 @@ QUANTILE_ACCURACY = 2_000
 # Counters kept for every id that could reach the share. Counts are then off by under a tenth of the share.
 COUNTERS_PER_HOT_ID = 40
 
-# One task merges the counters of all others, so beyond this many tasks each reads more files instead.
-MAX_SUMMARIES = 10_000
+# The reading tasks' counters are first merged in this many groups, so that no task has to merge them all.
+MERGERS = 256
 
 
 def sketch_seller_buyers(warehouse: Warehouse, purchases: DataFrame) -> None:
@@ -84,10 +84,12 @@ def hot_products(purchase_requests: DataFrame, share: float = 0.005) -> DataFram
     """
     threshold = 0.9 * share
     most = int(1 / threshold) + 1
-    asked = purchase_requests.where(F.isnotnull("product_id")).coalesce(MAX_SUMMARIES)
-    summary = asked.agg(
-        F.expr(f"approx_top_k(product_id, {most}, {most * COUNTERS_PER_HOT_ID})").alias("top"),
-        F.count("*").alias("total_rows"),
+    asked = purchase_requests.where(F.isnotnull("product_id")).withColumn("merger", F.spark_partition_id() % MERGERS)
+    counters = F.expr(f"approx_top_k_accumulate(product_id, {most * COUNTERS_PER_HOT_ID})")
+    merged = asked.groupBy("merger").agg(counters.alias("counters"), F.count("*").alias("rows"))
+    summary = merged.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(counters), {most})").alias("top"),
+        F.sum("rows").alias("total_rows"),
     )
     counted = summary.select(F.inline("top").alias("product_id", "estimated_rows"), "total_rows")
     return counted.where(F.col("estimated_rows") >= threshold * F.col("total_rows"))

@@ -86,6 +86,7 @@ def _screened(table: DataFrame, keys: DataFrame) -> DataFrame:
     key_hash = F.xxhash64(*keys.columns)
     word = F.shiftrightunsigned(key_hash, 6 * FILTER_BITS) % FILTER_WORDS
     places = (F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(FILTER_BITS))
-    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
     words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     return table.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "left_semi")

@@ -80,7 +80,8 @@ def connecting_pairs(members: DataFrame, least: Overlap) -> DataFrame:
     marked = lookup(members, sizes, "group", skew=Skew(members, "item"))
     # 128 bits name a set of groups.
     digest = (F.bit_xor(F.when(F.col("in_company"), F.xxhash64(F.lit(half), "group"))) for half in range(2))
-    kind = F.struct(F.count("*").alias("groups"), F.count_if("in_company").alias("shared"), F.array(*digest).alias("set"))
+    counts = F.count("*").alias("groups"), F.count_if("in_company").alias("shared")
+    kind = F.struct(*counts, F.array(*digest).alias("set"))
     described = marked.groupBy("item").agg(kind.alias("a")).withColumn("b", F.col("a"))
     qualify = least.is_reached_by(F.col("a.shared")) & (F.col("a.groups") >= least.groups)
     hopeful = materialize(described.where(qualify).select("item", F.col("a").alias("kind")))

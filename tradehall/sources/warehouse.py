@@ -30,6 +30,8 @@ _WHOLE, _PARTS = "table", "partitions"
 _MARK = "_names_partition"
 _PARTITIONS_PER_STATEMENT = 500
 
+Check = Callable[[DataFrame], None]
+
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been created."""
@@ -91,7 +93,7 @@ class Warehouse:
         # New rows fall into a few weeks, so each task writes few files and a shuffle would not pay.
         self._insert(self.name(table), rows if table.weekly else self._gathered(table, rows))
 
-    def replace(self, table: Table, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame, verify: Check | None = None) -> None:
         """Drop the table if it exists and create it anew from ``rows``, which may be derived from it.
 
         ``verify`` sees the staged rows and may raise to keep the table as it is.
@@ -104,7 +106,7 @@ class Warehouse:
             self._recreate(table, rows)
 
     def replace_partitions(
-        self, table: Table, partitions: Partitions, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
+        self, table: Table, partitions: Partitions, rows: DataFrame, verify: Check | None = None
     ) -> None:
         """Make ``rows``, which must all belong to ``partitions``, their only content. Others stay untouched."""
         if isinstance(partitions, Sequence) and not partitions and rows.isEmpty():
@@ -191,7 +193,7 @@ class Warehouse:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *columns)
         return rows.hint("rebalance", *columns)
 
-    def _overwrite(self, table: Table, rows: DataFrame, extent: str, verify: Callable[[DataFrame], None] | None) -> None:
+    def _overwrite(self, table: Table, rows: DataFrame, extent: str, verify: Check | None) -> None:
         stage = self._stage(table)
         self._execute(f"CREATE TABLE {stage} ({rows.schema.toNullable().toDDL()}) USING {self._provider('parquet')}")
         self._insert(stage, rows)
