@@ -23,7 +23,7 @@ from tradehall.llm.corpus import identity, restored, whole_text
 from tradehall.llm.logistic import fit_calibration, fit_logistic
 from tradehall.llm.views import VIEWS, WIDTH, page_views, read_view
 from tradehall.operators.joins import lookup
-from tradehall.sources.scratch import materialize
+from tradehall.sources.scratch import materialize, scratch_scope
 
 # One labelled document in this many is held out for calibration.
 HOLD_OUT_EVERY = 5
@@ -91,6 +91,11 @@ def cotrain(docs: DataFrame, labels: DataFrame, label: str = "quality", training
     and bad examples to fit on, nothing is learnt and every document scores 0.5. The texts are read once, and
     neither they nor their views are shuffled.
     """
+    with scratch_scope(docs.sparkSession):
+        return _cotrain(docs, labels, label, training)
+
+
+def _cotrain(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> QualityModel:
     stated = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
     agreed = materialize(stated.where(F.col("label").isin(0, 1)).select(F.col("doc_id").cast("long"), "label"))
     lot = F.pmod(F.xxhash64(F.lit(training.seed), identity()), F.lit(_LOTS)).alias("lot")

@@ -26,7 +26,7 @@ from tradehall.llm.cuckoo import CuckooFilter, FilterFull
 from tradehall.operators.joins import Skew, lookup
 from tradehall.session import shuffle_partitions
 from tradehall.sources.extract import Extract
-from tradehall.sources.scratch import materialize
+from tradehall.sources.scratch import distil, materialize
 from tradehall.table import Table, optional, required
 
 # A task probes one filter with about this many keys at most.
@@ -43,7 +43,8 @@ _FILTERS = Table("filters", (required("shard", IntegerType()), required("fingerp
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     """``docs`` without the lines whose key at least ``min_documents`` of them hold. See ``LineIndex.strip``."""
-    return LineIndex.empty(docs.sparkSession, min_documents).insert(docs).strip(docs)
+    spark = docs.sparkSession
+    return _stripped(docs, distil(spark, lambda: LineIndex.empty(spark, min_documents).insert(docs).common_lines(docs)))
 
 
 @dataclass(frozen=True)
@@ -103,15 +104,14 @@ class LineIndex:
         A common key loses all its lines, the first too, so there are no ties to break. Blank lines always stay.
         A null or empty text is one blank line and comes back empty, as does a text that loses every line.
         """
+        return _stripped(docs, distil(docs.sparkSession, lambda: self.common_lines(docs)))
+
+    def common_lines(self, docs: DataFrame) -> DataFrame:
+        """The ``identity`` of each document that has common lines, with their numbers from 0 as ``dropped``."""
         keyed = docs.select(identity(), F.posexplode(_line_digests()).alias("line", "digest"))
         lines = materialize(keyed.where(F.isnotnull("digest")))
         doomed = lookup(lines, self._common_among(lines), "digest", "left_semi", Skew(lines, "identity"))
-        decisions = doomed.groupBy("identity").agg(F.collect_set("line").alias("dropped"))
-
-        decided = with_decisions(docs, decisions, identity()).select("doc", "doc.text", "dropped")
-        stripped = from_texts(_without_lines, "text string, n_lines long, n_dropped long", F.col("dropped"))
-        results = {name: F.col("stripped")[name] for name in ("text", "n_lines", "n_dropped")}
-        return restored(decided.select("doc", stripped.alias("stripped")), **results)
+        return doomed.groupBy("identity").agg(F.collect_set("line").alias("dropped"))
 
     def _recounted(self, members: DataFrame, changed: DataFrame, change: int) -> LineIndex:
         references = changed.select(F.explode("digests").alias("digest"), F.lit(change).alias("change"))
@@ -148,6 +148,13 @@ class LineIndex:
         return F.pmod(key, F.lit(self.shards)).cast("int").alias("shard"), key.alias("key")
 
 
+def _stripped(docs: DataFrame, common_lines: DataFrame) -> DataFrame:
+    decided = with_decisions(docs, common_lines, identity()).select("doc", "doc.text", "dropped")
+    stripped = from_texts(_without_lines, "text string, n_lines long, n_dropped long", F.col("dropped"))
+    results = {name: F.col("stripped")[name] for name in ("text", "n_lines", "n_dropped")}
+    return restored(decided.select("doc", stripped.alias("stripped")), **results)
+
+
 def _line_digests() -> Column:
     """The digest of each line's key, or null for a blank line."""
     return from_texts(_digests, "array<binary>")

@@ -24,7 +24,7 @@ from tradehall.llm.weighted_minhash import band_keys, weighted_samples
 from tradehall.operators.graphs import connected_components
 from tradehall.operators.joins import Skew, lookup
 from tradehall.session import preferring
-from tradehall.sources.scratch import materialize
+from tradehall.sources.scratch import distil, materialize
 
 # A bucket is cut into chunks of about this many texts, or fewer if they have more than this many shingles.
 CHUNK_TEXTS = 256
@@ -66,12 +66,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     named = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with preferring(docs.sparkSession, _FREE_SHUFFLES):
-        census = _census(named)
-        describe = partial(_profiles, similarity)
-        profiles = materialize(map_weighted_blocks(named, census, similarity.shingle_words, describe, _PROFILE))
-        copies = census.select(F.col("identity.doc_id").alias("source"), F.col("original").alias("target"))
-        links = _links(profiles, similarity).unionByName(copies)
-        classes = connected_components(copies.select(F.col("source").alias("node")).distinct(), links)
+        return distil(docs.sparkSession, lambda: _classes(named, similarity))
+
+
+def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    census = _census(docs)
+    describe = partial(_profiles, similarity)
+    profiles = materialize(map_weighted_blocks(docs, census, similarity.shingle_words, describe, _PROFILE))
+    copies = census.select(F.col("identity.doc_id").alias("source"), F.col("original").alias("target"))
+    links = _links(profiles, similarity).unionByName(copies)
+    classes = connected_components(copies.select(F.col("source").alias("node")).distinct(), links)
     return classes.select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
 
 
