@@ -3,8 +3,13 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns of ``documents``. Each result is written as Parquet and read back, so a lost executor costs
 part of one stage at most.
+
+A stage drops any further columns, and gives no rows for none. Nulls, long texts, ties and repeated rows are
+treated as its operator describes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,7 @@ from tradehall.llm.mixing import mix_sources
 from tradehall.llm.near_dedup import drop_near_duplicates
 from tradehall.llm.queries import packed_pieces, production_mix
 from tradehall.sources.extract import Extract
-from tradehall.sources.scratch import materialize
+from tradehall.sources.scratch import distil
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last stage's result for the ``documents`` of the extract in ``sf_dir``."""
     docs = Extract(spark, sf_dir).read(DOCUMENTS)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = distil(spark, partial(stage, spark, docs, sf_dir))
     return docs
