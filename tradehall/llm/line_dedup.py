@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 from tradehall.llm.batches import from_texts, split_lines
 from tradehall.llm.corpus import identity, restored, with_decisions
 from tradehall.llm.cuckoo import CuckooFilter, FilterFull
-from tradehall.operators.joins import Skew, lookup
+from tradehall.operators.joins import Skew, lookup, relevant_to
 from tradehall.session import shuffle_partitions
 from tradehall.sources.extract import Extract
 from tradehall.sources.scratch import distil, materialize
@@ -38,7 +38,9 @@ _MEMBERS = Table(
     (optional("doc_id", LongType()), required("content", LongType()), required("digests", ArrayType(BinaryType()))),
 )
 _COUNTS = Table("counts", (required("digest", BinaryType()), required("documents", LongType())))
+_COMMON = _COUNTS.plus(name="common")
 _FILTERS = Table("filters", (required("shard", IntegerType()), required("fingerprints", BinaryType())))
+_STATE = (_MEMBERS, _COUNTS, _COMMON, _FILTERS)
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
@@ -51,13 +53,16 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
 class LineIndex:
     """One state of the index. Changes return a new state, so a job that stops leaves the old one whole.
 
-    ``members`` holds each document's keys, so that it can be deleted by id after its text is gone.
+    ``members`` holds each document's keys, so that it can be deleted by id after its text is gone. ``counts``
+    only gains rows, whose sum per key is its number of documents, and ``common`` has that sum for the common keys.
+    A change so writes only its own rows and the common keys. Saving adds the counts up.
     """
 
     min_documents: int
     shards: int
     members: DataFrame
     counts: DataFrame
+    common: DataFrame
     filters: DataFrame
 
     @classmethod
@@ -65,22 +70,26 @@ class LineIndex:
         """An index without documents, by default with one shard per shuffle partition."""
         if min_documents < 1:
             raise ValueError("min_documents must be at least 1")
-        tables = (table.empty(spark) for table in (_MEMBERS, _COUNTS, _FILTERS))
+        tables = (table.empty(spark) for table in _STATE)
         return cls(min_documents, shards or shuffle_partitions(spark), *tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
         stored = Extract(spark, folder)
-        return cls(*stored.read(_SETTINGS).first(), *map(stored.read, (_MEMBERS, _COUNTS, _FILTERS)))
+        return cls(*stored.read(_SETTINGS).first(), *map(stored.read, _STATE))
 
     def save(self, folder: str) -> None:
         """Write this state to a new folder. The settings go last, so a partly written state cannot be loaded."""
         spark = self.members.sparkSession
         settings = _SETTINGS.of(spark, [(self.min_documents, self.shards)])
-        contents = {_MEMBERS: self.members, _COUNTS: self.counts, _FILTERS: self.filters, _SETTINGS: settings}
-        for table, rows in contents.items():
+        contents = self.members, self.reference_counts(), self.common, self.filters, settings
+        for table, rows in zip((*_STATE, _SETTINGS), contents, strict=True):
             rows.write.parquet(Extract(spark, folder).path(table))
 
+    def reference_counts(self) -> DataFrame:
+        """The ``digest`` of every key in the index, with the number of ``documents`` that hold it."""
+        return _totals(self.counts).where(F.col("documents") > 0)
+
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with ``docs`` counted. The same id with the same text counts once, however often it comes."""
         keyed = docs.select(identity(), _line_digests().alias("digests"))
@@ -89,20 +98,22 @@ class LineIndex:
         distinct = offered.select(member, F.array_distinct(F.array_compact("digests")).alias("digests"))
         new = distinct.dropDuplicates(["member"]).join(self.members.select(member), "member", "left_anti")
         new = materialize(new.select("member.*", "digests"))
-        return self._recounted(self.members.unionByName(new), new, change=1)
+        return self._recounted(self.members.unionByName(new), new, step=1)
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """The index as if no document with a ``doc_id`` among ``ids`` had been inserted."""
-        listed = ids.select(F.col("doc_id").alias("listed")).distinct()
+        listed = materialize(ids.select(F.col("doc_id").alias("listed")).distinct())
         is_listed = F.col("doc_id").eqNullSafe(F.col("listed"))
-        staying = materialize(self.members.join(listed, is_listed, "left_anti"))
-        return self._recounted(staying, self.members.join(listed, is_listed, "left_semi"), change=-1)
+        staying = self.members.join(listed, is_listed, "left_anti")
+        return self._recounted(staying, self.members.join(listed, is_listed, "left_semi"), step=-1)
 
     def strip(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs``, inserted or not, without its common lines, and with ``n_lines`` and ``n_dropped``.
 
         A common key loses all its lines, the first too, so there are no ties to break. Blank lines always stay.
         A null or empty text is one blank line and comes back empty, as does a text that loses every line.
+        Texts of any length are split whole. Repeated rows and null ids are stripped like others, further
+        columns pass through unless they are named like a result, and no rows give no rows.
         """
         return _stripped(docs, distil(docs.sparkSession, lambda: self.common_lines(docs)))
 
@@ -113,23 +124,19 @@ class LineIndex:
         doomed = lookup(lines, self._common_among(lines), "digest", "left_semi", Skew(lines, "identity"))
         return doomed.groupBy("identity").agg(F.collect_set("line").alias("dropped"))
 
-    def _recounted(self, members: DataFrame, changed: DataFrame, change: int) -> LineIndex:
-        references = changed.select(F.explode("digests").alias("digest"), F.lit(change).alias("change"))
-        before = F.zeroifnull(F.sum("documents"))
-        tallies = materialize(
-            self.counts.unionByName(references, allowMissingColumns=True)
-            .groupBy("digest")
-            .agg(before.alias("before"), (before + F.zeroifnull(F.sum("change"))).alias("documents"))
-        )
-        was, now = F.col("before") >= self.min_documents, F.col("documents") >= self.min_documents
-        keys = tallies.where(was | now).select(*self._address(), was.alias("was_common"), now.alias("is_common"))
+    def _recounted(self, members: DataFrame, changed: DataFrame, step: int) -> LineIndex:
+        """Count the keys of the ``changed`` members up or down. Only the counts of those keys are added up."""
+        references = changed.select(F.explode("digests").alias("digest"))
+        changes = materialize(references.groupBy("digest").agg((F.count("*") * step).alias("documents")))
+        earlier = relevant_to(changes, self.counts, "digest").join(changes, "digest", "left_semi")
+        reaching = _totals(earlier.unionByName(changes)).where(F.col("documents") >= self.min_documents)
+        common = materialize(self.common.join(changes, "digest", "left_anti").unionByName(reaching))
+
+        was, now = self.common.withColumn("was", F.lit(True)), common.withColumn("now", F.lit(True))
+        keys = was.join(now, "digest", "full").select(*self._address(), "was", "now").fillna(False)
         shards = keys.groupBy("shard").cogroup(self.filters.groupBy("shard"))
-        return replace(
-            self,
-            members=members,
-            counts=tallies.where(F.col("documents") > 0).select(*_COUNTS.columns),
-            filters=materialize(shards.applyInArrow(_updated_filter, _FILTERS.schema.toNullable())),
-        )
+        filters = materialize(shards.applyInArrow(_updated_filter, _FILTERS.schema.toNullable()))
+        return replace(self, members=members, counts=self.counts.unionByName(changes), common=common, filters=filters)
 
     def _common_among(self, lines: DataFrame) -> DataFrame:
         """The common ones of the lines' digests. Each is asked for once, however many lines have it."""
@@ -139,8 +146,7 @@ class LineIndex:
         filters = self.filters.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         probes = asked.groupBy("shard", "group").cogroup(filters.groupBy("shard", "group"))
         hits = probes.applyInArrow(_filter_hits, "digest binary")
-        common = self.counts.where(F.col("documents") >= self.min_documents).select("digest")
-        return materialize(common.join(hits, "digest", "left_semi"))
+        return materialize(self.common.select("digest").join(hits, "digest", "left_semi"))
 
     def _address(self) -> tuple[Column, Column]:
         """A digest's shard, and the 64-bit key by which that shard's filter knows it."""
@@ -148,6 +154,10 @@ class LineIndex:
         return F.pmod(key, F.lit(self.shards)).cast("int").alias("shard"), key.alias("key")
 
 
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("digest").agg(F.sum("documents").alias("documents"))
+
+
 def _stripped(docs: DataFrame, common_lines: DataFrame) -> DataFrame:
     decided = with_decisions(docs, common_lines, identity()).select("doc", "doc.text", "dropped")
     stripped = from_texts(_without_lines, "text string, n_lines long, n_dropped long", F.col("dropped"))
@@ -169,7 +179,7 @@ def _digests(texts: pa.Array) -> pa.Array:
 
 def _updated_filter(keys: pa.Table, stored: pa.Table) -> pa.Table:
     """One shard's filter after its keys' changes. A filter that is new or overflows is built from the exact keys."""
-    key, was, now = (keys[name].to_numpy() for name in ("key", "was_common", "is_common"))
+    key, was, now = (keys[name].to_numpy() for name in ("key", "was", "now"))
     if stored.num_rows == 0:
         cuckoo = CuckooFilter.holding(key[now])
     else:
