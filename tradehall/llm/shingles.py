@@ -3,7 +3,8 @@
 A corpus has about as many shingles as words, so they never become rows. Documents are dealt into blocks of
 bounded size, and the range of hashes into as many shards. A block sends each shard one packed message with its
 distinct shingles and their counts, and the shard answers with their totals. However common a shingle is, it
-therefore costs one entry per block.
+therefore costs one entry per block. Where there are so many shards that the messages would become tiny, they
+go through relays, each of which merges the messages of some blocks for a range of shards.
 """
 
 from __future__ import annotations
@@ -24,10 +25,15 @@ from tradehall.llm.corpus import identity, whole_text
 
 BLOCK_BYTES = 6 * 2**20
 
+# A block sends at most this many messages, which leaves dozens of shingles in each.
+MAX_RECEIVERS = 2**14
+
 # A shard has about a million shingles at any corpus size, which this much of their hashes tells apart.
 _KEY_BYTES = 6
-_COUNT = np.dtype("<u4")
-_FREQUENCY = np.dtype("<f4")
+# Exact up to 2^24 texts, and beyond that as precise as the weights are.
+_COUNT = np.dtype("<f4")
+_QUESTION = "sender long, receiver long, keys binary, counts binary"
+_ANSWER = "sender long, receiver long, frequencies binary"
 
 
 @dataclass(frozen=True)
@@ -77,6 +83,7 @@ def map_weighted_blocks(
     """
     size, texts = census.agg(F.zeroifnull(F.sum("bytes")), F.count_if(~F.col("is_copy"))).first()
     count = max(ceil(size / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    receivers = min(count, MAX_RECEIVERS)
 
     # A row without a text withdraws the document of its tag from the block, which saves a join of all texts.
     offered = docs.select(identity(), F.make_valid_utf8(whole_text()).alias("text"))
@@ -86,17 +93,18 @@ def map_weighted_blocks(
     blocks = rows.select(F.pmod(tag, F.lit(count)).alias("block"), tag.alias("tag"), "identity.doc_id", "text")
 
     def ask(block: pa.Table) -> pa.Table:
-        return _questions(block["block"][0].as_py(), _read_block(block, width)[1], count)
+        _, shingles = _read_block(block, width)
+        addresses = (shingles.distinct >> 32) * receivers >> 32
+        return _questions(block["block"][0].as_py(), addresses, shingles.distinct, np.bincount(shingles.ids))
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, shingles = _read_block(block, width)
-        frequencies = unpack_runs(answers.sort_by("shard")["frequencies"], _FREQUENCY)[0][shingles.ids]
+        frequencies = _as_asked(answers)[shingles.ids]
         weights = shingles.counts * (1 + np.log(texts / frequencies))
         return function(WeightedBlock(doc_ids, shingles, weights.astype(np.float32), frequencies > 1))
 
-    questions = blocks.groupBy("block").applyInArrow(ask, "block long, shard long, keys binary, counts binary")
-    answers = questions.groupBy("shard").applyInArrow(_answers, "block long, shard long, frequencies binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(weigh, schema)
+    answers = _answered(blocks.groupBy("block").applyInArrow(ask, _QUESTION), relays=ceil(count / receivers))
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(weigh, schema)
 
 
 def _read_block(block: pa.Table, width: int) -> tuple[np.ndarray, Shingles]:
@@ -106,25 +114,56 @@ def _read_block(block: pa.Table, width: int) -> tuple[np.ndarray, Shingles]:
     return originals["doc_id"].to_numpy(), Shingles.of(originals["text"].combine_chunks(), width)
 
 
-def _questions(block: int, shingles: Shingles, shard_count: int) -> pa.Table:
-    """For each shard, the low bytes of the block's hashes in its range, and how many of its texts hold each."""
-    shards, sizes = np.unique((shingles.distinct >> 32) * shard_count >> 32, return_counts=True)
-    keys = shingles.distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+def _answered(questions: DataFrame, relays: int) -> DataFrame:
+    """The answer to every message. Each receiver is one shard, or else so many ``relays`` before as many shards."""
+    if relays == 1:
+        return questions.groupBy("receiver").applyInArrow(_add_up, _ANSWER)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        relay = asked["relay"][0].as_py()
+        keys, ids = np.unique(_keys(asked), return_inverse=True)
+        addresses = relay - relay % relays + ((keys >> (8 * _KEY_BYTES - 32)) * relays >> 32)
+        return _questions(relay, addresses, keys, np.bincount(ids, unpack_runs(asked["counts"], _COUNT)[0]))
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(asked, _as_asked(answers)[np.unique(_keys(asked), return_inverse=True)[1]])
+
+    gathered = questions.withColumn("relay", F.col("receiver") * relays + F.col("sender") % relays)
+    totals = _answered(gathered.groupBy("relay").applyInArrow(pass_on, _QUESTION), relays=1)
+    return gathered.groupBy("relay").cogroup(totals.groupBy("sender")).applyInArrow(hand_back, _ANSWER)
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    ids = pd.factorize(_keys(asked))[0]
+    return _answers(asked, np.bincount(ids, unpack_runs(asked["counts"], _COUNT)[0])[ids])
+
+
+def _questions(sender: int, addresses: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One message for each of the ascending ``addresses``, with the low bytes of its ``keys`` and their ``counts``."""
+    receivers, sizes = np.unique(addresses, return_counts=True)
+    low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
     return pa.table(
         {
-            "block": np.full(len(shards), block, np.int64),
-            "shard": shards.astype(np.int64),
-            "keys": pack_runs(np.ascontiguousarray(keys), offsets_of(sizes)),
-            "counts": pack_runs(np.bincount(shingles.ids).astype(_COUNT), offsets_of(sizes)),
+            "sender": np.full(len(receivers), sender, np.int64),
+            "receiver": receivers.astype(np.int64),
+            "keys": pack_runs(np.ascontiguousarray(low_bytes), offsets_of(sizes)),
+            "counts": pack_runs(counts.astype(_COUNT), offsets_of(sizes)),
         }
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    """For each message to one shard, the document frequencies of its shingles in the order asked."""
-    counts, offsets = unpack_runs(questions["counts"], _COUNT)
-    keys = np.zeros((len(counts), 8), np.uint8)
-    keys[:, :_KEY_BYTES] = unpack_runs(questions["keys"], np.uint8)[0].reshape(-1, _KEY_BYTES)
-    ids = pd.factorize(keys.view(np.uint64).ravel())[0]
-    frequencies = np.bincount(ids, counts)[ids].astype(_FREQUENCY)
-    return questions.select(["block", "shard"]).append_column("frequencies", pack_runs(frequencies, offsets))
+def _keys(asked: pa.Table) -> np.ndarray:
+    low_bytes = unpack_runs(asked["keys"], np.uint8)[0].reshape(-1, _KEY_BYTES)
+    return np.pad(low_bytes, [(0, 0), (0, 8 - _KEY_BYTES)]).view("<u8").ravel()
+
+
+def _answers(asked: pa.Table, frequencies: np.ndarray) -> pa.Table:
+    """The ``frequencies`` of all the keys ``asked`` for, cut up again by message."""
+    _, offsets = unpack_runs(asked["counts"], _COUNT)
+    packed = pack_runs(frequencies.astype(_COUNT), offsets)
+    return asked.select(["sender", "receiver"]).append_column("frequencies", packed)
+
+
+def _as_asked(answers: pa.Table) -> np.ndarray:
+    """The frequencies of all one sender's keys, in ascending order of those."""
+    return unpack_runs(answers.sort_by("receiver")["frequencies"], _COUNT)[0]
