@@ -78,4 +78,5 @@ def write_table(folder: Path, table: Table, rows: Iterable[Sequence]) -> str:
 
 
 def read_rows(folder: str, table: Table) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table.name}.parquet", columns=table.columns).to_pylist()]
+    stored = pq.read_table(f"{folder}/{table.name}.parquet", columns=table.columns)
+    return [tuple(row.values()) for row in stored.to_pylist()]

@@ -24,7 +24,8 @@ def test_the_fit_recovers_known_weights_and_the_calibration_a_known_distortion()
 def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     labels = read_rows(large_sample_dir, LABELS)
     docs = Extract(spark, large_sample_dir).read(DOCUMENTS)
-    model = cotraining.cotrain(docs, frame(spark, LABELS, labels[::2]), training=cotraining.Training(max_labelled=1_000))
+    training = cotraining.Training(max_labelled=1_000)
+    model = cotraining.cotrain(docs, frame(spark, LABELS, labels[::2]), training=training)
     scores = dict(rows_of(model.score(docs).select("doc_id", "score")))
     good, score = np.array([(quality, scores[doc_id]) for doc_id, quality, _ in labels[1::2]]).T
     assert len(scores) == docs.count()
@@ -40,7 +41,8 @@ def test_each_view_teaches_the_other_what_the_labels_do_not_show(spark):
         def text(kind: int) -> str:
             return " ".join("abcd"[2 * topic + kind] + draw.choice("efghijklmnopqrst") for _ in range(60))
 
-        return [(number, text(number % 2), "en", f"site-{site}-{number % 2}", 0) for number in range(first_id, first_id + count)]
+        ids = range(first_id, first_id + count)
+        return [(doc_id, text(doc_id % 2), "en", f"site-{site}-{doc_id % 2}", 0) for doc_id in ids]
 
     labelled, unseen = pages(0, 0, 0), pages(1, 1, 1_000)
     docs = corpus(spark, labelled + pages(1, 0, 200) + pages(0, 1, 400))
@@ -57,7 +59,8 @@ def test_each_view_teaches_the_other_what_the_labels_do_not_show(spark):
 
 def test_odd_rows_and_labels_give_every_row_a_score(spark, as_if_large):
     taught = document_rows([prose(n) if n % 2 else f"BUY{n}!!! " * 40 for n in range(60)], first_id=100)
-    labels = [(doc_id, doc_id % 2, None) for doc_id, *_ in taught] * 2 + [(None, 0, 0), (7, None, 0), (8, 0, 0), (8, 1, 0)]
+    labels = [(doc_id, doc_id % 2, None) for doc_id, *_ in taught] * 2
+    labels += [(None, 0, 0), (7, None, 0), (8, 0, 0), (8, 1, 0)]
     docs = cluttered(corpus(spark, ODD_ROWS + taught))
     model = cotraining.cotrain(docs, frame(spark, LABELS, labels))
 

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tradehall.llm.corpus import DOCUMENTS
 
 def plain_targets(sizes: Counter) -> dict:
     """Weights of 5, 2 and 1 in turn share 150 % of the words, and none gets more than twice its own."""
-    weights = {name: (5, 2, 1)[rank % 3] for rank, name in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((5, 2, 1))))
     targets, left = {}, 1.5 * sizes.total()
     while True:
         shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}

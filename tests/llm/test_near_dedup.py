@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, WORD, clutter, cluttered, corpus, document_rows, prose, read_rows
@@ -22,7 +23,8 @@ def plain_classes(rows: list[tuple], threshold: float = 0.8) -> list[tuple[int,
     postings = defaultdict(dict)
     for number, text in enumerate(holders):
         words = WORD.findall(text.lower())
-        for shingle, count in Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))).items():
+        starts = range(max(len(words) - 4, bool(words)))
+        for shingle, count in Counter(tuple(words[at : at + 5]) for at in starts).items():
             postings[shingle][number] = count
     totals, common = Counter(), Counter()
     for counts in postings.values():
@@ -66,6 +68,24 @@ def test_the_sample_has_the_classes_of_comparing_all_pairs(spark, sample_dir):
     assert_same_rows(queries.near_duplicate_classes(spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize("receivers", [100, 3], ids=["direct", "relayed"])
+def test_weights_rest_on_the_frequencies_of_the_whole_corpus(spark, monkeypatch, receivers):
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(shingles, "MAX_RECEIVERS", receivers)
+    draw = random.Random(0)
+    texts = [[f"w{int(draw.paretovariate(0.5))}" for _ in range(20)] for _ in range(60)]
+    holders = Counter(word for words in texts for word in set(words))
+    docs = corpus(spark, document_rows(map(" ".join, texts * 2)))
+
+    def total_weights(block: shingles.WeightedBlock) -> pa.Table:
+        totals = np.bincount(block.shingles.owners, block.weights).astype(float)
+        return pa.table({"doc_id": block.doc_ids, "weight": totals})
+
+    found = shingles.map_weighted_blocks(docs, near_dedup._census(docs), 1, total_weights, "doc_id long, weight double")
+    expected = [sum(1 + math.log(len(texts) / holders[word]) for word in words) for words in texts]
+    assert_same_rows(found, enumerate(expected), tolerance=1e-6)
+
+
 def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_dedup, "CHUNK_TEXTS", 6)
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 20_000)
@@ -93,8 +113,9 @@ def test_a_similarity_on_the_threshold_links(spark):
 def test_of_odd_rows_the_lowest_id_of_each_class_stays(spark):
     long_text = prose(1, 40_000)
     same_start = long_text[:100_000] + prose(8, 20_000)
-    rows = ODD_ROWS + document_rows([edited(long_text, 50, random.Random(0)), same_start, "ONE ", prose(6)], first_id=100)
+    others = [edited(long_text, 50, random.Random(0)), same_start, "ONE ", prose(6)]
+    rows = ODD_ROWS + document_rows(others, first_id=100)
     dropped = {doc_id for doc_id, class_id in plain_classes(rows) if doc_id != class_id}
     assert dropped == {1, 8, 100, 102, 103}
     kept = near_dedup.drop_near_duplicates(cluttered(corpus(spark, rows)))
-    assert_same_rows(kept, [(*row, *clutter()) for row in rows if row[0] not in dropped])
+    assert_same_rows(kept, [(*row, *clutter()) for row in set(rows) if row[0] not in dropped])

@@ -38,7 +38,8 @@ def test_the_sample_is_searched_with_high_recall_and_exact_scores(spark, large_s
     found, vectors = sorted(rows_of(queries.nearest_embeddings(spark, large_sample_dir))), dict(rows)
     assert [row[:2] for row in found] == sorted(row[:2] for row in expected)
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in expected}) >= 0.95 * len(expected)
-    assert [row[3] for row in found] == pytest.approx([math.dist(vectors[q], vectors[v]) for q, _, v, _ in found], 1e-12)
+    distances = [math.dist(vectors[query_id], vectors[vec_id]) for query_id, _, vec_id, _ in found]
+    assert [row[3] for row in found] == pytest.approx(distances, rel=1e-12)
 
 
 def test_shards_and_blocks_are_merged_with_ties_to_the_smaller_id(spark, as_if_large, monkeypatch, tmp_path):
@@ -49,7 +50,8 @@ def test_shards_and_blocks_are_merged_with_ties_to_the_smaller_id(spark, as_if_l
     index.write.parquet(str(tmp_path / "index"))
     assert sorted(vec_id for (ids,) in rows_of(index.select("ids")) for vec_id in ids) == list(range(300))
 
-    found = neighbours.nearest_neighbours(spark.read.parquet(str(tmp_path / "index")), frame(spark, EMBEDDINGS, rows[::10]))
+    stored = spark.read.parquet(str(tmp_path / "index"))
+    found = neighbours.nearest_neighbours(stored, frame(spark, EMBEDDINGS, rows[::10]))
     assert_same_rows(found, brute_force(rows, rows[::10]), tolerance=1e-12)
 
 

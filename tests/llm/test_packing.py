@@ -21,6 +21,8 @@ from tradehall.llm.bin_packing import best_fit_decreasing, pack_sizes, reduce_in
 from tradehall.llm.corpus import DOCUMENTS
 from tradehall.llm.tokens import Encoder
 
+FRAGMENTS = [*" \n\v\u00a0\u0301Σ.,aÉ", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -55,8 +57,12 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     """The optimum, by dynamic programming over all subsets."""
     best = [(0, capacity)]
     for subset in range(1, 2 ** len(sizes)):
-        before = ((best[subset ^ 1 << item], size) for item, size in enumerate(sizes) if subset >> item & 1)
-        best.append(min((bins, used + size) if used + size <= capacity else (bins + 1, size) for (bins, used), size in before))
+        ways = []
+        for item, size in enumerate(sizes):
+            if subset >> item & 1:
+                bins, used = best[subset ^ 1 << item]
+                ways.append((bins, used + size) if used + size <= capacity else (bins + 1, size))
+        best.append(min(ways))
     return best[-1][0]
 
 
@@ -80,7 +86,7 @@ def test_dominant_sets_are_fixed_and_the_rest_goes_to_the_fullest_bin():
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from([*" \n\v ́Σ.,aÉ", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"])).map("".join)))
+@given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from(FRAGMENTS)).map("".join)))
 def test_encoding_word_by_word_changes_no_id(name, texts):
     tokenizer, encoder = coders(name)
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))

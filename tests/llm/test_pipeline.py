@@ -44,10 +44,11 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     classified, stripped, distinct, mixed, packed = results
 
     accepted = Counter(row.doc_id for row in classified)
-    assert accepted.keys() >= {None, 7, 8, 300, *range(100, 140)} and accepted.keys().isdisjoint({0, 1, *range(200, 230)})
+    assert accepted.keys() >= {None, 7, 8, 300, *range(100, 140)}
+    assert accepted.keys().isdisjoint({0, 1, *range(200, 230)})
     texts = [(row.doc_id, row.text.removesuffix(f"\n{footer}")) for row in classified]
     assert_same_rows([(*row[:2], row.n_chars) for row in stripped], [(*row, len(row[1])) for row in texts])
-    assert_same_rows(distinct, [row for row in stripped if row.doc_id not in (8, 300)])
+    assert_same_rows(distinct, [row for row in set(stripped) if row.doc_id not in (8, 300)])
     assert set(mixed) <= set(distinct) and len(distinct) < len(mixed) <= 2 * len(distinct)
     assert_same_rows([row[:4] for row in packed], [(*piece, len(ids)) for *piece, ids in plain_pieces(mixed, 4096)])
     assert count_sequences(packed, 4096) < len(packed)

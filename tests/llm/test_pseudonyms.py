@@ -35,7 +35,8 @@ def shape(text: str) -> str:
 
 
 def passes_luhn(card: str) -> bool:
-    return sum(int(digit) if place % 2 else sum(divmod(2 * int(digit), 10)) for place, digit in enumerate(card)) % 10 == 0
+    doubled = "".join(str(2 * int(digit)) for digit in card[-2::-2])
+    return sum(map(int, card[::-2] + doubled)) % 10 == 0
 
 
 def pseudonym(kind: str, value: str, key: bytes = KEY) -> str:

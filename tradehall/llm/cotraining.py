@@ -34,9 +34,10 @@ _ODDS = "content double, metadata double"
 
 @dataclass(frozen=True)
 class Training:
-    """Only the fit sees a sample: ``max_labelled`` labelled rows, and ``max_lessons`` pseudo-labelled ones per exchange.
+    """The fit sees at most ``max_labelled`` labelled rows, and ``max_lessons`` more with each exchange.
 
-    Neither sample takes more than about ``max_sample_bytes``, however long the documents are.
+    Everything else covers all documents. Neither sample takes more than about ``max_sample_bytes``, however long
+    the documents are.
     """
 
     max_labelled: int = 10_000
@@ -65,8 +66,9 @@ class QualityModel:
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """``docs`` with ``content_score``, ``metadata_score``, their combined ``score`` and ``kept``. No shuffle.
 
-        A document is kept if it has a word and its score reaches ``threshold``. A null source or language is a
-        value like any other, and repeated rows get the same scores.
+        A document is kept if it has a word and its score reaches ``threshold``. So null and empty texts go, and
+        long ones count whole. A null id, source or language is a value like any other, and repeated rows get the
+        same scores. Further columns pass through unless they are named like a result. No rows give no rows.
         """
         scored = self._scored(docs, threshold)
         return restored(scored, **{name: F.col(name) for name in scored.columns if name != "doc"})
@@ -84,7 +86,9 @@ class QualityModel:
         return rows.select("doc", *by_view, score.alias("score"), (rows.worded & (score >= threshold)).alias("kept"))
 
 
-def cotrain(docs: DataFrame, labels: DataFrame, label: str = "quality", training: Training = Training()) -> QualityModel:
+def cotrain(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", training: Training = Training()
+) -> QualityModel:
     """Learn from ``docs``, which also have ``source`` and ``lang``, and from ``labels`` of 1 for good and 0 for bad.
 
     Documents whose labels are null, out of range or contradictory count as unlabelled. Unless there are both good
@@ -99,8 +103,8 @@ def _cotrain(docs: DataFrame, labels: DataFrame, label: str, training: Training)
     stated = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
     agreed = materialize(stated.where(F.col("label").isin(0, 1)).select(F.col("doc_id").cast("long"), "label"))
     lot = F.pmod(F.xxhash64(F.lit(training.seed), identity()), F.lit(_LOTS)).alias("lot")
-    seen = docs.select(F.col("doc_id").cast("long"), lot, page_views().alias("views")).select("doc_id", "lot", "views.*")
-    pages = materialize(seen.withColumn("bytes", sum(map(F.octet_length, VIEWS))))
+    seen = docs.select(F.col("doc_id").cast("long"), lot, page_views().alias("views"))
+    pages = materialize(seen.select("doc_id", "lot", "views.*").withColumn("bytes", sum(map(F.octet_length, VIEWS))))
 
     known = lookup(pages.drop(*VIEWS), agreed, "doc_id", "inner")
     labelled = _sample(known, pages, training.max_labelled, training.max_sample_bytes)

@@ -61,8 +61,9 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
     """One row per row of ``docs``: its ``doc_id``, the ``SIGNALS``, its host's verdict and whether it is ``kept``.
 
     The column ``host`` holds URLs or host names. A document is kept if it fails no rule and its domain is not
-    rejected. One without a host is judged by itself, and one without words fails. Repeated rows each count, and
-    a rate that equals the limit passes. Texts are read once and never shuffled.
+    rejected. One without a host is judged by itself, and a null or empty text fails. Repeated rows and null ids
+    each count, and a value that equals its limit passes. Texts are read whole, once, and never shuffled. Other
+    columns are ignored, and no rows give no rows.
     """
     signals = from_texts(_signals, ", ".join(f"{name} long" for name in SIGNALS))
     measured = docs.select("doc_id", signals.alias("signals"), domain_of(F.col(host)).alias("domain"))

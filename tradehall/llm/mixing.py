@@ -57,7 +57,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """For each row: ``doc_id``, ``source``, words as ``size``, the ``source_size`` and ``target``, and ``copies``.
 
     Null is a source like any other, and a source without words has target 0 and no copies. Documents of equal
-    size are ordered by a seeded hash. Repeated rows each count, and all get the same number of copies.
+    size are ordered by a seeded hash. Repeated rows each count, and all get the same number of copies. Texts
+    count whole, a null one as empty. Null ids are sampled like others, further columns are ignored, and no rows
+    give no rows.
     """
     columns = "doc_id", "source", "size", "source_size", "target", "copies"
     return _sample(docs, mix).select("identity.doc_id", "key.source", "*", _once_per("rows")).select(*columns)

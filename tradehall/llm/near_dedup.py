@@ -52,17 +52,23 @@ class Similarity:
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``docs``, unchanged, with only the lowest id of each class. Rows with that id or with none all stay."""
+    """The rows of ``docs``, with all their columns, that have the lowest id of their class or no id.
+
+    Of rows that are equal in id and text, one stays.
+    """
     classes = near_duplicate_classes(docs, similarity)
     others = classes.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("dropped"))
-    return docs.join(others, docs["doc_id"] == others["dropped"], "left_anti")
+    kept = docs.join(others, docs["doc_id"] == others["dropped"], "left_anti")
+    ids_are_unique = docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each ``doc_id`` once, with the lowest id of its class as ``class_id``.
 
-    A similarity that equals the threshold links. Texts without words are classed with their exact copies only.
-    An id that comes with several texts is linked through each of them, and rows without an id take no part.
+    A similarity that equals the threshold links. Texts of any length count whole, and those without words are
+    classed with their exact copies only, null with empty. An id that comes with several texts is linked through
+    each of them, and rows without an id take no part. Other columns are ignored, and no rows give no rows.
     """
     named = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with preferring(docs.sparkSession, _FREE_SHUFFLES):
@@ -182,7 +188,8 @@ def _seats_across_chunks(crowded: DataFrame) -> DataFrame:
     marked = lookup(crowded, leaders.distinct(), "bucket", "inner", skew)
     marked = marked.withColumn("stray", F.col("component") != F.col("main"))
     stray_chunks = _chunks_for(F.count("*"), F.sum("size")).alias("stray_chunks")
-    unsettled = lookup(marked, marked.where(F.col("stray")).groupBy("bucket").agg(stray_chunks), "bucket", "inner", skew)
+    with_strays = marked.where(F.col("stray")).groupBy("bucket").agg(stray_chunks)
+    unsettled = lookup(marked, with_strays, "bucket", "inner", skew)
 
     probing = unsettled.where(F.col("stray")).withColumns(
         {"row": _spread("stray_chunks"), "column": F.explode(_each("chunks")), "probes": F.lit(True)}

@@ -42,7 +42,8 @@ def build_index(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> Data
     """The graphs of all rows of ``vec_id`` and ``embedding``. Equal vectors in a shard share one node.
 
     Rows take no part if their id or vector is null, or the vector is empty, zero, or has a null or non-finite
-    component. Vectors of different lengths are kept in separate graphs.
+    component. Vectors of different lengths are kept in separate graphs. Repeated rows count once, other columns
+    are ignored, and no rows give an empty index, in which nothing is found.
     """
     shards = max(ceil(embeddings.count() / shape.shard_size), 1)
 

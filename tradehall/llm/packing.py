@@ -34,8 +34,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
     """Each row's ids, followed by ``end_id``, in pieces of ``capacity``, of which only the last may be shorter.
 
     A piece has ``doc_id``, its number ``piece``, its ``start`` and ``length`` in tokens, and ``ids`` as
-    little-endian unsigned 32-bit integers. An empty text is one piece of ``end_id`` alone. Rows with a null or
-    repeated id are cut like any other. Only the submitting machine needs to see ``tokenizer_file``.
+    little-endian unsigned 32-bit integers. A null or empty text is one piece of ``end_id`` alone. Rows with a
+    null or repeated id are cut like any other, further columns are ignored, and no rows give no pieces.
+    Only the submitting machine needs to see ``tokenizer_file``.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -79,10 +80,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``tokens``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
-    parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
-    tokens = F.arrow_udf(_joined_ids, "array<int>")("parts.ids").alias("tokens")
-    return parts.select("sequence_id", tokens, F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
+    """Each ``sequence_id`` with its ``tokens``, and its pieces' ``doc_ids`` and ``offsets`` for attention masks."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
+    return sequences.select(
+        "sequence_id",
+        F.arrow_udf(_joined_ids, "array<int>")("parts.ids").alias("tokens"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.offset").alias("offsets"),
+    )
 
 
 def _pack_group(group: pa.Table, groups: int, capacity: int) -> pa.Table:
@@ -99,7 +105,8 @@ def _pack_group(group: pa.Table, groups: int, capacity: int) -> pa.Table:
             row = waiting[size].pop()
             numbers[row], offsets[row] = number, offset
             offset += size
-    return pa.table({"doc": group["doc"], "sequence_id": numbers * groups + group["group"][0].as_py(), "offset": offsets})
+    sequence_ids = numbers * groups + group["group"][0].as_py()
+    return pa.table({"doc": group["doc"], "sequence_id": sequence_ids, "offset": offsets})
 
 
 def _joined_ids(pieces: pa.Array) -> pa.Array:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from tradehall.llm.feistel import Permutation
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+_DAYS = (LAST_DAY - FIRST_DAY).days + 1
 
 # The values of an IPv4 octet by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -92,7 +93,7 @@ def _date(value: str, permutation: Permutation) -> str | None:
         return None
     # Walking on until a day can be written in the same way keeps this a permutation of such days.
     while True:
-        day = FIRST_DAY + timedelta(permutation.of_number((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
+        day = FIRST_DAY + timedelta(permutation.of_number((day - FIRST_DAY).days, _DAYS, "date"))
         written = [str(getattr(day, name)).zfill(len(field)) for name, field in zip(order, fields)]
         if len(separator.join(written)) == len(value) and _date_order(written, separator) == order:
             return separator.join(written)

@@ -27,8 +27,11 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(FOR
     """``docs`` with the valid values of these ``kinds`` replaced in ``text``, and their places as ``spans``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, which hold for both texts. Values
-    that fail their format's check stay as they are. A null text stays null, with no spans, and repeated rows are
-    treated alike. The key reaches the executors inside the task and appears in no plan.
+    that fail their format's check stay as they are. Where formats overlap, the leftmost counts. Texts of any
+    length are searched whole, a null one stays null, and repeated rows are treated alike. Other columns pass
+    through, nulls included, except one named ``spans``. No rows give no rows.
+
+    The key reaches the executors inside the task and appears in no plan.
     """
     return _rewritten(docs, Permutation(key), kinds)
 

@@ -78,7 +78,8 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
 
     The result does not depend on the rows' order or partitioning. Null is a key like any other. Rows
     with the same key each take a slot, ordered by a hash of the whole row, and may overflow into different
-    shards, so loads stay bounded however often a key repeats.
+    shards, so loads stay bounded however often a key repeats. Other columns pass through, whatever they hold,
+    except any named ``shard`` or ``slot``. No rows give no rows.
     """
     spark = rows.sparkSession
     cell_shift = _RING_BITS - len(ring.points).bit_length()

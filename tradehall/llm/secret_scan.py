@@ -22,6 +22,7 @@ from tradehall.sources.folder import Folder
 from tradehall.sources.scratch import materialize
 from tradehall.table import Table, optional, required
 
+_FINDING = ("kind", "start", "end")
 _SPAN = StructType([optional("start", LongType()), optional("end", LongType())])
 _ENTRIES = Table(
     "ledger", (required("blob", BinaryType()), required("rule", StringType()), required("spans", ArrayType(_SPAN)))
@@ -77,7 +78,8 @@ class BlobLedger:
     def scan(self, versions: DataFrame) -> DataFrame:
         """Bring the ledger up to date, and return each row of ``versions`` with ``blob`` and ``findings`` for ``text``.
 
-        All other columns, such as a path and a commit, are passed through, nulls and repeated rows included.
+        All other columns, such as a path and a commit, are passed through, nulls and repeated rows included,
+        unless they are named like a result. Texts are scanned whole, a null one as empty. No rows give no rows.
         Findings have a ``kind``, a ``start`` and an exclusive ``end`` in code points. They are ordered by start
         and then as the rules are, and those of different rules may overlap.
         """
@@ -103,7 +105,8 @@ class BlobLedger:
         seen = self.entries().groupBy("blob").agg(F.collect_set("rule").alias("seen"))
         wanted = F.lit(self._versions())
         missing = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rules")
-        return blobs.select("blob").distinct().join(seen, "blob", "left").select("blob", missing).where(F.size("rules") > 0)
+        compared = blobs.select("blob").distinct().join(seen, "blob", "left")
+        return compared.select("blob", missing).where(F.size("rules") > 0)
 
     def _scanned(self, versions: DataFrame, pending: DataFrame) -> DataFrame:
         """The new entries. Copies are dropped before the one shuffle, whose partitioning all later steps share."""
@@ -127,7 +130,7 @@ class BlobLedger:
         order, kind = self._by_rule(range(len(self.rules))), self._by_rule([rule.kind for rule in self.rules])
         spans = self.entries().select("blob", order.alias("order"), kind.alias("kind"), F.inline("spans"))
         ordered = F.sort_array(F.collect_set(F.struct("start", "order", "end", "kind")))
-        findings = F.transform(ordered, lambda it: F.struct(*(it[name].alias(name) for name in ("kind", "start", "end"))))
+        findings = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in _FINDING)))
         return spans.groupBy("blob").agg(findings.alias("findings"))
 
     def _versions(self) -> list[str]:

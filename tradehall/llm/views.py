@@ -79,7 +79,7 @@ def _columns(hashed: np.ndarray) -> np.ndarray:
 
 
 def _packed(measures: list[np.ndarray], parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Array:
-    """One binary per page: a constant, the ``measures``, and the entries that ``parts`` list by row, column and value."""
+    """One binary per page: a constant, the ``measures``, and ``parts`` of rows, columns and values."""
     pages = np.arange(len(measures[0]))
     dense = [(pages, np.full(len(pages), at), 2 * value) for at, value in enumerate([np.ones(len(pages)), *measures])]
     rows, columns, values = map(np.concatenate, zip(*dense, *parts))
