@@ -69,6 +69,20 @@ def test_a_catalog_table_gains_the_optional_columns_that_it_lacks(spark):
     assert_same_rows(catalog.read(wider), [(1, "a", "x", None), (2, "b", "y", "here")])
 
 
+def test_a_table_of_another_program_can_be_appended_to_and_replaced(spark, warehouse):
+    warehouse.create(SESSIONS)
+    frame(spark, STOCK, RECORDS[:2]).write.partitionBy("shelf").saveAsTable(warehouse.name(STOCK))
+    warehouse.append(STOCK, frame(spark, STOCK, RECORDS[2:]))
+    warehouse.replace(STOCK, warehouse.read(STOCK))
+    assert_same_rows(warehouse.read(STOCK, ["a", "b"]), RECORDS)
+
+
+def test_a_first_load_that_fails_leaves_no_table(spark, warehouse):
+    with stopping(), pytest.raises(Stopped):
+        warehouse.replace(STOCK, frame(spark, STOCK, RECORDS))
+    assert not warehouse.exists(STOCK)
+
+
 def test_any_text_names_a_partition_of_its_own(spark, warehouse):
     records = [(number, shelf, None) for number, shelf in enumerate(sorted(set(CATEGORIES)))]
     warehouse.append(STOCK, frame(spark, STOCK, records))

@@ -76,7 +76,7 @@ class Warehouse:
     def drop(self, table: Table) -> None:
         """Drop the table with its rows, if it exists."""
         for name in (self._stage(table), self.name(table)):
-            self._execute(f"DROP TABLE IF EXISTS {name} PURGE")
+            self._execute(f"DROP TABLE IF EXISTS {name}")
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table's rows as of when they are computed, or only those of the given partitions."""
@@ -100,10 +100,17 @@ class Warehouse:
         """
         self._finish(table)
         rows = self._laid_out(table, rows)
-        if self.exists(table) and self._scan(table).inputFiles():
+        existed = self.exists(table)
+        if existed and not self._stored(table).isEmpty():
             self._overwrite(table, rows.withColumn(_MARK, F.lit(False)), _WHOLE, verify)
-        else:
+            return
+        # With no old rows to lose, nothing needs staging.
+        try:
             self._recreate(table, rows)
+        except Exception:
+            if not existed:
+                self.drop(table)
+            raise
 
     def replace_partitions(
         self, table: Table, partitions: Partitions, rows: DataFrame, verify: Check | None = None
@@ -151,10 +158,14 @@ class Warehouse:
         """The part of the table that can hold the keys of ``rows``: their partitions, if the key decides those."""
         return self.read(table, table.partitions_of(rows) if table.partition_by in table.key else None)
 
-    def _scan(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+    def _stored(self, table: Table) -> DataFrame:
         self.spark.catalog.refreshTable(self.name(table))
-        rows, column = self.spark.table(self.name(table)), table.partition_column
-        if column is None:
+        return self.spark.table(self.name(table))
+
+    def _scan(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        rows, column = self._stored(table), table.partition_column
+        # A table that another program made may be laid out differently, and can still be read whole.
+        if column is None or (partitions is None and column not in rows.columns):
             return table.conform(rows)
         if isinstance(partitions, Sequence):
             return table.conform(rows.where(F.col(column).isin(self._listed_keys(table, partitions))))
@@ -197,15 +208,17 @@ class Warehouse:
         stage = self._stage(table)
         self._execute(f"CREATE TABLE {stage} ({rows.schema.toNullable().toDDL()}) USING {self._provider('parquet')}")
         self._insert(stage, rows)
-        staged = self.spark.table(stage)
-        if extent == _PARTS and not self._marks(table).where(~F.col("named")).isEmpty():
+        strays = emptied = 0
+        if extent == _PARTS:
+            strays, emptied = self._marks(table).agg(F.count_if(~F.col("named")), F.count_if("emptied")).first()
+        if strays:
             raise ValueError(f"rows for table {table.name} lie outside the partitions that they are to replace")
         if verify:
-            verify(table.conform(staged.where(~F.col(_MARK))))
+            verify(table.conform(self.spark.table(stage).where(~F.col(_MARK))))
         self._execute(f"ALTER TABLE {stage} SET TBLPROPERTIES ('{_COMPLETE}' = '{extent}')")
-        self._finish(table)
+        self._finish(table, may_empty=emptied > 0)
 
-    def _finish(self, table: Table) -> None:
+    def _finish(self, table: Table, may_empty: bool = True) -> None:
         """Put a complete staging table's rows in place, or drop an incomplete one. Each step can be repeated."""
         stage = self._stage(table)
         if not self.spark.catalog.tableExists(stage):
@@ -215,8 +228,8 @@ class Warehouse:
             self._recreate(table, rows)
         elif extent == _PARTS:
             self._overwrite_partitions(table, self._gathered(table, rows))
-            emptied = (row[0] for row in self._marks(table).where("emptied").toLocalIterator())
-            while keys := list(islice(emptied, _PARTITIONS_PER_STATEMENT)):
+            emptied = self._marks(table).where("emptied").toLocalIterator() if may_empty else iter(())
+            while keys := [row[0] for row in islice(emptied, _PARTITIONS_PER_STATEMENT)]:
                 self._drop_partitions(table, keys)
         self._execute(f"ALTER TABLE {stage} UNSET TBLPROPERTIES IF EXISTS ('{_COMPLETE}')")
         self._execute(f"DROP TABLE {stage} PURGE")
@@ -236,7 +249,7 @@ class Warehouse:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._stage(table)}").collect()).get(_COMPLETE)
 
     def _recreate(self, table: Table, rows: DataFrame) -> None:
-        self._execute(f"DROP TABLE IF EXISTS {self.name(table)} PURGE")
+        self._execute(f"DROP TABLE IF EXISTS {self.name(table)}")
         self._create(table, rows.drop(FILE_NUMBER).schema)
         self._insert(self.name(table), self._gathered(table, rows))
 
