@@ -26,7 +26,7 @@ from tradehall.catalog.submissions import submission_outcomes
 from tradehall.plans.trial import TOKEN_SECRET, new_warehouse
 from tradehall.purchases.checkout import purchase_outcomes
 from tradehall.sources.extract import Extract, stream_files
-from tradehall.sources.warehouse import MissingTableError
+from tradehall.sources.warehouse import MissingTableError, UnfinishedWriteError
 from tradehall.streaming import aggregates, alerts, services, spells
 from tradehall.streaming.runner import StreamRunner
 from tradehall.table import Table
@@ -134,6 +134,21 @@ def test_a_stream_does_not_start_without_its_table(inbox, warehouse):
     assert not Path(warehouse.location).exists()
 
 
+def test_a_batch_waits_for_a_table_that_another_job_is_overwriting(inbox):
+    attempts = []
+
+    def handle(batch: DataFrame, _: int) -> None:
+        attempts.append(batch.count())
+        if len(attempts) < 3:
+            raise UnfinishedWriteError
+
+    inbox.deliver(schemas.VISITS, [(1, 1, at())])
+    with pytest.raises(StreamingQueryException, match="UnfinishedWriteError"):
+        replace(inbox.runner, patience=timedelta(0)).start(inbox.stream(schemas.VISITS), handle).awaitTermination()
+    inbox.runner.start(inbox.stream(schemas.VISITS), handle).awaitTermination()
+    assert attempts == [1, 1, 1]
+
+
 def test_logins_stay_unique_and_ids_consecutive(spark, inbox, awkward_dir):
     warehouse = new_warehouse(spark, awkward_dir, schemas.USERS)
     inbox.feed_awkwardly(

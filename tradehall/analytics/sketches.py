@@ -43,6 +43,7 @@ def sketch_seller_buyers(warehouse: Warehouse, purchases: DataFrame) -> None:
     if not warehouse.exists(BUYER_SKETCHES):
         warehouse.append(BUYER_SKETCHES, fresh)
         return
+    warehouse.require(BUYER_SKETCHES)
     months = BUYER_SKETCHES.partitions_of(fresh)
     merged = fresh.union(warehouse.read(BUYER_SKETCHES, months)).groupBy("seller_id", "sale_month")
     warehouse.replace_partitions(BUYER_SKETCHES, months, merged.agg(F.hll_union_agg("sketch").alias("sketch")))

@@ -11,7 +11,6 @@ from tradehall.sources.compaction import TARGET_FILE_BYTES, compact
 from tradehall.sources.topic import Topic
 from tradehall.sources.warehouse import Warehouse
 from tradehall.streaming import aggregates, alerts, spells
-from tradehall.table import Table
 
 # Every table that a job may have written, with all of its columns.
 TABLES = (

@@ -1,8 +1,10 @@
 """What all streams share: how they are started, and how repeated rows are dropped."""
 
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradehall.functions import times
 from tradehall.session import preferring
 from tradehall.sources.scratch import materialize, scratch_scope
+from tradehall.sources.warehouse import UnfinishedWriteError
 
 # State lives on the executors' disks instead of in their heaps, and each batch uploads only its changes.
 # Counting its rows would cost a read for every write.
@@ -30,12 +33,14 @@ class StreamRunner:
 
     With an ``interval`` the stream takes a batch that often until it is stopped. Without one it works off
     what has arrived and ends. The first start fixes the number of state partitions for good: the session's
-    shuffle partitions if it sets them, else ``state_partitions``.
+    shuffle partitions if it sets them, else ``state_partitions``. A batch that meets a table which another job
+    is overwriting is tried again for as long as ``patience``.
     """
 
     checkpoint: str
     interval: timedelta | None = None
     state_partitions: int = 200
+    patience: timedelta = timedelta(minutes=10)
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
@@ -49,13 +54,23 @@ class StreamRunner:
 
         def handle_stored(batch: DataFrame, number: int) -> None:
             with scratch_scope(spark):
-                handle(materialize(batch, spark), number)
+                self._patiently(partial(handle, materialize(batch, spark), number))
 
         trigger = {"processingTime": _interval(self.interval)} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_stored).trigger(**trigger)
         with preferring(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
             return writer.start(checkpointLocation=self.checkpoint)
 
+    def _patiently(self, job: Callable[[], None]) -> None:
+        deadline = time.monotonic() + self.patience.total_seconds()
+        while True:
+            try:
+                return job()
+            except UnfinishedWriteError:
+                if time.monotonic() >= deadline:
+                    raise
+                time.sleep(1)
+
 
 def first_arrivals(stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
     """Each id's first row, with ``time_column`` also as the zoned ``event_time`` that windows need.
