@@ -110,7 +110,8 @@ def test_a_similarity_on_the_threshold_links(spark):
     assert_same_rows(near_dedup.near_duplicate_classes(corpus(spark, rows)), [(0, 0), (1, 0), (2, 2), (3, 3)])
 
 
-def test_of_odd_rows_the_lowest_id_of_each_class_stays(spark):
+def test_of_odd_rows_the_lowest_id_of_each_class_stays(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MAX_BROADCAST_IDS", 0)
     long_text = prose(1, 40_000)
     same_start = long_text[:100_000] + prose(8, 20_000)
     others = [edited(long_text, 50, random.Random(0)), same_start, "ONE ", prose(6)]

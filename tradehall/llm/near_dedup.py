@@ -30,6 +30,9 @@ from tradehall.sources.scratch import distil, materialize
 CHUNK_TEXTS = 256
 CHUNK_SHINGLES = 500_000
 
+# Up to this many ids to drop, some 50 MB in memory, are sent to the texts. Beyond that the texts are shuffled.
+MAX_BROADCAST_IDS = 1_000_000
+
 # Every step is stored, so its shuffle files may go as soon as it ends.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PROFILE = "doc_id long, shared double, private double, size long, buckets array<long>, shingles binary, weights binary"
@@ -58,6 +61,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     classes = near_duplicate_classes(docs, similarity)
     others = classes.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("dropped"))
+    if others.count() <= MAX_BROADCAST_IDS:
+        others = F.broadcast(others)
     kept = docs.join(others, docs["doc_id"] == others["dropped"], "left_anti")
     ids_are_unique = docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
     return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
