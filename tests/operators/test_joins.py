@@ -1,8 +1,10 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, rows_of, settings
-from tradehall.operators.joins import Skew, lookup, relevant_to
+from tradehall.operators.joins import Skew, lookup, relevant_to, screened
 from tradehall.operators.skew import PARTS_PER_PARTITION, hot_keys, parts_per_key
 from tradehall.sources.scratch import materialize
 
@@ -68,6 +70,30 @@ def test_a_batch_too_large_to_broadcast_narrows_a_table_by_a_filter(spark, as_if
 def test_the_copies_for_hot_keys_grow_only_with_the_number_of_partitions(spark, as_if_large, monkeypatch):
     monkeypatch.setattr("tradehall.operators.skew.shuffle_partitions", lambda _: 2_000)
     words = spark.range(90_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 1_000).alias("word"))
-    parts = dict(words.distinct().select("word", parts_per_key(words, ["word"])).collect())
+    parts = dict(words.distinct().select("word", *parts_per_key(words, ["word"])).collect())
     assert parts[None] >= 2_000 / 3 and min(parts.values()) > 1
     assert sum(parts.values()) <= 2 * PARTS_PER_PARTITION * 2_000
+
+
+def test_each_key_column_has_hot_keys_of_its_own(as_if_large, rows):
+    rows = rows.withColumn("other", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") - 1))
+    *parts, by_id = parts_per_key(rows, ["key"], ["other"], ["id"])
+    cut = [set(rows_of(rows.where(count > 1).select(key))) for key, count in zip(("key", "other"), parts)]
+    assert cut == [{(0,), (None,)}, {(7,)}] and by_id is None
+
+
+def test_one_pass_serves_all_look_ups_of_a_table(as_if_large, rows, details, monkeypatch):
+    sampling = Mock(wraps=parts_per_key)
+    monkeypatch.setattr("tradehall.operators.joins.parts_per_key", sampling)
+    skew = Skew(rows, "id", key_columns=("key", "id"))
+    with_key = lookup(rows, details, "key", "left_semi", skew)
+    with_both = lookup(with_key, details.toDF("id", "detail"), "id", "left_semi", skew)
+    assert_same_rows(with_both.select("id", "key"), rows_of(rows.where("id < 800 AND key < 800")))
+    assert sampling.call_count == 1
+
+
+def test_screening_computes_a_derived_key_once(spark, rows):
+    digest = F.sha2(F.col("id").cast("string"), 256).alias("digest")
+    passed = screened(rows.select(digest, "id"), materialize(spark.range(3).select(digest)))
+    assert executed_plan(passed).count("sha2(") == 1
+    assert {row.id for row in passed.collect()} == {0, 1, 2}

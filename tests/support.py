@@ -1,6 +1,7 @@
 """Helpers for building small tables, stopping jobs half way and comparing results."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import datetime, timedelta
@@ -169,3 +170,18 @@ def run_with_stops(job: Callable[[], object]) -> None:
         job()
         return
     pytest.fail("the job does not get any further when it is started again")
+
+
+def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all the shuffles of ``job`` write, by Spark's own count."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

@@ -1,10 +1,9 @@
 """The many-to-one join behind every look-up by token, login, account or product."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.operators.skew import parts_per_key
@@ -18,20 +17,29 @@ NARROWING_SHARE = 0.25
 FILTER_WORDS = 2**21
 FILTER_BITS = 4
 
-_SALT = "_salt"
+_SALT, _HASH = "_salt", "_key_hash"
 
 
-@dataclass(frozen=True)
 class Skew:
-    """How to spread the hot keys of a look-up.
+    """How to spread the hot keys of one or more look-ups.
 
     They are found in ``source``, the stored table that the rows derive from, so that finding them repeats
     none of the work in between. The rows of a hot key are then dealt out by their ``spread_by`` column,
     which, unlike a random number, sends a row to the same place when a task is retried.
+
+    If the rows are looked up by several ``key_columns`` in turn, one pass finds the hot keys of them all.
     """
 
-    source: DataFrame
-    spread_by: str
+    def __init__(self, source: DataFrame, spread_by: str, key_columns: Sequence[str] = ()):
+        self.source, self.spread_by, self.key_columns = source, spread_by, key_columns
+        self._salts: dict[tuple[str, ...], Column | None] = {}
+
+    def salts(self, *keys: str) -> Column | None:
+        """Each key's number of salts, or None if no key is hot."""
+        if keys not in self._salts:
+            wanted = sorted({keys, *((name,) for name in self.key_columns)} - self._salts.keys())
+            self._salts.update(zip(wanted, parts_per_key(self.source, *wanted)))
+        return self._salts[keys]
 
 
 def lookup(
@@ -57,7 +65,7 @@ def lookup(
         return rows.join(details, keys, how)
 
     row_salt = detail_salt = F.xxhash64(*keys)
-    salts = parts_per_key(skew.source, keys) if skew else None
+    salts = skew.salts(*keys) if skew else None
     if salts is not None:
         row_salt = F.pmod(F.xxhash64(skew.spread_by), salts).cast("int")
         detail_salt = F.explode(F.sequence(F.lit(0), salts - 1))
@@ -78,15 +86,22 @@ def relevant_to(batch: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
         return materialize(table.join(batch.select(*keys).distinct(), list(keys), "left_semi").select(*table.columns))
     if input_bytes(batch) > NARROWING_SHARE * input_bytes(table):
         return table
-    return materialize(_screened(table, batch.select(*(F.col(key).cast(table.schema[key].dataType) for key in keys))))
+    return materialize(screened(table, batch.select(*(F.col(key).cast(table.schema[key].dataType) for key in keys))))
 
 
-def _screened(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``table`` that pass a blocked Bloom filter of ``keys``, whose size ``FILTER_WORDS`` bounds."""
+def screened(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that have one of the ``keys``, and a few others, without a shuffle of the table.
+
+    They are those that pass a blocked Bloom filter, whose size ``FILTER_WORDS`` bounds. The columns of ``keys``
+    must have the same names and types in the table.
+    """
     key_hash = F.xxhash64(*keys.columns)
-    word = F.shiftrightunsigned(key_hash, 6 * FILTER_BITS) % FILTER_WORDS
-    places = (F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(FILTER_BITS))
+    word = F.shiftrightunsigned(_HASH, 6 * FILTER_BITS) % FILTER_WORDS
+    places = (F.shiftright(_HASH, 6 * number).bitwiseAND(63).cast("int") for number in range(FILTER_BITS))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
-    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    return table.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "left_semi")
+    words = keys.select(key_hash.alias(_HASH)).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    # Without the generator, Spark would compute a derived key anew for each use of its hash in the condition.
+    hashed = table.withColumn(_HASH, F.explode_outer(F.array(key_hash)))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return hashed.join(F.broadcast(words), passes, "left_semi").drop(_HASH)

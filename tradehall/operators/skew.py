@@ -1,7 +1,8 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -17,34 +18,44 @@ PARTS_PER_PARTITION = 8
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys with half a shuffle partition's worth of ``rows``, if any has."""
-    shares = _hot_shares(rows, keys)
+    [shares] = _hot_shares(rows, [keys])
     return F.xxhash64(*keys).isin(list(shares)) if shares else None
 
 
-def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many parts to cut each key, by its share of ``rows``: 1 unless it is hot. None if no key is.
+def parts_per_key(rows: DataFrame, *key_sets: Sequence[str]) -> list[Column | None]:
+    """For each set of key columns, into how many parts to cut a key: 1 unless it is hot. None if no key is.
 
-    Rounded up to powers of two, all hot keys together have at most 2 * ``PARTS_PER_PARTITION`` parts per partition.
+    The parts follow a key's share of ``rows``, which are read once for all sets. Rounded up to powers of two,
+    a set's hot keys together have at most 2 * ``PARTS_PER_PARTITION`` parts per partition.
     """
     all_parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return [_parts(keys, shares, all_parts) for keys, shares in zip(key_sets, _hot_shares(rows, key_sets))]
+
+
+def _parts(keys: Sequence[str], shares: Mapping[int, float], all_parts: int) -> Column | None:
     by_parts = defaultdict(list)
-    for value, share in _hot_shares(rows, keys).items():
+    for value, share in shares.items():
         by_parts[2 ** ceil(log2(share * all_parts))].append(value)
     choices = [F.when(F.xxhash64(*keys).isin(values), parts) for parts, values in by_parts.items()]
     return F.coalesce(*choices, F.lit(1)) if choices else None
 
 
-def _hot_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The hash of each hot key with its share of the rows.
+def _hot_shares(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, float]]:
+    """For each set of key columns, the hash of each hot key with its share of the rows.
 
     The keys are found in a sample, which is safe because they only decide how work is spread, never its
-    result. There are at most twice as many of them as partitions. A small table needs no spreading.
+    result. A set has at most twice as many of them as there are partitions. A small table needs no spreading.
     """
+    shares = [{} for _ in key_sets]
     if is_small(rows):
-        return {}
+        return shares
     most = 2 * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-    repeated = sample.rollup("hash").count().where(F.col("count") > 1)
-    counts = dict(repeated.orderBy(F.desc("count")).take(most + 1))
-    sample_size = counts.pop(None, 0)
-    return {value: count / sample_size for value, count in counts.items() if count * most >= sample_size}
+    sample = rows.select(*dict.fromkeys(chain(*key_sets))).sample(SAMPLE_FRACTION, seed=0)
+    hashes = sample.select(F.posexplode(F.array([F.xxhash64(*keys) for keys in key_sets])))
+    repeated = hashes.select(F.struct("*").alias("key")).rollup("key").count().where(F.col("count") > 1)
+    counts = dict(repeated.orderBy(F.desc("count")).take(most * len(key_sets) + 1))
+    sample_size = counts.pop(None, 0) // len(key_sets)
+    for (number, value), count in counts.items():
+        if count * most >= sample_size:
+            shares[number][value] = count / sample_size
+    return shares

@@ -65,7 +65,7 @@ def follow_purchase_messages(warehouse: Warehouse, purchase_messages: DataFrame)
 def with_details(purchases: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Each sale once, with its month and the names of its product, buyer and seller where they are known."""
     facts = purchases.select(*PURCHASES.columns).distinct().withColumn("sale_month", times.month("record_time"))
-    skew = Skew(purchases, "sell_id")
+    skew = Skew(purchases, "sell_id", key_columns=("product_id", "customer_id", "seller_id"))
     names = first_values(products, "product_name", "category")
     facts = lookup(facts, names, "product_id", skew=skew)
     for party in ("customer", "seller"):

@@ -21,8 +21,10 @@ def audit_purchases(purchases: DataFrame, products: DataFrame, users: DataFrame)
     sellers = users.select(F.col("user_id").alias("seller_id"), F.lit(True).alias("seller_known"))
 
     sales = distinct_sales(purchases, "customer_id", "product_id", "price", "seller_id")
-    for details, key in ((offers, "product_id"), (buyers, "customer_id"), (sellers, "seller_id")):
-        sales = lookup(sales, details, key, skew=Skew(purchases, "sell_id"))
+    details = {"product_id": offers, "customer_id": buyers, "seller_id": sellers}
+    skew = Skew(purchases, "sell_id", key_columns=list(details))
+    for key, known in details.items():
+        sales = lookup(sales, known, key, skew=skew)
 
     offer = F.col("offer")
     checks = {

@@ -25,6 +25,11 @@ def is_accepted() -> Column:
     return F.col("status") == status.OK
 
 
+def request_skew(purchase_requests: DataFrame) -> Skew:
+    """Spreads the requests of a busy token and those for a popular product."""
+    return Skew(purchase_requests, "request_id", key_columns=("session_token", "product_id"))
+
+
 def _decide(
     requests: DataFrame, sessions: DataFrame, users: DataFrame, offers: DataFrame, skew: Skew, require_open: bool
 ) -> DataFrame:
@@ -44,7 +49,7 @@ def with_status(
     purchase_requests: DataFrame, sessions: DataFrame, users: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Each request once, with its caller and ``status`` but unpriced, which needs only the catalog's ids."""
-    skew = Skew(purchase_requests, "request_id")
+    skew = request_skew(purchase_requests)
     return _decide(purchase_requests.distinct(), sessions, users, listed_ids(products), skew, require_open=False)
 
 
@@ -72,7 +77,7 @@ def answer(
         "seller_id": F.col("seller_id"),
     }
     return (
-        _decide(requests, sessions, users, offers, Skew(purchase_requests, "request_id"), require_open)
+        _decide(requests, sessions, users, offers, request_skew(purchase_requests), require_open)
         .withColumns({name: F.when(is_accepted(), value) for name, value in sale.items()})
         .select(*ANSWER_COLUMNS, "received_at")
     )

@@ -10,7 +10,7 @@ from tradehall.catalog.listings import listed_ids
 from tradehall.functions import text, times
 from tradehall.operators.joins import Skew, lookup
 from tradehall.operators.ranking import first_per_key
-from tradehall.purchases.checkout import with_status
+from tradehall.purchases.checkout import request_skew, with_status
 
 
 def _by_buyers(requests: DataFrame, sessions: DataFrame, users: DataFrame, skew: Skew) -> DataFrame:
@@ -25,7 +25,7 @@ def unmatched_requests(
 
     A ``near_match`` would have been found in lower case and without outer spaces.
     """
-    skew, listed = Skew(purchase_requests, "request_id"), listed_ids(products)
+    skew, listed = request_skew(purchase_requests), listed_ids(products)
     requests = purchase_requests.where(F.isnotnull("product_id")).distinct()
     lost = (
         _by_buyers(lookup(requests, listed, "product_id", "left_anti", skew), sessions, users, skew)
@@ -46,7 +46,7 @@ def stale_session_requests(
     purchase_requests: DataFrame, sessions: DataFrame, users: DataFrame, products: DataFrame
 ) -> DataFrame:
     """List the purchases that succeed only because ended and expired sessions still authorise."""
-    skew = Skew(purchase_requests, "request_id")
+    skew = request_skew(purchase_requests)
     calls = _by_buyers(purchase_requests.distinct(), sessions, users, skew).withColumn("deadline", session_deadline())
     stale = calls.where(F.col("received_at") >= F.col("deadline"))
     reason = F.when(F.col("deadline") == F.col("session_end"), "ended").otherwise("expired")
