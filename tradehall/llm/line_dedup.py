@@ -38,9 +38,8 @@ _MEMBERS = Table(
     (optional("doc_id", LongType()), required("content", LongType()), required("digests", ArrayType(BinaryType()))),
 )
 _COUNTS = Table("counts", (required("digest", BinaryType()), required("documents", LongType())))
-_COMMON = _COUNTS.plus(name="common")
 _FILTERS = Table("filters", (required("shard", IntegerType()), required("fingerprints", BinaryType())))
-_STATE = (_MEMBERS, _COUNTS, _COMMON, _FILTERS)
+_STATE = (_MEMBERS, _COUNTS, _FILTERS)
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
@@ -54,15 +53,14 @@ class LineIndex:
     """One state of the index. Changes return a new state, so a job that stops leaves the old one whole.
 
     ``members`` holds each document's keys, so that it can be deleted by id after its text is gone. ``counts``
-    only gains rows, whose sum per key is its number of documents, and ``common`` has that sum for the common keys.
-    A change so writes only its own rows and the common keys. Saving adds the counts up.
+    only gains rows, whose sum per key is its number of documents; saving adds them up. A change scans both, but
+    shuffles only its own documents and keys, and tells the filters only of the keys that cross the limit.
     """
 
     min_documents: int
     shards: int
     members: DataFrame
     counts: DataFrame
-    common: DataFrame
     filters: DataFrame
 
     @classmethod
@@ -82,7 +80,7 @@ class LineIndex:
         """Write this state to a new folder. The settings go last, so a partly written state cannot be loaded."""
         spark = self.members.sparkSession
         settings = _SETTINGS.of(spark, [(self.min_documents, self.shards)])
-        contents = self.members, self.reference_counts(), self.common, self.filters, settings
+        contents = self.members, self.reference_counts(), self.filters, settings
         for table, rows in zip((*_STATE, _SETTINGS), contents, strict=True):
             rows.write.parquet(Extract(spark, folder).path(table))
 
@@ -96,16 +94,18 @@ class LineIndex:
         offered = _MEMBERS.conform(keyed.select("identity.*", "digests"))
         member = F.struct("doc_id", "content").alias("member")
         distinct = offered.select(member, F.array_distinct(F.array_compact("digests")).alias("digests"))
-        new = distinct.dropDuplicates(["member"]).join(self.members.select(member), "member", "left_anti")
+        known = relevant_to(distinct, self.members.select(member), "member")
+        new = distinct.dropDuplicates(["member"]).join(known, "member", "left_anti")
         new = materialize(new.select("member.*", "digests"))
         return self._recounted(self.members.unionByName(new), new, step=1)
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """The index as if no document with a ``doc_id`` among ``ids`` had been inserted."""
-        listed = materialize(ids.select(F.col("doc_id").alias("listed")).distinct())
-        is_listed = F.col("doc_id").eqNullSafe(F.col("listed"))
-        staying = self.members.join(listed, is_listed, "left_anti")
-        return self._recounted(staying, self.members.join(listed, is_listed, "left_semi"), step=-1)
+        # Within a struct, a null id matches a null id.
+        key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id")
+        listed, members = materialize(ids.select(key).distinct()), self.members.select("*", key)
+        leaving = relevant_to(listed, members, "id").join(listed, "id", "left_semi")
+        return self._recounted(members.join(listed, "id", "left_anti").drop("id"), leaving, step=-1)
 
     def strip(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs``, inserted or not, without its common lines, and with ``n_lines`` and ``n_dropped``.
@@ -125,18 +125,32 @@ class LineIndex:
         return doomed.groupBy("identity").agg(F.collect_set("line").alias("dropped"))
 
     def _recounted(self, members: DataFrame, changed: DataFrame, step: int) -> LineIndex:
-        """Count the keys of the ``changed`` members up or down. Only the counts of those keys are added up."""
+        """Count the keys of the ``changed`` members up or down, and move those that cross the limit in or out."""
         references = changed.select(F.explode("digests").alias("digest"))
         changes = materialize(references.groupBy("digest").agg((F.count("*") * step).alias("documents")))
-        earlier = relevant_to(changes, self.counts, "digest").join(changes, "digest", "left_semi")
-        reaching = _totals(earlier.unionByName(changes)).where(F.col("documents") >= self.min_documents)
-        common = materialize(self.common.join(changes, "digest", "left_anti").unionByName(reaching))
-
-        was, now = self.common.withColumn("was", F.lit(True)), common.withColumn("now", F.lit(True))
-        keys = was.join(now, "digest", "full").select(*self._address(), "was", "now").fillna(False)
-        shards = keys.groupBy("shard").cogroup(self.filters.groupBy("shard"))
-        filters = materialize(shards.applyInArrow(_updated_filter, _FILTERS.schema.toNullable()))
-        return replace(self, members=members, counts=self.counts.unionByName(changes), common=common, filters=filters)
+        compared = changes.join(self._counts_of(changes).withColumnRenamed("documents", "before"), "digest", "left")
+        before = F.zeroifnull("before")
+        was, now = before >= self.min_documents, before + F.col("documents") >= self.min_documents
+        crossing = compared.where(was != now).select(*self._address(), now.alias("enters"))
+        filters = _updated(self.filters, crossing)
+        return replace(self, members=members, counts=self.counts.unionByName(changes), filters=filters)._regrown()
+
+    def _regrown(self) -> LineIndex:
+        """This state with each overflowed filter built anew from the counts, with room for as many keys again."""
+        overflowed = self.filters.where(F.isnull("fingerprints")).select("shard")
+        if overflowed.isEmpty():
+            return self
+        # At most one number per shard is broadcast.
+        counts = self.counts.select("*", *self._address()).join(F.broadcast(overflowed), "shard", "left_semi")
+        keys = self._common(_totals(counts)).select(*self._address(), F.lit(True).alias("enters"))
+        return replace(self, filters=_updated(self.filters.where(F.isnotnull("fingerprints")), keys))
+
+    def _counts_of(self, keys: DataFrame) -> DataFrame:
+        """The number of ``documents`` for each ``digest`` among ``keys`` that the index has ever counted."""
+        return _totals(relevant_to(keys, self.counts, "digest").join(keys, "digest", "left_semi"))
+
+    def _common(self, totals: DataFrame) -> DataFrame:
+        return totals.where(F.col("documents") >= self.min_documents).select("digest")
 
     def _common_among(self, lines: DataFrame) -> DataFrame:
         """The common ones of the lines' digests. Each is asked for once, however many lines have it."""
@@ -145,8 +159,8 @@ class LineIndex:
         asked = lines.select("digest").distinct().select("digest", *self._address(), group)
         filters = self.filters.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         probes = asked.groupBy("shard", "group").cogroup(filters.groupBy("shard", "group"))
-        hits = probes.applyInArrow(_filter_hits, "digest binary")
-        return materialize(self.common.select("digest").join(hits, "digest", "left_semi"))
+        hits = materialize(probes.applyInArrow(_filter_hits, "digest binary"))
+        return materialize(self._common(self._counts_of(hits)))
 
     def _address(self) -> tuple[Column, Column]:
         """A digest's shard, and the 64-bit key by which that shard's filter knows it."""
@@ -177,20 +191,27 @@ def _digests(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(lines.offsets, digests.take(lines.ids))
 
 
+def _updated(filters: DataFrame, keys: DataFrame) -> DataFrame:
+    shards = keys.groupBy("shard").cogroup(filters.groupBy("shard"))
+    return materialize(shards.applyInArrow(_updated_filter, _FILTERS.schema.toNullable()))
+
+
 def _updated_filter(keys: pa.Table, stored: pa.Table) -> pa.Table:
-    """One shard's filter after its keys' changes. A filter that is new or overflows is built from the exact keys."""
-    key, was, now = (keys[name].to_numpy() for name in ("key", "was", "now"))
+    """One shard's filter after each key ``enters`` or leaves it. Its fingerprints are null if it overflows."""
+    if keys.num_rows == 0:
+        return stored
+    key, enters = keys["key"].to_numpy(), keys["enters"].to_numpy()
     if stored.num_rows == 0:
-        cuckoo = CuckooFilter.holding(key[now])
+        fingerprints = CuckooFilter.holding(key[enters]).to_bytes()
     else:
         cuckoo = CuckooFilter.from_bytes(stored["fingerprints"][0].as_py())
-        cuckoo.delete(key[was & ~now])
+        cuckoo.delete(key[~enters])
         try:
-            cuckoo.insert(key[now & ~was])
+            cuckoo.insert(key[enters])
+            fingerprints = cuckoo.to_bytes()
         except FilterFull:
-            cuckoo = CuckooFilter.holding(key[now])
-    shard = (keys if keys.num_rows else stored)["shard"][:1]
-    return pa.table({"shard": shard, "fingerprints": [cuckoo.to_bytes()]})
+            fingerprints = None
+    return pa.table({"shard": keys["shard"][:1], "fingerprints": pa.array([fingerprints], pa.binary())})
 
 
 def _filter_hits(asked: pa.Table, stored: pa.Table) -> pa.Table:
