@@ -3,7 +3,7 @@
 A text is addressed by its SHA-256, its *blob*, and a rule by a hash of its definition. The ledger records the
 spans that each rule version found in each blob, even if there were none. A run scans only the pairs that the
 ledger lacks: a new blob by all rules, and known blobs by new or changed rules. The ledger holds no secret, only
-places. Everything runs in Spark's built-in functions.
+places. A small run reads the ledger without shuffling it. Everything runs in Spark's built-in functions.
 """
 
 from collections.abc import Sequence
@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
 from tradehall.llm.corpus import content_address, restored, whole_text
-from tradehall.operators.joins import Skew, lookup
-from tradehall.session import is_small
+from tradehall.operators.joins import Skew, lookup, relevant_to, screened
 from tradehall.sources.extract import read_files
 from tradehall.sources.folder import Folder
 from tradehall.sources.scratch import materialize
 from tradehall.table import Table, optional, required
 
+# Known texts are screened out before the shuffle if there are at most this many unseen blobs per version.
+SCREENING_SHARE = 0.5
+
 _FINDING = ("kind", "start", "end")
 _SPAN = StructType([optional("start", LongType()), optional("end", LongType())])
 _ENTRIES = Table(
@@ -86,10 +88,13 @@ class BlobLedger:
         addressed = versions.withColumn("blob", content_address()).drop("text")
         places = materialize(addressed.select(F.struct("*").alias("doc"), "blob", _row_number()))
         pending = materialize(self.unseen(places))
-        if not pending.isEmpty():
-            self._scanned(versions, pending).write.mode("append").parquet(self.folder)
+        if unseen := pending.count():
+            contents = versions.select(content_address().alias("blob"), whole_text().alias("text"))
+            if unseen <= SCREENING_SHARE * places.count():
+                contents = screened(contents, pending.select("blob"))
+            self._scanned(contents, pending).write.mode("append").parquet(self.folder)
 
-        found = self._findings()
+        found = self._findings(places)
         nothing = F.array().cast(found.schema["findings"].dataType)
         joined = lookup(places, found, "blob", skew=Skew(places, "row"))
         return restored(joined, findings=F.coalesce("findings", nothing))
@@ -102,17 +107,15 @@ class BlobLedger:
 
     def unseen(self, blobs: DataFrame) -> DataFrame:
         """Those of the ``blobs`` that some of the present rules have not scanned, with these ``rules``."""
-        seen = self.entries().groupBy("blob").agg(F.collect_set("rule").alias("seen"))
+        scanned = relevant_to(blobs, self.entries().drop("spans"), "blob")
+        seen = scanned.groupBy("blob").agg(F.collect_set("rule").alias("seen"))
         wanted = F.lit(self._versions())
         missing = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rules")
         compared = blobs.select("blob").distinct().join(seen, "blob", "left")
         return compared.select("blob", missing).where(F.size("rules") > 0)
 
-    def _scanned(self, versions: DataFrame, pending: DataFrame) -> DataFrame:
+    def _scanned(self, contents: DataFrame, pending: DataFrame) -> DataFrame:
         """The new entries. Copies are dropped before the one shuffle, whose partitioning all later steps share."""
-        contents = versions.select(content_address().alias("blob"), whole_text().alias("text"))
-        if is_small(pending):
-            contents = contents.join(pending, "blob", "left_semi")
         pairs = contents.dropDuplicates(["blob"]).join(pending, "blob").withColumn("rule", F.explode("rules"))
         matches = F.coalesce(*(F.when(F.col("rule") == rule.version, _matches(rule)) for rule in self.rules))
         steps = pairs.select("blob", "rule", F.posexplode_outer(matches).alias("number", "match"))
@@ -126,9 +129,10 @@ class BlobLedger:
         span = F.when(F.col("counts"), F.struct((F.col("end") - F.col("length")).alias("start"), "end"))
         return located.groupBy("blob", "rule").agg(F.collect_list(span).alias("spans"))
 
-    def _findings(self) -> DataFrame:
+    def _findings(self, blobs: DataFrame) -> DataFrame:
         order, kind = self._by_rule(range(len(self.rules))), self._by_rule([rule.kind for rule in self.rules])
-        spans = self.entries().select("blob", order.alias("order"), kind.alias("kind"), F.inline("spans"))
+        entries = relevant_to(blobs, self.entries().where(F.size("spans") > 0), "blob")
+        spans = entries.select("blob", order.alias("order"), kind.alias("kind"), F.inline("spans"))
         ordered = F.sort_array(F.collect_set(F.struct("start", "order", "end", "kind")))
         findings = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in _FINDING)))
         return spans.groupBy("blob").agg(findings.alias("findings"))
