@@ -44,15 +44,19 @@ _STATE = (_MEMBERS, _COUNTS, _FILTERS)
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     """``docs`` without the lines whose key at least ``min_documents`` of them hold. See ``LineIndex.strip``."""
-    spark = docs.sparkSession
-    return _stripped(docs, distil(spark, lambda: LineIndex.empty(spark, min_documents).insert(docs).common_lines(docs)))
+
+    def decide() -> DataFrame:
+        index = LineIndex.empty(docs.sparkSession, min_documents).insert(docs)
+        return index.common_lines(index.members)
+
+    return _stripped(docs, distil(docs.sparkSession, decide))
 
 
 @dataclass(frozen=True)
 class LineIndex:
     """One state of the index. Changes return a new state, so a job that stops leaves the old one whole.
 
-    ``members`` holds each document's keys, so that it can be deleted by id after its text is gone. ``counts``
+    ``members`` holds each document's keys by line, so that it can be deleted after its text is gone. ``counts``
     only gains rows, whose sum per key is its number of documents; saving adds them up. A change scans both, but
     shuffles only its own documents and keys, and tells the filters only of the keys that cross the limit.
     """
@@ -90,13 +94,10 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with ``docs`` counted. The same id with the same text counts once, however often it comes."""
-        keyed = docs.select(identity(), _line_digests().alias("digests"))
-        offered = _MEMBERS.conform(keyed.select("identity.*", "digests"))
-        member = F.struct("doc_id", "content").alias("member")
-        distinct = offered.select(member, F.array_distinct(F.array_compact("digests")).alias("digests"))
-        known = relevant_to(distinct, self.members.select(member), "member")
-        new = distinct.dropDuplicates(["member"]).join(known, "member", "left_anti")
-        new = materialize(new.select("member.*", "digests"))
+        offered = _keyed(docs).select(_member(), "digests")
+        known = relevant_to(offered, self.members.select(_member()), "identity")
+        new = offered.dropDuplicates(["identity"]).join(known, "identity", "left_anti")
+        new = materialize(new.select("identity.*", "digests"))
         return self._recounted(self.members.unionByName(new), new, step=1)
 
     def delete(self, ids: DataFrame) -> LineIndex:
@@ -115,18 +116,22 @@ class LineIndex:
         Texts of any length are split whole. Repeated rows and null ids are stripped like others, further
         columns pass through unless they are named like a result, and no rows give no rows.
         """
-        return _stripped(docs, distil(docs.sparkSession, lambda: self.common_lines(docs)))
+        return _stripped(docs, distil(docs.sparkSession, lambda: self.common_lines(materialize(_keyed(docs)))))
+
+    def common_lines(self, keyed: DataFrame) -> DataFrame:
+        """The ``identity`` of each document that has common lines, with their numbers from 0 as ``dropped``.
 
-    def common_lines(self, docs: DataFrame) -> DataFrame:
-        """The ``identity`` of each document that has common lines, with their numbers from 0 as ``dropped``."""
-        keyed = docs.select(identity(), F.posexplode(_line_digests()).alias("line", "digest"))
-        lines = materialize(keyed.where(F.isnotnull("digest")))
+        ``keyed`` is a stored table with the columns of ``members``.
+        """
+        lines = keyed.select(_member(), F.posexplode("digests").alias("line", "digest")).where(F.isnotnull("digest"))
         doomed = lookup(lines, self._common_among(lines), "digest", "left_semi", Skew(lines, "identity"))
         return doomed.groupBy("identity").agg(F.collect_set("line").alias("dropped"))
 
     def _recounted(self, members: DataFrame, changed: DataFrame, step: int) -> LineIndex:
         """Count the keys of the ``changed`` members up or down, and move those that cross the limit in or out."""
-        references = changed.select(F.explode("digests").alias("digest"))
+        # Spark finds distinct strings by hashing, but distinct binary values by comparing every two of them.
+        held = changed.select(F.explode(F.array_distinct(F.col("digests").cast("array<string>"))).alias("digest"))
+        references = held.dropna().select(F.col("digest").cast("binary"))
         changes = materialize(references.groupBy("digest").agg((F.count("*") * step).alias("documents")))
         compared = changes.join(self._counts_of(changes).withColumnRenamed("documents", "before"), "digest", "left")
         before = F.zeroifnull("before")
@@ -173,15 +178,21 @@ def _totals(counts: DataFrame) -> DataFrame:
 
 
 def _stripped(docs: DataFrame, common_lines: DataFrame) -> DataFrame:
-    decided = with_decisions(docs, common_lines, identity()).select("doc", "doc.text", "dropped")
+    member = identity().cast("struct<doc_id: long, content: long>").alias("identity")
+    decided = with_decisions(docs, common_lines, member).select("doc", "doc.text", "dropped")
     stripped = from_texts(_without_lines, "text string, n_lines long, n_dropped long", F.col("dropped"))
     results = {name: F.col("stripped")[name] for name in ("text", "n_lines", "n_dropped")}
     return restored(decided.select("doc", stripped.alias("stripped")), **results)
 
 
-def _line_digests() -> Column:
-    """The digest of each line's key, or null for a blank line."""
-    return from_texts(_digests, "array<binary>")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` as members: with the digest of each line's key, or null for a blank line, in place of the text."""
+    digests = from_texts(_digests, "array<binary>").alias("digests")
+    return _MEMBERS.conform(docs.select(identity(), digests).select("identity.*", "digests"))
+
+
+def _member() -> Column:
+    return F.struct("doc_id", "content").alias("identity")
 
 
 def _digests(texts: pa.Array) -> pa.Array:
