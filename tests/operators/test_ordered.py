@@ -80,3 +80,11 @@ def test_middle_values_are_exact(either_size, rows):
         middle_values(rows.where(F.isnotnull("key")), "key", "value"),
         [(key, len(v), statistics.median_low(v), statistics.median_high(v)) for key, v in groups.items()],
     )
+
+
+def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(spark, as_if_large):
+    rows = spark.range(8_000, numPartitions=8).selectExpr("id div 8000 AS key", "id div 8000 AS time")
+    numbered = with_position(rows, ["key"], ["time"], "number").selectExpr("number", "spark_partition_id()")
+    numbers, tasks = zip(*numbered.collect())
+    assert sorted(numbers) == list(range(1, 8_001))
+    assert max(map(tasks.count, set(tasks))) <= 4_000

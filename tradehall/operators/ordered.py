@@ -4,8 +4,8 @@ A window sorts a whole group in one task, which suits all groups but the hot one
 slices by their order. A window then runs within each slice, and only a summary of each slice is carried over
 to the slices after it.
 
-``order`` columns sort ascending and, together with ``keys``, must tell all rows apart. Hot keys are sought in
-``source``, the stored table that the rows derive from, or else in the rows themselves.
+``order`` columns sort ascending and, together with ``keys``, must tell apart all rows that differ. Hot keys are
+sought in ``source``, the stored table that the rows derive from, or else in the rows themselves.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -73,8 +73,10 @@ def _fold_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fol
 
 
 def _fold_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    # Equal rows are parted by the partition that they come from, so that no flood of them fills one slice.
+    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(*keys, *order, _SLICE)
     # The slice bounds come from a sample, so the slices are stored before anything relies on them.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     slices = max(len(sliced.inputFiles()), 1)
     folded = _fold_groups(sliced.repartitionById(slices, _SLICE), [_SLICE, *keys], order, folds)
     if slices == 1:
