@@ -81,3 +81,14 @@ def test_the_offset_gives_each_document_its_expected_copies(spark):
     plans = [mixing.plan_mix(corpus(spark, alone), mixing.Mix(F.lit(1), 0.3, seed=seed)) for seed in (0, 1)]
     first, second = ({row.doc_id for row in plan.collect() if row.copies} for plan in plans)
     assert len(first) == pytest.approx(600, rel=0.1) and len(first & second) == pytest.approx(180, rel=0.25)
+
+
+def test_a_row_that_is_repeated_many_times_is_sampled_like_as_many_documents(spark, as_if_large):
+    others = [(number, "w " * (number % 40), "en", "ab"[number % 2], 0) for number in range(1, 1_200)]
+    rows = [(0, "w " * 30, "en", "a", 0)] * 600 + others
+    docs, mix = cluttered(corpus(spark, rows)), queries.production_mix()
+    plan = mixing.plan_mix(docs, mix).collect()
+    assert_meets_its_targets(plan, rows)
+
+    by_id = {row[0]: (*row, *clutter()) for row in rows}
+    assert_same_rows(mixing.mix_sources(docs, mix), [by_id[row.doc_id] for row in plan for _ in range(row.copies)])

@@ -49,20 +49,25 @@ def cycled_weights(weights: Sequence[float]) -> Column:
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """Every row of ``docs``, unchanged, as often as ``plan_mix`` takes it."""
-    decided = with_decisions(docs, _sample(docs, mix).select("identity", "copies"), identity("source"))
-    return restored(decided.select("doc", _once_per("copies")))
+    # Every row of a repeated document gets the same ``copies``, and ``extra`` of these rows get one more.
+    fewest = F.min("copies")
+    extra = F.sum("copies") - fewest * F.count("*")
+    shares = materialize(_sample(docs, mix).groupBy("identity").agg(fewest.alias("copies"), extra.alias("extra")))
+    each_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    mixed = with_decisions(docs, shares, identity("source")).select("doc", each_copy).select("doc")
+    uneven = shares.where(F.col("extra") > 0)
+    return restored(mixed if uneven.isEmpty() else mixed.union(_extra_copies(docs, materialize(uneven))))
 
 
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """For each row: ``doc_id``, ``source``, words as ``size``, the ``source_size`` and ``target``, and ``copies``.
 
     Null is a source like any other, and a source without words has target 0 and no copies. Documents of equal
-    size are ordered by a seeded hash. Repeated rows each count, and all get the same number of copies. Texts
+    size are ordered by a seeded hash. Each of several equal rows is sampled as a document of its own. Texts
     count whole, a null one as empty. Null ids are sampled like others, further columns are ignored, and no rows
     give no rows.
     """
-    columns = "doc_id", "source", "size", "source_size", "target", "copies"
-    return _sample(docs, mix).select("identity.doc_id", "key.source", "*", _once_per("rows")).select(*columns)
+    return _sample(docs, mix).select("identity.doc_id", "key.source", "size", "source_size", "target", "copies")
 
 
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
@@ -88,24 +93,28 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _sample(docs: DataFrame, mix: Mix) -> DataFrame:
-    """One row per distinct document, with the number of ``rows`` that it stands for and the ``copies`` of each."""
+    """Each row's ``identity`` and ``copies``. A stored row number spreads and orders the rows that are equal."""
     size = from_texts(_word_counts, "long").alias("size")
     measured = docs.select(identity("source"), F.struct("source").alias("key"), size)
-    sized = materialize(measured.groupBy("identity", "key", "size").agg(F.count("*").alias("rows")))
-    sources = sized.groupBy("key").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
+    sized = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
+    sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources.select("*", "key.source"), mix).drop("source")
 
     expected = F.zeroifnull(F.round(ONE_COPY * F.try_divide("target", "source_size"))).cast("long")
-    rated = lookup(sized, targets, "key", skew=Skew(sized, "identity"))
+    rated = lookup(sized, targets, "key", skew=Skew(sized, "row"))
     rated = rated.withColumns({"expected": expected, "lot": F.xxhash64(F.lit(mix.seed), "identity")})
-    summed = with_preceding(rated, ["key"], ["size", "lot"], sized, before=total(F.col("expected")))
+    summed = with_preceding(rated, ["key"], ["size", "lot", "row"], sized, before=total(F.col("expected")))
 
     start = (F.col("before") + F.pmod(F.xxhash64(F.lit(mix.seed), "key"), F.lit(ONE_COPY))) % ONE_COPY
     return summed.withColumn("copies", F.floor((start + F.col("expected")) / ONE_COPY))
 
 
-def _once_per(count: str) -> Column:
-    return F.explode(F.array_repeat(F.lit(True), F.col(count).cast("int")))
+def _extra_copies(docs: DataFrame, uneven: DataFrame) -> DataFrame:
+    """For each ``identity`` among ``uneven``, its first ``extra`` rows by a hash of all their columns."""
+    repeated = with_decisions(docs, uneven, identity("source")).where(F.isnotnull("extra"))
+    stored = materialize(repeated.withColumn("tie", F.xxhash64(F.col("doc").cast("string"))))
+    numbered = with_position(stored, ["identity"], ["tie"], "number")
+    return numbered.where(F.col("number") <= F.col("extra")).select("doc")
 
 
 def _word_counts(texts: pa.Array) -> pa.Array:
