@@ -120,3 +120,22 @@ def test_of_odd_rows_the_lowest_id_of_each_class_stays(spark, as_if_large, monke
     assert dropped == {1, 8, 100, 102, 103}
     kept = near_dedup.drop_near_duplicates(cluttered(corpus(spark, rows)))
     assert_same_rows(kept, [(*row, *clutter()) for row in set(rows) if row[0] not in dropped])
+
+
+def test_a_flood_of_one_row_fills_no_block_and_changes_no_weight(spark, monkeypatch):
+    read_block = shingles._read_block
+
+    def read_small_block(block: pa.Table, width: int):
+        if block.num_rows > 20:
+            raise MemoryError(f"a block of {block.num_rows} rows")
+        return read_block(block, width)
+
+    def top_weight(block: shingles.WeightedBlock) -> pa.Table:
+        return pa.table({"weight": [float(block.weights.max())]})
+
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 1_000)
+    monkeypatch.setattr(shingles, "_read_block", read_small_block)
+    rows = document_rows(f"word{number}" for number in range(10))
+    docs = corpus(spark, rows + rows[:1] * 2_000)
+    found = shingles.map_weighted_blocks(docs, near_dedup._census(docs), 1, top_weight, "weight double")
+    assert_same_rows(found.distinct(), [(1 + math.log(len(rows)),)], tolerance=1e-6)

@@ -91,13 +91,13 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _census(docs: DataFrame) -> DataFrame:
-    """Each row's ``identity`` and ``bytes``, the lowest id with the same text as ``original``, and ``is_copy``."""
-    size = F.octet_length(whole_text()).alias("bytes")
-    addressed = materialize(docs.select(identity(), content_address().alias("address"), size))
+    """Each ``identity`` with its ``bytes`` and ``rows``, its text's lowest id as ``original``, and ``is_copy``."""
+    measured = docs.select(identity(), content_address().alias("address"), F.octet_length(whole_text()).alias("bytes"))
+    addressed = materialize(measured.groupBy(measured.columns).agg(F.count("*").alias("rows")))
     originals = addressed.groupBy("address").agg(F.min("identity.doc_id").alias("original"))
     joined = lookup(addressed, originals, "address", skew=Skew(addressed, "identity"))
     is_copy = F.col("identity.doc_id") != F.col("original")
-    return materialize(joined.select("identity", "bytes", "original", is_copy.alias("is_copy")))
+    return materialize(joined.select("identity", "bytes", "rows", "original", is_copy.alias("is_copy")))
 
 
 def _profiles(similarity: Similarity, block: WeightedBlock) -> pa.Table:

@@ -28,6 +28,8 @@ BLOCK_BYTES = 6 * 2**20
 # A block sends at most this many messages, which leaves dozens of shingles in each.
 MAX_RECEIVERS = 2**14
 
+# What a row of a block takes beside its text.
+_ROW_BYTES = 32
 # A shard has about a million shingles at any corpus size, which this much of their hashes tells apart.
 _KEY_BYTES = 6
 # Exact up to 2^24 texts, and beyond that as precise as the weights are.
@@ -77,11 +79,16 @@ def map_weighted_blocks(
 ) -> DataFrame:
     """The rows that ``function`` makes of each block of ``docs``. The texts are shuffled once.
 
-    ``census`` has each document's ``identity``, its ``bytes`` and whether it ``is_copy`` of another. Copies are
-    left out, so that copying a text does not lower its own weights. A shingle that a text holds tf times, and
-    df of all N texts hold, weighs tf * (1 + ln(N / df)).
+    ``census`` has each document's ``identity`` once, with its ``bytes``, its number of ``rows`` and whether it
+    ``is_copy`` of another. Copies are left out, so that copying a text does not lower its own weights. A shingle
+    that a text holds tf times, and df of all N texts hold, weighs tf * (1 + ln(N / df)).
+
+    Equal rows meet in one block. If some would fill it, they are dropped beforehand, which takes one more shuffle.
     """
-    size, texts = census.agg(F.zeroifnull(F.sum("bytes")), F.count_if(~F.col("is_copy"))).first()
+    repeated_bytes = (F.col("rows") - 1) * (F.col("bytes") + _ROW_BYTES)
+    size, texts, flooded = census.agg(
+        F.zeroifnull(F.sum("bytes")), F.count_if(~F.col("is_copy")), F.bool_or(repeated_bytes > BLOCK_BYTES)
+    ).first()
     count = max(ceil(size / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     receivers = min(count, MAX_RECEIVERS)
 
@@ -89,7 +96,7 @@ def map_weighted_blocks(
     offered = docs.select(identity(), F.make_valid_utf8(whole_text()).alias("text"))
     withdrawn = census.where(F.col("is_copy")).select("identity")
     tag = F.xxhash64("identity")
-    rows = offered.unionByName(withdrawn, allowMissingColumns=True)
+    rows = (offered.distinct() if flooded else offered).unionByName(withdrawn, allowMissingColumns=True)
     blocks = rows.select(F.pmod(tag, F.lit(count)).alias("block"), tag.alias("tag"), "identity.doc_id", "text")
 
     def ask(block: pa.Table) -> pa.Table:
