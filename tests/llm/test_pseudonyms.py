@@ -79,6 +79,22 @@ def test_only_valid_values_are_replaced_and_alike_in_every_document(spark):
         assert row.text == text.replace(value, pseudonym(kind, value), 1) and shape(row.text) == shape(text)
 
 
+def test_numbers_beside_a_value_do_not_hide_it_and_years_are_no_card(spark):
+    planted = [
+        ("card", "4111 1111 1111 1111", "since 2024 {} 123"),
+        ("card", "2221-0000-0000-0009", "1999 0042 {} 2031"),
+        ("iban", "BE68 5390 0754 7034", "to {} 100 EUR"),
+        ("iban", "AT61 1904 3002 3457 3201", "{} BANK 2024"),
+        ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "{} EUR"),
+    ]
+    years = [" ".join(str(first + step) for step in range(4)) for first in range(1990, 2060)]
+    rows = document_rows([*(around.format(value) for _, value, around in planted), *years])
+    hidden = pseudonyms.pseudonymize(corpus(spark, rows), KEY)
+    expected = [*(around.format(pseudonym(kind, value)) for kind, value, around in planted), *years]
+    assert_same_rows(hidden.select("doc_id", "text"), enumerate(expected))
+    assert_same_rows(pseudonyms.restore(hidden, KEY).select(*DOCUMENTS.columns), rows)
+
+
 def test_the_key_restores_odd_rows_and_crowded_values_exactly(spark):
     draw, values = random.Random(0), [*sum(VALUES.values(), []), *INVALID.split(", "), "2024-05-06T07:08"]
     crowded = ["".join(draw.choice(values) + draw.choice([" ", ", ", "\n", ":"]) for _ in range(8)) for _ in range(300)]

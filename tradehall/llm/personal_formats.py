@@ -22,6 +22,21 @@ _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), ra
 # Area code, exchange and line of a North American telephone number.
 _NANP_PARTS = (range(200, 1_000), range(200, 1_000), range(10_000))
 
+# The countries whose IBANs end with a full group of four, by their number of groups after the first.
+_FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+# A shorter last group shows where an IBAN ends. Without one, its country keeps it from taking in the next word.
+_IBANS = (
+    r"[A-Z]{2}\d\d[A-Z0-9]{11,30}",
+    *(rf"(?:{countries})\d\d(?: [A-Z0-9]{{4}}){{{groups}}}" for groups, countries in _FULL_IBAN_GROUPS.items()),
+    r"[A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?",
+)
+
 
 class Format(NamedTuple):
     """``permute`` gives the pseudonym of a match of ``pattern``, or None if the match is not a valid value."""
@@ -48,11 +63,12 @@ def _iban(value: str, permutation: Permutation) -> str | None:
 
 
 def _card(value: str, permutation: Permutation) -> str | None:
-    """The first digit, which names the card's industry, stays."""
+    """The first digit, which names the card's industry, stays. After a 2 so does the next, or a year could arise."""
     number = _digits_of(value)
     if number[0] not in "23456" or _luhn_check(number[:-1]) != number[-1]:
         return None
-    body = number[0] + _permuted_characters(number[1:-1], permutation, f"card {number[0]}")
+    kept = number[: 2 if number[0] == "2" else 1]
+    body = kept + _permuted_characters(number[len(kept) : -1], permutation, f"card {kept}")
     return _refilled(value, body + _luhn_check(body))
 
 
@@ -102,8 +118,8 @@ def _date(value: str, permutation: Permutation) -> str | None:
 # Where several formats match at one place, the first one listed counts.
 FORMATS = {
     "email": Format(r"(?<![.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
-    "card": Format(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "iban": Format("|".join(_IBANS), _iban),
+    "card": Format(r"\d{13,19}|(?!20)[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _ssn),
     "phone": Format(
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}|\+[2-9](?:[ -]?\d){7,14}", _phone
