@@ -26,14 +26,21 @@ def plain_classes(rows: list[tuple], threshold: float = 0.8) -> list[tuple[int,
         starts = range(max(len(words) - 4, bool(words)))
         for shingle, count in Counter(tuple(words[at : at + 5]) for at in starts).items():
             postings[shingle][number] = count
-    totals, common = Counter(), Counter()
+    totals, common, lengths, overlaps = Counter(), Counter(), Counter(), Counter()
     for counts in postings.values():
         rarity = 1 + math.log(len(holders) / len(counts))
         totals.update({number: count * rarity for number, count in counts.items()})
         common.update({(a, b): min(counts[a], counts[b]) * rarity for a, b in combinations(counts, 2)})
+        lengths.update(counts)
+        overlaps.update({(a, b): min(counts[a], counts[b]) for a, b in combinations(counts, 2)})
+
+    def is_link(a: int, b: int) -> bool:
+        by_weight = common[a, b] / (totals[a] + totals[b] - common[a, b])
+        by_count = overlaps[a, b] / (lengths[a] + lengths[b] - overlaps[a, b])
+        return by_weight >= threshold or min(by_count, common[a, b] / min(totals[a], totals[b])) >= threshold
 
     ids = list(holders.values())
-    linked = [ids[a] + ids[b] for (a, b), both in common.items() if both >= threshold * (totals[a] + totals[b] - both)]
+    linked = [ids[a] + ids[b] for a, b in common if is_link(a, b)]
     classes = {doc_id: {doc_id} for group in ids for doc_id in group}
     for group in ids + linked:
         merged = set().union(*(classes[doc_id] for doc_id in group))
@@ -97,6 +104,23 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     assert_same_rows(near_dedup.near_duplicate_classes(corpus(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("copies", [1, 30, 600])
+def test_a_near_copy_is_found_however_large_its_group_is(spark, copies):
+    draw, original = random.Random(0), " ".join(prose(7, 200).split())
+    # Four edits change at most 20 of the 196 shingles, which leaves a similarity of 0.81.
+    group = [original, *(edited(original, 4, draw) for _ in range(copies))]
+    rows = document_rows([*group, edited(original, 20, draw), *map(prose, range(10, 60))])
+    expected = [(doc_id, 0 if doc_id < len(group) else doc_id) for doc_id, *_ in rows]
+    assert_same_rows(near_dedup.near_duplicate_classes(corpus(spark, rows)), expected)
+
+
+def test_texts_that_differ_only_in_boilerplate_are_linked(spark):
+    footer = prose(0, 40)
+    rows = document_rows([prose(1, 100), *(f"{prose(seed, 100)} {footer}" for seed in range(1, 60))])
+    classes = near_dedup.near_duplicate_classes(corpus(spark, rows))
+    assert_same_rows(classes.where("doc_id != class_id"), [(1, 0)])
+
+
 def test_boilerplate_counts_for_less_than_a_texts_own_words(spark):
     pages = [f"{prose(0, 400)} {prose(seed, 30)}" for seed in range(1, 40)]
     own = prose(99, 430)

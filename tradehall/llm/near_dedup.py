@@ -4,13 +4,17 @@ Exact copies are set aside first. The other texts are sampled by consistent weig
 agree in a band of samples share a bucket. Two texts of a bucket are linked if their exact weighted Jaccard
 similarity reaches the threshold, and a class is a connected component of the links.
 
+The more near copies a text has, the less its shingles weigh beside each copy's edits, so those weights alone would
+take a large group apart. Texts are therefore also sampled and compared by the plain counts of their shingles, which
+no other text can change. That similarity links too, unless each of the two has too much weight that the other lacks,
+as pages with only boilerplate in common do.
+
 No candidate is ever given up, yet no bucket's pairs are listed. Texts are compared in tiles of bounded size,
 only while they are not yet connected, and only if their weights allow a link at all.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +39,10 @@ MAX_BROADCAST_IDS = 1_000_000
 
 # Every step is stored, so its shuffle files may go as soon as it ends.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_PROFILE = "doc_id long, shared double, private double, size long, buckets array<long>, shingles binary, weights binary"
+_PROFILE = (
+    "doc_id long, shared double, private double, shared_count double, private_count double, size long, "
+    "buckets array<long>, shingles binary, weights binary, counts binary"
+)
 # Weights are 32-bit floats. This much rounding cannot take a link from a pair that lies exactly on the threshold.
 _ROUNDING = 1e-6
 
@@ -53,6 +60,11 @@ class Similarity:
     def reached(self, intersection: Column | np.ndarray, union: Column | np.ndarray) -> Column | np.ndarray:
         return intersection >= union * (self.threshold - _ROUNDING)
 
+    def links(self, common: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which pairs of texts with these totals are linked. Each argument has a row of weights and one of counts."""
+        alike = self.reached(common, ones + others - common).any(axis=0)
+        return alike & self.reached(common[0], np.minimum(ones[0], others[0]))
+
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have the lowest id of their class or no id.
@@ -101,43 +113,54 @@ def _census(docs: DataFrame) -> DataFrame:
 
 
 def _profiles(similarity: Similarity, block: WeightedBlock) -> pa.Table:
-    """The weights and buckets of those texts that share enough with the rest of the corpus to have a link.
+    """The weights, counts and buckets of those texts that share enough with the rest of the corpus to have a link.
 
-    Shingles that no other text holds can only add to a union, so one element of their ``private`` total weight
+    Shingles that no other text holds can only add to a union, so one element of their ``private`` total
     stands for them all without changing any similarity.
     """
     owners, count = block.shingles.owners, len(block.doc_ids)
-    shared = np.bincount(owners, block.weights * block.shared, count).astype(np.float64)
-    private = np.bincount(owners, block.weights * ~block.shared, count).astype(np.float64)
-    chosen = (shared > 0) & similarity.reached(shared, shared + private)
+    measures = block.weights, block.shingles.counts.astype(np.float32)
+    shared = np.array([np.bincount(owners, measure * block.shared, count) for measure in measures], np.float64)
+    private = np.array([np.bincount(owners, measure * ~block.shared, count) for measure in measures], np.float64)
+    hopeful = (shared > 0) & similarity.reached(shared, shared + private)
+    chosen = hopeful.any(axis=0)
 
     entries = block.shared & chosen[owners]
-    shingles, weights = block.shingles.distinct[block.shingles.ids[entries]], block.weights[entries]
+    shingles = block.shingles.distinct[block.shingles.ids[entries]]
+    masses = [measure[entries] for measure in measures]
     sizes = np.bincount(owners[entries], minlength=count)[chosen]
     offsets, doc_ids = offsets_of(sizes), block.doc_ids[chosen]
+    shared, private, stand_ins = shared[:, chosen], private[:, chosen], scrambled(doc_ids.astype(np.uint64))
 
-    buckets = []
-    for (start, stop), stand_in, rest in zip(pairwise(offsets), scrambled(doc_ids.astype(np.uint64)), private[chosen]):
-        elements, masses = np.append(shingles[start:stop], stand_in), np.append(weights[start:stop], rest)
-        samples = weighted_samples(
-            elements[masses > 0], masses[masses > 0], similarity.bands * similarity.samples_per_band, similarity.seed
-        )
-        buckets.append(band_keys(samples, similarity.bands))
+    buckets = [set() for _ in doc_ids]
+    for measure, text in np.argwhere(hopeful[:, chosen]):
+        own = slice(offsets[text], offsets[text + 1])
+        elements = np.append(shingles[own], stand_ins[text])
+        buckets[text] |= _buckets(elements, np.append(masses[measure][own], private[measure, text]), similarity)
     return pa.table(
         {
             "doc_id": doc_ids,
-            "shared": shared[chosen],
-            "private": private[chosen],
+            "shared": shared[0],
+            "private": private[0],
+            "shared_count": shared[1],
+            "private_count": private[1],
             "size": sizes,
-            "buckets": pa.array(buckets, pa.list_(pa.int64())),
+            "buckets": pa.array(map(sorted, buckets), pa.list_(pa.int64())),
             "shingles": pack_runs(shingles, offsets),
-            "weights": pack_runs(weights, offsets),
+            "weights": pack_runs(masses[0], offsets),
+            "counts": pack_runs(masses[1], offsets),
         }
     )
 
 
+def _buckets(elements: np.ndarray, masses: np.ndarray, similarity: Similarity) -> set[int]:
+    count = similarity.bands * similarity.samples_per_band
+    samples = weighted_samples(elements[masses > 0], masses[masses > 0], count, similarity.seed)
+    return set(band_keys(samples, similarity.bands).tolist())
+
+
 def _links(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links to connect every two texts that share a bucket and reach the threshold.
+    """Enough links to connect every two texts that share a bucket and are similar enough.
 
     Each chunk of a bucket is first settled by itself, together with the bucket's most typical text, which ties
     the chunks of a large group of near copies together. Only the texts that this leaves unconnected to that
@@ -164,7 +187,8 @@ def _links(profiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _bucket_members(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts of each bucket with its ``leader`` and number of ``chunks``. Of buckets with equal texts, one stays."""
-    seated = profiles.select("doc_id", "shared", "private", "size", F.explode("buckets").alias("bucket"))
+    totals = "shared", "private", "shared_count", "private_count"
+    seated = profiles.select("doc_id", *totals, "size", F.explode("buckets").alias("bucket"))
     weight = F.col("shared") + F.col("private")
     buckets = (
         seated.groupBy("bucket")
@@ -173,6 +197,7 @@ def _bucket_members(profiles: DataFrame, similarity: Similarity) -> DataFrame:
             F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
             F.min_by("doc_id", F.col("private") / weight).alias("leader"),
             F.min(weight).alias("lightest"),
+            F.min(F.col("shared_count") + F.col("private_count")).alias("shortest"),
             _chunks_for(F.count("*"), F.sum("size")).alias("chunks"),
         )
         .where(F.col("texts") > 1)
@@ -181,6 +206,7 @@ def _bucket_members(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     members = lookup(seated, materialize(buckets), "bucket", "inner", Skew(seated, "doc_id"))
     # A text has at most its shared weight in common with another, and adds its private weight to the other's.
     hopeful = similarity.reached(F.col("shared"), F.col("lightest") + F.col("private"))
+    hopeful |= similarity.reached(F.col("shared_count"), F.col("shortest") + F.col("private_count"))
     return members.where(hopeful | (F.col("doc_id") == F.col("leader"))).select(
         "bucket", "doc_id", "size", "leader", "chunks"
     )
@@ -228,26 +254,30 @@ def _verified(seats: DataFrame, profiles: DataFrame, similarity: Similarity) ->
 
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """One link for every two components of a tile that come together when its probes meet all its other texts."""
-    doc_ids, shared, private, sizes = (tile[name].to_numpy() for name in ("doc_id", "shared", "private", "size"))
+    doc_ids, sizes = tile["doc_id"].to_numpy(), tile["size"].to_numpy()
+    shared = np.stack([tile["shared"].to_numpy(), tile["shared_count"].to_numpy()])
+    private = np.stack([tile["private"].to_numpy(), tile["private_count"].to_numpy()])
     components, totals = tile["component"].to_numpy().copy(), shared + private
     weights, offsets = unpack_runs(tile["weights"], np.float32)
+    counts, _ = unpack_runs(tile["counts"], np.float32)
     distinct, columns = np.unique(unpack_runs(tile["shingles"], np.uint64)[0], return_inverse=True)
 
     sources, targets = [], []
     waiting, dense = np.ones(len(doc_ids), bool), np.zeros(len(distinct))
     for probe in np.flatnonzero(tile["probes"].to_numpy()):
         waiting[probe] = False
-        at_most = np.minimum(shared, shared[probe])
-        hopeful = similarity.reached(at_most, totals + totals[probe] - at_most)
+        hopeful = similarity.links(np.minimum(shared, shared[:, [probe]]), totals, totals[:, [probe]])
         others = np.flatnonzero(waiting & hopeful & (components != components[probe]))
         if not len(others):
             continue
         own, theirs = slice(offsets[probe], offsets[probe + 1]), ranges(offsets[others], sizes[others])
-        dense[columns[own]] = weights[own]
-        common = np.add.reduceat(np.minimum(dense[columns[theirs]], weights[theirs]), offsets_of(sizes[others])[:-1])
+        places, starts, common = columns[theirs], offsets_of(sizes[others])[:-1], []
+        for masses in (weights, counts):
+            dense[columns[own]] = masses[own]
+            common.append(np.add.reduceat(np.minimum(dense[places], masses[theirs]), starts))
         dense[columns[own]] = 0
 
-        alike = others[similarity.reached(common, totals[others] + totals[probe] - common)]
+        alike = others[similarity.links(np.stack(common), totals[:, others], totals[:, [probe]])]
         joined, firsts = np.unique(components[alike], return_index=True)
         components[np.isin(components, joined)] = components[probe]
         sources += [doc_ids[probe]] * len(joined)
