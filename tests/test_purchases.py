@@ -8,7 +8,18 @@ from datetime import date, timedelta
 import pytest
 
 from tests.shop import CUSTOMER_ID, DESK, SELLER_ID, message
-from tests.support import Stopped, assert_same_rows, at, frame, run_sql, run_with_stops, select, stopping
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    at,
+    frame,
+    run_sql,
+    run_with_stops,
+    select,
+    settings,
+    shuffled_rows,
+    stopping,
+)
 from tradehall.purchases import archive, checkout, messages, queries, reconciliation
 from tradehall.schemas import MESSAGE_FIELDS, PRODUCTS, PURCHASE_MESSAGES, PURCHASE_REQUESTS, PURCHASES, SESSIONS, USERS
 
@@ -168,3 +179,20 @@ def test_sales_and_messages_of_a_busy_customer_are_matched_like_brackets(spark,
     inputs = frame(spark, checkout.SALES, sales), frame(spark, PURCHASE_MESSAGES, records)
     lost = reconciliation.unpublished_sales(*inputs, clock_skew=timedelta(0))
     assert_same_rows(lost, [sale for left in open_sales.values() for sale in left])
+
+
+def test_matching_shuffles_a_sale_or_message_at_most_three_times(spark):
+    sales = [(who, at(), who, "lamp", f"sale-{who}", 20.0, SELLER_ID) for who in range(2_000)]
+    payloads = [message(f"sale-{who}" if who % 2 else f"foreign-{who}", customer_id=who) for who in range(3, 2_000)]
+    inputs = frame(spark, checkout.SALES, sales), records_of(spark, payloads)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = shuffled_rows(spark, lambda: assert_same_rows(reconciliation.unpublished_sales(*inputs), sales[:3]))
+    assert moved <= 3 * (len(sales) + len(payloads))
+
+
+def test_rows_of_one_sale_are_settled_together_and_those_with_a_null_key_never(spark, either_size):
+    keys = [(1, "settled"), (1, "settled"), (2, "lost"), (2, "lost"), (3, None), (None, "nobody's")]
+    sales = [(7, at(), who, "lamp", sell_id, 20.0, SELLER_ID) for who, sell_id in keys]
+    records = records_of(spark, [message("foreign-1", customer_id=1), message("foreign-3", customer_id=3)])
+    lost = reconciliation.unpublished_sales(frame(spark, checkout.SALES, sales), records.union(records))
+    assert_same_rows(lost, sales[2:])

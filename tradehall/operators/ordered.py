@@ -52,13 +52,29 @@ def with_preceding(
 
     Without keys, all rows form one group.
     """
+    return with_preceding_in_steps(rows, keys, order, [folds], source)
+
+
+def with_preceding_in_steps(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    steps: Sequence[Mapping[str, Fold]],
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """``with_preceding`` for folds that use the columns of earlier steps. Only hot groups are shuffled repeatedly."""
+
+    def folded(part: DataFrame, fold_all: Callable[..., DataFrame]) -> DataFrame:
+        for folds in steps:
+            part = fold_all(part, keys, order, folds)
+        return part
+
     if not keys:
-        return _fold_slices(rows, keys, order, folds)
+        return folded(rows, _fold_slices)
     is_hot = hot_keys(rows if source is None else source, keys)
     if is_hot is None:
-        return _fold_groups(rows, keys, order, folds)
-    ordinary = _fold_groups(rows.where(~is_hot), keys, order, folds)
-    return ordinary.unionByName(_fold_slices(rows.where(is_hot), keys, order, folds))
+        return folded(rows, _fold_groups)
+    return folded(rows.where(~is_hot), _fold_groups).unionByName(folded(rows.where(is_hot), _fold_slices))
 
 
 def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -27,12 +27,15 @@ def _strictly(value: Column, field: StructField) -> Column:
     return F.when(money.is_finite(value), value) if field.dataType == DOUBLE else value
 
 
-def decode_messages(purchase_messages: DataFrame) -> DataFrame:
+def decode_messages(purchase_messages: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Each record once, with the five message fields or else the ``reason`` why it is invalid.
 
     The producer always writes the same types, so unlike in product documents a quoted number is a fault.
+    A caller that picks one message per sale anyway can ``keep_repeats``, which saves a shuffle of all payloads.
     """
-    records = purchase_messages.select(*PURCHASE_MESSAGES.columns).distinct()
+    records = purchase_messages.select(*PURCHASE_MESSAGES.columns)
+    if not keep_repeats:
+        records = records.distinct()
     parsed = with_object(records, "payload", {f.name: _PARSED_AS[f.dataType] for f in MESSAGE_FIELDS}, "body")
     body = F.col("body")
     fault = F.when(body.isNull(), "payload is not a JSON object")

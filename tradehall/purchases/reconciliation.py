@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehall.functions import times
-from tradehall.operators.joins import Skew, lookup
-from tradehall.operators.ordered import highest, total, with_preceding
+from tradehall.operators.joins import lookup
+from tradehall.operators.ordered import highest, total, with_preceding_in_steps
 from tradehall.operators.ranking import first_per_key
 from tradehall.purchases.checkout import SALES, answer, is_accepted, stored_answers
 from tradehall.purchases.messages import decode_messages
@@ -29,34 +29,56 @@ def unpublished_sales(sales: DataFrame, purchase_messages: DataFrame, clock_skew
     that was requested before it, allowing the broker's clock to lag by ``clock_skew``. A message may be any
     amount later, because taking a delivered sale for lost would charge the customer twice.
     """
-    valid = decode_messages(purchase_messages).where(F.isnull("reason"))
-    delivered = first_per_key(valid.select("sell_id", "record_time", *_ORDERED_BY), ["sell_id"], ["record_time"])
-    delivered = materialize(delivered)
-    unmatched = sales.join(delivered.select("sell_id"), "sell_id", "left_anti")
-    spare = delivered.join(sales.select("sell_id"), "sell_id", "left_anti")
-
-    with_spare = spare.select(*_ORDERED_BY).distinct()
-    in_doubt = lookup(unmatched, with_spare, _ORDERED_BY, "left_semi", Skew(sales, "sell_id"))
-    settled = _settled(in_doubt, spare.withColumn("record_time", F.col("record_time") + F.lit(clock_skew)))
-    return unmatched.join(settled, "sell_id", "left_anti").select(*sales.columns)
-
-
-def _settled(sales: DataFrame, messages: DataFrame) -> DataFrame:
-    """The ``sell_id`` of each sale that a later message settles, matched like nested brackets.
+    valid = decode_messages(purchase_messages, keep_repeats=True).where(F.isnull("reason"))
+    met_again, spare = _matched_by_id(sales, valid)
+    spare = spare.withColumn("record_time", F.col("record_time") + F.lit(clock_skew))
+
+    keys = [*_ORDERED_BY, "sell_id"]
+    packed = sales.select(*keys, F.struct(*(name for name in sales.columns if name not in keys)).alias("sale"))
+    unmatched = lookup(packed, met_again, "sell_id").where("delivered IS NOT TRUE")
+    stored_keys = sales.select(*_ORDERED_BY).union(spare.select(*_ORDERED_BY))
+    marked = _with_settled(unmatched, spare, stored_keys)
+
+    # Rows with one id are settled together, so a settled row is still needed if its id comes again.
+    settled = F.col("settled") & F.isnotnull("sell_id")
+    verdicts = materialize(marked.where(~settled | F.isnotnull("delivered")).select(*packed.columns, "settled"))
+    left_over = verdicts.join(verdicts.where(settled).select("sell_id"), "sell_id", "left_anti")
+    return left_over.select(*keys, "sale.*").select(*sales.columns)
+
+
+def _matched_by_id(sales: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales' ids that are ``delivered`` or else repeated, and the first message of each id that is no sale's."""
+    sent = messages.select("sell_id", "record_time", *_ORDERED_BY, F.lit(False).alias("is_sale"))
+    mentions = sent.unionByName(sales.select("sell_id", F.lit(True).alias("is_sale")), allowMissingColumns=True)
+    firsts = first_per_key(mentions, ["sell_id"], ["is_sale", "record_time"], F.count_if("is_sale").alias("sales"))
+    delivered, is_spare = ~F.col("is_sale"), F.col("sales") == 0
+    sorted_out = materialize(
+        firsts.where(delivered | (F.col("sales") > 1)).select(
+            F.when(~is_spare, F.struct("sell_id", delivered.alias("delivered"))).alias("sale"),
+            F.when(is_spare, F.struct("record_time", *_ORDERED_BY)).alias("spare"),
+        )
+    )
+    met_again, spare = (sorted_out.where(F.isnotnull(name)).select(f"{name}.*") for name in sorted_out.columns)
+    return materialize(met_again), spare
+
+
+def _with_settled(sales: DataFrame, messages: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Each sale with whether it is ``settled`` by a later message, matched like nested brackets.
 
     Going back in time, every sale raises a count and every message lowers it. A sale is left over exactly
     when it raises the count to a new high.
     """
 
     def events(rows: DataFrame, time: str, step: int) -> DataFrame:
-        return rows.select(*_ORDERED_BY, (-times.micros(time)).alias("age"), F.lit(step).alias("step"), "sell_id")
-
-    backwards = ["age", "step", "sell_id"]
-    timeline = materialize(events(sales, "received_at", 1).union(events(messages, "record_time", -1)))
-    counted = with_preceding(timeline, _ORDERED_BY, backwards, count=total(F.col("step")))
-    counted = counted.withColumn("count", F.col("count") + F.col("step"))
-    marked = with_preceding(counted, _ORDERED_BY, backwards, timeline, high=highest(F.col("count")))
-    return marked.where((F.col("step") == 1) & (F.col("count") <= F.greatest("high", F.lit(0)))).select("sell_id")
+        return rows.withColumns({"age": -times.micros(time), "step": F.lit(step)})
+
+    arrivals = events(messages, "record_time", -1).drop("record_time")
+    timeline = events(sales, "sale.received_at", 1).unionByName(arrivals, allowMissingColumns=True)
+    count = F.col("before") + F.col("step")
+    steps = [{"before": total(F.col("step"))}, {"high": highest(count)}]
+    marked = with_preceding_in_steps(timeline, _ORDERED_BY, ["age", "step", "sell_id"], steps, stored_keys)
+    settled = count <= F.greatest("high", F.lit(0))
+    return marked.where(F.col("step") == 1).select(*sales.columns, settled.alias("settled"))
 
 
 def resend_unpublished_purchases(
