@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import CATEGORIES
-from tests.support import Stopped, assert_same_rows, at, frame, rows_of, stopping
+from tests.support import Stopped, assert_same_rows, at, frame, rows_of, settings, stopping
 from tradehall.schemas import LONG, SESSIONS, TEXT
 from tradehall.sources import compaction
+from tradehall.sources.scratch import materialize
 from tradehall.sources.warehouse import MissingTableError, UnfinishedWriteError, Warehouse
 from tradehall.table import Table, optional, required
 
@@ -171,3 +172,12 @@ def test_a_compaction_that_would_lose_a_row_does_not_take_effect(spark, stocked,
     with pytest.raises(compaction.CompactionError):
         compaction.compact(stocked, STOCK)
     assert_same_rows(stocked.read(STOCK), RECORDS * 2)
+
+
+def test_a_partition_that_outgrows_its_input_is_written_by_several_tasks(spark, warehouse):
+    notes = materialize(spark.range(100_000).selectExpr("id", "sha2(string(id), 256) AS note"))
+    pieces = notes.selectExpr("id", "'a' AS shelf", "explode(split(note, 'f')) AS note")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        warehouse.append(STOCK, pieces)
+    assert len(list(Path(warehouse.location).rglob("*.parquet"))) > 1
+    assert warehouse.read(STOCK).count() == pieces.count()

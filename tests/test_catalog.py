@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from tests.shop import ADMIN_ID, DEARER_LAMP, DESK, LAMP, PRODUCT_ROWS, SELLER_ID, document
-from tests.support import Stopped, assert_same_rows, at, frame, rows_of, run_with_stops, select, stopping
+from tests.support import Stopped, assert_same_rows, at, frame, rows_of, run_with_stops, select, shuffled_rows, stopping
 from tradehall.catalog import export, loading, maintenance, queries, search, submissions
 from tradehall.catalog.documents import REJECTED_DOCUMENTS, SUCCESS_MESSAGE, decode_documents
 from tradehall.catalog.listings import scan_products
@@ -182,6 +182,15 @@ def test_the_search_index_follows_the_catalog_through_appends_and_stops(spark, s
     assert_same_rows(search.search_products(shop, "?"), [])
 
 
+def test_indexing_counts_words_in_place_and_shuffles_each_entry_once(spark, warehouse):
+    words, ids = [f"w{number}" for number in range(300)], [f"p{number}" for number in range(10)]
+    products = frame(spark, PRODUCTS, [(product, "W7 w7", " ".join(words * 3), *LAMP[3:]) for product in ids])
+    moved = shuffled_rows(spark, lambda: search.update_search_index(warehouse, products))
+    expected = [(word, product, 2 * (word == "w7"), 3, len(ids)) for word in words for product in ids]
+    assert_same_rows(search.search_index(warehouse), expected)
+    assert moved < 1.1 * len(expected)
+
+
 def test_a_late_copy_does_not_list_a_product_again_that_was_updated_since(spark, shop):
     call = frame(spark, PRODUCT_SUBMISSIONS, [(1, at(), "seller", "Chair", "", "Seats", 1.0)])
     submissions.submit_products(shop, call, shop.read(SESSIONS), shop.read(USERS))

@@ -69,18 +69,34 @@ def search_products(warehouse: Warehouse, words: str) -> DataFrame:
 
 
 def _entries(listed: DataFrame) -> DataFrame:
-    split = listed.select(*_EDITION, text.all_words("product_name").alias("name"), "product_description")
-    split = split.withColumn("words", F.concat("name", text.all_words("product_description")))
-    sized = split.withColumns({"in_name": F.size("name"), "entries": F.size(F.array_distinct("words"))})
-    occurrences = sized.select(*_EDITION, "entries", "in_name", F.posexplode_outer("words").alias("place", "word"))
-    in_name = F.col("place") < F.col("in_name")
+    """Each product's words, counted as runs within its own sorted row, so that a task holds one product at a time."""
+    occurrences = F.concat(_occurrences("product_name", True), _occurrences("product_description", False))
+    split = listed.select(*_EDITION, F.sort_array(occurrences).alias("words"))
+
+    def word_at(place: Column) -> Column:
+        return F.get("words", place)["word"]
+
+    def entry(start: Column, stop: Column) -> Column:
+        in_name = F.size(F.filter(F.sequence(start, stop - 1), lambda place: F.get("words", place)["in_name"]))
+        counts = in_name.alias("name_count"), (stop - start - in_name).alias("description_count")
+        return F.struct(word_at(start).alias("word"), *counts)
+
+    places = F.sequence(F.lit(0), F.size("words"))
+    cut = split.withColumn("bounds", F.filter(places, lambda place: ~word_at(place).eqNullSafe(word_at(place - 1))))
+    entries = F.greatest(F.size("bounds") - 1, F.lit(0))
+    runs = F.zip_with(F.slice("bounds", 1, entries), F.slice("bounds", 2, entries), entry)
+    counted = cut.select(*_EDITION, entries.alias("entries"), runs.alias("runs"))
     return (
-        occurrences.where(F.isnotnull("word"))
-        .groupBy(*_EDITION, "entries", "word")
-        .agg(F.count_if(in_name).alias("name_count"), F.count_if(~in_name).alias("description_count"))
+        counted.select(*_EDITION, "entries", F.inline_outer("runs"))
+        .where(F.isnotnull("word"))
         .withColumn("shelf", _shelf(F.col("word")))
     )
 
 
+def _occurrences(column: str, in_name: bool) -> Column:
+    mark = F.lit(in_name).alias("in_name")
+    return F.transform(text.all_words(column), lambda word: F.struct(word.alias("word"), mark))
+
+
 def _shelf(word: Column) -> Column:
     return F.pmod(F.hash(word), F.lit(SHELVES))

@@ -17,8 +17,9 @@ from tradehall.session import input_bytes
 from tradehall.sources.scratch import materialize
 from tradehall.table import Partitions, Table
 
-# Rows from no more input than this can be written with one task for each partition.
-ONE_TASK_BYTES = 128 * 2**20
+# Rows from no more input than this can be written with one task for each partition. They can be dozens of times
+# as large as their compressed input, so all others are dealt out by the size that Spark measures in their shuffle.
+ONE_TASK_BYTES = 4 * 2**20
 
 # Where rows have this column, those of a partition with the same value go into one file.
 FILE_NUMBER = "_file_number"
